@@ -1,0 +1,40 @@
+"""Stacking tables."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starforge.functions.quoting import identifier
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], /, **types: str) -> DataFrame:
+    """A few literal rows as part of the plan, which needs no Python worker to produce them."""
+    fields = ", ".join(f"{identifier(name)}: {kind}" for name, kind in types.items())
+    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
+def sum_side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key found in any of the tables, with the sum of each of their other columns.
+
+    This equals a null-safe full outer join of the tables' aggregates, at the price of a single
+    shuffle of partial sums. A sum is null where its table has no value for the key.
+    """
+    stacked = union_all(tables)
+    sums = [
+        F.expr(f"sum({identifier(name)}) AS {identifier(name)}")
+        for name in stacked.columns
+        if name not in keys
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
