@@ -21,31 +21,38 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# One field and its separator. The group is the inside of a quoted field, or else the whole field.
 # Possessive quantifiers keep the match from overflowing the stack on very long fields.
-_FIELD = f'((?:"(?:[^"]++|"")*+")?+[^{SEPARATOR}]*+){SEPARATOR}'
+_QUOTED = f'(?<=")(?:[^"]++|"")*+(?="{SEPARATOR})'
+_UNQUOTED = f'(?<!")[^{SEPARATOR}]*+'
+_FIELD = f'"?({_QUOTED}|{_UNQUOTED})"?{SEPARATOR}'
 
 
 def split_fields(name: str) -> Column:
-    """A record's fields, still quoted, so that only those a query uses need to be decoded."""
+    """A record's fields without their enclosing quotes.
+
+    Inner quotes stay doubled, so that only the fields a query uses go through ``undouble_quotes``.
+    """
     return F.expr(_split(identifier(name)))
 
 
-def unquote(name: str) -> Column:
+def undouble_quotes(name: str) -> Column:
     """The text of one field from ``split_fields``."""
-    return F.expr(_unquote(identifier(name)))
+    return F.expr(_undouble(identifier(name)))
 
 
 def null_if_missing(name: str) -> Column:
     """Null for a missing marker, otherwise the text unchanged."""
     text = identifier(name)
-    return F.expr(f"CASE WHEN {text} NOT IN ({literals(MISSING_MARKERS)}) THEN {text} END")
+    is_short = f"octet_length({text}) <= {max(map(len, MISSING_MARKERS))}"
+    return F.expr(f"IF({is_short} AND {text} IN ({literals(MISSING_MARKERS)}), NULL, {text})")
 
 
 def header_names(name: str) -> Column:
     """A header's names, without quotes, byte-order mark and surrounding spaces."""
     mark = literal(BYTE_ORDER_MARK)
     fields = _split(f"trim(LEADING {mark} FROM {identifier(name)})")
-    cleaned = f"trim(trim(LEADING {mark} FROM {_unquote('field')}))"
+    cleaned = f"trim(trim(LEADING {mark} FROM {_undouble('field')}))"
     return F.expr(f"transform({fields}, field -> {cleaned})")
 
 
@@ -57,9 +64,5 @@ def _split(record: str) -> str:
     )
 
 
-def _unquote(field: str) -> str:
-    return (
-        f"""CASE WHEN {field} LIKE '"%"'"""
-        f""" THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-        f" ELSE {field} END"
-    )
+def _undouble(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""

@@ -11,6 +11,8 @@ from starforge.functions.quoting import identifier, literal
 
 # Spark's own casts are more lenient than these patterns: they read '2F' and '1d' as doubles.
 _INTEGER = r"r'^ *[+-]?[0-9]++ *\z'"
+_PLAIN_WHOLE = r"r'^ *[+-]?[0-9]++(?:\.0*+)? *\z'"
+_PLAIN = r"r'^ *[+-]?[0-9]++(?:\.[0-9]*+)? *\z'"
 _DECIMAL = r"r'^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z'"
 
 
@@ -28,21 +30,27 @@ def is_integer(name: str) -> Column:
 def to_number(name: str) -> Column:
     """The text as a double, or null unless it is a decimal number."""
     text = identifier(name)
-    return F.expr(f"CASE WHEN {text} RLIKE {_DECIMAL} THEN try_cast({text} AS DOUBLE) END")
+    return F.expr(f"CASE WHEN {text} RLIKE {_DECIMAL} THEN {_double(text)} END")
 
 
 def to_truncated_number(name: str, default: int | None = None) -> Column:
     """The text's number cut toward zero; ``default`` for other text and beyond 64 bits."""
     text = identifier(name)
-    number = _to_bigint(text, f"try_cast({_exact(text)} AS BIGINT)")
+    number = F.expr(
+        f"CASE WHEN {text} RLIKE {_PLAIN} THEN {_integer_part(text)}"
+        f" WHEN {text} RLIKE {_DECIMAL} THEN try_cast({_double(text)} AS BIGINT) END"
+    )
     return number if default is None else F.coalesce(number, F.lit(default))
 
 
 def to_whole_number(name: str) -> Column:
     """The text's number if it is whole and fits 64 bits (``10.0`` gives 10), else null."""
     text = identifier(name)
-    exact = _exact(text)
-    return _to_bigint(text, f"CASE WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT) END")
+    return F.expr(
+        f"CASE WHEN {text} RLIKE {_PLAIN_WHOLE} THEN {_integer_part(text)}"
+        f" WHEN {text} RLIKE {_PLAIN} OR {text} NOT RLIKE {_DECIMAL} THEN NULL"
+        f" WHEN {_double(text)} % 1 = 0 THEN try_cast({_double(text)} AS BIGINT) END"
+    )
 
 
 def to_whole_number_or_fail(name: str) -> Column:
@@ -66,21 +74,10 @@ def add_present(names: Sequence[str]) -> Column:
     return F.expr(f"CASE WHEN coalesce({', '.join(values)}) IS NOT NULL THEN {total} END")
 
 
-def _to_bigint(text: str, from_decimal: str) -> Column:
-    return F.expr(
-        f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS BIGINT)"
-        f" WHEN {text} RLIKE {_DECIMAL} THEN {from_decimal} END"
-    )
-
+def _integer_part(text: str) -> str:
+    """SQL for the digits before the point. Going through a double would lose the last of 19."""
+    return f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
 
-def _exact(text: str) -> str:
-    """SQL for a decimal with the text's integer part, and a fraction if the text has one.
 
-    A double would lose the last digits of a large integer. Numbers below 1 are not converted, as
-    an exponent such as ``1e-99999999`` would keep the conversion busy for minutes.
-    """
-    rough = f"try_cast({text} AS DOUBLE)"
-    return (
-        f"CASE WHEN {rough} = 0 THEN 0 WHEN abs({rough}) < 0.5 THEN 0.5"
-        f" ELSE try_cast({text} AS DECIMAL(38, 19)) END"
-    )
+def _double(text: str) -> str:
+    return f"try_cast({text} AS DOUBLE)"

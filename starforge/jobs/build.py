@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.errors import ConflictingWriteError
+from starforge.errors import ConflictingWriteError, MissingTablesError
 from starforge.operators.dimensions import require_unique_codes
 from starforge.parallel import for_each
 from starforge.plans.layouts import ENERGY_SOURCES
@@ -117,5 +117,5 @@ def select_locations(locations: Mapping[str, str], sources: Collection[str]) ->
     """The locations of the sources that a job needs, all of which must be given."""
     missing = [name for name in sources if name not in locations]
     if missing:
-        raise ValueError(f"no location for: {', '.join(missing)}")
+        raise MissingTablesError(f"no location for: {', '.join(missing)}")
     return {name: locations[name] for name in sources}

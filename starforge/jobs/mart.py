@@ -43,9 +43,8 @@ def publish_mart(spark: SparkSession, built_folder: str, root: str) -> Publicati
     Every table is read back in full on the way, in the dialect and with the types it was written
     with. If one of the twelve is missing or unreadable, the earlier publication stays.
     """
-    publication = Publication(spark, root)
-    publication.publish(Publication(spark, built_folder).tables(MART.table_names))
-    return publication
+    built = Publication(spark, built_folder).tables(MART.table_names)
+    return Publication(spark, root).publish(built)
 
 
 def preview_facts(tables: Tables, n: int = 5) -> DataFrame:

@@ -52,13 +52,13 @@ FACT_PREVIEW = f"""
                                        member_id NULLS LAST) - 1 AS row_no,
            annee, place_code, member_id
     FROM (SELECT 'fact_table_conso_energy_dept' AS table_name, annee,
-                 code_departement AS place_code, operateur_id AS member_id
+                 nullif(code_departement, '') AS place_code, operateur_id AS member_id
           FROM ({tables.FACT_TABLE_CONSO_ENERGY_DEPT})
           UNION ALL
           SELECT 'fact_table_conso_energy_region', annee, code_region::VARCHAR, operateur_id
           FROM ({tables.FACT_TABLE_CONSO_ENERGY_REGION})
           UNION ALL
-          SELECT 'fact_table_prod_energy', annee, code_departement, domaine_tension_id
+          SELECT 'fact_table_prod_energy', annee, nullif(code_departement, ''), domaine_tension_id
           FROM ({tables.FACT_TABLE_PROD_ENERGY}))
     QUALIFY row_no < 5 OR row_no >= count(*) OVER (PARTITION BY table_name) - 5"""
 

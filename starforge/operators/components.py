@@ -16,22 +16,33 @@ from starforge.sinks.scratch import materialize
 
 
 def linked_groups(links: DataFrame, node: str, value: str, group: str) -> DataFrame:
-    """Map each node to the smallest node that it reaches through shared values.
+    """Map each node that shares a value with another to the smallest node that it can reach.
 
-    ``links`` pairs nodes with non-null values. The smallest node of each group has no row in the
-    result. A value shared by n nodes gives n - 1 edges, to the smallest of them, not all pairs.
+    ``links`` pairs nodes with non-null values. Each shared value is represented by its hub, the
+    smallest node that has it, and only hubs that some node connects take part in the passes. So a
+    value that a third of all nodes share costs one join, and no edge per node or pair.
     """
-    pairs = links.select(F.col(value).alias("centre"), F.col(node).alias("high"))
-    edges = materialize(_link_to_smallest(pairs, "high").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)), "edges")
-    return edges.toDF(node, group)
+    pairs = links.select(node, value).toDF("node", "value")
+    hubs = pairs.groupBy("value").agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
+    shared = lookup(pairs, hubs.where("hub < last"), ["value"]).dropna(subset="hub")
+    spokes = materialize(shared.select("node", "hub"), "spokes")
+
+    homes = spokes.groupBy("node").agg(F.expr("min(hub) AS home"))
+    bridges = lookup(spokes, homes, ["node"]).where("hub > home").select("hub", "home")
+    roots = smallest_reachable(bridges.distinct()).toDF("home", "root")
+    grouped = lookup(homes, roots, ["home"]).select("node", F.coalesce("root", "home"))
+    return grouped.toDF(node, group)
+
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Turn distinct edges, each from a greater node to a smaller one, into one star per component.
 
-def _link_to_smallest(pairs: DataFrame, candidates: str) -> DataFrame:
-    """Edges from each ``high`` node to the smallest of the ``candidates`` around its centre."""
-    smallest = pairs.groupBy("centre").agg(F.expr(f"min({candidates}) AS low"))
-    return lookup(pairs, smallest, ["centre"]).where("high > low").select("high", "low")
+    In the result every node but a component's smallest has one edge, which leads to that node.
+    """
+    edges = materialize(edges.toDF("high", "low"), "edges")
+    while not _only_stars(edges):
+        edges = materialize(_small_stars(_large_stars(edges)), "edges")
+    return edges
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def extend_dimension(dimension: VersionedTable, candidates: DataFrame, key: str)
     known = dimension.read()
     first_free = next_id(known, key, first=0)
     unseen = without_match(candidates.distinct(), known, candidates.columns)
-    dimension.append(with_surrogate_key(unseen, key, first_free))
+    added = with_surrogate_key(unseen, key, first_free)
+    if not added.isEmpty():
+        dimension.append(added)
     return first_free
 
 

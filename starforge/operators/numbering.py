@@ -24,7 +24,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     ranges, each range counts from 0 by itself, and the sizes of the earlier ranges are added. The
     ranges are saved first: their bounds come from a sample, so a recomputation could move them.
     """
-    in_order = rows.orderBy(*[F.asc_nulls_last(identifier(column)) for column in order_by])
+    order = [F.asc_nulls_last(identifier(column)) for column in order_by]
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "ranges")
     first_ids = ", ".join(f"{first}L" for first in accumulate(_range_sizes(placed), initial=start))
     number = F.expr(f"array({first_ids})[int({_RANGE})] + {_POSITION_IN_RANGE}")

@@ -29,8 +29,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
     numbers = {column: number for number, column in enumerate(columns)}
 
-    empty = [(number, 0) for number in numbers.values()]
-    values = [constant_rows(spark, empty, column_no="int", n="bigint")]
+    # A count of 0 for every column gives an empty table its lines too.
+    zeros = [(number, 0, None, None) for number in numbers.values()]
+    types = {"column_no": "int", "n": "bigint", "number": "double", "length": "bigint"}
+    values = [constant_rows(spark, zeros, **types)]
     for kind, measure in _MEASURES.items():
         cells = [_cells(table, rows, kind, numbers) for table, rows in tables.items()]
         if any(cells):

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starforge.functions.quoting import identifier
 
@@ -25,6 +26,12 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], /, **types: str
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any join or union."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).where("false")
+
+
 def sum_side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key found in any of the tables, with the sum of each of their other columns.
 

@@ -11,8 +11,8 @@ TECHNOLOGIES = "photovoltaique eolien hydraulique bio_energie cogeneration autre
 
 
 def present(value: str) -> str:
-    """A double with NaN as null."""
-    return f"if(isnan({value}), NULL, {value})"
+    """A double with NaN as null. Parquet statistics omit NaN, so DuckDB may skip a direct test."""
+    return f"if(contains({value}::VARCHAR, 'nan'), NULL, {value})"
 
 
 def number(text: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_text
 from starforge.functions.text import fold_spelling
+from starforge.operators.columns import compute_once
 from starforge.operators.joins import lookup
 from starforge.operators.unions import union_all
 from starforge.plans.gas import monthly_readings
@@ -82,10 +83,12 @@ def estimated_key_counts(conso_region: DataFrame) -> DataFrame:
     Only fixed-size sketches are shuffled, and the overall line merges those of the years.
     """
     operator = F.when(F.isnotnull("operateur"), _fingerprint("operateur"))
-    yearly = conso_region.groupBy("annee").agg(
+    # A sketch interprets its argument row by row, so the hashes are computed beforehand.
+    hashes = F.array(operator, _fingerprint(*CONSO_REGION_KEY))
+    yearly = compute_once(conso_region, "hashes", hashes).groupBy("annee").agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_agg(operator, _SKETCH_BITS).alias("operators"),
-        F.hll_sketch_agg(_fingerprint(*CONSO_REGION_KEY), _SKETCH_BITS).alias("keys"),
+        F.hll_sketch_agg(F.expr("hashes[0]"), _SKETCH_BITS).alias("operators"),
+        F.hll_sketch_agg(F.expr("hashes[1]"), _SKETCH_BITS).alias("keys"),
     )
     periods = yearly.selectExpr(
         "coalesce(string(annee), 'unknown') AS period", "n_rows", "operators", "keys"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,40 +49,49 @@ def orphan_keys(star: Star, inputs: Tables, keys: Mapping[str, str]) -> DataFram
 
     Rows are counted per key value first, so only distinct values meet the dimensions.
     """
-    checked = {
-        name: [column for column in fact.columns if column in keys]
+    checks = [
+        (name, column)
         for name, fact in star.facts.items()
-    }
-    uses = [
-        star.weighted_fact(name, inputs)
-        .selectExpr(
-            f"{literal(name)} AS table_name",
-            f"{COPIES} AS n",
-            *[f"string({column}) AS {column}" for column in columns],
-        )
-        .unpivot(["table_name", "n"], columns, "column_name", "value")
-        for name, columns in checked.items()
+        for column in fact.columns
+        if column in keys
     ]
-    # An unused null key for every column gives an empty fact its lines too.
-    unused = constant_rows(
-        uses[0].sparkSession,
-        [(name, column, 0) for name, columns in checked.items() for column in columns],
-        table_name="string",
-        column_name="string",
-        n="bigint",
-    )
-    values = sum_side_by_side([*uses, unused], ["table_name", "column_name", "value"])
+    uses = [_key_values(star.weighted_fact(name, inputs), name, checks) for name in star.facts]
+    values = sum_side_by_side(uses, ["check_no", "value"])
     members = union_all(
         inputs[dimension].selectExpr(
-            f"{literal(column)} AS column_name", f"string({column}) AS value", "true AS known"
+            f"explode(array({', '.join(numbers)})) AS check_no",
+            f"string({column}) AS value",
+            "true AS known",
         )
         for column, dimension in keys.items()
+        if (numbers := [str(number) for number, (_, key) in enumerate(checks) if key == column])
     )
-    matched = lookup(values, members.distinct(), ["column_name", "value"])
     orphan = "value IS NOT NULL AND known IS NULL"
-    return matched.groupBy("table_name", "column_name").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
-        F.expr(f"sum(IF({orphan}, n, 0)) AS n_orphan"),
-        F.expr(f"count_if({orphan}) AS n_orphan_values"),
+    counts = (
+        lookup(values, members.distinct(), ["check_no", "value"])
+        .groupBy("check_no")
+        .agg(
+            F.expr(f"sum({COPIES}) AS n_rows"),
+            F.expr(f"sum(IF(value IS NULL, {COPIES}, 0)) AS n_null"),
+            F.expr(f"sum(IF({orphan}, {COPIES}, 0)) AS n_orphan"),
+            F.expr(f"count_if({orphan}) AS n_orphan_values"),
+        )
     )
+    named_checks = constant_rows(
+        counts.sparkSession,
+        [(*check, number) for number, check in enumerate(checks)],
+        table_name="string",
+        column_name="string",
+        check_no="int",
+    )
+    return lookup(named_checks, counts, ["check_no"]).drop("check_no").fillna(0)
+
+
+def _key_values(fact: DataFrame, name: str, checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per fact row and checked column, under the check's position in ``checks``."""
+    cells = [
+        f"{number}, string({column})"
+        for number, (table, column) in enumerate(checks)
+        if table == name
+    ]
+    return fact.selectExpr(COPIES, f"stack({len(cells)}, {', '.join(cells)}) AS (check_no, value)")

@@ -26,15 +26,21 @@ class Manifests:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, f"{root}/_manifests")
+        self._seen = Manifest(0, {})
 
     def latest(self) -> Manifest:
-        """The current state."""
-        names = self._folder.names()
-        if not names:
-            return Manifest(0, {})
-        version = int(names[-1].removesuffix(".json"))
-        return Manifest(version, json.loads(self._folder.read_text(names[-1])))
+        """The current state. The folder is listed again only if it has moved on."""
+        if self._seen.version == 0 or self._folder.has(_file_name(self._seen.version + 1)):
+            for name in self._folder.names()[-1:]:
+                content = json.loads(self._folder.read_text(name))
+                self._seen = Manifest(int(name.removesuffix(".json")), content)
+        return self._seen
 
     def commit(self, after: Manifest, content: dict[str, Any]) -> None:
         """Make ``content`` current, unless another writer has already followed ``after``."""
-        self._folder.create_text(f"{after.version + 1:010d}.json", json.dumps(content, indent=1))
+        self._folder.create_text(_file_name(after.version + 1), json.dumps(content, indent=1))
+        self._seen = Manifest(after.version + 1, content)
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -46,15 +46,16 @@ class Publication:
         }
         self._manifests.commit(self._manifests.latest(), {"tables": tables})
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+    def publish(self, tables: Mapping[str, DataFrame]) -> Publication:
         """Write the tables side by side and commit them in place of the earlier set."""
         draft = self.draft(unique_name())
         for_each(self._spark, tables, lambda name: draft.write(name, tables[name]))
         self.commit(draft, {name: table.schema for name, table in tables.items()})
+        return self
 
-    def names(self) -> list[str]:
-        """The published tables; none before the first commit."""
-        return list(self._listed())
+    def folders(self) -> dict[str, str]:
+        """Where each published table's files lie; empty before the first commit."""
+        return {name: f"{self.root}/{table['folder']}" for name, table in self._listed().items()}
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them, typed and from one and the same publication."""

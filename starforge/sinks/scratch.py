@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,12 @@ _folder_by_application: dict[str, str] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach, and that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
+    context = spark.sparkContext
+    application = context.applicationId
     with _lock:
         if application not in _folder_by_application:
-            shared = Folder(spark, _shared_folder(spark))
+            configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+            shared = Folder(spark, shared_folder(configured, context.master))
             _folder_by_application[application] = shared.make_temporary_subfolder("starforge")
     return f"{_folder_by_application[application]}/{label}-{unique_name()}"
 
@@ -42,11 +45,15 @@ def scratch_table(rows: DataFrame, label: str, slice_by: str | None = None) -> V
     return table
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+def shared_folder(checkpoint_dir: str | None, master: str) -> str:
+    """The configured folder. Only a session on a single machine can do without one."""
+    if checkpoint_dir:
+        return checkpoint_dir
+    if not runs_in_one_process(master):
         raise StarforgeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def runs_in_one_process(master: str) -> bool:
+    """Whether a session with this master runs its tasks in its own process."""
+    return master.partition("[")[0] == "local"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import MissingTablesError
+from starforge.operators.unions import empty_table
 from starforge.sinks.folders import Folder, unique_name
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.manifests import Manifest, Manifests
@@ -47,13 +48,15 @@ class VersionedTable:
         if latest.version == 0:
             self._commit(latest, schema, [], None)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows, with the columns of ``schema`` or else those of the latest write."""
         latest = self._manifests.latest()
         if latest.version == 0:
             raise MissingTablesError(f"there is no table at {self.root}")
-        schema = StructType.fromJson(latest.content["schema"])
+        schema = schema or StructType.fromJson(latest.content["schema"])
         folders = [f"{self.root}/{folder}" for folder in latest.content["folders"]]
+        if not folders:
+            return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*folders).select(*schema.names)
 

@@ -18,27 +18,25 @@ from starforge.sources.layouts import Layout
 
 
 def read_csv_files(
-    spark: SparkSession,
-    path: str,
-    layout: Layout,
-    *,
-    skip_incomplete_files: bool = False,
-    line_breaks_in_values: bool = True,
+    spark: SparkSession, path: str, layout: Layout, *, skip_incomplete_files: bool = False
 ) -> DataFrame:
     """The typed rows of a file, folder or glob, by the same rules as ``Landing.scan``.
 
     A file that lacks a declared column fails the job, unless ``skip_incomplete_files`` is set.
-    Without ``line_breaks_in_values``, Spark can split a single large file over many tasks.
+    Large files are split over many tasks, unless some value holds a line break: then a record's
+    start cannot be found from the middle of a file, and each file is streamed by one task.
     """
-    headers = materialize(_headers(spark, path, layout), "headers")
-    width, incomplete = headers.agg(
-        F.max("n_header_fields"), F.expr("min(struct(file, missing)) FILTER (WHERE missing <> '')")
+    files = materialize(_inspect_files(spark, path, layout), "csv_files")
+    width, multi_line, incomplete = files.agg(
+        F.expr("coalesce(max(n_header_fields), 1)"),
+        F.expr("coalesce(bool_or(has_open_quote), false)"),
+        F.expr("min(struct(file, missing)) FILTER (WHERE missing <> '')"),
     ).first()
     if incomplete and not skip_incomplete_files:
         raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
 
-    records = _records(spark, path, width or 1, line_breaks_in_values)
-    bound = records.join(headers.where("missing = ''"), "file").where("n_fields <= n_header_fields")
+    records = _records(spark, path, width, multi_line)
+    bound = records.join(files.where("missing = ''"), "file").where("n_fields <= n_header_fields")
     cells = [
         f"get(fields, positions[{number}]) AS {identifier(name)}"
         for number, name in enumerate(layout.possible_columns)
@@ -46,15 +44,21 @@ def read_csv_files(
     return layout.parse(bound.selectExpr(*cells))
 
 
-def _headers(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Per file, what its first line says about the layout's columns."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place"
+def _inspect_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Per file, where its first line puts the layout's columns, and if a line ends mid-quote."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file",
+        "monotonically_increasing_id() AS place",
+        "IF(_metadata.file_block_start = 0, value, NULL) AS early_line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_open_quote""",
     )
-    first_lines = numbered.groupBy("file").agg(F.expr("min_by(value, place) AS header_text"))
-    return compute_once(first_lines, "names", header_names("header_text")).select(
+    files = lines.groupBy("file").agg(
+        F.expr("min_by(early_line, place) FILTER (WHERE early_line IS NOT NULL) AS header_text"),
+        F.expr("bool_or(has_open_quote) AS has_open_quote"),
+    )
+    return compute_once(files, "names", header_names("header_text")).select(
         "file",
+        "has_open_quote",
         F.size("names").alias("n_header_fields"),
         layout.positions_in("names").alias("positions"),
         F.concat_ws(", ", layout.missing_from("names")).alias("missing"),
@@ -73,10 +77,9 @@ def _records(spark: SparkSession, path: str, width: int, multi_line: bool) -> Da
         multiLine=multi_line,
         columnNameOfCorruptRecord="misfit",
     )
-    # Spark pads or cuts a record of any other width, and then also hands over its text.
-    n_fields = F.coalesce(F.array_size(split_fields("misfit")), F.lit(width))
-    return parsed.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.array(*names).alias("fields"),
-        n_fields.alias("n_fields"),
-    )
+    # Spark pads or cuts a record of any other width and also hands over its text, but only if all
+    # columns are read. Gathering them first keeps a later projection from pruning any.
+    located = parsed.withColumn("file", F.col("_metadata.file_path"))
+    gathered = compute_once(located, "fields", F.array(*names))
+    n_fields = F.array_size(F.coalesce(split_fields("misfit"), "fields"))
+    return gathered.select("file", "fields", n_fields.alias("n_fields"))

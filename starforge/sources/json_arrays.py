@@ -23,19 +23,21 @@ def with_elements(documents: DataFrame, layout: Layout) -> DataFrame:
     """Add ``elements``: the objects in ``body``, or null unless it is a JSON array of objects.
 
     By itself ``from_json`` takes a lone object for an array, and ignores whatever follows the
-    first value. Parsing the body as a field that another field follows rules both out.
+    first value. Parsing the body as the only entry of a list, inside an object that must then be
+    complete, rules both out.
     """
-    enclosed = F.concat(F.lit('{"elements":'), "body", F.lit(',"complete":true}'))
-    schema = f"elements array<struct<{layout.ddl}>>, complete boolean"
+    enclosed = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
+    schema = f"bodies array<array<struct<{layout.ddl}>>>, complete boolean"
     parsed = compute_once(documents, "_parsed", F.from_json(enclosed, schema, _STRICT_JSON))
     elements = F.expr(
-        "CASE WHEN _parsed.complete AND forall(_parsed.elements, element -> element IS NOT NULL)"
-        " THEN _parsed.elements END"
+        """CASE WHEN _parsed.complete AND size(_parsed.bodies) = 1
+                 AND forall(get(_parsed.bodies, 0), element -> element IS NOT NULL)
+                THEN get(_parsed.bodies, 0) END"""
     )
     return parsed.withColumn("elements", elements).drop("_parsed")
 
 
 def element_rows(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per entry of ``elements``: the ``keep`` columns, ``element_no`` from 1, its fields."""
+    """One row per element: the ``keep`` columns, its ``element_no`` from 1, and its fields."""
     exploded = documents.select(*keep, F.posexplode("elements").alias("position", "element"))
     return exploded.select(*keep, F.expr("position + 1L AS element_no"), "element.*")

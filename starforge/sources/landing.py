@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import header_names, null_if_missing, split_fields, unquote
+from starforge.functions.delimited import (
+    header_names,
+    null_if_missing,
+    split_fields,
+    undouble_quotes,
+)
 from starforge.functions.numbers import is_integer, is_number
 from starforge.functions.quoting import identifier
 from starforge.operators.columns import compute_once
-from starforge.operators.unions import union_all
 from starforge.sinks.formats import PARQUET
 from starforge.sources.layouts import TEXT, WHOLE, Layout
 
@@ -104,13 +108,14 @@ class Landing:
         saved = PARQUET.read(sorted_out.sparkSession, path, sorted_out.schema)
 
         def read_source(layout: Layout) -> DataFrame:
-            return _typed(saved.where(F.col("loaded_into") == layout.name), layout, "fields[{}]", ())
+            records = saved.where(F.col("loaded_into") == layout.name)
+            return _typed(records, layout, "fields[{}]", keep=())
 
         skipped = saved.where("loaded_into IS NULL").drop("fields", "loaded_into")
         return SortedRecords(read_source, skipped)
 
     def bad_records(self) -> DataFrame:
-        """The records whose field count differs from their header's, and whether scans skip them."""
+        """The records whose field count is not their header's, and whether scans skip them."""
         misfits = self._split(_with_names(self.files)).where("n_fields <> n_header_fields")
         return misfits.selectExpr(
             "file_id",
@@ -131,7 +136,6 @@ class Landing:
         files = _with_names(self.files)
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
         cells = loadable.selectExpr("file_id", "posexplode(fields) AS (position, value)")
-        cells = compute_once(cells, "value", unquote("value"))
         needs = (
             F.when(F.isnull(null_if_missing("value")), None)
             .when(is_integer("value"), 0)
@@ -154,7 +158,7 @@ class Landing:
         )
 
     def _split(self, files: DataFrame) -> DataFrame:
-        """The records of the files, with their still quoted ``fields`` and both field counts."""
+        """The records of the files, with their ``fields`` and both field counts."""
         files = files.withColumn("n_header_fields", F.expr("bigint(size(names))"))
         split = compute_once(
             self.records.join(files, "file_id"), "fields", split_fields("record_text")
@@ -193,5 +197,5 @@ def _typed(records: DataFrame, layout: Layout, field: str, keep: Sequence[str])
     """Decode and type the layout's columns; ``field`` is SQL for the field of column number {}."""
     names = layout.possible_columns
     fields = [f"{field.format(number)} AS {identifier(name)}" for number, name in enumerate(names)]
-    quoted = records.selectExpr(*map(identifier, keep), *fields)
-    return layout.parse(quoted.withColumns({name: unquote(name) for name in names}))
+    rows = layout.parse(records.selectExpr(*map(identifier, keep), *fields))
+    return rows.withColumns({name: undouble_quotes(name) for name in layout.text_columns})

@@ -51,6 +51,11 @@ class Layout:
         """The declared columns followed by the substitutes."""
         return {**self.columns, **{other.name: other.type for other in self.substitutes.values()}}
 
+    @property
+    def text_columns(self) -> list[str]:
+        """Those of ``possible_columns`` that hold text."""
+        return [name for name, kind in self.possible_columns.items() if kind == TEXT]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind a typed table by trimmed column name, fail on a missing one and turn NaN to null."""
         rows = trim_names(rows)
@@ -64,7 +69,7 @@ class Layout:
 
     def parse(self, cells: DataFrame) -> DataFrame:
         """Type the text cells of ``possible_columns``; markers and non-numbers become null."""
-        present = {name: null_if_missing(name) for name in self.possible_columns}
+        present = {name: null_if_missing(name) for name in self.text_columns}
         return _read_numbers(cells.withColumns(present), self.possible_columns)
 
     def missing_from(self, header: str) -> Column:
@@ -78,7 +83,7 @@ class Layout:
         return F.expr(f"sort_array(array_except({self._as_declared(header)}, {expected}))")
 
     def positions_in(self, header: str) -> Column:
-        """For each of ``possible_columns``, its first index in a header, or -1 if it is not used."""
+        """For each of ``possible_columns``, its first index in a header; -1 if it is not used."""
         names = identifier(header)
         positions = [f"array_position({names}, {literal(name)})" for name in self.columns]
         positions += [

@@ -73,15 +73,15 @@ def delivery_status(
 
 
 def track_latest_consumption(
-    landing: Landing, table: VersionedTable, progress: Progress
+    records: DataFrame, files: DataFrame, table: VersionedTable, progress: Progress
 ) -> StreamingQuery:
-    """Keep the newest total for each departmental key, from a landing whose records are a stream.
+    """Keep the newest total for each departmental key, from a stream of the files' raw records.
 
     There are about as many keys as rows, and none ever expires, which is too much for a state
     store. The table is the state instead: each batch is reduced to one row per key, and merged
     with the stored years that it touches by the same rule, so the order of arrival is irrelevant.
     """
-    records = landing.scan(CONSO_DEPT, ARRIVAL_ORDER).selectExpr(
+    figures = Landing(files, records).scan(CONSO_DEPT, ARRIVAL_ORDER).selectExpr(
         *CONSO_DEPT_KEY, *ARRIVAL_ORDER, "consototale", "1L AS n_records"
     )
 
@@ -94,7 +94,7 @@ def track_latest_consumption(
         affected = table.read().where(table.touched_by(changes))
         table.replace_slices(newest(affected.unionByName(changes)), batch)
 
-    return progress.for_each_batch(records, merge)
+    return progress.for_each_batch(figures, merge)
 
 
 def _upsert_changed_groups(

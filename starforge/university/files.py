@@ -17,14 +17,14 @@ EXPORT_TABLE = "universities"
 _FLAT_RECORD = StructType([StructField(name, StringType()) for name in RECORD.columns])
 
 
-def export_directory(universities: DataFrame, destination: str) -> None:
+def export_directory(universities: DataFrame, destination: str) -> Publication:
     """Publish the table without its ids as CSV, in place of an earlier export at the destination.
 
     Nothing outside the destination is touched, and an export that stops leaves the earlier one.
     """
     rows = universities.select(*DATA_COLUMNS)
     flat = rows.withColumns({name: list_as_text(name) for name in LIST_COLUMNS})
-    Publication(universities.sparkSession, destination).publish({EXPORT_TABLE: flat})
+    return Publication(universities.sparkSession, destination).publish({EXPORT_TABLE: flat})
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:

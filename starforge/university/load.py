@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup, without_match
@@ -13,13 +13,24 @@ from starforge.operators.numbering import next_id, number_rows
 from starforge.sinks.database import DatabaseTable
 from starforge.sinks.scratch import materialize
 from starforge.sinks.versioned import VersionedTable
-from starforge.university.layouts import DATA_COLUMNS, UNIVERSITIES
+from starforge.university.layouts import COLUMN_OF_FIELD, DATA_COLUMNS, MAX_LENGTHS, UNIVERSITIES
 from starforge.university.responses import check_responses, loadable_rows, refused
 
 POSITION = ("response_id", "element_no")
 INSTITUTION = ("country", "name")
 
 
+def database_target(
+    spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
+) -> DatabaseTable:
+    """The university table in a relational database, created with its column lengths."""
+    lengths = ", ".join(
+        f"{COLUMN_OF_FIELD.get(field, field)} VARCHAR({limit})"
+        for field, limit in MAX_LENGTHS.items()
+    )
+    return DatabaseTable(spark, url, name, {"createTableColumnTypes": lengths, **(options or {})})
+
+
 def with_serial_ids(rows: DataFrame, existing: DataFrame, order: Sequence[str]) -> DataFrame:
     """Give new rows the ids after the greatest existing one, from 1 if there is none."""
     return number_rows(rows, order, "id", next_id(existing, "id", first=1))
@@ -45,7 +56,7 @@ def merge_responses(responses: DataFrame, target: VersionedTable) -> DataFrame:
     their ids. Returns the whole table with each row's ``outcome``.
     """
     target.create_if_absent(UNIVERSITIES.schema)
-    existing = target.read().select(*UNIVERSITIES.columns)
+    existing = target.read(UNIVERSITIES.schema)
     incoming = loadable_rows(check_responses(responses), ["fetched_at", "response_id"])
     newest = latest_per_key(incoming.where("name <> ''"), INSTITUTION, ["fetched_at", *POSITION])
     winners = materialize(newest.select(*DATA_COLUMNS), "winners")

@@ -5,12 +5,9 @@ Jobs work on copies under the session's checkpoint folder, and return what they
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.errors import StarforgeError
-from starforge.sinks.database import DatabaseTable
+from starforge.sinks.database import DatabaseTable, embedded_database_url
 from starforge.sinks.scratch import materialize, scratch_path, scratch_table
 from starforge.sources.locations import read_table, read_tables
 from starforge.university import files, load, reports
@@ -62,7 +59,7 @@ def database_append_and_scan(
     Without a JDBC ``url``, a local session uses a new database inside its own process.
     """
     rows = read_table(spark, data_dir, UNIVERSITIES).select(*DATA_COLUMNS)
-    target = DatabaseTable(spark, url or _embedded_database(spark), table)
+    target = DatabaseTable(spark, url or embedded_database_url(spark), table)
     for _ in range(2):
         target.append(rows)
     return target.read(rows.schema)
@@ -76,9 +73,3 @@ def university_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def university_domain_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows grouped by shared domains: reloaded, renamed and multi-campus institutions."""
     return reports.domain_groups(read_table(spark, data_dir, UNIVERSITIES))
-
-
-def _embedded_database(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise StarforgeError("executors cannot reach an embedded database; pass a JDBC url")
-    return f"jdbc:derby:memory:directory_{uuid.uuid4().hex};create=true"

@@ -29,9 +29,9 @@ def country_summary(universities: DataFrame) -> DataFrame:
 def domain_groups(universities: DataFrame) -> DataFrame:
     """Each row's group of rows linked by shared domains, named after its smallest id."""
     links = universities.select("id", F.explode(split_entries("domains")).alias("domain"))
-    followers = linked_groups(links, "id", "domain", "group_id")
-    sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = lookup(universities.select("id"), followers, ["id"]).selectExpr(
-        "id", "coalesce(group_id, id) AS group_id"
+    linked = linked_groups(links, "id", "domain", "group_id")
+    sizes = linked.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = lookup(linked, sizes, ["group_id"])
+    return lookup(universities.select("id"), sized, ["id"]).selectExpr(
+        "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
-    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
