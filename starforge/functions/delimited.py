@@ -36,6 +36,19 @@ def split_fields(name: str) -> Column:
     return F.expr(_split(identifier(name)))
 
 
+def has_odd_quotes(name: str) -> Column:
+    """Whether a line opens or closes a quoted field that spans several lines."""
+    line = identifier(name)
+    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1""")
+
+
+def ends_inside_quotes(name: str) -> Column:
+    """Whether a record's first line consists of well-formed fields and then an unfinished one."""
+    quoted = '"(?:[^"]++|"")*+'
+    field = f'(?:{quoted}"|[^"{SEPARATOR}]*+){SEPARATOR}'
+    return F.col(identifier(name)).rlike(rf"^(?:{field})*+{quoted}\z")
+
+
 def undouble_quotes(name: str) -> Column:
     """The text of one field from ``split_fields``."""
     return F.expr(_undouble(identifier(name)))

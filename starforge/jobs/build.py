@@ -96,7 +96,7 @@ class Build:
     def _save(
         self, layer: TableSet, names: Iterable[str], build: Callable[[str], DataFrame]
     ) -> Tables:
-        """Write the tables that the layer lacks. Reading them back checks that all are complete."""
+        """Write the tables that the layer lacks, and go on only if all of them are complete."""
 
         def save(name: str) -> DataFrame:
             if layer.has(name):
@@ -105,7 +105,9 @@ class Build:
             layer.write(name, rows)
             return layer.read(name, rows.schema)
 
-        return for_each(self._spark, names, save)
+        saved = for_each(self._spark, names, save)
+        layer.require(saved)
+        return saved
 
 
 def locations_in(data_dir: str) -> dict[str, str]:

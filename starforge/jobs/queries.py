@@ -80,7 +80,9 @@ def warehouse_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(f"{literal(name)} AS table_name", "count(*) AS n_years")
         for name in WAREHOUSE.facts
     )
-    return lookup(describe_tables(tables).drop("column_names"), years, ["table_name"])
+    measured = lookup(describe_tables(tables).drop("column_names"), years, ["table_name"])
+    # Measured now, since the next load gives the same names to other tables.
+    return materialize(measured, "typed_tables")
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:

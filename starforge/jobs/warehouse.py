@@ -70,10 +70,10 @@ def build_warehouse_from_landing(
         """CASE WHEN size(missing_columns) > 0 THEN 'missing_columns'
                 WHEN NOT accepted THEN 'unknown_source' END"""
     )
-    checked = check_headers(landing.files, layouts).drop("names").withColumn("problem", problem)
+    checked = check_headers(landing.files, layouts).withColumn("problem", problem)
     files = PARQUET.save(checked, f"{intake}/files")
     newest = latest_per_key(
-        files.where("accepted").select(*landing.files.columns),
+        files.where("accepted").drop("url", "header_text", "missing_columns", "extra_columns"),
         keys=["delivery_id", "source_name"],
         order=["landed_at", "file_id"],
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +28,25 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(latest, *named_totals).select(*keys, "_latest.*", *totals)
 
 
-def replace_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes, and the rows of the target whose key has not changed."""
-    return without_match(target, changes, keys).unionByName(changes)
-
-
 def upsert_into(
-    table: VersionedTable, changes: DataFrame, keys: Sequence[str], batch: Batch | None = None
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Replace or add one row per key, rewriting only the slices that the changes fall into."""
+    """Replace or add one row per key, rewriting only the slices that the changes fall into.
+
+    ``combine``, if given, reduces a key's stored row and its change to the row that is stored.
+    """
     _require_slice_in_key(table, keys)
     table.create_if_absent(changes.schema)
     changes = materialize(changes, "changes")
     affected = table.read().where(table.touched_by(changes))
-    table.replace_slices(replace_rows(affected, changes, keys), batch)
+    unchanged = without_match(affected, changes, keys)
+    if combine is not None:
+        changes = combine(with_match(affected, changes, keys).unionByName(changes))
+    _rewrite(table, unchanged, changes, batch)
 
 
 def merge_into(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,13 +63,22 @@ def merge_into(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -
 
     known_keys = with_match(affected.select(*keys), changes, keys).distinct()
     labelled = lookup(changes, known_keys.withColumn(OUTCOME, F.lit(UPDATED)), keys)
-    labelled = labelled.fillna({OUTCOME: INSERTED})
-    table.replace_slices(replace_rows(affected.withColumn(OUTCOME, F.lit(KEPT)), labelled, keys))
+    unchanged = without_match(affected, changes, keys).withColumn(OUTCOME, F.lit(KEPT))
+    _rewrite(table, unchanged, labelled.fillna({OUTCOME: INSERTED}))
 
     # A slice that was not rewritten holds the outcomes of an earlier merge, or none.
     return table.read().withColumn(OUTCOME, F.when(touched, F.col(OUTCOME)).otherwise(KEPT))
 
 
+def _rewrite(
+    table: VersionedTable, unchanged: DataFrame, changed: DataFrame, batch: Batch | None = None
+) -> None:
+    if table.slice_by is not None:
+        # Otherwise every task would add a small file of changes to every slice.
+        changed = changed.hint("rebalance", table.slice_by)
+    table.replace_slices(unchanged.unionByName(changed), batch)
+
+
 def _require_slice_in_key(table: VersionedTable, keys: Sequence[str]) -> None:
     if table.slice_by not in (None, *keys):
         raise ValueError(f"the key must include {table.slice_by}, by which the table is stored")

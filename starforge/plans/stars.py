@@ -88,13 +88,17 @@ class Star:
 
         The dimensions, by default those that the facts join, are saved first. Spark then knows
         their sizes when it plans the joins; otherwise it would take them to be as large as their
-        sources, and shuffle the fact before finding out.
+        sources, and shuffle the fact before finding out. Numbering a dimension already saves it.
         """
         fact_names = list(fact_names)
         names = list(dimension_names or self.dimensions_of(fact_names))
         staged = self.stage(spark, data_dir, self.sources_of([*fact_names, *names]))
-        saved = for_each(spark, names, lambda name: materialize(self.dimension(name, staged), name))
-        return {**staged, **saved}
+
+        def saved(name: str) -> DataFrame:
+            members = self.dimension(name, staged)
+            return materialize(members, name) if name in self.labelled_dimensions else members
+
+        return {**staged, **for_each(spark, names, saved)}
 
 
 def _call(builder: Callable[..., DataFrame], tables: Tables) -> DataFrame:

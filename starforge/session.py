@@ -17,9 +17,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The sources compress to about ten bytes a row, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # One build generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketches are small, so a task can hold one per industry instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of each expression is slow for tables of thirty columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

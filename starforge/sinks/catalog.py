@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starforge.errors import ConflictingWriteError
 from starforge.functions.quoting import identifier, literal
 
 
@@ -25,6 +26,8 @@ def point_table_at(
 
     The files are complete before the name moves to them, and those of an earlier load stay.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ConflictingWriteError(f"{table} is not external; replacing it would delete its data")
     partitioning = f"PARTITIONED BY ({identifier(slice_by)})" if slice_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(

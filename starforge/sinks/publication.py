@@ -37,6 +37,7 @@ class Publication:
 
     def commit(self, draft: TableSet, schemas: Mapping[str, StructType]) -> None:
         """Switch readers to the drafted tables, provided that all of them are complete."""
+        draft.require(schemas)
         tables = {
             name: {
                 "folder": draft.path(name).removeprefix(f"{self.root}/"),

@@ -6,72 +6,91 @@ files are read by position as plain text, and each is then bound through its own
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import SEPARATOR, header_names, split_fields
-from starforge.functions.quoting import identifier
+from starforge.functions import delimited
 from starforge.operators.columns import compute_once
 from starforge.sinks.scratch import materialize
 from starforge.sources.layouts import Layout
 
+MAX_UNSPLIT_BYTES = 512 * 2**20
+
 
 def read_csv_files(
-    spark: SparkSession, path: str, layout: Layout, *, skip_incomplete_files: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    *,
+    skip_incomplete_files: bool = False,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """The typed rows of a file, folder or glob, by the same rules as ``Landing.scan``.
 
     A file that lacks a declared column fails the job, unless ``skip_incomplete_files`` is set.
-    Large files are split over many tasks, unless some value holds a line break: then a record's
-    start cannot be found from the middle of a file, and each file is streamed by one task.
+
+    Spark's CSV source gives a file to a single task if its values hold line breaks. When such a
+    file is larger than ``max_unsplit_bytes``, it is read as lines by many tasks instead.
     """
     files = materialize(_inspect_files(spark, path, layout), "csv_files")
-    width, multi_line, incomplete = files.agg(
-        F.expr("coalesce(max(n_header_fields), 1)"),
-        F.expr("coalesce(bool_or(has_open_quote), false)"),
-        F.expr("min(struct(file, missing)) FILTER (WHERE missing <> '')"),
+    width, multi_line, largest, incomplete = files.selectExpr(
+        "coalesce(max(n_header_fields), 1)",
+        "coalesce(bool_or(multi_line), false)",
+        "max(file_size)",
+        "min(struct(file, missing)) FILTER (WHERE missing <> '')",
     ).first()
     if incomplete and not skip_incomplete_files:
         raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
 
-    records = _records(spark, path, width, multi_line)
-    bound = records.join(files.where("missing = ''"), "file").where("n_fields <= n_header_fields")
-    cells = [
-        f"get(fields, positions[{number}]) AS {identifier(name)}"
-        for number, name in enumerate(layout.possible_columns)
-    ]
-    return layout.parse(bound.selectExpr(*cells))
+    def cells(records: DataFrame) -> DataFrame:
+        bound = records.join(files.where("missing = ''"), "file")
+        return layout.pick(bound.where("n_fields <= n_header_fields"))
 
+    if multi_line and largest > max_unsplit_bytes:
+        return layout.parse(cells(_records_from_lines(_lines(spark, path))), doubled_quotes=True)
+    return layout.parse(cells(_records_from_csv_source(spark, path, width, multi_line)))
 
-def _inspect_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Per file, where its first line puts the layout's columns, and if a line ends mid-quote."""
-    lines = spark.read.text(path).selectExpr(
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file, its ``block`` of the file, and its ``place`` within the block."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
-        "IF(_metadata.file_block_start = 0, value, NULL) AS early_line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_open_quote""",
+        "value AS text",
     )
-    files = lines.groupBy("file").agg(
-        F.expr("min_by(early_line, place) FILTER (WHERE early_line IS NOT NULL) AS header_text"),
-        F.expr("bool_or(has_open_quote) AS has_open_quote"),
+    return lines.withColumn("toggles", delimited.has_odd_quotes("text"))
+
+
+def _inspect_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Per file, where its first line puts the layout's columns, and if any record spans lines."""
+    lines = _lines(spark, path).withColumn("text", F.expr("IF(block = 0, text, NULL)"))
+    files = lines.groupBy("file", "file_size").agg(
+        F.expr("min_by(text, place) FILTER (WHERE text IS NOT NULL) AS text"),
+        F.expr("bool_or(toggles) AS multi_line"),
     )
-    return compute_once(files, "names", header_names("header_text")).select(
+    headed = compute_once(_without_line_end(files), "names", delimited.header_names("text"))
+    return headed.select(
         "file",
-        "has_open_quote",
+        "file_size",
+        "multi_line",
         F.size("names").alias("n_header_fields"),
         layout.positions_in("names").alias("positions"),
         F.concat_ws(", ", layout.missing_from("names")).alias("missing"),
     )
 
 
-def _records(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
-    """Per record after a header: its file, its first ``width`` fields and its true field count."""
+def _records_from_csv_source(
+    spark: SparkSession, path: str, width: int, multi_line: bool
+) -> DataFrame:
+    """Per record after a header: its ``file``, its first ``width`` ``fields`` and ``n_fields``."""
     names = [f"field_{number}" for number in range(width)]
     parsed = spark.read.csv(
         path,
         schema=", ".join(f"{name} string" for name in [*names, "misfit"]),
-        sep=SEPARATOR,
+        sep=delimited.SEPARATOR,
         escape='"',
         header=True,
         multiLine=multi_line,
@@ -81,5 +100,44 @@ def _records(spark: SparkSession, path: str, width: int, multi_line: bool) -> Da
     # columns are read. Gathering them first keeps a later projection from pruning any.
     located = parsed.withColumn("file", F.col("_metadata.file_path"))
     gathered = compute_once(located, "fields", F.array(*names))
-    n_fields = F.array_size(F.coalesce(split_fields("misfit"), "fields"))
+    n_fields = F.array_size(F.coalesce(delimited.split_fields("misfit"), "fields"))
     return gathered.select("file", "fields", n_fields.alias("n_fields"))
+
+
+def _records_from_lines(lines: DataFrame) -> DataFrame:
+    """The same records, put together from lines. Quotes inside their fields are still doubled.
+
+    Lines with an odd number of quotes open and close multi-line records in turn, so their running
+    count says which record a line belongs to. The count is taken within each block, and the totals
+    of the earlier blocks are added. A stray quote would throw it off, and so fails the job.
+    """
+    toggles = F.count_if("toggles")
+    so_far = Window.partitionBy("file", "block").orderBy("place")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum(toggles).over(earlier).alias("before"))
+    counted = lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "count": F.coalesce("before", F.lit(0)) + toggles.over(so_far),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(so_far) == 1),
+        }
+    )
+
+    stands_alone = F.expr("NOT toggles AND count % 2 = 0")
+    is_stray = F.expr("toggles AND count % 2 = 1") & ~delimited.ends_inside_quotes("text")
+    failure = F.raise_error(F.format_string("stray quote in %s: %s", "file", "text"))
+    parts = counted.where(~stands_alone).withColumn(
+        "text", F.when(is_stray, failure).otherwise(F.col("text"))
+    )
+    # Each group is the few lines of one record.
+    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "text")))
+    joined = parts.groupBy("file", F.expr("(count + 1) DIV 2")).agg(
+        F.array_join(in_order["text"], "\n").alias("text")
+    )
+    whole = counted.where(stands_alone & ~F.col("is_header"))
+    texts = _without_line_end(whole.select("file", "text").union(joined.select("file", "text")))
+    records = compute_once(texts.where("text <> ''"), "fields", delimited.split_fields("text"))
+    return records.selectExpr("file", "fields", "size(fields) AS n_fields")
+
+
+def _without_line_end(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))

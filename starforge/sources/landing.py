@@ -14,14 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import (
-    header_names,
-    null_if_missing,
-    split_fields,
-    undouble_quotes,
-)
+from starforge.functions.delimited import header_names, null_if_missing, split_fields
 from starforge.functions.numbers import is_integer, is_number
-from starforge.functions.quoting import identifier
 from starforge.operators.columns import compute_once
 from starforge.sinks.formats import PARQUET
 from starforge.sources.layouts import TEXT, WHOLE, Layout
@@ -86,17 +80,17 @@ class Landing:
         """
         files = self.accepted_files(layout).withColumn("positions", layout.positions_in("names"))
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
-        return _typed(loadable, layout, "get(fields, positions[{}])", keep)
+        return layout.parse(layout.pick(loadable, keep), doubled_quotes=True)
 
     def sort_by_source(self, layouts: Collection[Layout], path: str) -> SortedRecords:
         """Read several sources like ``scan``, in one pass over the records instead of one each.
 
-        The pass saves the fields at ``path``, in declared order and partitioned by source, along
-        with the records that it skips.
+        ``files`` must come from ``check_headers``. The pass saves the fields at ``path``, in
+        declared order and partitioned by source, along with the records that it skips.
         """
-        files = check_headers(self.files, layouts).where("accepted")
         positions = _by_source(layouts, lambda layout: layout.positions_in("names"))
-        sorted_out = self._split(files.withColumn("positions", positions)).selectExpr(
+        files = self.files.where("accepted").withColumn("positions", positions)
+        sorted_out = self._split(files).selectExpr(
             "file_id",
             "record_no",
             f"IF({_SKIPPED}, {_PROBLEM}, NULL) AS problem",
@@ -109,7 +103,7 @@ class Landing:
 
         def read_source(layout: Layout) -> DataFrame:
             records = saved.where(F.col("loaded_into") == layout.name)
-            return _typed(records, layout, "fields[{}]", keep=())
+            return layout.parse(layout.pick(records), doubled_quotes=True)
 
         skipped = saved.where("loaded_into IS NULL").drop("fields", "loaded_into")
         return SortedRecords(read_source, skipped)
@@ -167,7 +161,7 @@ class Landing:
 
 
 def check_headers(files: DataFrame, layouts: Collection[Layout]) -> DataFrame:
-    """Add ``n_columns``, ``missing_columns``, ``extra_columns`` and ``accepted`` to each file.
+    """Add ``names``, ``n_columns``, ``missing_columns``, ``extra_columns`` and ``accepted``.
 
     A file of a source that has no layout expects no columns, and is never accepted.
     """
@@ -191,11 +185,3 @@ def _by_source(layouts: Collection[Layout], value: Callable[[Layout], Column]) -
     """``value`` for the layout that a file's ``source_name`` names, or null if there is none."""
     source = F.col("source_name")
     return F.coalesce(*[F.when(source == layout.name, value(layout)) for layout in layouts])
-
-
-def _typed(records: DataFrame, layout: Layout, field: str, keep: Sequence[str]) -> DataFrame:
-    """Decode and type the layout's columns; ``field`` is SQL for the field of column number {}."""
-    names = layout.possible_columns
-    fields = [f"{field.format(number)} AS {identifier(name)}" for number, name in enumerate(names)]
-    rows = layout.parse(records.selectExpr(*map(identifier, keep), *fields))
-    return rows.withColumns({name: undouble_quotes(name) for name in layout.text_columns})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import null_if_missing
+from starforge.functions.delimited import null_if_missing, undouble_quotes
 from starforge.functions.numbers import to_number, to_whole_number
 from starforge.functions.quoting import identifier, literal, literals
 from starforge.operators.columns import trim_names
@@ -67,10 +67,24 @@ class Layout:
         sent_as_text = {name: kind for name, kind in wanted.items() if types[name] == TEXT}
         return _read_numbers(rows, sent_as_text).selectExpr(*map(_cast, wanted, wanted.values()))
 
-    def parse(self, cells: DataFrame) -> DataFrame:
-        """Type the text cells of ``possible_columns``; markers and non-numbers become null."""
-        present = {name: null_if_missing(name) for name in self.text_columns}
-        return _read_numbers(cells.withColumns(present), self.possible_columns)
+    def pick(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """After the ``keep`` columns, the entry of ``fields`` for each of ``possible_columns``.
+
+        The column ``positions`` says which entry that is. Without it, they are in declared order.
+        """
+        index = "positions[{}]" if "positions" in records.columns else "{}"
+        cells = [
+            f"get(fields, {index.format(number)}) AS {identifier(name)}"
+            for number, name in enumerate(self.possible_columns)
+        ]
+        return records.selectExpr(*map(identifier, keep), *cells)
+
+    def parse(self, cells: DataFrame, *, doubled_quotes: bool = False) -> DataFrame:
+        """Type the cells from ``pick``. Missing markers and non-numbers become null."""
+        rows = cells.withColumns({name: null_if_missing(name) for name in self.text_columns})
+        if doubled_quotes:
+            rows = rows.withColumns({name: undouble_quotes(name) for name in self.text_columns})
+        return _read_numbers(rows, self.possible_columns)
 
     def missing_from(self, header: str) -> Column:
         """The declared names that the list of names in the column ``header`` does not cover."""

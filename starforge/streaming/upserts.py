@@ -12,7 +12,6 @@ from starforge.functions.quoting import literal
 from starforge.operators.merge import latest_per_key, upsert_into
 from starforge.plans.gas import YEARLY_GAS_KEY, yearly_gas_statistics
 from starforge.plans.layouts import CONSO_DEPT, ENERGY_SOURCES
-from starforge.sinks.scratch import materialize
 from starforge.sinks.versioned import Batch, VersionedTable
 from starforge.sources.landing import ARRIVAL_ORDER, Landing
 from starforge.streaming.progress import Progress
@@ -79,7 +78,7 @@ def track_latest_consumption(
 
     There are about as many keys as rows, and none ever expires, which is too much for a state
     store. The table is the state instead: each batch is reduced to one row per key, and merged
-    with the stored years that it touches by the same rule, so the order of arrival is irrelevant.
+    with the stored rows of those keys by the same rule, so the order of arrival is irrelevant.
     """
     figures = Landing(files, records).scan(CONSO_DEPT, ARRIVAL_ORDER).selectExpr(
         *CONSO_DEPT_KEY, *ARRIVAL_ORDER, "consototale", "1L AS n_records"
@@ -89,10 +88,7 @@ def track_latest_consumption(
         return latest_per_key(rows, CONSO_DEPT_KEY, ARRIVAL_ORDER, n_records=F.sum("n_records"))
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
-        changes = materialize(newest(arrived), "changes")
-        table.create_if_absent(changes.schema)
-        affected = table.read().where(table.touched_by(changes))
-        table.replace_slices(newest(affected.unionByName(changes)), batch)
+        upsert_into(table, newest(arrived), CONSO_DEPT_KEY, batch, combine=newest)
 
     return progress.for_each_batch(figures, merge)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.errors import ConflictingWriteError, MissingTablesError, StarforgeError
 from starforge.operators.unions import constant_rows
 from starforge.sinks import scratch
+from starforge.sinks.catalog import create_database, point_table_at, qualified_name
 from starforge.sinks.database import DatabaseTable, embedded_database_url
 from starforge.sinks.formats import CSV, JSON_LINES
 from starforge.sinks.manifests import Manifests
@@ -138,6 +139,15 @@ def test_replacing_slices_leaves_the_other_files_alone(spark, tmp_path):
     assert [Path(file).parent.name for file in still_used] == ["year=1"]
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path, numbers):
+    create_database(spark, "owned", f"{tmp_path}/database")
+    name = qualified_name("owned", "numbers")
+    numbers(1).write.saveAsTable(name)
+    with pytest.raises(ConflictingWriteError, match="not external"):
+        point_table_at(spark, name, f"{tmp_path}/new", numbers().schema)
+    assert_rows(spark.table(name), [(1,)])
+
+
 def test_a_database_keeps_null_and_empty_apart(spark):
     values = [(None, None), ("", []), (" é\n" * 20_000, ["B", None, " a", ""])]
     rows = constant_rows(spark, values, name="string", tags="array<string>")

@@ -42,6 +42,12 @@ def from_a_folder(spark, folder, layout, files, line_end="\n"):
     return read_csv_files(spark, str(folder), layout, skip_incomplete_files=True)
 
 
+def from_split_files(spark, folder, layout, files, line_end="\n"):
+    write_files(folder, files, line_end)
+    options = {"skip_incomplete_files": True, "max_unsplit_bytes": 0}
+    return read_csv_files(spark, str(folder), layout, **options)
+
+
 def from_urls(spark, folder, layout, files, line_end="\n"):
     paths = write_files(folder, files, line_end)
     rows = [(number, layout.name, path.as_uri()) for number, path in enumerate(paths)]
@@ -49,7 +55,9 @@ def from_urls(spark, folder, layout, files, line_end="\n"):
     return fetch_csv_files(urls).scan(layout, keep=())
 
 
-every_reader = pytest.mark.parametrize("read", [from_landed_tables, from_a_folder, from_urls])
+every_reader = pytest.mark.parametrize(
+    "read", [from_landed_tables, from_a_folder, from_split_files, from_urls]
+)
 
 
 @every_reader
@@ -79,7 +87,8 @@ def test_a_substitute_counts_only_without_its_column(spark, tmp_path, read):
 
 
 @every_reader
-def test_random_text_reads_as_python_wrote_it(spark, tmp_path, read):
+def test_random_text_reads_as_python_wrote_it(spark, tmp_path, configure, read):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
     chance = random.Random(11)
     pieces = ['"', '"', ";", "\n", "\\", " ", ",", "#", "é", "𝒜", "NA", "x"]
     values = [
@@ -101,7 +110,7 @@ def test_random_text_reads_as_python_wrote_it(spark, tmp_path, read):
     assert_rows(read(spark, tmp_path, ALL_TEXT, [["a;b;c", *map(record, values)]]), expected)
 
 
-@pytest.mark.parametrize("read", [from_a_folder, from_urls])
+@pytest.mark.parametrize("read", [from_a_folder, from_split_files, from_urls])
 def test_windows_line_ends(spark, tmp_path, read):
     files = [["b;c;a", '1;2;"x\ny"', "3;4;z", "5;6;7;8", "9"], []]
     rows = read(spark, tmp_path, TYPED, files, line_end="\r\n")
@@ -115,6 +124,22 @@ def test_one_large_file_is_split_over_tasks(spark, tmp_path, configure):
     assert_rows(rows, [("x", n, 0.0) for n in range(2000)])
 
 
+def test_a_record_may_span_several_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    value = "looks like;1;2\n" * 60
+    rows = from_split_files(spark, tmp_path, TYPED, [["a;b;c", f'"{value}";3;4', "last;5;6"]])
+    assert_rows(rows, [(value, 3, 4.0), ("last", 5, 6.0)])
+
+
+def test_a_stray_quote_is_text_or_an_error_but_never_loses_rows(spark, tmp_path):
+    files = [["a;b;c", '5" pipe;1;2', "x;3;4", '7" pipe;5;6']]
+    for read in (from_a_folder, from_urls):
+        rows = read(spark, tmp_path, TYPED, files)
+        assert_rows(rows, [('5" pipe', 1, 2.0), ("x", 3, 4.0), ('7" pipe', 5, 6.0)])
+    with pytest.raises(PySparkException, match='stray quote in .*0.csv: 5" pipe'):
+        from_split_files(spark, tmp_path, TYPED, files).collect()
+
+
 def test_a_location_is_read_by_its_ending(spark, tmp_path):
     (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b"a;b;c\n01;01;1e1\n"))
     assert_rows(read_source(spark, f"{tmp_path}/*.csv.gz", TYPED), [("01", 1, 10.0)])
