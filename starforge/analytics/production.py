@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import month_text
 from starforge.functions.numbers import add_present, safe_ratio, to_whole_number
 from starforge.operators.columns import unpivot_groups
-from starforge.operators.joins import lookup
-from starforge.operators.unions import sum_side_by_side
+from starforge.operators.joins import lookup, sum_side_by_side
 from starforge.plans import staging
 from starforge.plans.gas import monthly_readings
 from starforge.plans.layouts import (

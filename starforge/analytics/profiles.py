@@ -15,8 +15,8 @@ SHARES = [f"share_{sector}" for sector in SECTORS]
 _MAX_ITERATIONS = 200
 _MAX_STARTS = 5
 
-# Iteration ends when no centre moves by more than this, in shares of total consumption.
-_TOLERANCE = 1e-3
+# Iteration ends when no centre moves by more than this part of the profiles' overall spread.
+_TOLERANCE = 0.003
 
 
 def sector_shares(conso_dept: DataFrame) -> DataFrame:
@@ -31,18 +31,21 @@ def sector_shares(conso_dept: DataFrame) -> DataFrame:
 def cluster_departments(conso_dept: DataFrame, k: int = 4) -> DataFrame:
     """The sector shares with a ``cluster_no`` from k-means on the unscaled shares."""
     profiles = materialize(sector_shares(conso_dept), "profiles")
-    n_clusters = min(k, profiles.select(*SHARES).distinct().count())
-    if n_clusters < 2:
+    n_distinct, spread = profiles.selectExpr(
+        f"count(DISTINCT {', '.join(SHARES)})",
+        f"sqrt({' + '.join(f'var_pop({share})' for share in SHARES)})",
+    ).first()
+    if min(k, n_distinct) < 2:
         return profiles.withColumn("cluster_no", F.lit(0).cast("bigint"))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    clustered = _fit(points, n_clusters).transform(points)
+    clustered = _fit(points, min(k, n_distinct), _TOLERANCE * spread).transform(points)
     return clustered.select(*profiles.columns, F.expr("bigint(prediction) AS cluster_no"))
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
+def _fit(points: DataFrame, k: int, tolerance: float) -> KMeansModel:
     """Fit k-means, starting again if an unlucky start leaves a cluster empty."""
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     return model

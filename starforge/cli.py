@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.analytics import queries as analytics_queries
 from starforge.errors import StarforgeError
 from starforge.intake import queries as intake_queries
-from starforge.jobs import mart, warehouse
+from starforge.intake.deliveries import land_delivery
+from starforge.jobs import incremental, mart, warehouse
 from starforge.jobs import queries as job_queries
 from starforge.jobs.build import locations_in
 from starforge.plans import queries as table_queries
@@ -27,7 +28,7 @@ from starforge.sinks.formats import PARQUET
 from starforge.sinks.publication import Publication
 from starforge.sinks.table_set import TableSet
 from starforge.sinks.versioned import VersionedTable
-from starforge.sources.locations import read_source
+from starforge.sources.locations import read_landing, read_source
 from starforge.streaming.progress import Progress
 from starforge.streaming.refresh import refresh_warehouse_on_arrival
 from starforge.university import files, load
@@ -51,6 +52,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# For each kind of stored table, the job that updates it and the column it is partitioned by.
+_UPDATES = {
+    "consumption": (incremental.merge_regional_figures, "annee"),
+    "biomethane": (incremental.refresh_biomethane_fact, "annee"),
+    "operators": (incremental.extend_operators, None),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if the job refused to go on."""
@@ -75,6 +83,18 @@ def _build_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch a delivery's CSV files from their URLs into a landing."""
+    land_delivery(spark, args.urls, args.landing, args.delivery_id)
+
+
+def _apply_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a landing into a stored table instead of rebuilding it."""
+    update, slice_by = _UPDATES[args.kind]
+    rows = update(VersionedTable(spark, args.table, slice_by), read_landing(spark, args.landing))
+    print(f"{args.table} now has {rows.count()} rows")
+
+
 def _build_from_landing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and publish the warehouse from landed CSV text."""
     built = warehouse.build_warehouse_from_landing(spark, args.landing, args.root, args.run_id)
@@ -218,6 +238,15 @@ def _parser() -> argparse.ArgumentParser:
         "--interval", help="keep watching at this interval, such as '30 seconds'"
     )
 
+    land = command("land", _land)
+    land.add_argument("urls", type=_json_file, help="a .json file with a URL per source")
+    land.add_argument("landing", help="the folder of the landed files and records")
+    land.add_argument("delivery_id", type=int)
+    apply = command("apply-landing", _apply_landing)
+    apply.add_argument("kind", choices=_UPDATES)
+    apply.add_argument("landing", help="the folder of the landed files and records")
+    apply.add_argument("table", help="the table's folder; it is created if absent")
+
     command("build-mart", _build_mart, energy, restartable, strict)
     publish = command("publish-mart", _publish_mart)
     publish.add_argument("built", help="the output folder of build-mart")

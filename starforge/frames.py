@@ -1,4 +1,4 @@
-"""Stacking tables."""
+"""Small helpers for making and stacking ``DataFrame``s."""
 
 from __future__ import annotations
 
@@ -30,18 +30,3 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(*nulls).where("false")
-
-
-def sum_side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key found in any of the tables, with the sum of each of their other columns.
-
-    This equals a null-safe full outer join of the tables' aggregates, at the price of a single
-    shuffle of partial sums. A sum is null where its table has no value for the key.
-    """
-    stacked = union_all(tables)
-    sums = [
-        F.expr(f"sum({identifier(name)}) AS {identifier(name)}")
-        for name in stacked.columns
-        if name not in keys
-    ]
-    return stacked.groupBy(*keys).agg(*sums)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,8 @@ def month_number(date: Column) -> Column:
 def month_text(number: Column) -> Column:
     """A ``month_number`` as ``yyyy-MM``."""
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
+def utc_now() -> Column:
+    """The time of this call in UTC, as a timestamp without zone that no retry can change."""
+    return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

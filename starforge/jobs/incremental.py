@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.frames import union_all
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.merge import latest_per_key, merge_into
-from starforge.operators.unions import union_all
 from starforge.plans.layouts import BIOMETHANE, CONSO_DEPT, CONSO_REGION, CONSO_REGION_KEY
 from starforge.plans.staging import UNREADABLE_REGION, biomethane_sites, with_region_number
 from starforge.sinks.versioned import VersionedTable
@@ -29,7 +29,7 @@ def merge_regional_figures(table: VersionedTable, landing: Landing) -> DataFrame
     """
     records = regional_figures(landing.scan(CONSO_REGION, ARRIVAL_ORDER), *ARRIVAL_ORDER)
     changes = latest_per_key(records, CONSO_REGION_KEY, ARRIVAL_ORDER)
-    return merge_into(table, changes, CONSO_REGION_KEY)
+    return merge_into(table, changes.drop(*ARRIVAL_ORDER), CONSO_REGION_KEY)
 
 
 def refresh_biomethane_fact(table: VersionedTable, landing: Landing) -> DataFrame:
@@ -41,7 +41,7 @@ def refresh_biomethane_fact(table: VersionedTable, landing: Landing) -> DataFram
     records = biomethane_sites(landing.scan(BIOMETHANE, ARRIVAL_ORDER), *ARRIVAL_ORDER)
     identified = records.dropna(subset=list(SITE_YEAR_KEY))
     changes = latest_per_key(identified, SITE_YEAR_KEY, ARRIVAL_ORDER)
-    return merge_into(table, changes, SITE_YEAR_KEY)
+    return merge_into(table, changes.drop(*ARRIVAL_ORDER), SITE_YEAR_KEY)
 
 
 def extend_operators(dimension: VersionedTable, landing: Landing) -> DataFrame:

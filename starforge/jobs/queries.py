@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.frames import union_all
 from starforge.functions.quoting import literal
 from starforge.jobs import conformed, incremental
 from starforge.jobs.build import Build, locations_in
@@ -20,7 +21,6 @@ from starforge.jobs.warehouse import (
 from starforge.operators.joins import lookup
 from starforge.operators.merge import KEPT, OUTCOME
 from starforge.operators.summaries import describe_tables
-from starforge.operators.unions import union_all
 from starforge.parallel import for_each
 from starforge.plans.layouts import BIOMETHANE, CONSO_DEPT, CONSO_REGION, INJECTED, PRODUCED
 from starforge.plans.staging import biomethane_sites

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.errors import AmbiguousKeysError
+from starforge.frames import constant_rows, union_all
 from starforge.functions.quoting import identifier, literal
 from starforge.operators.joins import without_match
 from starforge.operators.numbering import next_id, number_rows
-from starforge.operators.unions import constant_rows, union_all
 from starforge.sinks.versioned import VersionedTable
 
 

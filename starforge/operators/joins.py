@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.frames import union_all
 from starforge.functions.quoting import identifier
 
 
@@ -44,6 +45,21 @@ def full_outer_natural(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.withColumns(either).drop(*right_keys.values())
 
 
+def sum_side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key found in any of the tables, with the sum of each of their other columns.
+
+    This equals a null-safe full outer join of the tables' aggregates, at the price of a single
+    shuffle of partial sums. A sum is null where its table has no value for the key.
+    """
+    stacked = union_all(tables)
+    sums = [
+        F.expr(f"sum({identifier(name)}) AS {identifier(name)}")
+        for name in stacked.columns
+        if name not in keys
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str
 ) -> tuple[DataFrame, dict[str, str]]:

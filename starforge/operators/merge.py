@@ -56,10 +56,10 @@ def merge_into(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -
     are ``kept``, repeats included.
     """
     _require_slice_in_key(table, keys)
-    target = table.read().drop(OUTCOME)
-    changes = materialize(changes.select(*target.columns), "changes")
+    table.create_if_absent(changes.schema)
+    changes = materialize(changes, "changes")
     touched = table.touched_by(changes)
-    affected = target.where(touched)
+    affected = table.read().drop(OUTCOME).where(touched)
 
     known_keys = with_match(affected.select(*keys), changes, keys).distinct()
     labelled = lookup(changes, known_keys.withColumn(OUTCOME, F.lit(UPDATED)), keys)

@@ -21,14 +21,24 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     """Add ids ``start``, ``start + 1``, ... in ascending order of the columns, nulls last.
 
     ``row_number`` over the whole table would sort it in one task. Here the rows are sorted into
-    ranges, each range counts from 0 by itself, and the sizes of the earlier ranges are added. The
-    ranges are saved first: their bounds come from a sample, so a recomputation could move them.
+    ranges, each range counts from 0 by itself, and the sizes of the earlier ranges are added.
     """
+    return number_ranges(sort_into_ranges(rows, order_by), name, start)
+
+
+def sort_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows in ascending order, nulls last, across and within partitions."""
     order = [F.asc_nulls_last(identifier(column)) for column in order_by]
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()), "ranges")
-    first_ids = ", ".join(f"{first}L" for first in accumulate(_range_sizes(placed), initial=start))
-    number = F.expr(f"array({first_ids})[int({_RANGE})] + {_POSITION_IN_RANGE}")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def number_ranges(ranges: DataFrame, name: str, start: int) -> DataFrame:
+    """Number the result of ``sort_into_ranges``, which may since have been filtered or exploded.
+
+    The ranges are saved first: their bounds come from a sample, so a recomputation could move them.
+    """
+    placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()), "ranges")
+    number = F.expr(f"{_first_id_of_range(placed, start)} + {_POSITION_IN_RANGE}")
     return placed.withColumn(name, number).drop("_place")
 
 
@@ -38,9 +48,11 @@ def next_id(rows: DataFrame, name: str, first: int) -> int:
     return first if greatest is None else greatest + 1
 
 
-def _range_sizes(placed: DataFrame) -> list[int]:
-    """The row counts of all ranges but the last: at most one number per shuffle partition."""
+def _first_id_of_range(placed: DataFrame, start: int) -> str:
+    """SQL for the first id in a row's range, from one row count per shuffle partition."""
     if len(placed.inputFiles()) == 1:
-        return []
+        return f"{start}L"
     sizes = dict(placed.groupBy(F.expr(_RANGE)).count().collect())
-    return [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    earlier = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    first_ids = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
+    return f"array({first_ids})[int({_RANGE})]"

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.frames import constant_rows, union_all
 from starforge.functions.quoting import identifier, literals
-from starforge.operators.unions import constant_rows, union_all
 
 # What is measured of a value, by the type in which its column is compared.
 _MEASURES = {

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.frames import constant_rows, union_all
 from starforge.functions.quoting import identifier, literal
-from starforge.operators.unions import constant_rows, union_all
 
 
 def null_cells(rows: DataFrame) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,8 +23,9 @@ def for_each(
     The jobs keep the caller's job group and tags. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        # Each thread needs its own copy of the caller's local properties.
+        # Each thread needs its own copies of the caller's context and local properties.
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
+            for name in names
         }
     return {name: future.result() for name, future in running.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.columns import unpivot_groups
-from starforge.operators.unions import sum_side_by_side
+from starforge.operators.joins import sum_side_by_side
 from starforge.plans.layouts import PRODUCED, SITES, TECHNOLOGIES
 from starforge.plans.staging import with_region_number
 from starforge.quality.source_checks import TOLERANCE_MWH

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.frames import union_all
 from starforge.functions.dates import month_text
 from starforge.functions.text import fold_spelling
 from starforge.operators.columns import compute_once
 from starforge.operators.joins import lookup
-from starforge.operators.unions import union_all
 from starforge.plans.gas import monthly_readings
 from starforge.plans.layouts import CONSO_REGION_KEY, SECTOR_CONSO
 from starforge.plans.staging import UNREADABLE_REGION, with_region_number

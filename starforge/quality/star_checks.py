@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.frames import constant_rows, union_all
 from starforge.functions.quoting import literal
-from starforge.operators.joins import lookup
+from starforge.operators.joins import lookup, sum_side_by_side
 from starforge.operators.star import COPIES
-from starforge.operators.unions import constant_rows, sum_side_by_side, union_all
 from starforge.plans.stars import Star, Tables
 
 # The dimension of the warehouse that each key column of a fact points at.
@@ -56,35 +56,31 @@ def orphan_keys(star: Star, inputs: Tables, keys: Mapping[str, str]) -> DataFram
         if column in keys
     ]
     uses = [_key_values(star.weighted_fact(name, inputs), name, checks) for name in star.facts]
-    values = sum_side_by_side(uses, ["check_no", "value"])
+    names = constant_rows(
+        uses[0].sparkSession,
+        [(number, *check) for number, check in enumerate(checks)],
+        check_no="int",
+        table_name="string",
+        column_name="string",
+    )
+    # A count of 0 for every check gives an empty fact its lines too.
+    zeros = names.selectExpr("check_no", f"0L AS {COPIES}")
+    values = lookup(sum_side_by_side([*uses, zeros], ["check_no", "value"]), names, ["check_no"])
+
     members = union_all(
         inputs[dimension].selectExpr(
-            f"explode(array({', '.join(numbers)})) AS check_no",
-            f"string({column}) AS value",
-            "true AS known",
+            f"{literal(column)} AS column_name", f"string({column}) AS value", "true AS known"
         )
         for column, dimension in keys.items()
-        if (numbers := [str(number) for number, (_, key) in enumerate(checks) if key == column])
     )
+    matched = lookup(values, members.distinct(), ["column_name", "value"])
     orphan = "value IS NOT NULL AND known IS NULL"
-    counts = (
-        lookup(values, members.distinct(), ["check_no", "value"])
-        .groupBy("check_no")
-        .agg(
-            F.expr(f"sum({COPIES}) AS n_rows"),
-            F.expr(f"sum(IF(value IS NULL, {COPIES}, 0)) AS n_null"),
-            F.expr(f"sum(IF({orphan}, {COPIES}, 0)) AS n_orphan"),
-            F.expr(f"count_if({orphan}) AS n_orphan_values"),
-        )
-    )
-    named_checks = constant_rows(
-        counts.sparkSession,
-        [(*check, number) for number, check in enumerate(checks)],
-        table_name="string",
-        column_name="string",
-        check_no="int",
+    return matched.groupBy("table_name", "column_name").agg(
+        F.expr(f"sum({COPIES}) AS n_rows"),
+        F.expr(f"sum(IF(value IS NULL, {COPIES}, 0)) AS n_null"),
+        F.expr(f"sum(IF({orphan}, {COPIES}, 0)) AS n_orphan"),
+        F.expr(f"count_if({orphan}) AS n_orphan_values"),
     )
-    return lookup(named_checks, counts, ["check_no"]).drop("check_no").fillna(0)
 
 
 def _key_values(fact: DataFrame, name: str, checks: Sequence[tuple[str, str]]) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -55,10 +57,23 @@ class Folder:
 
     def make_temporary_subfolder(self, prefix: str) -> str:
         """Make a new subfolder that is removed when this application ends, and return its URI."""
-        made = self._files.makeQualified(self._child(f"{prefix}-{unique_name()}"))
-        self._files.mkdirs(made)
+        made = self._make_unique(prefix)
         self._files.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def subfolder_for_a_while(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder, yield its URI, and then remove it again."""
+        made = self._make_unique(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _make_unique(self, prefix: str):
+        made = self._files.makeQualified(self._child(f"{prefix}-{unique_name()}"))
+        self._files.mkdirs(made)
+        return made
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +18,26 @@ from starforge.sinks.versioned import VersionedTable
 
 _lock = threading.Lock()
 _folder_by_application: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach, and that lasts as long as the application."""
-    context = spark.sparkContext
-    application = context.applicationId
-    with _lock:
-        if application not in _folder_by_application:
-            configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-            shared = Folder(spark, shared_folder(configured, context.master))
-            _folder_by_application[application] = shared.make_temporary_subfolder("starforge")
-    return f"{_folder_by_application[application]}/{label}-{unique_name()}"
+    """An unused path that all executors can reach.
+
+    It lasts as long as the application, or as the ``scratch_scope`` in which it was asked for.
+    """
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{unique_name()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch tables when it ends, so that a long run does not pile them up."""
+    with Folder(spark, _application_folder(spark)).subfolder_for_a_while("scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,11 +60,17 @@ def shared_folder(checkpoint_dir: str | None, master: str) -> str:
     """The configured folder. Only a session on a single machine can do without one."""
     if checkpoint_dir:
         return checkpoint_dir
-    if not runs_in_one_process(master):
+    if not master.startswith("local"):
         raise StarforgeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def runs_in_one_process(master: str) -> bool:
-    """Whether a session with this master runs its tasks in its own process."""
-    return master.partition("[")[0] == "local"
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    application = context.applicationId
+    with _lock:
+        if application not in _folder_by_application:
+            configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+            shared = Folder(spark, shared_folder(configured, context.master))
+            _folder_by_application[application] = shared.make_temporary_subfolder("starforge")
+        return _folder_by_application[application]

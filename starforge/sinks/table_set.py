@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import ConflictingWriteError, MissingTablesError
-from starforge.operators.unions import constant_rows, union_all
+from starforge.frames import constant_rows, union_all
 from starforge.parallel import for_each
 from starforge.sinks.folders import Folder
 from starforge.sinks.formats import CSV, FileFormat

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import MissingTablesError
-from starforge.operators.unions import empty_table
+from starforge.frames import empty_table
 from starforge.sinks.folders import Folder, unique_name
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.manifests import Manifest, Manifests
@@ -100,6 +100,11 @@ class VersionedTable:
         else:
             self._write(rows, batch, swap)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders that a stream of appends leaves as a few large files."""
+        slices = [] if self.slice_by is None else [self.slice_by]
+        self.replace(self.read().hint("rebalance", *slices))
+
     def _write(
         self,
         rows: DataFrame,

@@ -6,8 +6,11 @@ files are read by position as plain text, and each is then bound through its own
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starforge.errors import MissingColumnsError
 from starforge.functions import delimited
@@ -49,7 +52,20 @@ def read_csv_files(
 
     if multi_line and largest > max_unsplit_bytes:
         return layout.parse(cells(_records_from_lines(_lines(spark, path))), doubled_quotes=True)
-    return layout.parse(cells(_records_from_csv_source(spark, path, width, multi_line)))
+    names = [f"field_{number}" for number in range(width)]
+    reader = spark.read.option("multiLine", multi_line)
+    return layout.parse(cells(_records_from_csv_source(reader, path, names)))
+
+
+def stream_csv_files(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
+    """The typed rows of the files that appear in a folder.
+
+    A stream cannot look at its files beforehand, so their headers must have exactly the declared
+    columns in the declared order. Any other header fails the stream.
+    """
+    checking = reader.options(multiLine=True, enforceSchema=False)
+    records = _records_from_csv_source(checking, path, list(layout.columns))
+    return layout.parse(layout.pick(records.where(F.col("n_fields") <= len(layout.columns))))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,17 +99,15 @@ def _inspect_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def _records_from_csv_source(
-    spark: SparkSession, path: str, width: int, multi_line: bool
+    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]
 ) -> DataFrame:
-    """Per record after a header: its ``file``, its first ``width`` ``fields`` and ``n_fields``."""
-    names = [f"field_{number}" for number in range(width)]
-    parsed = spark.read.csv(
+    """Per record after a header: its ``file``, one of ``fields`` per name, and ``n_fields``."""
+    parsed = reader.csv(
         path,
         schema=", ".join(f"{name} string" for name in [*names, "misfit"]),
         sep=delimited.SEPARATOR,
         escape='"',
         header=True,
-        multiLine=multi_line,
         columnNameOfCorruptRecord="misfit",
     )
     # Spark pads or cuts a record of any other width and also hands over its text, but only if all

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from starforge.errors import MissingColumnsError
 from starforge.functions.delimited import header_names, null_if_missing, split_fields
 from starforge.functions.numbers import is_integer, is_number
+from starforge.functions.quoting import literals
 from starforge.operators.columns import compute_once
 from starforge.sinks.formats import PARQUET
-from starforge.sources.layouts import TEXT, WHOLE, Layout
+from starforge.sources.layouts import REAL, TEXT, WHOLE, Layout
 
 LANDED_FILES = Layout(
     "landed_files",
@@ -38,6 +39,8 @@ LANDED_RECORDS = Layout(
 # Of two records, the one with the greater values in these columns is the newer.
 ARRIVAL_ORDER = ("landed_at", "file_id", "record_no")
 
+_NARROWEST_FIRST = (WHOLE, REAL, TEXT)
+
 # A short record is not skipped: its missing fields are read as nulls.
 _SKIPPED = "n_fields = 0 OR n_fields > n_header_fields"
 _PROBLEM = """
@@ -130,16 +133,16 @@ class Landing:
         files = _with_names(self.files)
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
         cells = loadable.selectExpr("file_id", "posexplode(fields) AS (position, value)")
-        needs = (
+        width = (
             F.when(F.isnull(null_if_missing("value")), None)
-            .when(is_integer("value"), 0)
-            .when(is_number("value"), 1)
-            .otherwise(2)
+            .when(is_integer("value"), _NARROWEST_FIRST.index(WHOLE))
+            .when(is_number("value"), _NARROWEST_FIRST.index(REAL))
+            .otherwise(_NARROWEST_FIRST.index(TEXT))
         )
         measured = (
-            cells.withColumn("needs", needs)
+            cells.withColumn("width", width)
             .groupBy("file_id", "position")
-            .agg(F.expr("count(needs) AS n_values"), F.expr("max(needs) AS needs"))
+            .agg(F.expr("count(width) AS n_values"), F.expr("max(width) AS width"))
         )
         columns = files.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
         return columns.join(measured, ["file_id", "position"], "left").selectExpr(
@@ -147,8 +150,7 @@ class Landing:
             "position + 1L AS column_no",
             "column_name",
             "coalesce(n_values, 0) AS n_values",
-            "CASE needs WHEN 0 THEN 'bigint' WHEN 2 THEN 'string' ELSE 'double' END"
-            " AS inferred_type",
+            f"coalesce(get(array({literals(_NARROWEST_FIRST)}), width), '{REAL}') AS inferred_type",
         )
 
     def _split(self, files: DataFrame) -> DataFrame:

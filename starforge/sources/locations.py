@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.unions import constant_rows
+from starforge.frames import constant_rows
 from starforge.parallel import for_each
 from starforge.sources.csv_files import read_csv_files
 from starforge.sources.landing import LANDED_FILES, LANDED_RECORDS, Landing
@@ -23,11 +23,16 @@ def read_source(spark: SparkSession, location: str, layout: Layout) -> DataFrame
     """
     if location.startswith(_URL_SCHEMES):
         return read_csv_url(spark, location, layout)
-    if location.rstrip("/").endswith(_CSV_ENDINGS):
+    if holds_csv(location):
         return read_csv_files(spark, location, layout)
     return layout.conform(spark.read.parquet(location))
 
 
+def holds_csv(location: str) -> bool:
+    """Whether a file, folder or glob is named as CSV."""
+    return location.rstrip("/").endswith(_CSV_ENDINGS)
+
+
 def read_csv_url(spark: SparkSession, url: str, layout: Layout) -> DataFrame:
     """The typed rows of the semicolon CSV file at one URL, which must have all its columns."""
     request = constant_rows(

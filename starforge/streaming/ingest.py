@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.joins import lookup
+from starforge.operators.numbering import next_id
 from starforge.plans.staging import warehouse_conso_region
 from starforge.sinks.versioned import Batch, VersionedTable
 from starforge.streaming.progress import Progress
-from starforge.university.load import POSITION, with_serial_ids
-from starforge.university.responses import check_responses, loadable_rows, refused
+from starforge.university.load import FIRST_ID, numbered_records
+from starforge.university.responses import check_responses, refused
 
 
 def stage_on_arrival(conso_region: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -49,11 +50,8 @@ def load_universities_on_arrival(
     """Append each acceptable response's records under continuing ids; quarantine the others."""
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        checked = check_responses(arrived)
-        quarantine.append(refused(checked), batch)
-        rows = loadable_rows(checked, ["response_id"])
-        target.create_if_absent(rows.selectExpr("0L AS id", "*").schema)
-        numbered = with_serial_ids(rows, target.read(), POSITION)
-        target.append(numbered.select("id", *rows.columns), batch)
+        quarantine.append(refused(check_responses(arrived)), batch)
+        first_id = next_id(target.read(), "id", FIRST_ID) if target.exists() else FIRST_ID
+        target.append(numbered_records(arrived, first_id), batch)
 
     return progress.for_each_batch(responses, load)

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starforge.sinks.scratch import scratch_scope
 from starforge.sinks.versioned import Batch
+from starforge.sources.csv_files import stream_csv_files
 from starforge.sources.layouts import Layout
+from starforge.sources.locations import holds_csv
 
 # Spark sets this property while it runs a batch. The id lasts as long as the checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
@@ -18,13 +21,16 @@ _QUERY_ID = "sql.streaming.queryId"
 def watch(
     spark: SparkSession, folder: str, layout: Layout, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a declared schema.
+    """The files that appear in a folder, as a stream with a declared schema.
 
+    They are Parquet, or semicolon CSV if the folder is given with a name like ``inbox/*.csv``.
     ``max_bytes_per_batch`` splits a backlog into several batches; no file is left out.
     """
     reader = spark.readStream.schema(layout.ddl)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if holds_csv(folder):
+        return stream_csv_files(reader, folder, layout)
     return layout.conform(reader.parquet(folder))
 
 
@@ -54,6 +60,7 @@ class Progress:
 
         def apply_numbered(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-            apply(rows, Batch(query_id, number))
+            with scratch_scope(rows.sparkSession):
+                apply(rows, Batch(query_id, number))
 
         return self.writer(stream).outputMode("update").foreachBatch(apply_numbered).start()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.frames import union_all
 from starforge.jobs.build import Build, select_locations
-from starforge.operators.unions import union_all
 from starforge.plans.layouts import ENERGY_SOURCES
 from starforge.plans.stars import WAREHOUSE
 from starforge.sinks.folders import Folder

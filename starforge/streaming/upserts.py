@@ -80,17 +80,16 @@ def track_latest_consumption(
     store. The table is the state instead: each batch is reduced to one row per key, and merged
     with the stored rows of those keys by the same rule, so the order of arrival is irrelevant.
     """
-    figures = Landing(files, records).scan(CONSO_DEPT, ARRIVAL_ORDER).selectExpr(
-        *CONSO_DEPT_KEY, *ARRIVAL_ORDER, "consototale", "1L AS n_records"
-    )
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, CONSO_DEPT_KEY, ARRIVAL_ORDER, n_records=F.sum("n_records"))
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
-        upsert_into(table, newest(arrived), CONSO_DEPT_KEY, batch, combine=newest)
+        typed = Landing(files, arrived).scan(CONSO_DEPT, ARRIVAL_ORDER)
+        totals = typed.selectExpr(*CONSO_DEPT_KEY, *ARRIVAL_ORDER, "consototale", "1L AS n_records")
+        upsert_into(table, newest(totals), CONSO_DEPT_KEY, batch, combine=newest)
 
-    return progress.for_each_batch(figures, merge)
+    return progress.for_each_batch(records, merge)
 
 
 def _upsert_changed_groups(

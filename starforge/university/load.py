@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup, without_match
 from starforge.operators.merge import INSERTED, KEPT, OUTCOME, UPDATED, latest_per_key
-from starforge.operators.numbering import next_id, number_rows
+from starforge.operators.numbering import next_id, number_ranges, number_rows, sort_into_ranges
 from starforge.sinks.database import DatabaseTable
 from starforge.sinks.scratch import materialize
 from starforge.sinks.versioned import VersionedTable
 from starforge.university.layouts import COLUMN_OF_FIELD, DATA_COLUMNS, MAX_LENGTHS, UNIVERSITIES
 from starforge.university.responses import check_responses, loadable_rows, refused
 
-POSITION = ("response_id", "element_no")
+FIRST_ID = 1
 INSTITUTION = ("country", "name")
 
+_FETCH_ORDER = ("fetched_at", "response_id", "element_no")
+
 
 def database_target(
     spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
@@ -31,22 +33,26 @@ def database_target(
     return DatabaseTable(spark, url, name, {"createTableColumnTypes": lengths, **(options or {})})
 
 
-def with_serial_ids(rows: DataFrame, existing: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give new rows the ids after the greatest existing one, from 1 if there is none."""
-    return number_rows(rows, order, "id", next_id(existing, "id", first=1))
+def numbered_records(responses: DataFrame, first_id: int) -> DataFrame:
+    """The loadable records with consecutive ids, by response id and then position in the response.
+
+    Sorting the responses before they are parsed spares the sort's sampling pass a parse of its own.
+    """
+    in_order = sort_into_ranges(responses.select("response_id", "body"), ["response_id"])
+    rows = loadable_rows(check_responses(in_order), ["response_id"])
+    return number_ranges(rows, "id", first_id).select("id", *rows.columns)
 
 
 def append_responses(responses: DataFrame, target: VersionedTable | DatabaseTable) -> DataFrame:
     """Append the responses' records to the target, which is created if it is absent.
 
-    A response loads whole or not at all. Nothing is deduplicated, so a record that is seen twice
-    loads twice. Returns the refused responses.
+    Ids go on from the greatest existing one. A response loads whole or not at all. Nothing is
+    deduplicated, so a record that is seen twice loads twice. Returns the refused responses.
     """
-    checked = check_responses(responses)
     target.create_if_absent(UNIVERSITIES.schema)
-    rows = loadable_rows(checked, ["response_id"])
-    target.append(with_serial_ids(rows, target.read(), POSITION).select(*UNIVERSITIES.columns))
-    return refused(checked)
+    rows = numbered_records(responses, next_id(target.read(), "id", FIRST_ID))
+    target.append(rows.select(*UNIVERSITIES.columns))
+    return refused(check_responses(responses))
 
 
 def merge_responses(responses: DataFrame, target: VersionedTable) -> DataFrame:
@@ -58,11 +64,12 @@ def merge_responses(responses: DataFrame, target: VersionedTable) -> DataFrame:
     target.create_if_absent(UNIVERSITIES.schema)
     existing = target.read(UNIVERSITIES.schema)
     incoming = loadable_rows(check_responses(responses), ["fetched_at", "response_id"])
-    newest = latest_per_key(incoming.where("name <> ''"), INSTITUTION, ["fetched_at", *POSITION])
+    newest = latest_per_key(incoming.where("name <> ''"), INSTITUTION, _FETCH_ORDER)
     winners = materialize(newest.select(*DATA_COLUMNS), "winners")
 
     unknown = without_match(winners, existing.select(*INSTITUTION).distinct(), INSTITUTION)
-    inserted = with_serial_ids(unknown, existing, INSTITUTION).withColumn(OUTCOME, F.lit(INSERTED))
+    numbered = number_rows(unknown, INSTITUTION, "id", next_id(existing, "id", FIRST_ID))
+    inserted = numbered.withColumn(OUTCOME, F.lit(INSERTED))
     target.replace(_updated(existing, winners).unionByName(inserted))
     return target.read()
 

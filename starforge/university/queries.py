@@ -6,6 +6,7 @@ Jobs work on copies under the session's checkpoint folder, and return what they
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.sinks.database import DatabaseTable, embedded_database_url
 from starforge.sinks.scratch import materialize, scratch_path, scratch_table
@@ -18,8 +19,11 @@ from starforge.university.responses import check_responses, refused
 def university_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response can be loaded. The refused ones are saved as a quarantine table."""
     checked = check_responses(read_table(spark, data_dir, RESPONSES))
-    materialize(refused(checked), "quarantined_responses")
-    return checked.select("response_id", "status", "n_records", "n_too_long")
+    # Saving the verdicts, with only the refused bodies, lets one parse serve both results.
+    kept_body = F.expr("IF(status = 'ok', NULL, body)")
+    verdicts = materialize(checked.drop("elements").withColumn("body", kept_body), "verdicts")
+    materialize(refused(verdicts), "quarantined_responses")
+    return verdicts.select("response_id", "status", "n_records", "n_too_long")
 
 
 def university_load(spark: SparkSession, data_dir: str) -> DataFrame:

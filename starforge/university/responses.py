@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.frames import constant_rows
+from starforge.functions.dates import utc_now
 from starforge.functions.lists import join_entries
 from starforge.functions.quoting import identifier
 from starforge.operators.columns import fill_nulls, rename_columns
-from starforge.operators.unions import constant_rows
 from starforge.sources.json_arrays import element_rows, with_elements
 from starforge.sources.urls import fetch_documents
 from starforge.university.layouts import (
@@ -26,9 +26,8 @@ from starforge.university.layouts import (
 def fetch_responses(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """Ask the service at each URL, and number the responses from 1 in the order of the URLs."""
     requests = constant_rows(spark, enumerate(urls, start=1), response_id="bigint", url="string")
-    fetched_at = F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
     answered = requests.join(fetch_documents(requests, "response_id"), "response_id")
-    return answered.select("response_id", "url", fetched_at.alias("fetched_at"), "body")
+    return answered.select("response_id", "url", utc_now().alias("fetched_at"), "body")
 
 
 def typed_records(documents: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line, run inside the tests' session. The institution is made up."""
+"""The command line, run inside the tests' session. All names and figures are made up."""
 
 import json
 
@@ -6,11 +6,13 @@ import pytest
 
 from starforge.cli import main
 from starforge.jobs.build import locations_in
+from starforge.plans.layouts import CONSO_REGION
 from starforge.sinks.database import embedded_database_url
 from starforge.sinks.publication import Publication
 from starforge.sinks.versioned import VersionedTable
 from starforge.university.files import read_export
 from tests.comparing import assert_rows
+from tests.made_up import csv_lines
 
 
 @pytest.fixture
@@ -56,6 +58,21 @@ def test_the_directory_from_its_url_to_its_export(spark, run, tmp_path, in_datab
     assert_rows(exported, [("", "", "U", "", "['a.example, b.example']", "['']")])
 
 
+def test_landing_deliveries_and_applying_them(spark, run, tmp_path):
+    file, urls, landing = tmp_path / "sent.csv", tmp_path / "urls.json", tmp_path / "landing"
+    urls.write_text(json.dumps({"conso_region": file.as_uri()}))
+    for rows in ([("Z", 1.0)], [("Z", 2.0), ("A", 3.0)]):
+        sent = [{"annee": 2024, "operateur": name, "conso": mwh} for name, mwh in rows]
+        file.write_text("\n".join(csv_lines(CONSO_REGION, sent)))
+        run("land", urls, landing, 1)
+        for kind in ("consumption", "operators"):
+            assert f"has {len(rows)} rows" in run("apply-landing", kind, landing, tmp_path / kind)
+
+    figures = VersionedTable(spark, f"{tmp_path}/consumption").read()
+    assert_rows(figures.select("conso", "outcome"), [(2.0, "updated"), (3.0, "inserted")])
+    assert_rows(VersionedTable(spark, f"{tmp_path}/operators").read(), [("Z", 0), ("A", 1)])
+
+
 def test_a_query_is_shown_or_saved(spark, run, empty_dir, tmp_path):
     assert "unknown" in run("query", "dim_filiere", empty_dir)
     run("query", "dim_filiere", empty_dir, "--output", tmp_path / "out")

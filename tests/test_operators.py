@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.errors import AmbiguousKeysError, MissingColumnsError
+from starforge.frames import constant_rows
 from starforge.operators import columns, dimensions, joins, merge, star, summaries
 from starforge.operators.components import linked_groups
 from starforge.operators.numbering import number_rows
 from starforge.operators.profiling import profile_columns
-from starforge.operators.unions import constant_rows
 from starforge.sinks.scratch import scratch_table
 from starforge.sinks.versioned import VersionedTable
 from tests.comparing import assert_rows

@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starforge.errors import ConflictingWriteError, MissingTablesError, StarforgeError
-from starforge.operators.unions import constant_rows
+from starforge.frames import constant_rows
+from starforge.parallel import for_each
 from starforge.sinks import scratch
 from starforge.sinks.catalog import create_database, point_table_at, qualified_name
 from starforge.sinks.database import DatabaseTable, embedded_database_url
+from starforge.sinks.folders import Folder
 from starforge.sinks.formats import CSV, JSON_LINES
 from starforge.sinks.manifests import Manifests
 from starforge.sinks.publication import Publication
@@ -125,6 +127,16 @@ def test_a_batch_is_applied_once_per_stream(spark, tmp_path, numbers):
     assert_rows(VersionedTable(spark, str(tmp_path)).read(), [(0,), (2,), (3,)])
 
 
+def test_compacting_keeps_the_rows_and_the_applied_batches(spark, tmp_path, numbers):
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(numbers(number), Batch("a", number))
+    table.compact()
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert len(table.read().inputFiles()) == 1
+    assert table.has_applied(Batch("a", 2))
+
+
 def test_replacing_slices_leaves_the_other_files_alone(spark, tmp_path):
     def rows(*values):
         return constant_rows(spark, values, year="bigint", value="string")
@@ -177,6 +189,16 @@ def test_a_database_append_is_exactly_once_or_nothing(spark, numbers, monkeypatc
     assert_rows(table.read(), [(1,), (3,)])
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark, numbers):
+    outside = scratch.materialize(numbers(1), "outside")
+    with scratch.scratch_scope(spark):
+        inside = for_each(spark, ["t"], lambda name: scratch.materialize(numbers(2), name))["t"]
+        folder = Folder(spark, inside.inputFiles()[0].rpartition("/")[0])
+        assert folder.names()
+    assert not folder.names()
+    assert_rows(outside, [(1,)])
+
+
 def test_scratch_tables_need_a_shared_folder_on_a_cluster():
     assert scratch.shared_folder("hdfs:///shared", "yarn") == "hdfs:///shared"
     assert scratch.shared_folder("/shared", "local[2]") == "/shared"

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starforge.errors import MissingColumnsError
+from starforge.frames import constant_rows
 from starforge.functions.delimited import BYTE_ORDER_MARK, MISSING_MARKERS
-from starforge.operators.unions import constant_rows
 from starforge.sources import download
 from starforge.sources.csv_files import read_csv_files
 from starforge.sources.json_arrays import element_rows, read_documents, with_elements

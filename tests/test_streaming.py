@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starforge.jobs.sql import WAREHOUSE_DAILY_BUILD
 from starforge.operators.summaries import describe_tables
@@ -20,7 +21,7 @@ from starforge.streaming.progress import Progress, watch
 from starforge.streaming.refresh import refresh_warehouse_on_arrival
 from starforge.university.layouts import RESPONSES
 from starforge.university.sql import UNIVERSITY_RESPONSE_CHECK
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import odd_tables, write_table
 
 ODD_ROWS = odd_tables(seed=1)
@@ -66,6 +67,24 @@ def test_each_file_is_staged_once(spark, odd_dir, tmp_path, stream):
     assert_matches_sql(staged, tables_sql.STAGE_CONSO_REGION, odd_dir)
 
 
+def test_csv_files_are_typed_as_they_arrive_unless_their_header_differs(
+    spark, tmp_path, progress, table
+):
+    inbox, result = tmp_path / "inbox", table("gas")
+    inbox.mkdir()
+
+    def deliver(name, *lines):
+        (inbox / name).write_text("\n".join(lines))
+        readings = watch(spark, f"{inbox}/*.csv", GAZ_DEPT)
+        upserts.track_yearly_gas(readings, result, progress).awaitTermination()
+
+    header = ";".join(GAZ_DEPT.columns)
+    deliver("1.csv", header, '2020-01;01;1;"a\nb";', "2020-02;01;3", "2020-03;01;9;;;", "NA;01;9;;")
+    assert_rows(result.read(), [("01", 2020, 2, 2.0, 1.0, 3.0)])
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        deliver("2.csv", ";".join(reversed(GAZ_DEPT.columns)), ";;5;01;2020-04")
+
+
 def test_operator_ids_are_dense_and_never_change(odd_dir, stream, table):
     operators, fact, seen = table("operators"), table("fact"), []
     job = partial(ingest.key_operators_on_arrival, operators=operators, fact=fact)
