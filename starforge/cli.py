@@ -65,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starforge").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
         args.run(spark, args)
     except StarforgeError as error:
@@ -197,6 +197,14 @@ def _sources(value: str) -> dict[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.split("=", 1),
+        metavar="KEY=VALUE",
+        help="a Spark setting",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from starforge.sinks.table_set import TableSet
 from starforge.sources.layouts import Layout
 from starforge.sources.locations import read_source, table_location
 
+_log = logging.getLogger(__name__)
+
 _RUN_DESCRIPTION = "_run.json"
 
 
@@ -42,6 +45,7 @@ class Build:
 
     def claim(self, inputs: Mapping[str, str]) -> None:
         """Record what the run builds from, and refuse an id that was used for something else."""
+        _log.info("building the %s as run %s", self.star.name, self.run_id)
         description = json.dumps({"star": self.star.name, "inputs": dict(inputs)}, sort_keys=True)
         folder = Folder(self._spark, self.folder)
         if not folder.has(_RUN_DESCRIPTION):

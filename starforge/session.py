@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Applied only where neither the cluster nor the caller has chosen a value.
 RECOMMENDED_SETTINGS = {
     # Joins carry no broadcast hints. Adaptive execution picks each strategy from measured sizes,
     # and splits the partitions of a hot key when a join has to shuffle.
@@ -17,14 +18,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The sources compress to about ten bytes a row, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # One build generates more than the 100 classes that Spark keeps compiled by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches are small, so a task can hold one per industry instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of each expression is slow for tables of thirty columns.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
+}
+
+# These can only be chosen before the session starts.
+START_SETTINGS = {
+    # One build generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression is slow for tables of thirty columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -33,8 +38,12 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, of which ``settings`` can override any."""
+    """A session with the settings above, of which ``settings`` can override any."""
     builder = SparkSession.builder.appName("starforge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

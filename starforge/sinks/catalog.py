@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from starforge.errors import ConflictingWriteError
 from starforge.functions.quoting import identifier, literal
+from starforge.sinks.folders import Folder
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
+def create_database(spark: SparkSession, database: str, path: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {_location(spark, path)}")
 
 
 def qualified_name(database: str, name: str) -> str:
@@ -32,7 +33,12 @@ def point_table_at(
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
-        f" {partitioning} LOCATION {literal(path)}"
+        f" {partitioning} {_location(spark, path)}"
     )
     if slice_by:
         spark.catalog.recoverPartitions(table)
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path to lie under its own warehouse folder."""
+    return f"LOCATION {literal(Folder(spark, path).uri)}"

@@ -25,6 +25,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._child("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds this file or subfolder."""
         return self._files.exists(self._child(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from itertools import count
 
@@ -15,6 +16,8 @@ from starforge.parallel import for_each
 from starforge.sinks.folders import Folder
 from starforge.sinks.formats import CSV, FileFormat
 
+_log = logging.getLogger(__name__)
+
 # Spark creates this file once every task of a write has been committed.
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -55,6 +58,7 @@ class TableSet:
         if complete:
             raise ConflictingWriteError(f"{path} is already written")
         self._format.write(rows, path, slice_by)
+        _log.info("wrote %s", path)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A completely written table."""

@@ -14,6 +14,9 @@ from starforge.plans.stars import WAREHOUSE
 from starforge.sinks.scratch import materialize, scratch_table
 from starforge.sources.landing import Landing
 from starforge.sources.layouts import WHOLE, Layout
+from starforge.sources.locations import read_table
+from starforge.university.layouts import RESPONSES
+from starforge.university.responses import check_responses, loadable_rows
 from tests.comparing import assert_matches_sql
 
 N_ROWS = 30_000
@@ -41,7 +44,6 @@ UNSAVED_QUERIES = [
     "production_mix",
     "source_column_profile",
     "top_industries_by_region",
-    "university_response_check",
 ]
 
 
@@ -118,12 +120,16 @@ def test_a_declared_schema_does_not_stop_pruning_or_pushdown(spark, sample_dir):
     assert "GreaterThan(pdl,0)" in text
 
 
-@pytest.mark.parametrize(
-    "name, parse",
-    [("csv_scan_by_header", "split(record_text"), ("university_response_check", "from_json(")],
-)
-def test_raw_text_is_parsed_once(spark, sample_dir, name, parse):
-    assert plan(QUERIES[name](spark, sample_dir).dropna()).count(parse) == 1
+def test_a_csv_record_is_split_once_whatever_filters_follow(spark, sample_dir):
+    rows = QUERIES["csv_scan_by_header"](spark, sample_dir)
+    assert plan(rows.dropna()).count("split(record_text") == 1
+
+
+def test_a_json_body_is_parsed_once_whatever_filters_follow(spark, sample_dir):
+    rows = loadable_rows(check_responses(read_table(spark, sample_dir, RESPONSES)), keep=[])
+    text = plan(rows.dropna())
+    assert text.count("from_json(") == 1
+    assert not re.search("Python|Pandas|Exchange", text)
 
 
 def test_a_preview_scans_each_fact_once(spark, sample_dir):

@@ -1,6 +1,7 @@
 """What readers see after writes that finish, fail or are repeated."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from starforge.sinks import scratch
 from starforge.sinks.catalog import create_database, point_table_at, qualified_name
 from starforge.sinks.database import DatabaseTable, embedded_database_url
 from starforge.sinks.folders import Folder
-from starforge.sinks.formats import CSV, JSON_LINES
+from starforge.sinks.formats import CSV, JSON_LINES, PARQUET
 from starforge.sinks.manifests import Manifests
 from starforge.sinks.publication import Publication
 from starforge.sinks.table_set import TableSet
@@ -151,6 +152,14 @@ def test_replacing_slices_leaves_the_other_files_alone(spark, tmp_path):
     assert [Path(file).parent.name for file in still_used] == ["year=1"]
 
 
+def test_a_table_can_be_named_by_a_relative_path(spark, tmp_path, numbers):
+    root = os.path.relpath(tmp_path)
+    saved = PARQUET.save(numbers(1), f"{root}/files")
+    create_database(spark, "relative", f"{root}/database")
+    point_table_at(spark, "relative.numbers", f"{root}/files", saved.schema)
+    assert_rows(spark.table("relative.numbers"), [(1,)])
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path, numbers):
     create_database(spark, "owned", f"{tmp_path}/database")
     name = qualified_name("owned", "numbers")
