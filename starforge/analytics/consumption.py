@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import safe_ratio
+from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
 from starforge.plans.layouts import SECTOR_CONSO
 from starforge.plans.staging import with_region_number
@@ -40,7 +41,7 @@ def geography_rollup(conso_dept: DataFrame) -> DataFrame:
 def top_industries(conso_region: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` industries that consume most per year, energy type and region."""
     market = ["annee", "filiere", "code_region"]
-    stated = with_region_number(conso_region).dropna(subset=[*market, "code_naf", "conso"])
+    stated = with_values(with_region_number(conso_region), *market, "code_naf", "conso")
     # Rounding to kWh keeps the order in which a sum was taken from deciding a tie.
     totals = stated.groupBy(*market, "code_naf").agg(
         F.round(F.sum("conso"), 3).alias("total_mwh"), F.sum("pdl").alias("total_pdl")
@@ -55,7 +56,7 @@ def top_industries(conso_region: DataFrame, n: int = 5) -> DataFrame:
 def yearly_totals(conso_dept: DataFrame) -> DataFrame:
     """``total_mwh`` over all operators per department, energy type and year."""
     keys = [*SERIES_KEY, "annee"]
-    keyed = conso_dept.dropna(subset=keys)
+    keyed = with_values(conso_dept, *keys)
     return keyed.groupBy(*keys).agg(F.sum("consototale").alias("total_mwh"))
 
 

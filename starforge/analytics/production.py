@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_text
 from starforge.functions.numbers import add_present, safe_ratio, to_whole_number
-from starforge.operators.columns import unpivot_groups
+from starforge.operators.columns import unpivot_groups, with_values
 from starforge.operators.joins import lookup, sum_side_by_side
 from starforge.plans import staging
 from starforge.plans.gas import monthly_readings
@@ -61,7 +61,7 @@ def energy_balance(
         prod_elec_dept.select(*_DEPARTMENT_YEAR, produced),
         staging.biomethane(biomethane).withColumnRenamed(INJECTED, "biomethane_mwh"),
     ]
-    totals = sum_side_by_side(sides, _DEPARTMENT_YEAR).dropna(subset=_DEPARTMENT_YEAR)
+    totals = with_values(sum_side_by_side(sides, _DEPARTMENT_YEAR), *_DEPARTMENT_YEAR)
     return totals.select(
         *_DEPARTMENT_YEAR,
         "elec_consumed_mwh",
@@ -104,7 +104,7 @@ def gas_against_region(
 
 def _current_regions(conso_dept: DataFrame) -> DataFrame:
     """Each department's region in the latest year that states one; the smallest if several."""
-    stated = conso_dept.dropna(subset=["code_departement", "annee", "code_region"])
+    stated = with_values(conso_dept, "code_departement", "annee", "code_region")
     return stated.groupBy("code_departement").agg(
         F.expr("min(struct(-annee, code_region)).code_region AS code_region")
     )

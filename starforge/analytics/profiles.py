@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.columns import with_values
 from starforge.plans.layouts import SECTOR_CONSO, SECTORS
 from starforge.sinks.scratch import materialize
 
@@ -22,7 +23,7 @@ _TOLERANCE = 0.003
 def sector_shares(conso_dept: DataFrame) -> DataFrame:
     """Each sector's share of a department's consumption, for departments that consume at all."""
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SECTOR_CONSO]
-    totals = conso_dept.dropna(subset="code_departement").groupBy("code_departement").agg(*sums)
+    totals = with_values(conso_dept, "code_departement").groupBy("code_departement").agg(*sums)
     consuming = totals.withColumn("total", F.expr(" + ".join(SECTOR_CONSO))).where("total > 0")
     shares = [f"{name} / total AS {share}" for name, share in zip(SECTOR_CONSO, SHARES)]
     return consuming.selectExpr("code_departement", *shares)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.analytics.consumption import SERIES_KEY, yearly_totals
+from starforge.operators.columns import with_values
 
 MIN_YEARS = 3
 
@@ -16,7 +17,7 @@ def forecast_next_year(conso_dept: DataFrame) -> DataFrame:
     All lines are fitted by one aggregate. A line passes through its series' mean point, and
     forecasting from there avoids the loss of precision of an intercept at year 0.
     """
-    points = yearly_totals(conso_dept).dropna(subset=["total_mwh"])
+    points = with_values(yearly_totals(conso_dept), "total_mwh")
     lines = points.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("n_years"),
         F.regr_slope("total_mwh", "annee").alias("slope_mwh"),

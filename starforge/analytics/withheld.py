@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
 from starforge.plans.layouts import CONSO_REGION_KEY
 from starforge.sinks.scratch import materialize
@@ -58,7 +59,7 @@ def estimate_withheld(conso_region: DataFrame) -> Estimates:
 
     kind = F.when(F.isnull("conso"), "withheld").when(known & in_latest_year, "test")
     wanted = rows.select(*CONSO_REGION_KEY, "pdl", "conso", kind.alias("row_kind"))
-    estimated = materialize(_predict(wanted.dropna(subset="row_kind"), cells, overall), "estimates")
+    estimated = materialize(_predict(with_values(wanted, "row_kind"), cells, overall), "estimates")
 
     log_estimates = [F.ln("estimated_conso"), F.ln("pdl") + overall]
     tested = estimated.where("row_kind = 'test'")

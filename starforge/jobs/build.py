@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,15 +102,7 @@ class Build:
         self, layer: TableSet, names: Iterable[str], build: Callable[[str], DataFrame]
     ) -> Tables:
         """Write the tables that the layer lacks, and go on only if all of them are complete."""
-
-        def save(name: str) -> DataFrame:
-            if layer.has(name):
-                return layer.read(name)
-            rows = build(name)
-            layer.write(name, rows)
-            return layer.read(name, rows.schema)
-
-        saved = for_each(self._spark, names, save)
+        saved = for_each(self._spark, names, lambda name: layer.ensure(name, partial(build, name)))
         layer.require(saved)
         return saved
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.columns import with_values
 from starforge.operators.dimensions import dated_versions, most_frequent, require_unique_codes
 from starforge.operators.joins import lookup
 from starforge.parallel import for_each
@@ -24,7 +25,7 @@ def department_history(conso_dept: DataFrame) -> DataFrame:
 
     A department's state in a year is the label and region that most of that year's rows give it.
     """
-    dated = conso_dept.dropna(subset=["code_departement", "annee"])
+    dated = with_values(conso_dept, "code_departement", "annee")
     states = most_frequent(
         dated, ["code_departement", "annee"], ["libelle_departement", "code_region"]
     )
@@ -38,7 +39,7 @@ def with_agreed_labels(conso_region: DataFrame, conso_dept: DataFrame) -> DataFr
 
     def agree_on(label: str) -> DataFrame:
         code = _CODE_OF_LABEL[label]
-        stated = stated_in.get(label, conso_region).dropna(subset=[code, label])
+        stated = with_values(stated_in.get(label, conso_region), code, label)
         return materialize(most_frequent(stated, [code], [label]), label)
 
     agreed = for_each(conso_region.sparkSession, _CODE_OF_LABEL, agree_on)

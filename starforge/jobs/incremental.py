@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.frames import union_all
+from starforge.operators.columns import with_values
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.merge import latest_per_key, merge_into
 from starforge.plans.layouts import BIOMETHANE, CONSO_DEPT, CONSO_REGION, CONSO_REGION_KEY
@@ -39,7 +40,7 @@ def refresh_biomethane_fact(table: VersionedTable, landing: Landing) -> DataFram
     rows without the source being read again. Returns the table with each row's outcome.
     """
     records = biomethane_sites(landing.scan(BIOMETHANE, ARRIVAL_ORDER), *ARRIVAL_ORDER)
-    identified = records.dropna(subset=list(SITE_YEAR_KEY))
+    identified = with_values(records, *SITE_YEAR_KEY)
     changes = latest_per_key(identified, SITE_YEAR_KEY, ARRIVAL_ORDER)
     return merge_into(table, changes.drop(*ARRIVAL_ORDER), SITE_YEAR_KEY)
 

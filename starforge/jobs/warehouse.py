@@ -13,13 +13,13 @@ from starforge.jobs.build import Build, select_locations
 from starforge.operators.merge import latest_per_key
 from starforge.operators.summaries import count_rows
 from starforge.parallel import for_each
-from starforge.plans.layouts import ENERGY_SOURCES
+from starforge.plans.layouts import ENERGY_SOURCES, OUTLINE
 from starforge.plans.stars import WAREHOUSE, Tables
 from starforge.sinks.catalog import create_database, point_table_at, qualified_name
-from starforge.sinks.folders import unique_name
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.publication import Publication
-from starforge.sources.landing import Landing, check_headers
+from starforge.sinks.table_set import TableSet
+from starforge.sources.landing import LOADED_INTO, Landing, SortedRecords, check_headers
 from starforge.sources.locations import read_landing
 
 YEAR = "annee"
@@ -58,28 +58,21 @@ def build_warehouse_from_landing(
     """Build and publish the warehouse from raw landed CSV text.
 
     Of the files that one delivery has for one source, the newest with a complete header counts.
-    Rejected files and skipped records stay in the run's ``intake`` folder, with their reasons.
+    Rejected files and skipped records stay in the run's ``intake`` folder, with their reasons. A
+    resumed run keeps to the files that it found at first, whatever has landed since.
     """
     build = Build(spark, WAREHOUSE, root, run_id)
     build.claim({"landing": landing_dir})
-    intake = f"{build.folder}/intake/{unique_name()}"
-    layouts = list(ENERGY_SOURCES.values())
+    intake = TableSet(spark, f"{build.folder}/intake", PARQUET)
     landing = read_landing(spark, landing_dir)
 
-    problem = F.expr(
-        """CASE WHEN size(missing_columns) > 0 THEN 'missing_columns'
-                WHEN NOT accepted THEN 'unknown_source' END"""
+    files = intake.ensure("files", lambda: _judge_files(landing.files))
+    sorted_out = Landing(_newest_accepted(files), landing.records).sort_by_source(
+        ENERGY_SOURCES.values(), blank=[OUTLINE]
     )
-    checked = check_headers(landing.files, layouts).withColumn("problem", problem)
-    files = PARQUET.save(checked, f"{intake}/files")
-    newest = latest_per_key(
-        files.where("accepted").drop("url", "header_text", "missing_columns", "extra_columns"),
-        keys=["delivery_id", "source_name"],
-        order=["landed_at", "file_id"],
-    )
-    records = Landing(newest, landing.records).sort_by_source(layouts, f"{intake}/records")
-    publication = build.publish(build.stage(ENERGY_SOURCES, records.read_source))
-    return LandedBuild(publication, files.where("NOT accepted"), records.skipped)
+    records = SortedRecords(intake.ensure("records", lambda: sorted_out, slice_by=LOADED_INTO))
+    publication = build.publish(build.stage(ENERGY_SOURCES, records.of_source))
+    return LandedBuild(publication, files.where("NOT accepted"), records.skipped())
 
 
 def load_typed_tables(
@@ -95,9 +88,7 @@ def load_typed_tables(
     inputs = build.add_dimensions(build.stage_locations(needed))
 
     def save_by_year(name: str) -> DataFrame:
-        fact = WAREHOUSE.fact(name, inputs)
-        build.typed.write(name, fact, slice_by=YEAR)
-        return build.typed.read(name, fact.schema)
+        return build.typed.ensure(name, lambda: WAREHOUSE.fact(name, inputs), slice_by=YEAR)
 
     built = {name: inputs[name] for name in WAREHOUSE.dimensions}
     built.update(for_each(spark, WAREHOUSE.facts, save_by_year))
@@ -114,6 +105,20 @@ def load_typed_tables(
     return loaded
 
 
+def _judge_files(files: DataFrame) -> DataFrame:
+    problem = F.expr(
+        """CASE WHEN size(missing_columns) > 0 THEN 'missing_columns'
+                WHEN NOT accepted THEN 'unknown_source' END"""
+    )
+    return check_headers(files, ENERGY_SOURCES.values()).withColumn("problem", problem)
+
+
+def _newest_accepted(files: DataFrame) -> DataFrame:
+    keys, order = ["delivery_id", "source_name"], ["landed_at", "file_id"]
+    accepted = files.where("accepted").select(*keys, *order, "names", "accepted")
+    return latest_per_key(accepted, keys, order)
+
+
 def _require_equal_counts(built: Tables, loaded: Tables) -> None:
     both = {**built, **{f"loaded {name}": table for name, table in loaded.items()}}
     counts = dict(count_rows(both).collect())

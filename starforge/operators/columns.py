@@ -41,6 +41,11 @@ def trim_names(rows: DataFrame) -> DataFrame:
     return rows if trimmed == rows.columns else rows.toDF(*trimmed)
 
 
+def with_values(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows without a null in these columns. Unlike ``dropna``, this reaches a Parquet scan."""
+    return rows.where(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in names))
+
+
 def fill_nulls(rows: DataFrame, placeholders: Mapping[str, int | str]) -> DataFrame:
     """Replace nulls by a placeholder in the column's own type: -1 is ``'-1'`` in a text column."""
     require_columns(rows, placeholders)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
 from starforge.sinks.scratch import materialize
 
@@ -24,7 +25,7 @@ def linked_groups(links: DataFrame, node: str, value: str, group: str) -> DataFr
     """
     pairs = links.select(node, value).toDF("node", "value")
     hubs = pairs.groupBy("value").agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
-    shared = lookup(pairs, hubs.where("hub < last"), ["value"]).dropna(subset="hub")
+    shared = with_values(lookup(pairs, hubs.where("hub < last"), ["value"]), "hub")
     spokes = materialize(shared.select("node", "hub"), "spokes")
 
     homes = spokes.groupBy("node").agg(F.expr("min(hub) AS home"))

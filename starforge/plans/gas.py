@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_number, to_date, to_date_or_fail, year_of
-from starforge.operators.columns import compute_once
+from starforge.operators.columns import compute_once, with_values
 
 YEARLY_GAS_KEY = ("code_departement", "annee")
 
@@ -29,7 +29,7 @@ def yearly_gas_statistics(gaz_dept: DataFrame, *, fail_on_bad_date: bool) -> Dat
     # Both halves of the key are computed together, so a bad date fails even without a department.
     keyed = compute_once(gaz_dept, "key", key).select("key.*", "igrm")
     return (
-        keyed.dropna(subset=list(YEARLY_GAS_KEY))
+        with_values(keyed, *YEARLY_GAS_KEY)
         .groupBy(*YEARLY_GAS_KEY)
         .agg(
             F.count("igrm").alias("n_values"),
@@ -43,4 +43,4 @@ def yearly_gas_statistics(gaz_dept: DataFrame, *, fail_on_bad_date: bool) -> Dat
 def monthly_readings(gas: DataFrame, place: Column, name: str) -> DataFrame:
     """The rows that have a place, a readable date and a value, as ``name``, ``month``, ``igrm``."""
     dated = compute_once(gas, "month", month_number(to_date("date")))
-    return dated.select(place.alias(name), "month", "igrm").dropna()
+    return with_values(dated.select(place.alias(name), "month", "igrm"), name, "month", "igrm")

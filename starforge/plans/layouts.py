@@ -22,6 +22,9 @@ PRODUCTION_MEASURES = {
 }
 INJECTED = "quantite_annuelle_injectee_en_mwh"
 
+# Outlines are most of a raw file's bytes, and no table uses them.
+OUTLINE = "geom"
+
 ELECTRICITY, GAS = "Electricité", "Gaz"
 
 CONSO_REGION = Layout(

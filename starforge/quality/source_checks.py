@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.frames import union_all
 from starforge.functions.dates import month_text
 from starforge.functions.text import fold_spelling
-from starforge.operators.columns import compute_once
+from starforge.operators.columns import compute_once, with_values
 from starforge.operators.joins import lookup
 from starforge.plans.gas import monthly_readings
 from starforge.plans.layouts import CONSO_REGION_KEY, SECTOR_CONSO
@@ -67,9 +67,9 @@ def missing_months(gaz_dept: DataFrame) -> DataFrame:
 
 def operator_spellings(conso_region: DataFrame, conso_dept: DataFrame) -> DataFrame:
     """Each operator name, with the most used of the names that differ only in case or spacing."""
-    names = union_all(source.select("operateur") for source in (conso_region, conso_dept)).dropna()
-    spellings = names.groupBy("operateur").agg(F.count("*").alias("n_rows"))
-    spellings = spellings.withColumn("folded", fold_spelling("operateur"))
+    names = union_all(source.select("operateur") for source in (conso_region, conso_dept))
+    counted = with_values(names, "operateur").groupBy("operateur").agg(F.count("*").alias("n_rows"))
+    spellings = counted.withColumn("folded", fold_spelling("operateur"))
     groups = spellings.groupBy("folded").agg(
         F.expr("min(struct(-n_rows, operateur)).operateur AS preferred_name"),
         F.count("*").alias("n_spellings"),

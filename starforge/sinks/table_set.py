@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,18 @@ class TableSet:
         self._format.write(rows, path, slice_by)
         _log.info("wrote %s", path)
 
+    def ensure(
+        self, name: str, build: Callable[[], DataFrame], slice_by: str | None = None
+    ) -> DataFrame:
+        """The table as read back, after building and writing it if it is not complete yet."""
+        if self.has(name) and slice_by is None:
+            return self.read(name)
+        # A sliced table without rows has no file that its schema could be read from.
+        rows = build()
+        if not self.has(name):
+            self.write(name, rows, slice_by)
+        return self.read(name, rows.schema)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A completely written table."""
         return self._format.read(self._spark, self.path(name), schema)

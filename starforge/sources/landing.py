@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from starforge.functions.delimited import header_names, null_if_missing, split_f
 from starforge.functions.numbers import is_integer, is_number
 from starforge.functions.quoting import literals
 from starforge.operators.columns import compute_once
-from starforge.sinks.formats import PARQUET
 from starforge.sources.layouts import REAL, TEXT, WHOLE, Layout
 
 LANDED_FILES = Layout(
@@ -39,6 +37,8 @@ LANDED_RECORDS = Layout(
 # Of two records, the one with the greater values in these columns is the newer.
 ARRIVAL_ORDER = ("landed_at", "file_id", "record_no")
 
+LOADED_INTO = "loaded_into"
+
 _NARROWEST_FIRST = (WHOLE, REAL, TEXT)
 
 # A short record is not skipped: its missing fields are read as nulls.
@@ -49,13 +49,6 @@ _PROBLEM = """
          WHEN n_fields < n_header_fields THEN 'too_few' END"""
 
 
-class SortedRecords(NamedTuple):
-    """The outcome of ``Landing.sort_by_source``."""
-
-    read_source: Callable[[Layout], DataFrame]
-    skipped: DataFrame
-
-
 @dataclass(frozen=True)
 class Landing:
     """Landed files and their records. Records of files that ``files`` lacks are not read."""
@@ -85,31 +78,22 @@ class Landing:
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
         return layout.parse(layout.pick(loadable, keep), doubled_quotes=True)
 
-    def sort_by_source(self, layouts: Collection[Layout], path: str) -> SortedRecords:
-        """Read several sources like ``scan``, in one pass over the records instead of one each.
+    def sort_by_source(self, layouts: Collection[Layout], blank: Collection[str] = ()) -> DataFrame:
+        """Prepare several sources in one pass over the records, instead of one ``scan`` each.
 
-        ``files`` must come from ``check_headers``. The pass saves the fields at ``path``, in
-        declared order and partitioned by source, along with the records that it skips.
+        ``files`` must come from ``check_headers``. Save the result partitioned by ``LOADED_INTO``
+        and read it with ``SortedRecords``. Columns named in ``blank`` are left null, to save space.
         """
-        positions = _by_source(layouts, lambda layout: layout.positions_in("names"))
+        positions = _by_source(layouts, lambda layout: layout.positions_in("names", blank))
         files = self.files.where("accepted").withColumn("positions", positions)
-        sorted_out = self._split(files).selectExpr(
+        return self._split(files).selectExpr(
             "file_id",
             "record_no",
             f"IF({_SKIPPED}, {_PROBLEM}, NULL) AS problem",
             f"IF({_SKIPPED}, record_text, NULL) AS record_text",
             f"IF({_SKIPPED}, NULL, transform(positions, at -> get(fields, at))) AS fields",
-            f"IF({_SKIPPED}, NULL, source_name) AS loaded_into",
+            f"IF({_SKIPPED}, NULL, source_name) AS {LOADED_INTO}",
         )
-        PARQUET.write(sorted_out, path, slice_by="loaded_into")
-        saved = PARQUET.read(sorted_out.sparkSession, path, sorted_out.schema)
-
-        def read_source(layout: Layout) -> DataFrame:
-            records = saved.where(F.col("loaded_into") == layout.name)
-            return layout.parse(layout.pick(records), doubled_quotes=True)
-
-        skipped = saved.where("loaded_into IS NULL").drop("fields", "loaded_into")
-        return SortedRecords(read_source, skipped)
 
     def bad_records(self) -> DataFrame:
         """The records whose field count is not their header's, and whether scans skip them."""
@@ -162,6 +146,22 @@ class Landing:
         return split.withColumn("n_fields", F.expr("IF(record_text = '', 0L, size(fields))"))
 
 
+@dataclass(frozen=True)
+class SortedRecords:
+    """The saved result of ``Landing.sort_by_source``."""
+
+    saved: DataFrame
+
+    def of_source(self, layout: Layout) -> DataFrame:
+        """The typed rows of one source."""
+        records = self.saved.where(F.col(LOADED_INTO) == layout.name)
+        return layout.parse(layout.pick(records), doubled_quotes=True)
+
+    def skipped(self) -> DataFrame:
+        """The records that no source got, with their ``problem``."""
+        return self.saved.where(F.isnull(LOADED_INTO)).drop("fields", LOADED_INTO)
+
+
 def check_headers(files: DataFrame, layouts: Collection[Layout]) -> DataFrame:
     """Add ``names``, ``n_columns``, ``missing_columns``, ``extra_columns`` and ``accepted``.
 

@@ -96,10 +96,13 @@ class Layout:
         expected = f"array({literals(self.columns)})"
         return F.expr(f"sort_array(array_except({self._as_declared(header)}, {expected}))")
 
-    def positions_in(self, header: str) -> Column:
+    def positions_in(self, header: str, unused: Collection[str] = ()) -> Column:
         """For each of ``possible_columns``, its first index in a header; -1 if it is not used."""
         names = identifier(header)
-        positions = [f"array_position({names}, {literal(name)})" for name in self.columns]
+        positions = [
+            "0" if name in unused else f"array_position({names}, {literal(name)})"
+            for name in self.columns
+        ]
         positions += [
             f"IF(array_contains({names}, {literal(declared)}), 0,"
             f" array_position({names}, {literal(other.name)}))"

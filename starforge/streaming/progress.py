@@ -21,7 +21,7 @@ _QUERY_ID = "sql.streaming.queryId"
 def watch(
     spark: SparkSession, folder: str, layout: Layout, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that appear in a folder, as a stream with a declared schema.
+    """The files that appear in an existing folder, as a stream with a declared schema.
 
     They are Parquet, or semicolon CSV if the folder is given with a name like ``inbox/*.csv``.
     ``max_bytes_per_batch`` splits a backlog into several batches; no file is left out.

@@ -120,7 +120,10 @@ def test_landed_files_are_chosen_and_kept_aside_with_reasons(spark, tmp_path):
         ("weather", csv_lines(GAZ_DEPT, [{}])),
     )
     landing_dir = write_tables(tmp_path / "landing", **tables)
-    built = build_warehouse_from_landing(spark, landing_dir, f"{tmp_path}/out")
+    build_warehouse_from_landing(spark, landing_dir, f"{tmp_path}/out", "monday")
+    # Under the same id, a landing that has changed since makes no difference.
+    write_tables(tmp_path / "landing")
+    built = build_warehouse_from_landing(spark, landing_dir, f"{tmp_path}/out", "monday")
 
     fact = built.publication.tables()["fact_prod_gaz"]
     assert_rows(fact, [(2024, "01", 2.0), (2025, None, None)])

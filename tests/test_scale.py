@@ -118,6 +118,7 @@ def test_a_declared_schema_does_not_stop_pruning_or_pushdown(spark, sample_dir):
     text = plan(QUERIES["approx_conso_per_point_quantiles"](spark, sample_dir))
     assert "ReadSchema: struct<filiere:string,code_naf:bigint,conso:double,pdl:bigint>" in text
     assert "GreaterThan(pdl,0)" in text
+    assert "IsNotNull(filiere)" in plan(QUERIES["conso_year_over_year"](spark, sample_dir))
 
 
 def test_a_csv_record_is_split_once_whatever_filters_follow(spark, sample_dir):
