@@ -7,6 +7,7 @@ files are read by position as plain text, and each is then bound through its own
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ from starforge.sources.layouts import Layout
 MAX_UNSPLIT_BYTES = 512 * 2**20
 
 
+class _Files(NamedTuple):
+    """The complete headers of a set of files, and what decides how the files are read."""
+
+    headers: DataFrame
+    width: int
+    multi_line: bool
+    largest: int
+
+
 def read_csv_files(
     spark: SparkSession,
     path: str,
@@ -36,25 +46,22 @@ def read_csv_files(
     Spark's CSV source gives a file to a single task if its values hold line breaks. When such a
     file is larger than ``max_unsplit_bytes``, it is read as lines by many tasks instead.
     """
-    files = materialize(_inspect_files(spark, path, layout), "csv_files")
-    width, multi_line, largest, incomplete = files.selectExpr(
-        "coalesce(max(n_header_fields), 1)",
-        "coalesce(bool_or(multi_line), false)",
-        "max(file_size)",
-        "min(struct(file, missing)) FILTER (WHERE missing <> '')",
-    ).first()
-    if incomplete and not skip_incomplete_files:
-        raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
+    lines = _lines(spark, path)
+    files = _usable_files(lines, layout, skip_incomplete_files)
+    if files.multi_line and files.largest > max_unsplit_bytes:
+        return _typed_from_lines(lines, files, layout)
+    names = [f"field_{number}" for number in range(files.width)]
+    reader = spark.read.option("multiLine", files.multi_line)
+    return layout.parse(_cells(_records_from_csv_source(reader, path, names), files, layout))
+
 
-    def cells(records: DataFrame) -> DataFrame:
-        bound = records.join(files.where("missing = ''"), "file")
-        return layout.pick(bound.where("n_fields <= n_header_fields"))
+def read_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The typed rows of files that are given as lines.
 
-    if multi_line and largest > max_unsplit_bytes:
-        return layout.parse(cells(_records_from_lines(_lines(spark, path))), doubled_quotes=True)
-    names = [f"field_{number}" for number in range(width)]
-    reader = spark.read.option("multiLine", multi_line)
-    return layout.parse(cells(_records_from_csv_source(reader, path, names)))
+    A line has its ``text``, its ``file`` and ``file_size``, the offset of the ``block`` of the
+    file that it was read with, and a ``place`` that rises within the block.
+    """
+    return _typed_from_lines(lines, _usable_files(lines, layout, skip_incomplete=False), layout)
 
 
 def stream_csv_files(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
@@ -69,21 +76,40 @@ def stream_csv_files(reader: DataStreamReader, path: str, layout: Layout) -> Dat
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its file, its ``block`` of the file, and its ``place`` within the block."""
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_size",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS text",
     )
-    return lines.withColumn("toggles", delimited.has_odd_quotes("text"))
 
 
-def _inspect_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def _usable_files(lines: DataFrame, layout: Layout, skip_incomplete: bool) -> _Files:
+    files = materialize(_inspect_files(lines, layout), "csv_files")
+    incomplete, *traits = files.selectExpr(
+        "min(struct(file, missing)) FILTER (WHERE missing <> '')",
+        "coalesce(max(n_header_fields), 1)",
+        "coalesce(bool_or(multi_line), false)",
+        "coalesce(max(file_size), 0)",
+    ).first()
+    if incomplete and not skip_incomplete:
+        raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
+    return _Files(files.where("missing = ''"), *traits)
+
+
+def _cells(records: DataFrame, files: _Files, layout: Layout) -> DataFrame:
+    return layout.pick(records.join(files.headers, "file").where("n_fields <= n_header_fields"))
+
+
+def _typed_from_lines(lines: DataFrame, files: _Files, layout: Layout) -> DataFrame:
+    return layout.parse(_cells(_records_from_lines(lines), files, layout), doubled_quotes=True)
+
+
+def _inspect_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file, where its first line puts the layout's columns, and if any record spans lines."""
-    lines = _lines(spark, path).withColumn("text", F.expr("IF(block = 0, text, NULL)"))
-    files = lines.groupBy("file", "file_size").agg(
+    early = _with_toggles(lines).withColumn("text", F.expr("IF(block = 0, text, NULL)"))
+    files = early.groupBy("file", "file_size").agg(
         F.expr("min_by(text, place) FILTER (WHERE text IS NOT NULL) AS text"),
         F.expr("bool_or(toggles) AS multi_line"),
     )
@@ -125,6 +151,7 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     count says which record a line belongs to. The count is taken within each block, and the totals
     of the earlier blocks are added. A stray quote would throw it off, and so fails the job.
     """
+    lines = _with_toggles(lines)
     toggles = F.count_if("toggles")
     so_far = Window.partitionBy("file", "block").orderBy("place")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -153,5 +180,9 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     return records.selectExpr("file", "fields", "size(fields) AS n_fields")
 
 
+def _with_toggles(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("toggles", delimited.has_odd_quotes("text"))
+
+
 def _without_line_end(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))

@@ -1,12 +1,15 @@
-"""The part of a URL scan that runs on the executors: streaming one URL after another."""
+"""The part of a URL scan that runs on the executors: streaming text in bounded batches."""
 
 from __future__ import annotations
 
 import csv
 import io
 from collections.abc import Callable, Iterable, Iterator
-from typing import TextIO
-from urllib.request import urlopen
+from contextlib import contextmanager
+from http import HTTPStatus
+from http.client import HTTPException
+from typing import BinaryIO
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 
@@ -14,19 +17,22 @@ TIMEOUT_SECONDS = 120
 CHARACTERS_PER_BATCH = 4_000_000
 
 
-def whole_text(stream: TextIO) -> Iterator[str]:
+def whole_text(url: str) -> Iterator[str]:
     """A document as a single piece."""
-    yield stream.read()
+    with _open(url) as response:
+        yield response.read().decode()
 
 
-def csv_records(stream: TextIO, separator: str) -> Iterator[str]:
+def csv_records(url: str, separator: str) -> Iterator[str]:
     """The unchanged text of each CSV record; a quoted line break does not end one."""
     lines: list[str] = []
 
     def remembered_lines() -> Iterator[str]:
-        for line in stream:
-            lines.append(line)
-            yield line
+        with _open(url) as response:
+            for line in io.TextIOWrapper(response, encoding="utf-8", newline=""):
+                lines.append(line)
+                yield line
+            _require_end(response)
 
     csv.field_size_limit(2**31 - 1)
     for _ in csv.reader(remembered_lines(), delimiter=separator):
@@ -34,15 +40,47 @@ def csv_records(stream: TextIO, separator: str) -> Iterator[str]:
         lines.clear()
 
 
+def lines_of_range(url: str, start: int, end: int, version: str | None) -> Iterator[str]:
+    """The lines that begin after byte ``start`` and up to byte ``end``; from 0, also the first."""
+    headers = {"Range": f"bytes={start}-", **({"If-Range": version} if version else {})}
+    with _open(url, headers) as response:
+        if url.startswith("file:"):
+            response.seek(start)
+        elif response.status != HTTPStatus.PARTIAL_CONTENT:
+            raise OSError("the file has changed, or its server does not send ranges")
+        position = start + (len(response.readline()) if start else 0)
+        while position <= end:
+            line = response.readline()
+            if not line:
+                _require_end(response)
+                return
+            position += len(line)
+            yield line.decode().removesuffix("\n")
+
+
+def probe(url: str) -> tuple[int, str | None]:
+    """The file's size, or 0 if it cannot be fetched in ranges, and its version tag."""
+    with _open(url) as response:
+        headers = response.headers
+    has_ranges = url.startswith("file:") or headers.get("Accept-Ranges") == "bytes"
+    size = int(headers.get("Content-Length", 0)) if has_ranges else 0
+    # Only a strong tag, which starts with a quote, may be a condition for a range.
+    tag = headers.get("ETag", "")
+    return size, tag if tag.startswith('"') else None
+
+
 def download(
-    requests: Iterable[pa.RecordBatch], split: Callable[[TextIO], Iterator[str]]
+    requests: Iterable[pa.RecordBatch], pieces: Callable[..., Iterator[str]]
 ) -> Iterator[pa.RecordBatch]:
-    """For requests of a key and a URL, batches of the key, a piece's number and its text."""
+    """Batches of a request's key, a piece's number and its text.
+
+    A request is a key followed by the arguments of ``pieces``.
+    """
     for batch in requests:
         key_type = batch.schema.field(0).type
         rows, characters = [], 0
-        for key, url in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for number, text in enumerate(_pieces(url, split)):
+        for key, *arguments in zip(*batch.to_pydict().values()):
+            for number, text in enumerate(pieces(*arguments)):
                 rows.append((key, number, text))
                 characters += len(text) + 1
                 if characters >= CHARACTERS_PER_BATCH:
@@ -52,17 +90,21 @@ def download(
             yield _as_batch(rows, key_type)
 
 
-def _pieces(url: str, split: Callable[[TextIO], Iterator[str]]) -> Iterator[str]:
+@contextmanager
+def _open(url: str, headers: dict[str, str] | None = None) -> Iterator[BinaryIO]:
     try:
-        with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-            yield from split(io.TextIOWrapper(response, encoding="utf-8", newline=""))
-            # A connection that closes early looks like the end of the file, but leaves a rest.
-            if getattr(response, "length", None):
-                raise OSError(f"the last {response.length} bytes did not arrive")
-    except (OSError, ValueError) as error:
+        with urlopen(Request(url, headers=headers or {}), timeout=TIMEOUT_SECONDS) as response:
+            yield response
+    except (OSError, ValueError, HTTPException) as error:
         raise OSError(f"cannot read {url}: {error}") from error
 
 
+def _require_end(response: BinaryIO) -> None:
+    """A connection that closes early looks like the end of the file, but leaves a rest."""
+    if getattr(response, "length", None):
+        raise OSError(f"the last {response.length} bytes did not arrive")
+
+
 def _as_batch(rows: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
     schema = pa.schema({"key": key_type, "piece_no": pa.int64(), "text": pa.string()})
     return pa.record_batch(list(map(list, zip(*rows))), schema=schema)

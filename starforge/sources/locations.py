@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.frames import constant_rows
 from starforge.parallel import for_each
-from starforge.sources.csv_files import read_csv_files
+from starforge.sources.csv_files import MAX_UNSPLIT_BYTES, read_csv_files, read_csv_lines
+from starforge.sources.download import probe
 from starforge.sources.landing import LANDED_FILES, LANDED_RECORDS, Landing
 from starforge.sources.layouts import Layout
-from starforge.sources.urls import fetch_csv_files
+from starforge.sources.urls import fetch_csv_files, fetch_lines
 
 _URL_SCHEMES = ("http://", "https://", "ftp://")
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
@@ -33,8 +34,17 @@ def holds_csv(location: str) -> bool:
     return location.rstrip("/").endswith(_CSV_ENDINGS)
 
 
-def read_csv_url(spark: SparkSession, url: str, layout: Layout) -> DataFrame:
-    """The typed rows of the semicolon CSV file at one URL, which must have all its columns."""
+def read_csv_url(
+    spark: SparkSession, url: str, layout: Layout, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
+) -> DataFrame:
+    """The typed rows of the semicolon CSV file at one URL, which must have all its columns.
+
+    A file of more than ``max_unsplit_bytes`` is fetched in ranges, if its server offers them.
+    """
+    size, version = probe(url)
+    if size > max_unsplit_bytes:
+        lines = fetch_lines(spark, url, size, version, block_bytes=max_unsplit_bytes // 4 + 1)
+        return read_csv_lines(lines, layout)
     request = constant_rows(
         spark, [(1, layout.name, url)], file_id="bigint", source_name="string", url="string"
     )

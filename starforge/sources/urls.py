@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import TextIO
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.functions.delimited import SEPARATOR
 from starforge.sinks.scratch import materialize
@@ -28,22 +28,34 @@ def fetch_csv_files(files: DataFrame) -> Landing:
     A file is streamed, never held in memory, and its records are saved at once: a publisher is
     asked only once, and parsing is spread over the cluster whatever the sizes of the files.
     """
-    pieces = _fetch(files, "file_id", partial(download.csv_records, separator=SEPARATOR))
+    read_records = partial(download.csv_records, separator=SEPARATOR)
+    pieces = _fetch(files.select("file_id", "url"), read_records)
     records = materialize(pieces.toDF("file_id", "record_no", "record_text"), "fetched")
     headers = records.where("record_no = 0").selectExpr("file_id", "record_text AS header_text")
     headed = files.join(headers, "file_id", "left").fillna({"header_text": ""})
     return Landing(headed, records.where("record_no > 0"))
 
 
+def fetch_lines(
+    spark: SparkSession, url: str, size: int, version: str | None, block_bytes: int
+) -> DataFrame:
+    """One large file as the lines that ``read_csv_lines`` takes, fetched by many tasks."""
+    blocks = spark.range(0, size, block_bytes).select(
+        "id", F.lit(url).alias("url"), F.col("id").alias("start"), F.col("id") + block_bytes
+    )
+    pieces = _fetch(blocks, partial(download.lines_of_range, version=version))
+    described = {"file": F.lit(url), "file_size": F.lit(size)}
+    return materialize(pieces.toDF("block", "place", "text").withColumns(described), "fetched")
+
+
 def fetch_documents(requests: DataFrame, key: str) -> DataFrame:
     """The ``body`` at the ``url`` of each request, beside the request's ``key`` column."""
-    pieces = _fetch(requests, key, download.whole_text)
+    pieces = _fetch(requests.select(key, "url"), download.whole_text)
     return materialize(pieces.select("key", "text").toDF(key, "body"), "fetched")
 
 
-def _fetch(requests: DataFrame, key: str, split: Callable[[TextIO], Iterator[str]]) -> DataFrame:
+def _fetch(requests: DataFrame, pieces: Callable[..., Iterator[str]]) -> DataFrame:
     # A list of URLs is tiny beside the work it stands for, so Spark would not split it by itself.
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select(key, "url").toDF("key", "url").repartition(tasks)
-    schema = f"key {dict(requests.dtypes)[key]}, piece_no bigint, text string"
-    return spread.mapInArrow(partial(download.download, split=split), schema)
+    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    schema = f"key {requests.dtypes[0][1]}, piece_no bigint, text string"
+    return spread.mapInArrow(partial(download.download, pieces=pieces), schema)

@@ -4,6 +4,9 @@ import csv
 import gzip
 import io
 import random
+from functools import partial
+from http.client import HTTPResponse
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -24,6 +27,8 @@ TYPED = Layout("readings", {"a": TEXT, "b": WHOLE, "c": REAL})
 ALL_TEXT = Layout("readings", {"a": TEXT, "b": TEXT, "c": TEXT})
 DATED = Layout("readings", {"day": TEXT, "c": REAL}, {"day": Substitute("year", WHOLE)})
 
+WEB_ADDRESS = "https://files.example/readings.csv"
+
 
 def write_files(folder, files, line_end="\n"):
     paths = [folder / f"{number}.csv" for number in range(len(files))]
@@ -55,9 +60,13 @@ def from_urls(spark, folder, layout, files, line_end="\n"):
     return fetch_csv_files(urls).scan(layout, keep=())
 
 
-every_reader = pytest.mark.parametrize(
-    "read", [from_landed_tables, from_a_folder, from_split_files, from_urls]
-)
+def from_url_ranges(spark, folder, layout, files):
+    (path,) = write_files(folder, files)
+    return read_csv_url(spark, path.as_uri(), layout, max_unsplit_bytes=2000)
+
+
+READERS = [from_landed_tables, from_a_folder, from_split_files, from_urls]
+every_reader = pytest.mark.parametrize("read", READERS)
 
 
 @every_reader
@@ -86,7 +95,7 @@ def test_a_substitute_counts_only_without_its_column(spark, tmp_path, read):
     assert_rows(read(spark, tmp_path, DATED, files), [(None, 1.0, 2020), (None, 2.0, None)])
 
 
-@every_reader
+@pytest.mark.parametrize("read", [*READERS, from_url_ranges])
 def test_random_text_reads_as_python_wrote_it(spark, tmp_path, configure, read):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     chance = random.Random(11)
@@ -166,30 +175,78 @@ def test_a_typed_table_is_made_to_fit(spark):
     assert DATED.conform(rows.withColumnRenamed("b", "year")).columns == ["c", "year"]
 
 
+def requests_for(spark, urls):
+    return constant_rows(spark, enumerate(urls), key="bigint", url="string")
+
+
 def test_an_unreadable_url_fails_the_job(spark, tmp_path):
+    url = (tmp_path / "absent.csv").as_uri()
+    with pytest.raises(OSError, match="cannot read file:.*absent.csv"):
+        read_csv_url(spark, url, TYPED)
     with pytest.raises(PySparkException, match="cannot read file:.*absent.csv"):
-        read_csv_url(spark, (tmp_path / "absent.csv").as_uri(), TYPED)
+        fetch_csv_files(requests_for(spark, [url]).toDF("file_id", "url"))
 
 
-def requests_for(spark, urls):
-    return constant_rows(spark, enumerate(urls), key="bigint", url="string")
+@pytest.fixture
+def answer_with(monkeypatch):
+    """Have every request answered with a made-up HTTP message. Returns the requests made."""
+
+    def install(status, body, length=None):
+        head = f"HTTP/1.1 {status} -\r\nContent-Length: {length or len(body)}\r\n\r\n"
+        connection = SimpleNamespace(makefile=lambda mode: io.BytesIO(head.encode() + body))
+        requests = []
+
+        def urlopen(request, timeout):
+            requests.append(request)
+            response = HTTPResponse(connection)
+            response.begin()
+            return response
+
+        monkeypatch.setattr(download, "urlopen", urlopen)
+        return requests
+
+    return install
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        download.whole_text,
+        partial(download.csv_records, separator=";"),
+        partial(download.lines_of_range, start=0, end=99, version=None),
+    ],
+)
+def test_a_download_that_is_cut_short_fails(answer_with, pieces):
+    answer_with(206, b"a;b\n1;", length=18)
+    with pytest.raises(OSError, match="cannot read .*12"):
+        list(pieces(WEB_ADDRESS))
+    answer_with(206, b"a;b\n1;")
+    assert "\n".join(pieces(WEB_ADDRESS)) == "a;b\n1;"
+
 
+def test_ranges_are_taken_only_from_the_same_version_of_a_file(answer_with):
+    requests = answer_with(200, b"the whole new file\n")
+    assert download.probe(WEB_ADDRESS) == (0, None)
+    with pytest.raises(OSError, match="has changed"):
+        list(download.lines_of_range(WEB_ADDRESS, 5, 9, "v1"))
+    assert requests[-1].headers == {"Range": "bytes=5-", "If-range": "v1"}
 
-def test_a_download_that_is_cut_short_fails(spark, monkeypatch):
-    class CutResponse(io.BytesIO):
-        length = 12
 
-    monkeypatch.setattr(download, "urlopen", lambda url, timeout: CutResponse(b"a;b\n1;"))
-    batches = requests_for(spark, ["https://files.example/cut.csv"]).toArrow().to_batches()
-    with pytest.raises(OSError, match="12 bytes did not arrive"):
-        list(download.download(batches, download.whole_text))
+def test_ranges_of_any_size_give_each_line_once(tmp_path):
+    lines = ["é;b", "", "a long line", "", "", "x"]
+    (path,) = write_files(tmp_path, [lines])
+    size = path.stat().st_size
+    for step in range(1, size + 2):
+        ranges = [(start, start + step) for start in range(0, size, step)]
+        pieces = [download.lines_of_range(path.as_uri(), *bounds, None) for bounds in ranges]
+        assert [line for piece in pieces for line in piece] == lines
 
 
 def test_a_download_is_streamed_in_bounded_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(download, "CHARACTERS_PER_BATCH", 100)
     (path,) = write_files(tmp_path, [["123456789"] * 95])
     requests = requests_for(spark, [path.as_uri()]).toArrow().to_batches()
-    batches = download.download(requests, lambda stream: download.csv_records(stream, ";"))
+    batches = download.download(requests, partial(download.csv_records, separator=";"))
     assert [batch.num_rows for batch in batches] == [*[10] * 9, 5]
 
 
