@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 # A CSV file whose values may hold line breaks is read by one task, so its size is bounded.
 MAX_ROWS_PER_CSV_FILE = 2_000_000
 
+# CSV options for writing a quote as two. Without the second, reading drops NULs next to a quote.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class FileFormat(ABC):
     """A table as a folder of part files."""
@@ -50,7 +53,7 @@ class CommaCsv(FileFormat):
     Reading checks the header against the schema and fails on a record that does not fit it.
     """
 
-    _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+    _DIALECT = {"header": True, "lineSep": "\n", **DOUBLED_QUOTES}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # With a single column an empty field would be a blank line, which is not a row.

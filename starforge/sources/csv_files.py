@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starforge.errors import MissingColumnsError
 from starforge.functions import delimited
 from starforge.operators.columns import compute_once
+from starforge.sinks.formats import DOUBLED_QUOTES
 from starforge.sinks.scratch import materialize
 from starforge.sources.layouts import Layout
 
@@ -87,12 +88,15 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _usable_files(lines: DataFrame, layout: Layout, skip_incomplete: bool) -> _Files:
     files = materialize(_inspect_files(lines, layout), "csv_files")
-    incomplete, *traits = files.selectExpr(
+    n_files, incomplete, *traits = files.selectExpr(
+        "count(*)",
         "min(struct(file, missing)) FILTER (WHERE missing <> '')",
         "coalesce(max(n_header_fields), 1)",
         "coalesce(bool_or(multi_line), false)",
         "coalesce(max(file_size), 0)",
     ).first()
+    if n_files == 0 and not skip_incomplete:
+        raise MissingColumnsError(f"{layout.name} has no file with a header")
     if incomplete and not skip_incomplete:
         raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
     return _Files(files.where("missing = ''"), *traits)
@@ -108,12 +112,16 @@ def _typed_from_lines(lines: DataFrame, files: _Files, layout: Layout) -> DataFr
 
 def _inspect_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file, where its first line puts the layout's columns, and if any record spans lines."""
-    early = _with_toggles(lines).withColumn("text", F.expr("IF(block = 0, text, NULL)"))
+    # Spark's CSV source takes a lone carriage return for a line break too.
+    breaks = delimited.has_odd_quotes("text") | F.col("text").contains("\r")
+    early = _without_line_end(lines).withColumns(
+        {"breaks": breaks, "text": F.expr("IF(block = 0, text, NULL)")}
+    )
     files = early.groupBy("file", "file_size").agg(
         F.expr("min_by(text, place) FILTER (WHERE text IS NOT NULL) AS text"),
-        F.expr("bool_or(toggles) AS multi_line"),
+        F.expr("bool_or(breaks) AS multi_line"),
     )
-    headed = compute_once(_without_line_end(files), "names", delimited.header_names("text"))
+    headed = compute_once(files, "names", delimited.header_names("text"))
     return headed.select(
         "file",
         "file_size",
@@ -132,9 +140,9 @@ def _records_from_csv_source(
         path,
         schema=", ".join(f"{name} string" for name in [*names, "misfit"]),
         sep=delimited.SEPARATOR,
-        escape='"',
         header=True,
         columnNameOfCorruptRecord="misfit",
+        **DOUBLED_QUOTES,
     )
     # Spark pads or cuts a record of any other width and also hands over its text, but only if all
     # columns are read. Gathering them first keeps a later projection from pruning any.
@@ -151,7 +159,7 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     count says which record a line belongs to. The count is taken within each block, and the totals
     of the earlier blocks are added. A stray quote would throw it off, and so fails the job.
     """
-    lines = _with_toggles(lines)
+    lines = lines.withColumn("toggles", delimited.has_odd_quotes("text"))
     toggles = F.count_if("toggles")
     so_far = Window.partitionBy("file", "block").orderBy("place")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -180,9 +188,5 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
     return records.selectExpr("file", "fields", "size(fields) AS n_fields")
 
 
-def _with_toggles(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("toggles", delimited.has_odd_quotes("text"))
-
-
 def _without_line_end(rows: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))

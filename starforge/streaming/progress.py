@@ -24,7 +24,8 @@ def watch(
     """The files that appear in an existing folder, as a stream with a declared schema.
 
     They are Parquet, or semicolon CSV if the folder is given with a name like ``inbox/*.csv``.
-    ``max_bytes_per_batch`` splits a backlog into several batches; no file is left out.
+    A column that a Parquet file lacks reads as null. ``max_bytes_per_batch`` splits a backlog into
+    several batches; no file is left out.
     """
     reader = spark.readStream.schema(layout.ddl)
     if max_bytes_per_batch is not None:

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.errors import ConflictingWriteError, MissingTablesError, StarforgeError
 from starforge.frames import constant_rows
+from starforge.functions.delimited import BYTE_ORDER_MARK
 from starforge.parallel import for_each
 from starforge.sinks import scratch
 from starforge.sinks.catalog import create_database, point_table_at, qualified_name
@@ -43,6 +45,18 @@ def test_csv_keeps_text_for_spark_and_for_other_readers(spark, tmp_path):
         assert list(csv.reader(stream)) == [rows.columns, *expected]
 
 
+@pytest.mark.parametrize("file_format", [CSV, JSON_LINES])
+def test_random_text_reads_back_unchanged(spark, tmp_path, file_format):
+    chance = random.Random(4)
+    pieces = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", BYTE_ORDER_MARK, "𝒜", "x"]
+    expected = [
+        ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(2)]
+        for _ in range(20_000)
+    ]
+    rows = spark.createDataFrame(expected, "a string, b string")
+    assert_rows(file_format.save(rows, f"{tmp_path}/t"), expected)
+
+
 @pytest.mark.parametrize("types", [{"a": "bigint"}, {"a": "bigint", "b": "string"}])
 def test_a_row_of_only_nulls_is_still_a_row(spark, tmp_path, types):
     nulls = [[None] * len(types)] * 2

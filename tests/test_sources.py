@@ -99,7 +99,7 @@ def test_a_substitute_counts_only_without_its_column(spark, tmp_path, read):
 def test_random_text_reads_as_python_wrote_it(spark, tmp_path, configure, read):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     chance = random.Random(11)
-    pieces = ['"', '"', ";", "\n", "\\", " ", ",", "#", "é", "𝒜", "NA", "x"]
+    pieces = ['"', '"', ";", "\n", "\\", " ", ",", "#", "\0", "é", "𝒜", "NA", "x"]
     values = [
         ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(width)]
         for width in chance.choices([2, 3, 4], k=1500)
@@ -126,6 +126,18 @@ def test_windows_line_ends(spark, tmp_path, read):
     assert_rows(rows, [("x\ny", 1, 2.0), ("z", 3, 4.0), (None, 9, None)])
 
 
+@every_reader
+def test_a_quoted_carriage_return_does_not_end_a_record(spark, tmp_path, read):
+    assert_rows(read(spark, tmp_path, TYPED, [["a;b;c", '"x\ry";1;2']]), [("x\ry", 1, 2.0)])
+
+
+def test_a_source_without_even_a_header_fails(spark, tmp_path):
+    (path,) = write_files(tmp_path, [[]])
+    for read, location in [(read_source, str(path)), (read_csv_url, path.as_uri())]:
+        with pytest.raises(MissingColumnsError):
+            read(spark, location, TYPED)
+
+
 def test_one_large_file_is_split_over_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     rows = from_a_folder(spark, tmp_path, TYPED, [["c;b;a", *[f'0;{n};"x"' for n in range(2000)]]])
