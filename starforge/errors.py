@@ -9,6 +9,14 @@ class MissingColumnsError(StarforgeError):
     """An input lacks columns that its declared schema has."""
 
 
+class UnclosedQuoteError(StarforgeError):
+    """A CSV file ends inside a quoted field, so it was cut off or has a stray quote."""
+
+
+class ModelError(StarforgeError):
+    """A model could not be fitted as asked."""
+
+
 class MissingTablesError(StarforgeError):
     """Tables that a step depends on are absent or only partly written."""
 

@@ -1,6 +1,8 @@
-"""Fields of the semicolon CSV records that publishers send.
+"""The one grammar by which all incoming CSV text is read.
+
+A field that begins with a double quote runs to the closing quote, with ``""`` for a quote inside.
+Any other quote is ordinary text, and so is a backslash. A line break outside quotes ends a record.
 
-A field may be enclosed in double quotes, with ``""`` for a quote. A backslash is ordinary text.
 ``from_csv`` is not enough for these records: it needs their width in advance, and cannot tell an
 empty last field from an absent one.
 """
@@ -21,37 +23,29 @@ MISSING_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# One field and its separator. The group is the inside of a quoted field, or else the whole field.
-# Possessive quantifiers keep the match from overflowing the stack on very long fields.
-_QUOTED = f'(?<=")(?:[^"]++|"")*+(?="{SEPARATOR})'
-_UNQUOTED = f'(?<!")[^{SEPARATOR}]*+'
-_FIELD = f'"?({_QUOTED}|{_UNQUOTED})"?{SEPARATOR}'
-
-
-def split_fields(name: str) -> Column:
-    """A record's fields without their enclosing quotes.
+# Possessive quantifiers keep a match from overflowing the stack on very long fields.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
-    Inner quotes stay doubled, so that only the fields a query uses go through ``undouble_quotes``.
-    """
-    return F.expr(_split(identifier(name)))
 
+def split_fields(name: str, sep: str = SEPARATOR) -> Column:
+    """The texts of a record's fields. One that has more after its closing quote stays as it is."""
+    return F.expr(_split(identifier(name), sep))
 
-def has_odd_quotes(name: str) -> Column:
-    """Whether a line opens or closes a quoted field that spans several lines."""
-    line = identifier(name)
-    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1""")
 
-
-def ends_inside_quotes(name: str) -> Column:
-    """Whether a record's first line consists of well-formed fields and then an unfinished one."""
-    quoted = '"(?:[^"]++|"")*+'
-    field = f'(?:{quoted}"|[^"{SEPARATOR}]*+){SEPARATOR}'
-    return F.col(identifier(name)).rlike(rf"^(?:{field})*+{quoted}\z")
+def header_names(name: str, sep: str = SEPARATOR) -> Column:
+    """A header's names, without quotes, byte-order mark and surrounding spaces."""
+    mark = literal(BYTE_ORDER_MARK)
+    fields = _split(f"trim(LEADING {mark} FROM {identifier(name)})", sep)
+    return F.expr(f"transform({fields}, name -> trim(trim(LEADING {mark} FROM name)))")
 
 
-def undouble_quotes(name: str) -> Column:
-    """The text of one field from ``split_fields``."""
-    return F.expr(_undouble(identifier(name)))
+def ends_inside_quotes(name: str, sep: str, *, starts_inside: bool) -> Column:
+    """Whether a line ends inside a quoted field, given whether it starts inside one."""
+    line, mark = F.col(identifier(name)), _as_pattern(sep)
+    rest_of_field = f"[^{mark}]*+{mark}"
+    opening = f'(?:(?:"{_INSIDE_QUOTES}"|(?!")){rest_of_field})*+"{_INSIDE_QUOTES}'
+    pattern = f'{_INSIDE_QUOTES}(?:"{rest_of_field}{opening})?' if starts_inside else opening
+    return F.when(line.contains('"'), line.rlike(rf"^{pattern}\z")).otherwise(starts_inside)
 
 
 def null_if_missing(name: str) -> Column:
@@ -61,21 +55,19 @@ def null_if_missing(name: str) -> Column:
     return F.expr(f"IF({is_short} AND {text} IN ({literals(MISSING_MARKERS)}), NULL, {text})")
 
 
-def header_names(name: str) -> Column:
-    """A header's names, without quotes, byte-order mark and surrounding spaces."""
-    mark = literal(BYTE_ORDER_MARK)
-    fields = _split(f"trim(LEADING {mark} FROM {identifier(name)})")
-    cleaned = f"trim(trim(LEADING {mark} FROM {_undouble('field')}))"
-    return F.expr(f"transform({fields}, field -> {cleaned})")
-
-
-def _split(record: str) -> str:
+def _split(record: str, sep: str) -> str:
+    mark = _as_pattern(sep)
+    field = literal(f'((?:"{_INSIDE_QUOTES}")?[^{mark}]*+){mark}')
+    written = f"regexp_extract_all(concat({record}, {literal(sep)}), {field}, 1)"
+    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    text = f"""IF(field LIKE '"%"', {inside}, field)"""
     return (
-        f"""CASE WHEN contains({record}, '"')"""
-        f" THEN regexp_extract_all(concat({record}, '{SEPARATOR}'), '{_FIELD}', 1)"
-        f" ELSE split({record}, '{SEPARATOR}') END"
+        f"""CASE WHEN contains({record}, '"') THEN transform({written}, field -> {text})"""
+        f" ELSE split({record}, {literal(mark)}) END"
     )
 
 
-def _undouble(field: str) -> str:
-    return f"""replace({field}, '""', '"')"""
+def _as_pattern(sep: str) -> str:
+    if len(sep) != 1 or sep in '"\r\n':
+        raise ValueError(f"{sep!r} cannot separate fields")
+    return sep if sep.isalnum() else f"\\{sep}"

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.intake.inference import load_inferred, typed_cells
 from starforge.intake.resends import compare_resent_files
 from starforge.plans.gas import yearly_gas_statistics
 from starforge.plans.layouts import CONSO_REGION, ENERGY_SOURCES, GAZ_DEPT
-from starforge.sinks.scratch import materialize
+from starforge.sinks.scratch import materialize, scratch_path
 from starforge.sources.landing import LANDED_FILES, check_headers
 from starforge.sources.locations import read_landing, read_table
 
@@ -27,6 +28,12 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, data_dir).inferred_types()
 
 
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each source's landed files without a schema, and list the typed cells of the tables."""
+    tables = load_inferred(read_landing(spark, data_dir), scratch_path(spark, "inferred"))
+    return typed_cells(spark, tables)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the columns that each landed file lacks or adds."""
     checked = check_headers(read_table(spark, data_dir, LANDED_FILES), ENERGY_SOURCES.values())

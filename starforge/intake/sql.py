@@ -91,6 +91,49 @@ CSV_INFER_TYPES = f"""
     LEFT JOIN (SELECT * FROM cells WHERE cell NOT IN ({_MARKERS})) USING (file_id, column_no)
     GROUP BY file_id, column_no, column_name"""
 
+CSV_SCAN_INFERRED = f"""
+    WITH cells AS (
+        SELECT source_name, file_id, record_no, column_name,
+               fields[list_position(names, column_name)] AS cell
+        FROM (SELECT *, unnest(list_distinct(names)) AS column_name
+              FROM {_SPLIT_RECORDS} JOIN {_HEADED_FILES} USING (file_id)
+              WHERE len(fields) <= len(names))
+        WHERE cell NOT IN ({_MARKERS})),
+    types AS (
+        SELECT source_name, column_name,
+               bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *')
+                        AND try_cast(trim(cell) AS BIGINT) IS NOT NULL) AS is_whole,
+               bool_and(regexp_full_match(cell, '{DECIMAL_PATTERN}')) AS is_number
+        FROM cells GROUP BY ALL)
+    SELECT source_name, file_id, record_no, column_name,
+           if(is_whole, try_cast(trim(cell) AS BIGINT), NULL) AS bigint_value,
+           if(is_number AND NOT is_whole, {number("cell")}, NULL) AS double_value,
+           if(is_number, NULL, cell) AS string_value
+    FROM cells JOIN types USING (source_name, column_name)"""
+
+
+def _control_figures(source: str) -> str:
+    layout = ENERGY_SOURCES[source]
+    cells = {name: name for name in layout.columns} | {
+        name: f"coalesce({name}, {other.name}::VARCHAR)"
+        for name, other in layout.substitutes.items()
+    }
+    nulls = " + ".join(f"({cell} IS NULL)::INT" for cell in cells.values())
+    doubles = ", ".join(name for name, kind in layout.columns.items() if kind == "double")
+    return f"""SELECT file_id, {nulls} AS nulls, list_sum([{doubles}]) AS doubles
+               FROM {landed_rows(source)}"""
+
+
+FILE_ACCOUNTS = f"""
+    WITH loaded AS (
+        SELECT file_id, count(*) AS n, sum(nulls)::BIGINT AS nulls, sum(doubles) AS double_sum
+        FROM ({" UNION ALL ".join(map(_control_figures, ENERGY_SOURCES))}) GROUP BY ALL)
+    SELECT file_id, source_name, if(accepted, 'loaded', 'rejected') AS status,
+           coalesce(n, 0) AS n_rows,
+           (SELECT count(*) FROM landed_records WHERE file_id = f.file_id) - n_rows AS n_skipped,
+           coalesce(nulls, 0) AS n_null_cells, double_sum
+    FROM {CHECKED_FILES} f LEFT JOIN loaded USING (file_id)"""
+
 GAZ_FILES_YEARLY = f"""
     SELECT code_officiel_departement AS code_departement,
            coalesce(year({day("date")}), date_annee) AS annee, count(igrm) AS n_values,

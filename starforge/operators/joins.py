@@ -8,7 +8,7 @@ in which adaptive execution can split a hot key over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     return joined.drop(*member_keys.values())
 
 
+def matches(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like ``lookup``, but a row without a match is left out."""
+    joined, member_keys = _join(rows, members, on, "inner")
+    return joined.drop(*member_keys.values())
+
+
 def without_match(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key no member has."""
     return _join(rows, members.select(*map(identifier, on)), on, "left_anti")[0]

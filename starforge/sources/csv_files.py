@@ -1,192 +1,53 @@
-"""Semicolon CSV files on any file system that Spark can reach, bound by header name.
+"""CSV files on any file system that Spark can reach, each bound by its own header.
 
-Spark binds a declared CSV schema by position, and takes one header for a whole folder. Here the
-files are read by position as plain text, and each is then bound through its own header.
+Spark's CSV source binds a declared schema by position, takes one header for a whole folder, and
+cannot split a file whose values hold line breaks. So the files are read as lines instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from starforge.errors import MissingColumnsError
-from starforge.functions import delimited
-from starforge.operators.columns import compute_once
-from starforge.sinks.formats import DOUBLED_QUOTES
-from starforge.sinks.scratch import materialize
+from starforge.frames import union_all
+from starforge.functions.delimited import SEPARATOR
+from starforge.sources.csv_records import land_lines
+from starforge.sources.landing import Landing
 from starforge.sources.layouts import Layout
 
-MAX_UNSPLIT_BYTES = 512 * 2**20
 
-
-class _Files(NamedTuple):
-    """The complete headers of a set of files, and what decides how the files are read."""
-
-    headers: DataFrame
-    width: int
-    multi_line: bool
-    largest: int
+def land_csv_files(
+    spark: SparkSession, paths: Mapping[str, Sequence[str]], sep: str = SEPARATOR
+) -> Landing:
+    """Land the files, folders or globs of each source. A file's id is a hash of its path."""
+    files, lines = [], []
+    for source, source_paths in paths.items():
+        name = F.lit(source).alias("source_name")
+        file_id = F.xxhash64(name, "_metadata.file_path").alias("file_id")
+        listing = spark.read.format("binaryFile").load(list(source_paths))
+        files.append(listing.select(file_id, name, F.col("path").alias("url")))
+        block = F.col("_metadata.file_block_start").alias("block")
+        text = spark.read.text(list(source_paths), lineSep="\n")
+        lines.append(text.select(file_id, block, F.col("value").alias("text")))
+    return land_lines(union_all(files), union_all(lines), sep)
 
 
 def read_csv_files(
     spark: SparkSession,
     path: str,
     layout: Layout,
+    sep: str = SEPARATOR,
     *,
     skip_incomplete_files: bool = False,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
-    """The typed rows of a file, folder or glob, by the same rules as ``Landing.scan``.
-
-    A file that lacks a declared column fails the job, unless ``skip_incomplete_files`` is set.
-
-    Spark's CSV source gives a file to a single task if its values hold line breaks. When such a
-    file is larger than ``max_unsplit_bytes``, it is read as lines by many tasks instead.
-    """
-    lines = _lines(spark, path)
-    files = _usable_files(lines, layout, skip_incomplete_files)
-    if files.multi_line and files.largest > max_unsplit_bytes:
-        return _typed_from_lines(lines, files, layout)
-    names = [f"field_{number}" for number in range(files.width)]
-    reader = spark.read.option("multiLine", files.multi_line)
-    return layout.parse(_cells(_records_from_csv_source(reader, path, names), files, layout))
-
-
-def read_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The typed rows of files that are given as lines.
-
-    A line has its ``text``, its ``file`` and ``file_size``, the offset of the ``block`` of the
-    file that it was read with, and a ``place`` that rises within the block.
-    """
-    return _typed_from_lines(lines, _usable_files(lines, layout, skip_incomplete=False), layout)
-
+    """The typed rows of a file, folder or glob, by the rules of ``Landing.scan``.
 
-def stream_csv_files(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
-    """The typed rows of the files that appear in a folder.
-
-    A stream cannot look at its files beforehand, so their headers must have exactly the declared
-    columns in the declared order. Any other header fails the stream.
+    A file that ends inside a quoted field fails the job. So does one that lacks a declared column,
+    unless ``skip_incomplete_files`` is set.
     """
-    checking = reader.options(multiLine=True, enforceSchema=False)
-    records = _records_from_csv_source(checking, path, list(layout.columns))
-    return layout.parse(layout.pick(records.where(F.col("n_fields") <= len(layout.columns))))
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS text",
-    )
-
-
-def _usable_files(lines: DataFrame, layout: Layout, skip_incomplete: bool) -> _Files:
-    files = materialize(_inspect_files(lines, layout), "csv_files")
-    n_files, incomplete, *traits = files.selectExpr(
-        "count(*)",
-        "min(struct(file, missing)) FILTER (WHERE missing <> '')",
-        "coalesce(max(n_header_fields), 1)",
-        "coalesce(bool_or(multi_line), false)",
-        "coalesce(max(file_size), 0)",
-    ).first()
-    if n_files == 0 and not skip_incomplete:
-        raise MissingColumnsError(f"{layout.name} has no file with a header")
-    if incomplete and not skip_incomplete:
-        raise MissingColumnsError(f"{incomplete.file} lacks columns: {incomplete.missing}")
-    return _Files(files.where("missing = ''"), *traits)
-
-
-def _cells(records: DataFrame, files: _Files, layout: Layout) -> DataFrame:
-    return layout.pick(records.join(files.headers, "file").where("n_fields <= n_header_fields"))
-
-
-def _typed_from_lines(lines: DataFrame, files: _Files, layout: Layout) -> DataFrame:
-    return layout.parse(_cells(_records_from_lines(lines), files, layout), doubled_quotes=True)
-
-
-def _inspect_files(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file, where its first line puts the layout's columns, and if any record spans lines."""
-    # Spark's CSV source takes a lone carriage return for a line break too.
-    breaks = delimited.has_odd_quotes("text") | F.col("text").contains("\r")
-    early = _without_line_end(lines).withColumns(
-        {"breaks": breaks, "text": F.expr("IF(block = 0, text, NULL)")}
-    )
-    files = early.groupBy("file", "file_size").agg(
-        F.expr("min_by(text, place) FILTER (WHERE text IS NOT NULL) AS text"),
-        F.expr("bool_or(breaks) AS multi_line"),
-    )
-    headed = compute_once(files, "names", delimited.header_names("text"))
-    return headed.select(
-        "file",
-        "file_size",
-        "multi_line",
-        F.size("names").alias("n_header_fields"),
-        layout.positions_in("names").alias("positions"),
-        F.concat_ws(", ", layout.missing_from("names")).alias("missing"),
-    )
-
-
-def _records_from_csv_source(
-    reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]
-) -> DataFrame:
-    """Per record after a header: its ``file``, one of ``fields`` per name, and ``n_fields``."""
-    parsed = reader.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in [*names, "misfit"]),
-        sep=delimited.SEPARATOR,
-        header=True,
-        columnNameOfCorruptRecord="misfit",
-        **DOUBLED_QUOTES,
-    )
-    # Spark pads or cuts a record of any other width and also hands over its text, but only if all
-    # columns are read. Gathering them first keeps a later projection from pruning any.
-    located = parsed.withColumn("file", F.col("_metadata.file_path"))
-    gathered = compute_once(located, "fields", F.array(*names))
-    n_fields = F.array_size(F.coalesce(delimited.split_fields("misfit"), "fields"))
-    return gathered.select("file", "fields", n_fields.alias("n_fields"))
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """The same records, put together from lines. Quotes inside their fields are still doubled.
-
-    Lines with an odd number of quotes open and close multi-line records in turn, so their running
-    count says which record a line belongs to. The count is taken within each block, and the totals
-    of the earlier blocks are added. A stray quote would throw it off, and so fails the job.
-    """
-    lines = lines.withColumn("toggles", delimited.has_odd_quotes("text"))
-    toggles = F.count_if("toggles")
-    so_far = Window.partitionBy("file", "block").orderBy("place")
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum(toggles).over(earlier).alias("before"))
-    counted = lines.join(blocks, ["file", "block"]).withColumns(
-        {
-            "count": F.coalesce("before", F.lit(0)) + toggles.over(so_far),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(so_far) == 1),
-        }
-    )
-
-    stands_alone = F.expr("NOT toggles AND count % 2 = 0")
-    is_stray = F.expr("toggles AND count % 2 = 1") & ~delimited.ends_inside_quotes("text")
-    failure = F.raise_error(F.format_string("stray quote in %s: %s", "file", "text"))
-    parts = counted.where(~stands_alone).withColumn(
-        "text", F.when(is_stray, failure).otherwise(F.col("text"))
-    )
-    # Each group is the few lines of one record.
-    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "text")))
-    joined = parts.groupBy("file", F.expr("(count + 1) DIV 2")).agg(
-        F.array_join(in_order["text"], "\n").alias("text")
-    )
-    whole = counted.where(stands_alone & ~F.col("is_header"))
-    texts = _without_line_end(whole.select("file", "text").union(joined.select("file", "text")))
-    records = compute_once(texts.where("text <> ''"), "fields", delimited.split_fields("text"))
-    return records.selectExpr("file", "fields", "size(fields) AS n_fields")
-
-
-def _without_line_end(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
+    landing = land_csv_files(spark, {layout.name: [path]}, sep).require_closed()
+    if not skip_incomplete_files:
+        landing.require_accepted(layout)
+    return landing.scan(layout, keep=())

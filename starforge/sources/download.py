@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from http import HTTPStatus
@@ -23,39 +21,31 @@ def whole_text(url: str) -> Iterator[str]:
         yield response.read().decode()
 
 
-def csv_records(url: str, separator: str) -> Iterator[str]:
-    """The unchanged text of each CSV record; a quoted line break does not end one."""
-    lines: list[str] = []
+def lines_of_range(url: str, start: int, end: int | None, version: str | None) -> Iterator[str]:
+    """The lines that begin after byte ``start`` and up to byte ``end``; from 0, also the first.
 
-    def remembered_lines() -> Iterator[str]:
-        with _open(url) as response:
-            for line in io.TextIOWrapper(response, encoding="utf-8", newline=""):
-                lines.append(line)
-                yield line
-            _require_end(response)
-
-    csv.field_size_limit(2**31 - 1)
-    for _ in csv.reader(remembered_lines(), delimiter=separator):
-        yield "".join(lines).removesuffix("\n").removesuffix("\r")
-        lines.clear()
-
-
-def lines_of_range(url: str, start: int, end: int, version: str | None) -> Iterator[str]:
-    """The lines that begin after byte ``start`` and up to byte ``end``; from 0, also the first."""
-    headers = {"Range": f"bytes={start}-", **({"If-Range": version} if version else {})}
-    with _open(url, headers) as response:
+    Without an ``end`` the whole file is asked for, as any server can send it.
+    """
+    ranged = {"Range": f"bytes={start}-", **({"If-Range": version} if version else {})}
+    with _open(url, None if end is None else ranged) as response:
         if url.startswith("file:"):
             response.seek(start)
-        elif response.status != HTTPStatus.PARTIAL_CONTENT:
+        elif end is not None and response.status != HTTPStatus.PARTIAL_CONTENT:
             raise OSError("the file has changed, or its server does not send ranges")
         position = start + (len(response.readline()) if start else 0)
-        while position <= end:
+        while end is None or position <= end:
             line = response.readline()
             if not line:
                 _require_end(response)
                 return
+            yield line.decode("utf-8" if position else "utf-8-sig").removesuffix("\n")
             position += len(line)
-            yield line.decode().removesuffix("\n")
+
+
+def probe_all(urls: pa.Array) -> pa.Array:
+    """The ``size`` and ``version`` that ``probe`` finds for each URL."""
+    found = pa.struct({"size": pa.int64(), "version": pa.string()})
+    return pa.array(list(map(probe, urls.to_pylist())), found)
 
 
 def probe(url: str) -> tuple[int, str | None]:

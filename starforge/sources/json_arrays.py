@@ -23,17 +23,19 @@ def with_elements(documents: DataFrame, layout: Layout) -> DataFrame:
     """Add ``elements``: the objects in ``body``, or null unless it is a JSON array of objects.
 
     By itself ``from_json`` takes a lone object for an array, and ignores whatever follows the
-    first value. Parsing the body as the only entry of a list, inside an object that must then be
-    complete, rules both out.
+    first value. So the body is parsed as the first of two entries of a list. The second holds the
+    body's own digest, which no body can supply itself.
     """
-    enclosed = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
-    schema = f"bodies array<array<struct<{layout.ddl}>>>, complete boolean"
+    seal = "sha2(body, 256)"
+    enclosed = F.concat(F.lit("["), "body", F.lit(',[{"_seal":"'), F.expr(seal), F.lit('"}]]'))
+    schema = f"array<array<struct<{layout.ddl}, _seal string>>>"
     parsed = compute_once(documents, "_parsed", F.from_json(enclosed, schema, _STRICT_JSON))
-    elements = F.expr(
-        """CASE WHEN _parsed.complete AND size(_parsed.bodies) = 1
-                 AND forall(get(_parsed.bodies, 0), element -> element IS NOT NULL)
-                THEN get(_parsed.bodies, 0) END"""
+    is_valid = F.expr(
+        f"""size(_parsed) = 2 AND get(get(_parsed, 1), 0)._seal = {seal}
+            AND forall(get(_parsed, 0), element -> element IS NOT NULL)"""
     )
+    unsealed = F.transform(F.get("_parsed", 0), lambda element: element.dropFields("_seal"))
+    elements = F.when(is_valid, unsealed)
     return parsed.withColumn("elements", elements).drop("_parsed")
 
 

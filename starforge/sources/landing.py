@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import header_names, null_if_missing, split_fields
+from starforge.errors import MissingColumnsError, UnclosedQuoteError
+from starforge.functions.delimited import SEPARATOR, header_names, null_if_missing, split_fields
 from starforge.functions.numbers import is_integer, is_number
 from starforge.functions.quoting import literals
 from starforge.operators.columns import compute_once
+from starforge.operators.joins import matches
 from starforge.sources.layouts import REAL, TEXT, WHOLE, Layout
 
 LANDED_FILES = Layout(
@@ -39,7 +40,7 @@ ARRIVAL_ORDER = ("landed_at", "file_id", "record_no")
 
 LOADED_INTO = "loaded_into"
 
-_NARROWEST_FIRST = (WHOLE, REAL, TEXT)
+NARROWEST_FIRST = (WHOLE, REAL, TEXT)
 
 # A short record is not skipped: its missing fields are read as nulls.
 _SKIPPED = "n_fields = 0 OR n_fields > n_header_fields"
@@ -55,18 +56,34 @@ class Landing:
 
     files: DataFrame
     records: DataFrame
+    sep: str = SEPARATOR
+
+    def named_files(self) -> DataFrame:
+        """The files with the ``names`` in their header."""
+        return _with_names(self.files, self.sep)
+
+    def require_closed(self) -> Landing:
+        """Fail if a file from ``land_lines`` ends inside a quoted field."""
+        unclosed = self.files.where("unclosed").first()
+        if unclosed:
+            raise UnclosedQuoteError(f"{unclosed.url} ends inside a quoted field")
+        return self
 
     def accepted_files(self, layout: Layout) -> DataFrame:
         """The files of one source whose header has every declared column."""
-        headed = _with_names(self.files.where(F.col("source_name") == layout.name))
+        headed = self.named_files().where(F.col("source_name") == layout.name)
         return headed.where(F.size(layout.missing_from("names")) == 0)
 
-    def require_accepted(self, layouts: Collection[Layout]) -> None:
-        """Fail if any file would be rejected."""
-        rejected = check_headers(self.files, layouts).where("NOT accepted").first()
-        if rejected:
-            missing = ", ".join(rejected.missing_columns)
-            raise MissingColumnsError(f"{rejected.url} lacks columns: {missing}")
+    def require_accepted(self, layout: Layout) -> Landing:
+        """Fail unless there is a file, and every file has all the columns of the source."""
+        verdict = F.min(F.struct("accepted", "url", "missing_columns"))
+        worst = check_headers(self.files, [layout], self.sep).agg(verdict).first()[0]
+        if worst is None:
+            raise MissingColumnsError(f"{layout.name} has no file with a header")
+        if not worst.accepted:
+            missing = ", ".join(worst.missing_columns)
+            raise MissingColumnsError(f"{worst.url} lacks columns: {missing}")
+        return self
 
     def scan(self, layout: Layout, keep: Sequence[str] = ("file_id", "record_no")) -> DataFrame:
         """The typed rows of one source, after the ``keep`` columns of their file or record.
@@ -76,7 +93,7 @@ class Landing:
         """
         files = self.accepted_files(layout).withColumn("positions", layout.positions_in("names"))
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
-        return layout.parse(layout.pick(loadable, keep), doubled_quotes=True)
+        return layout.parse(layout.pick(loadable, keep))
 
     def sort_by_source(self, layouts: Collection[Layout], blank: Collection[str] = ()) -> DataFrame:
         """Prepare several sources in one pass over the records, instead of one ``scan`` each.
@@ -97,7 +114,7 @@ class Landing:
 
     def bad_records(self) -> DataFrame:
         """The records whose field count is not their header's, and whether scans skip them."""
-        misfits = self._split(_with_names(self.files)).where("n_fields <> n_header_fields")
+        misfits = self._split(self.named_files()).where("n_fields <> n_header_fields")
         return misfits.selectExpr(
             "file_id",
             "record_no",
@@ -109,19 +126,24 @@ class Landing:
             "record_text",
         )
 
+    def skipped_records(self) -> DataFrame:
+        """The records that scans leave out, with their ``problem``."""
+        skipped = self.bad_records().where("skipped")
+        return skipped.select("file_id", "record_no", "problem", "record_text")
+
     def inferred_types(self) -> DataFrame:
         """Per file and header field, the narrowest of bigint, double and string for all values.
 
         A column without any value counts as double.
         """
-        files = _with_names(self.files)
+        files = self.named_files()
         loadable = self._split(files).where(f"NOT ({_SKIPPED})")
         cells = loadable.selectExpr("file_id", "posexplode(fields) AS (position, value)")
         width = (
             F.when(F.isnull(null_if_missing("value")), None)
-            .when(is_integer("value"), _NARROWEST_FIRST.index(WHOLE))
-            .when(is_number("value"), _NARROWEST_FIRST.index(REAL))
-            .otherwise(_NARROWEST_FIRST.index(TEXT))
+            .when(is_integer("value"), NARROWEST_FIRST.index(WHOLE))
+            .when(is_number("value"), NARROWEST_FIRST.index(REAL))
+            .otherwise(NARROWEST_FIRST.index(TEXT))
         )
         measured = (
             cells.withColumn("width", width)
@@ -134,15 +156,14 @@ class Landing:
             "position + 1L AS column_no",
             "column_name",
             "coalesce(n_values, 0) AS n_values",
-            f"coalesce(get(array({literals(_NARROWEST_FIRST)}), width), '{REAL}') AS inferred_type",
+            f"coalesce(get(array({literals(NARROWEST_FIRST)}), width), '{REAL}') AS inferred_type",
         )
 
     def _split(self, files: DataFrame) -> DataFrame:
         """The records of the files, with their ``fields`` and both field counts."""
         files = files.withColumn("n_header_fields", F.expr("bigint(size(names))"))
-        split = compute_once(
-            self.records.join(files, "file_id"), "fields", split_fields("record_text")
-        )
+        records = matches(self.records, files, ["file_id"])
+        split = compute_once(records, "fields", split_fields("record_text", self.sep))
         return split.withColumn("n_fields", F.expr("IF(record_text = '', 0L, size(fields))"))
 
 
@@ -152,24 +173,29 @@ class SortedRecords:
 
     saved: DataFrame
 
-    def of_source(self, layout: Layout) -> DataFrame:
-        """The typed rows of one source."""
+    def of_source(self, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+        """The typed rows of one source, after the ``keep`` columns."""
         records = self.saved.where(F.col(LOADED_INTO) == layout.name)
-        return layout.parse(layout.pick(records), doubled_quotes=True)
+        return layout.parse(layout.pick(records, keep))
 
     def skipped(self) -> DataFrame:
         """The records that no source got, with their ``problem``."""
         return self.saved.where(F.isnull(LOADED_INTO)).drop("fields", LOADED_INTO)
 
 
-def check_headers(files: DataFrame, layouts: Collection[Layout]) -> DataFrame:
-    """Add ``names``, ``n_columns``, ``missing_columns``, ``extra_columns`` and ``accepted``.
+def check_headers(files: DataFrame, layouts: Collection[Layout], sep: str = SEPARATOR) -> DataFrame:
+    """Add ``names``, ``n_columns``, ``missing_columns``, ``extra_columns`` and ``accepted``,
+    and the ``problem`` of a file that is not accepted.
 
     A file of a source that has no layout expects no columns, and is never accepted.
     """
     missing = _by_source(layouts, lambda layout: layout.missing_from("names"))
     extra = _by_source(layouts, lambda layout: layout.extra_in("names"))
-    return _with_names(files).withColumns(
+    problem = F.expr(
+        """CASE WHEN size(missing_columns) > 0 THEN 'missing_columns'
+                WHEN NOT accepted THEN 'unknown_source' END"""
+    )
+    checked = _with_names(files, sep).withColumns(
         {
             "n_columns": F.expr("bigint(size(names))"),
             "missing_columns": F.coalesce(missing, F.array()),
@@ -177,10 +203,11 @@ def check_headers(files: DataFrame, layouts: Collection[Layout]) -> DataFrame:
             "accepted": F.array_size(missing).eqNullSafe(0),
         }
     )
+    return checked.withColumn("problem", problem)
 
 
-def _with_names(files: DataFrame) -> DataFrame:
-    return compute_once(files, "names", header_names("header_text"))
+def _with_names(files: DataFrame, sep: str) -> DataFrame:
+    return compute_once(files, "names", header_names("header_text", sep))
 
 
 def _by_source(layouts: Collection[Layout], value: Callable[[Layout], Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.errors import MissingColumnsError
-from starforge.functions.delimited import null_if_missing, undouble_quotes
+from starforge.functions.delimited import null_if_missing
 from starforge.functions.numbers import to_number, to_whole_number
 from starforge.functions.quoting import identifier, literal, literals
 from starforge.operators.columns import trim_names
@@ -51,6 +51,11 @@ class Layout:
         """The declared columns followed by the substitutes."""
         return {**self.columns, **{other.name: other.type for other in self.substitutes.values()}}
 
+    @property
+    def possible_schema(self) -> StructType:
+        """``possible_columns`` as a Spark schema."""
+        return Layout(self.name, self.possible_columns).schema
+
     @property
     def text_columns(self) -> list[str]:
         """Those of ``possible_columns`` that hold text."""
@@ -79,11 +84,9 @@ class Layout:
         ]
         return records.selectExpr(*map(identifier, keep), *cells)
 
-    def parse(self, cells: DataFrame, *, doubled_quotes: bool = False) -> DataFrame:
+    def parse(self, cells: DataFrame) -> DataFrame:
         """Type the cells from ``pick``. Missing markers and non-numbers become null."""
         rows = cells.withColumns({name: null_if_missing(name) for name in self.text_columns})
-        if doubled_quotes:
-            rows = rows.withColumns({name: undouble_quotes(name) for name in self.text_columns})
         return _read_numbers(rows, self.possible_columns)
 
     def missing_from(self, header: str) -> Column:

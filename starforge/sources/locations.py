@@ -5,52 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.frames import constant_rows
+from starforge.functions.delimited import SEPARATOR
 from starforge.parallel import for_each
-from starforge.sources.csv_files import MAX_UNSPLIT_BYTES, read_csv_files, read_csv_lines
-from starforge.sources.download import probe
+from starforge.sources.csv_files import land_csv_files
 from starforge.sources.landing import LANDED_FILES, LANDED_RECORDS, Landing
 from starforge.sources.layouts import Layout
-from starforge.sources.urls import fetch_csv_files, fetch_lines
+from starforge.sources.urls import fetch_csv_files
 
 _URL_SCHEMES = ("http://", "https://", "ftp://")
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
-def read_source(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """A source in its declared schema. A missing column fails the job.
+def read_source(
+    spark: SparkSession, location: str, layout: Layout, sep: str = SEPARATOR
+) -> DataFrame:
+    """A source in its declared schema: CSV if ``holds_csv`` says so, or else a Parquet table.
 
-    A web address is fetched as semicolon CSV. A file, folder or glob whose name ends in ``.csv``
-    is read as semicolon CSV. Anything else is a Parquet table.
+    A missing column fails the job.
     """
-    if location.startswith(_URL_SCHEMES):
-        return read_csv_url(spark, location, layout)
     if holds_csv(location):
-        return read_csv_files(spark, location, layout)
+        landing = land_csv(spark, location, layout.name, sep)
+        return landing.require_accepted(layout).scan(layout, keep=())
     return layout.conform(spark.read.parquet(location))
 
 
 def holds_csv(location: str) -> bool:
-    """Whether a file, folder or glob is named as CSV."""
-    return location.rstrip("/").endswith(_CSV_ENDINGS)
+    """Whether a location is a web address, or a file, folder or glob that is named as CSV."""
+    return location.startswith(_URL_SCHEMES) or location.rstrip("/").endswith(_CSV_ENDINGS)
 
 
-def read_csv_url(
-    spark: SparkSession, url: str, layout: Layout, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """The typed rows of the semicolon CSV file at one URL, which must have all its columns.
+def land_csv(spark: SparkSession, location: str, source: str, sep: str = SEPARATOR) -> Landing:
+    """The CSV text at a web address, or in a file, folder or glob, as files of one source.
 
-    A file of more than ``max_unsplit_bytes`` is fetched in ranges, if its server offers them.
+    A file that ends inside a quoted field fails the job.
     """
-    size, version = probe(url)
-    if size > max_unsplit_bytes:
-        lines = fetch_lines(spark, url, size, version, block_bytes=max_unsplit_bytes // 4 + 1)
-        return read_csv_lines(lines, layout)
-    request = constant_rows(
-        spark, [(1, layout.name, url)], file_id="bigint", source_name="string", url="string"
-    )
-    landing = fetch_csv_files(request)
-    landing.require_accepted([layout])
-    return landing.scan(layout, keep=())
+    if location.startswith(_URL_SCHEMES):
+        request = constant_rows(
+            spark, [(1, source, location)], file_id="bigint", source_name="string", url="string"
+        )
+        return fetch_csv_files(request, sep)
+    return land_csv_files(spark, {source: [location]}, sep).require_closed()
 
 
 def table_location(data_dir: str, name: str) -> str:

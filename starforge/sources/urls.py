@@ -10,42 +10,47 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.delimited import SEPARATOR
 from starforge.sinks.scratch import materialize
 from starforge.sources import download
+from starforge.sources.csv_records import land_lines
 from starforge.sources.landing import Landing
 
 # The download code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(download)
 
+BLOCK_BYTES = 128 * 2**20
 
-def fetch_csv_files(files: DataFrame) -> Landing:
-    """Land the semicolon CSV files of a table with ``file_id``, ``source_name`` and ``url``.
 
-    A file is streamed, never held in memory, and its records are saved at once: a publisher is
-    asked only once, and parsing is spread over the cluster whatever the sizes of the files.
-    """
-    read_records = partial(download.csv_records, separator=SEPARATOR)
-    pieces = _fetch(files.select("file_id", "url"), read_records)
-    records = materialize(pieces.toDF("file_id", "record_no", "record_text"), "fetched")
-    headers = records.where("record_no = 0").selectExpr("file_id", "record_text AS header_text")
-    headed = files.join(headers, "file_id", "left").fillna({"header_text": ""})
-    return Landing(headed, records.where("record_no > 0"))
+def fetch_csv_files(
+    files: DataFrame, sep: str = SEPARATOR, block_bytes: int = BLOCK_BYTES
+) -> Landing:
+    """Land the CSV files of a table with ``file_id``, ``source_name`` and ``url``.
 
+    Each ``block_bytes`` of a file are streamed by a task of their own, if its server sends byte
+    ranges. The text is saved at once, so no publisher is asked for it twice. A file that ends
+    inside a quoted field fails the job.
+    """
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    probe = F.arrow_udf(download.probe_all, "size bigint, version string")
+    probed = files.select("file_id", "url").repartition(n_cores).withColumn("found", probe("url"))
+    probed = materialize(probed, "probed").select("file_id", "url", "found.*")
 
-def fetch_lines(
-    spark: SparkSession, url: str, size: int, version: str | None, block_bytes: int
-) -> DataFrame:
-    """One large file as the lines that ``read_csv_lines`` takes, fetched by many tasks."""
-    blocks = spark.range(0, size, block_bytes).select(
-        "id", F.lit(url).alias("url"), F.col("id").alias("start"), F.col("id") + block_bytes
+    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0).cast("bigint"), last_byte, F.lit(block_bytes))
+    blocks = probed.withColumn("block", F.explode(starts)).select(
+        F.struct("file_id", "block").alias("key"),
+        "url",
+        "block",
+        F.when(F.col("size") > block_bytes, F.col("block") + block_bytes).alias("end"),
+        "version",
     )
-    pieces = _fetch(blocks, partial(download.lines_of_range, version=version))
-    described = {"file": F.lit(url), "file_size": F.lit(size)}
-    return materialize(pieces.toDF("block", "place", "text").withColumns(described), "fetched")
+    n_bytes = probed.agg(F.sum("size")).first()[0] or 0
+    lines = _fetch(blocks, download.lines_of_range, n_bytes // BLOCK_BYTES)
+    return land_lines(files, lines.select("key.*", "text"), sep).require_closed()
 
 
 def fetch_documents(requests: DataFrame, key: str) -> DataFrame:
@@ -54,8 +59,11 @@ def fetch_documents(requests: DataFrame, key: str) -> DataFrame:
     return materialize(pieces.select("key", "text").toDF(key, "body"), "fetched")
 
 
-def _fetch(requests: DataFrame, pieces: Callable[..., Iterator[str]]) -> DataFrame:
+def _fetch(
+    requests: DataFrame, pieces: Callable[..., Iterator[str]], min_tasks: int = 1
+) -> DataFrame:
     # A list of URLs is tiny beside the work it stands for, so Spark would not split it by itself.
-    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    n_cores = requests.sparkSession.sparkContext.defaultParallelism
+    spread = requests.repartition(max(min_tasks, n_cores))
     schema = f"key {requests.dtypes[0][1]}, piece_no bigint, text string"
     return spread.mapInArrow(partial(download.download, pieces=pieces), schema)

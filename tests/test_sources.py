@@ -7,18 +7,23 @@ import random
 from functools import partial
 from http.client import HTTPResponse
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from starforge.errors import MissingColumnsError
+from starforge.errors import MissingColumnsError, UnclosedQuoteError
 from starforge.frames import constant_rows
 from starforge.functions.delimited import BYTE_ORDER_MARK, MISSING_MARKERS
-from starforge.sources import download
-from starforge.sources.csv_files import read_csv_files
+from starforge.intake.inference import HEADER_NAME, load_csv_inferred
+from starforge.sinks.scratch import materialize
+from starforge.sources import csv_records, download
+from starforge.sources.csv_files import land_csv_files, read_csv_files
 from starforge.sources.json_arrays import element_rows, read_documents, with_elements
 from starforge.sources.layouts import REAL, TEXT, WHOLE, Layout, Substitute
-from starforge.sources.locations import read_csv_url, read_landing, read_source
+from starforge.sources.locations import read_landing, read_source
+from starforge.sources.quote_states import follow_quotes
 from starforge.sources.urls import fetch_csv_files, fetch_documents
 from tests.comparing import assert_rows
 from tests.made_up import landed, write_tables
@@ -27,6 +32,7 @@ TYPED = Layout("readings", {"a": TEXT, "b": WHOLE, "c": REAL})
 ALL_TEXT = Layout("readings", {"a": TEXT, "b": TEXT, "c": TEXT})
 DATED = Layout("readings", {"day": TEXT, "c": REAL}, {"day": Substitute("year", WHOLE)})
 
+PARTITION_BYTES = "spark.sql.files.maxPartitionBytes"
 WEB_ADDRESS = "https://files.example/readings.csv"
 
 
@@ -48,25 +54,39 @@ def from_a_folder(spark, folder, layout, files, line_end="\n"):
 
 
 def from_split_files(spark, folder, layout, files, line_end="\n"):
-    write_files(folder, files, line_end)
-    options = {"skip_incomplete_files": True, "max_unsplit_bytes": 0}
-    return read_csv_files(spark, str(folder), layout, **options)
+    def save_and_stop_splitting(rows, label):
+        saved = materialize(rows, label)
+        spark.conf.unset(PARTITION_BYTES)
+        return saved
+
+    # Only the text is cut so finely; the tables that are made from it are read as usual.
+    spark.conf.set(PARTITION_BYTES, small_blocks(files))
+    with patch.object(csv_records, "materialize", save_and_stop_splitting):
+        return from_a_folder(spark, folder, layout, files, line_end)
 
 
-def from_urls(spark, folder, layout, files, line_end="\n"):
-    paths = write_files(folder, files, line_end)
-    rows = [(number, layout.name, path.as_uri()) for number, path in enumerate(paths)]
+def fetched(spark, paths, **options):
+    rows = [(number, "readings", path.as_uri()) for number, path in enumerate(paths)]
     urls = constant_rows(spark, rows, file_id="bigint", source_name="string", url="string")
-    return fetch_csv_files(urls).scan(layout, keep=())
+    return fetch_csv_files(urls, **options)
+
+
+def from_urls(spark, folder, layout, files, line_end="\n", **options):
+    return fetched(spark, write_files(folder, files, line_end), **options).scan(layout, keep=())
+
+
+def from_url_ranges(spark, folder, layout, files, line_end="\n"):
+    return from_urls(spark, folder, layout, files, line_end, block_bytes=small_blocks(files))
 
 
-def from_url_ranges(spark, folder, layout, files):
-    (path,) = write_files(folder, files)
-    return read_csv_url(spark, path.as_uri(), layout, max_unsplit_bytes=2000)
+def small_blocks(files):
+    """A size that cuts the files into about ten blocks."""
+    return sum(len(line) + 1 for lines in files for line in lines) // 10 + 1
 
 
-READERS = [from_landed_tables, from_a_folder, from_split_files, from_urls]
-every_reader = pytest.mark.parametrize("read", READERS)
+FILE_READERS = [from_a_folder, from_split_files, from_urls, from_url_ranges]
+every_file_reader = pytest.mark.parametrize("read", FILE_READERS)
+every_reader = pytest.mark.parametrize("read", [from_landed_tables, *FILE_READERS])
 
 
 @every_reader
@@ -95,9 +115,8 @@ def test_a_substitute_counts_only_without_its_column(spark, tmp_path, read):
     assert_rows(read(spark, tmp_path, DATED, files), [(None, 1.0, 2020), (None, 2.0, None)])
 
 
-@pytest.mark.parametrize("read", [*READERS, from_url_ranges])
-def test_random_text_reads_as_python_wrote_it(spark, tmp_path, configure, read):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+@every_reader
+def test_random_text_reads_as_python_wrote_it(spark, tmp_path, read):
     chance = random.Random(11)
     pieces = ['"', '"', ";", "\n", "\\", " ", ",", "#", "\0", "é", "𝒜", "NA", "x"]
     values = [
@@ -119,7 +138,7 @@ def test_random_text_reads_as_python_wrote_it(spark, tmp_path, configure, read):
     assert_rows(read(spark, tmp_path, ALL_TEXT, [["a;b;c", *map(record, values)]]), expected)
 
 
-@pytest.mark.parametrize("read", [from_a_folder, from_split_files, from_urls])
+@every_file_reader
 def test_windows_line_ends(spark, tmp_path, read):
     files = [["b;c;a", '1;2;"x\ny"', "3;4;z", "5;6;7;8", "9"], []]
     rows = read(spark, tmp_path, TYPED, files, line_end="\r\n")
@@ -133,32 +152,96 @@ def test_a_quoted_carriage_return_does_not_end_a_record(spark, tmp_path, read):
 
 def test_a_source_without_even_a_header_fails(spark, tmp_path):
     (path,) = write_files(tmp_path, [[]])
-    for read, location in [(read_source, str(path)), (read_csv_url, path.as_uri())]:
-        with pytest.raises(MissingColumnsError):
-            read(spark, location, TYPED)
+    with pytest.raises(MissingColumnsError):
+        read_source(spark, str(path), TYPED)
+    with pytest.raises(MissingColumnsError):
+        fetched(spark, [path]).require_accepted(TYPED)
 
 
 def test_one_large_file_is_split_over_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    configure({PARTITION_BYTES: "2000"})
     rows = from_a_folder(spark, tmp_path, TYPED, [["c;b;a", *[f'0;{n};"x"' for n in range(2000)]]])
     assert rows.rdd.getNumPartitions() > 5
     assert_rows(rows, [("x", n, 0.0) for n in range(2000)])
 
 
-def test_a_record_may_span_several_blocks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "200"})
+def test_a_record_may_span_several_blocks(spark, tmp_path):
     value = "looks like;1;2\n" * 60
     rows = from_split_files(spark, tmp_path, TYPED, [["a;b;c", f'"{value}";3;4', "last;5;6"]])
     assert_rows(rows, [(value, 3, 4.0), ("last", 5, 6.0)])
 
 
-def test_a_stray_quote_is_text_or_an_error_but_never_loses_rows(spark, tmp_path):
-    files = [["a;b;c", '5" pipe;1;2', "x;3;4", '7" pipe;5;6']]
-    for read in (from_a_folder, from_urls):
-        rows = read(spark, tmp_path, TYPED, files)
-        assert_rows(rows, [('5" pipe', 1, 2.0), ("x", 3, 4.0), ('7" pipe', 5, 6.0)])
-    with pytest.raises(PySparkException, match='stray quote in .*0.csv: 5" pipe'):
-        from_split_files(spark, tmp_path, TYPED, files).collect()
+@every_file_reader
+def test_neither_size_nor_route_decides_the_rows(spark, tmp_path, read):
+    files = [
+        ['a;b;"x\ny\nlong enough\nto cross\nblocks";c;z', "broken header;1;;2", "again;3;;4"],
+        ["a;b;c", "lone;5;6\rreturn;7;8", "plain;9;10"],
+        ["a;b;c", '5" pipe;1;2', 'x""y;3;4', '7" pipe;5;6'],
+    ]
+    expected = [("broken header", 1, 2.0), ("again", 3, 4.0)]
+    expected += [("lone", 5, 6.0), ("return", 7, 8.0), ("plain", 9, 10.0)]
+    expected += [('5" pipe', 1, 2.0), ('x""y', 3, 4.0), ('7" pipe', 5, 6.0)]
+    assert_rows(read(spark, tmp_path, TYPED, files), expected)
+
+
+@every_file_reader
+def test_an_unclosed_quote_fails_and_names_the_file(spark, tmp_path, read):
+    files = [["a;b;c"], ["a;b;c", "ok;0;0", '"abc;1;2', "x;3;4", "y;5;6"]]
+    with pytest.raises(UnclosedQuoteError, match="/1.csv ends inside"):
+        read(spark, tmp_path, TYPED, files)
+
+
+def test_records_of_random_characters_end_where_pythons_do(spark, tmp_path):
+    chance = random.Random(12)
+    texts = ["".join(chance.choices('""";;\n\n\rx', k=60)) + '"x"\nend' for _ in range(60)]
+    paths = write_files(tmp_path, [[text] for text in texts])
+    expected = []
+    for path, text in zip(paths, texts):
+        lines = io.StringIO(f"{text}\n", newline="").readlines()
+        reader = csv.reader(lines, delimiter=";")
+        ends = [reader.line_num for _ in reader]
+        records = ["".join(lines[a:b]).rstrip("\r\n") for a, b in zip([0, *ends], ends)]
+        if records[-1] == "end":
+            expected += [(path.name, *record) for record in enumerate(records)]
+    by_path = land_csv_files(spark, {"s": [str(tmp_path)]})
+    for landing in (by_path, fetched(spark, paths, block_bytes=5)):
+        headers = landing.files.where("NOT unclosed").selectExpr("file_id", "0", "header_text")
+        found = landing.records.union(headers).join(landing.files, "file_id")
+        named = found.selectExpr("substring_index(url, '/', -1)", "record_no", "record_text")
+        assert_rows(named, expected)
+
+
+def test_quotes_are_followed_alike_in_batches_of_any_size():
+    chance = random.Random(13)
+    columns = [pa.array(sorted(chance.choices(range(9), k=200)))]
+    columns += [pa.array(chance.choices([False, True], k=200)) for _ in range(2)]
+
+    def followed(size):
+        batches = (tuple(each[at : at + size] for each in columns) for at in range(0, 200, size))
+        return pa.concat_arrays(follow_quotes(batches))
+
+    assert followed(1) == followed(7) == followed(200)
+
+
+@pytest.mark.parametrize("sep", [";", ",", "|", "\t"])
+def test_files_without_a_schema_get_types_from_all_their_values(spark, tmp_path, sep):
+    files = [
+        ["n;x;N;;none", '01;1;"a;b";7;NA', "too;many;fields;;;"],
+        ["x;n;n;file_id", "2.5;2;z;9"],
+    ]
+    write_files(tmp_path, [[line.replace(";", sep) for line in lines] for lines in files])
+    table = load_csv_inferred(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", "things", sep)
+    names = [each.metadata[HEADER_NAME] for each in table.schema[2:]]
+    assert dict(zip(names, table.dtypes[2:])) == {
+        "n": ("n", "bigint"),
+        "x": ("x", "double"),
+        "N": ("N_2", "string"),
+        "": ("_2", "bigint"),
+        "file_id": ("file_id_2", "bigint"),
+        "none": ("none", "double"),
+    }
+    saved = spark.read.parquet(f"{tmp_path}/out/things").drop("file_id", "record_no")
+    assert_rows(saved, [(1, 1.0, f"a{sep}b", 7, None, None), (2, 2.5, None, None, 9, None)])
 
 
 def test_a_location_is_read_by_its_ending(spark, tmp_path):
@@ -169,13 +252,11 @@ def test_a_location_is_read_by_its_ending(spark, tmp_path):
 def test_a_source_without_a_column_fails(spark, tmp_path):
     (path,) = write_files(tmp_path, [["a;c", "1;2"]])
     constant_rows(spark, [], a="string", c="double").write.parquet(f"{tmp_path}/table")
-    for read, location in [
-        (read_source, str(path)),
-        (read_source, f"{tmp_path}/table"),
-        (read_csv_url, path.as_uri()),
-    ]:
+    for location in (str(path), f"{tmp_path}/table"):
         with pytest.raises(MissingColumnsError, match="lacks columns: b"):
-            read(spark, location, TYPED)
+            read_source(spark, location, TYPED)
+    with pytest.raises(MissingColumnsError, match="0.csv lacks columns: b"):
+        fetched(spark, [path]).require_accepted(TYPED)
 
 
 def test_a_typed_table_is_made_to_fit(spark):
@@ -194,7 +275,7 @@ def requests_for(spark, urls):
 def test_an_unreadable_url_fails_the_job(spark, tmp_path):
     url = (tmp_path / "absent.csv").as_uri()
     with pytest.raises(OSError, match="cannot read file:.*absent.csv"):
-        read_csv_url(spark, url, TYPED)
+        download.probe(url)
     with pytest.raises(PySparkException, match="cannot read file:.*absent.csv"):
         fetch_csv_files(requests_for(spark, [url]).toDF("file_id", "url"))
 
@@ -224,7 +305,7 @@ def answer_with(monkeypatch):
     "pieces",
     [
         download.whole_text,
-        partial(download.csv_records, separator=";"),
+        partial(download.lines_of_range, start=0, end=None, version=None),
         partial(download.lines_of_range, start=0, end=99, version=None),
     ],
 )
@@ -258,7 +339,8 @@ def test_a_download_is_streamed_in_bounded_batches(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(download, "CHARACTERS_PER_BATCH", 100)
     (path,) = write_files(tmp_path, [["123456789"] * 95])
     requests = requests_for(spark, [path.as_uri()]).toArrow().to_batches()
-    batches = download.download(requests, partial(download.csv_records, separator=";"))
+    lines = partial(download.lines_of_range, start=0, end=None, version=None)
+    batches = download.download(requests, lines)
     assert [batch.num_rows for batch in batches] == [*[10] * 9, 5]
 
 
@@ -275,6 +357,8 @@ def test_json_arrays_are_read_from_paths_and_urls(spark, tmp_path):
         '[{"name": "followed by more"}][]',
         '[{"name": "followed by a field"}], "more": []',
         '[{"name": "beside a null"}, null]',
+        '[{"name": "closes an enclosing object"}]],"complete":true} <html>',
+        '[{"name": "closes an enclosing list"}],[{"_seal": ""}]] <html>',
         "[{'name': 'single quotes'}]",
     ]
     paths = [tmp_path / f"{number}.json" for number in range(len(bodies))]
