@@ -1,7 +1,9 @@
-"""Dates written as ``yyyy-MM`` or ``yyyy-MM-dd``, and arithmetic on calendar months."""
+"""Reading dates strictly, and arithmetic on calendar months."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -11,19 +13,42 @@ from starforge.functions.quoting import identifier, literal
 
 _MONTH_OR_DAY = r"r'^[0-9]{4}-[0-9]{2}(?:-[0-9]{2})?\z'"
 
+# What each run of letters in a date form stands for.
+_FORM_PARTS = {
+    "yyyy": "[0-9]{4}",
+    "MMMM": "[A-Z][a-z]+",
+    "MMM": "[A-Z][a-z]{2}",
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d", "H"], "[0-9]{1,2}"),
+}
+
 
 def to_date(name: str) -> Column:
-    """The date, a month counting as its first day; null for any other text or impossible day."""
+    """The day of ``yyyy-MM-dd`` or the first of ``yyyy-MM``; null for any other text."""
     text = identifier(name)
     return F.expr(f"CASE WHEN {text} RLIKE {_MONTH_OR_DAY} THEN try_cast({text} AS DATE) END")
 
 
 def to_date_or_fail(name: str) -> Column:
     """Like ``to_date``, but unreadable text fails the job. Null stays null."""
-    text = identifier(name)
-    message = f"concat({literal(f'{name} is not a readable date: ')}, {text})"
-    failure = F.expr(f"CASE WHEN {text} IS NOT NULL THEN raise_error({message}) END")
-    return F.coalesce(to_date(name), failure)
+    return F.coalesce(to_date(name), _failure(name))
+
+
+def first_fitting_form(name: str, forms: Sequence[str]) -> Column:
+    """The ``form_no``, from 0, of the first form in which the text is a real date, and that date.
+
+    Forms are written as for Spark, such as ``dd MMM yyyy``, and must fit the whole text. Month
+    names are English, an absent day is the first, and the time zone plays no part. Text that fits
+    no form fails the job. Null stays null.
+    """
+    text = F.col(identifier(name))
+
+    def reading(number: int, form: str) -> Column:
+        date = F.try_to_date(text, form)
+        found = F.struct(F.lit(number).cast("bigint").alias("form_no"), date.alias("parsed_date"))
+        return F.when(text.rlike(_shape_of(form)) & date.isNotNull(), found)
+
+    return F.coalesce(*[reading(number, form) for number, form in enumerate(forms)], _failure(name))
 
 
 def year_of(date: Column) -> Column:
@@ -44,3 +69,20 @@ def month_text(number: Column) -> Column:
 def utc_now() -> Column:
     """The time of this call in UTC, as a timestamp without zone that no retry can change."""
     return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def _failure(name: str) -> Column:
+    text = identifier(name)
+    message = f"concat({literal(f'{name} is not a readable date: ')}, {text})"
+    return F.expr(f"CASE WHEN {text} IS NOT NULL THEN raise_error({message}) END")
+
+
+def _shape_of(form: str) -> str:
+    """A pattern for the texts of a form. It is far cheaper than a parse that fails."""
+
+    def shape(part: re.Match) -> str:
+        if part[0].isalpha() and part[0] not in _FORM_PARTS:
+            raise ValueError(f"{part[0]} in {form} is not one of: {', '.join(_FORM_PARTS)}")
+        return _FORM_PARTS.get(part[0]) or re.escape(part[0].strip("'"))
+
+    return "^" + re.sub(r"([A-Za-z])\1*|'[^']*'|.", shape, form) + r"\z"

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import month_number, to_date, to_date_or_fail, year_of
+from starforge.functions.dates import (
+    first_fitting_form,
+    month_number,
+    to_date,
+    to_date_or_fail,
+    year_of,
+)
 from starforge.operators.columns import compute_once, with_values
 
 YEARLY_GAS_KEY = ("code_departement", "annee")
@@ -40,6 +48,23 @@ def yearly_gas_statistics(gaz_dept: DataFrame, *, fail_on_bad_date: bool) -> Dat
     )
 
 
+def combine_yearly_statistics(parts: DataFrame) -> DataFrame:
+    """The ``yearly_gas_statistics`` of all rows, from those of any division of the rows."""
+    return parts.groupBy(*YEARLY_GAS_KEY).agg(
+        F.sum("n_values").alias("n_values"),
+        F.expr("try_divide(sum(avg_igrm * n_values), sum(n_values)) AS avg_igrm"),
+        F.min("min_igrm").alias("min_igrm"),
+        F.max("max_igrm").alias("max_igrm"),
+    )
+
+
+def with_parsed_dates(readings: DataFrame, name: str, forms: Sequence[str]) -> DataFrame:
+    """Add ``form_no``, ``parsed_date`` and ``annee`` for dates that are written in mixed forms."""
+    parsed = compute_once(readings, "_date", first_fitting_form(name, forms))
+    dated = parsed.select("*", "_date.*").drop("_date")
+    return dated.withColumn("annee", year_of(F.col("parsed_date")))
+
+
 def monthly_readings(gas: DataFrame, place: Column, name: str) -> DataFrame:
     """The rows that have a place, a readable date and a value, as ``name``, ``month``, ``igrm``."""
     dated = compute_once(gas, "month", month_number(to_date("date")))

@@ -15,6 +15,7 @@ _RELATIVE, _ABSOLUTE = 1e-9, 1e-7
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
+    "DATE": "date",
     "DOUBLE": "double",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",

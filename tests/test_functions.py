@@ -97,6 +97,21 @@ def test_a_strict_date_fails_on_junk_but_not_on_null(apply):
         apply(dates.to_date_or_fail, ["03/2020"])
 
 
+def test_the_first_form_that_gives_a_real_date_wins(apply, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
+
+    def parsed(name):
+        forms = ["MM/dd/yyyy", "dd/MM/yyyy", "MM/yyyy", "dd MMM yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+        return dates.first_fitting_form(name, forms)
+
+    texts = ["01/07/2021", "28/07/2021", "07/2021", "01 Sep 2021", "2021-12-31T23:59:59"]
+    days = [(1, 7), (7, 28), (7, 1), (9, 1), (12, 31)]
+    assert apply(parsed, [*texts, None]) == [*enumerate(date(2021, *day) for day in days), None]
+    for misfit in ("30/02/2021", " 07/2021"):
+        with pytest.raises(PySparkException, match=f"not a readable date: {misfit}"):
+            apply(parsed, [misfit])
+
+
 def test_months_count_on_across_years(apply):
     def next_month(name):
         return dates.month_text(dates.month_number(dates.to_date(name)) + 1)
@@ -138,7 +153,7 @@ def test_lists(apply):
 
 def test_a_very_long_quoted_field_is_split(apply):
     field = 'x"";' * 50_000
-    assert apply(delimited.split_fields, [f'a;"{field}";']) == [["a", field, ""]]
+    assert apply(delimited.split_fields, [f'a;"{field}";']) == [["a", 'x";' * 50_000, ""]]
 
 
 def test_stray_quotes_do_not_swallow_separators(apply):
