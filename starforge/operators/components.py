@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
-from starforge.sinks.scratch import materialize
+from starforge.sinks.scratch import iterate, materialize
 
 
 def linked_groups(links: DataFrame, node: str, value: str, group: str) -> DataFrame:
@@ -40,10 +40,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
     In the result every node but a component's smallest has one edge, which leads to that node.
     """
-    edges = materialize(edges.toDF("high", "low"), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)), "edges")
-    return edges
+    return iterate(
+        edges.toDF("high", "low"), lambda last: _small_stars(_large_stars(last)), _only_stars
+    )
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,9 @@ from starforge.errors import ConflictingWriteError
 from starforge.functions.quoting import identifier, literal
 from starforge.sinks.folders import Folder
 
+# How a partition folder spells null.
+_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def create_database(spark: SparkSession, database: str, path: str) -> None:
     """Create the database unless it exists."""
@@ -25,12 +30,17 @@ def point_table_at(
 ) -> None:
     """Create or replace the external table with the ``qualified_name`` ``table``.
 
-    The files are complete before the name moves to them, and those of an earlier load stay.
+    The files are complete before the name moves to them, and those of an earlier load stay. Readers
+    never find the name missing, unless the table's columns have changed.
     """
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ConflictingWriteError(f"{table} is not external; replacing it would delete its data")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ConflictingWriteError(f"{table} is not external; replacing it would lose data")
+        if _has_layout(spark, table, schema, slice_by):
+            _repoint(spark, table, path, slice_by)
+            return
+        spark.sql(f"DROP TABLE {table}")
     partitioning = f"PARTITIONED BY ({identifier(slice_by)})" if slice_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
         f" {partitioning} {_location(spark, path)}"
@@ -39,6 +49,24 @@ def point_table_at(
         spark.catalog.recoverPartitions(table)
 
 
+def _has_layout(spark: SparkSession, table: str, schema: StructType, slice_by: str | None) -> bool:
+    columns = spark.catalog.listColumns(table)
+    wanted = {(each.name, each.dataType.simpleString(), each.name == slice_by) for each in schema}
+    return {(each.name, each.dataType, each.isPartition) for each in columns} == wanted
+
+
+def _repoint(spark: SparkSession, table: str, path: str, slice_by: str | None) -> None:
+    spark.sql(f"ALTER TABLE {table} SET {_location(spark, path)}")
+    if slice_by:
+        # Each partition has a location of its own. Those whose new one does not exist are dropped.
+        for (folder,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            value = unquote(folder.partition("=")[2])
+            spec = f"{identifier(slice_by)} = {'NULL' if value == _NULL_SLICE else literal(value)}"
+            location = _location(spark, f"{path}/{folder}")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET {location}")
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
 def _location(spark: SparkSession, path: str) -> str:
     """The catalog would take a relative path to lie under its own warehouse folder."""
     return f"LOCATION {literal(Folder(spark, path).uri)}"

@@ -41,6 +41,17 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._child("")))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
+    def is_empty_folder(self) -> bool:
+        """Whether this is a folder without any entry, hidden or not."""
+        return self.has("") and not len(self._files.listStatus(self._child("")))
+
+    def move_to(self, path: str) -> None:
+        """Give this folder another path, at which nothing may exist yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(""), target):
+            raise ConflictingWriteError(f"cannot move {self.path} to {path}")
+
     def read_text(self, name: str) -> str:
         """The content of a control file."""
         stream = self._files.open(self._child(name))

@@ -3,30 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starforge.errors import MissingTablesError
+from starforge.errors import ConflictingWriteError, MissingTablesError
 from starforge.parallel import for_each
+from starforge.sinks.copies import copy_tables
 from starforge.sinks.folders import Folder, unique_name
 from starforge.sinks.formats import CSV
 from starforge.sinks.manifests import Manifests
 from starforge.sinks.table_set import COMPLETE_MARKER, TableSet
 
+# An empty file by which a folder at a table's address is known to be a published one.
+_PUBLISHED_MARKER = "_PUBLISHED"
+
 
 class Publication:
-    """What readers of ``root`` see: exactly the tables that the latest manifest lists.
+    """The tables at ``root``, of which each new edition replaces all.
+
+    An edition is drafted under ``root/runs/<run id>/tables``. Until it is committed, and if it
+    never is, the earlier one stays readable. There are two ways to read:
 
-    New tables are drafted under ``root/runs/<run id>/tables``. Until they are committed, and if
-    they never are, the earlier set stays readable; readers never get a mix of the two.
+    - Any CSV reader finds a table at its fixed address, ``root/<name>.csv`` unless ``addresses``
+      names another. A commit prepares copies of all tables first, and then only renames folders.
+      What they replace is kept under ``root/retired``.
+    - ``tables`` follows the latest manifest to the edition's own folders, which never change. So
+      it cannot mix two editions, even during those renames.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, addresses: Mapping[str, str] | None = None
+    ) -> None:
         self.root = root.rstrip("/")
         self._spark = spark
+        self._addresses = addresses or {}
         self._manifests = Manifests(spark, self.root)
 
+    def address(self, name: str) -> str:
+        """The folder in which every edition puts a table's part files."""
+        return self._addresses.get(name, f"{self.root}/{name}.csv")
+
     def run_folder(self, run_id: str) -> str:
         """The folder that holds everything one run writes."""
         return f"{self.root}/runs/{run_id}"
@@ -38,6 +56,13 @@ class Publication:
     def commit(self, draft: TableSet, schemas: Mapping[str, StructType]) -> None:
         """Switch readers to the drafted tables, provided that all of them are complete."""
         draft.require(schemas)
+        replaced = self._occupied_addresses(schemas)
+        edition = unique_name()
+        copies = {name: f"{draft.root}.outgoing-{edition}/{name}" for name in schemas}
+        copy_tables(self._spark, {draft.path(name): copy for name, copy in copies.items()})
+        for copy in copies.values():
+            Folder(self._spark, copy).create_text(_PUBLISHED_MARKER, "")
+
         tables = {
             name: {
                 "folder": draft.path(name).removeprefix(f"{self.root}/"),
@@ -46,6 +71,10 @@ class Publication:
             for name, schema in schemas.items()
         }
         self._manifests.commit(self._manifests.latest(), {"tables": tables})
+        for folder in replaced:
+            folder.move_to(f"{self.root}/retired/{edition}/{basename(folder.path)}")
+        for name, copy in copies.items():
+            Folder(self._spark, copy).move_to(self.address(name))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Publication:
         """Write the tables side by side and commit them in place of the earlier set."""
@@ -54,6 +83,13 @@ class Publication:
         self.commit(draft, {name: table.schema for name, table in tables.items()})
         return self
 
+    def publish_copy(self, other: Publication, names: Iterable[str]) -> Publication:
+        """Publish tables of another publication byte for byte, in place of the earlier set."""
+        folders, tables, draft = other.folders(), other.tables(names), self.draft(unique_name())
+        copy_tables(self._spark, {folders[name]: f"{draft.root}/{name}" for name in tables})
+        self.commit(draft, {name: table.schema for name, table in tables.items()})
+        return self
+
     def folders(self) -> dict[str, str]:
         """Where each published table's files lie; empty before the first commit."""
         return {name: f"{self.root}/{table['folder']}" for name, table in self._listed().items()}
@@ -72,6 +108,20 @@ class Publication:
             raise MissingTablesError(f"not complete under {self.root}: {', '.join(missing)}")
         return {name: self._read(**listed[name]) for name in wanted}
 
+    def _occupied_addresses(self, names: Iterable[str]) -> list[Folder]:
+        """The folders that have to make way for these tables. Fails if one is somebody else's."""
+        wanted = set(map(self.address, names))
+        entries = Folder(self._spark, self.root).names()
+        earlier = {f"{self.root}/{entry}" for entry in entries if entry.endswith(".csv")}
+        occupied = []
+        for address in sorted(wanted | earlier):
+            folder = Folder(self._spark, address)
+            if folder.has(_PUBLISHED_MARKER) or (address in wanted and folder.is_empty_folder()):
+                occupied.append(folder)
+            elif address in wanted and folder.has(""):
+                raise ConflictingWriteError(f"{address} exists and is not a published table")
+        return occupied
+
     def _listed(self) -> dict[str, dict]:
         return self._manifests.latest().content.get("tables", {})
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -49,6 +49,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return PARQUET.save(rows, scratch_path(rows.sparkSession, label))
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until the rows pass the test. Each pass is saved, and replaces the last."""
+    spark = rows.sparkSession
+    rows = materialize(rows, "first_pass")
+    if until(rows):
+        return rows
+    with ExitStack() as earlier:
+        while True:
+            with ExitStack() as current:
+                folder = Folder(spark, _application_folder(spark)).subfolder_for_a_while("pass")
+                rows = PARQUET.save(step(rows), f"{current.enter_context(folder)}/rows")
+                earlier.close()
+                earlier.push(current.pop_all())
+            if until(rows):
+                return materialize(rows, "last_pass")
+
+
 def scratch_table(rows: DataFrame, label: str, slice_by: str | None = None) -> VersionedTable:
     """A scratch copy of the rows that can be appended to and merged into."""
     table = VersionedTable(rows.sparkSession, scratch_path(rows.sparkSession, label), slice_by)

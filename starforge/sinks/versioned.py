@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename
 from typing import NamedTuple
 
@@ -16,6 +16,10 @@ from starforge.sinks.folders import Folder, unique_name
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.manifests import Manifest, Manifests
 
+# So many appended folders of one level are merged into one of the next level.
+_FOLDERS_PER_MERGE = 8
+_LEVEL = ".level-"
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. A table applies each at most once."""
@@ -46,7 +50,7 @@ class VersionedTable:
         """Start the table empty, unless it exists."""
         latest = self._manifests.latest()
         if latest.version == 0:
-            self._commit(latest, schema, [], None)
+            self._commit(latest, schema, [])
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, with the columns of ``schema`` or else those of the latest write."""
@@ -54,22 +58,17 @@ class VersionedTable:
         if latest.version == 0:
             raise MissingTablesError(f"there is no table at {self.root}")
         schema = schema or StructType.fromJson(latest.content["schema"])
-        folders = [f"{self.root}/{folder}" for folder in latest.content["folders"]]
-        if not folders:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._read(latest.content["folders"], schema)
+
+    def notes(self) -> dict[str, object]:
+        """What the latest change noted about the rows, such as the next free id, if it did."""
+        return self._manifests.latest().content.get("notes", {})
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a change was already committed for this batch."""
         applied = self._manifests.latest().content.get("batches", {})
         return batch.number <= applied.get(batch.stream, -1)
 
-    def slice_names(self) -> set[str]:
-        """The ``slice_by`` values that have rows, as their folders spell them."""
-        folders = self._manifests.latest().content.get("folders", [])
-        return {basename(folder).removeprefix(f"{self.slice_by}=") for folder in folders}
-
     def touched_by(self, changes: DataFrame) -> Column:
         """A partition filter for the slices that the changes fall into."""
         if self.slice_by is None:
@@ -80,9 +79,17 @@ class VersionedTable:
         touched = column.isin([value for value in values if value is not None])
         return touched | column.isNull() if None in values else touched
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without touching the existing ones."""
-        self._write(rows, batch, lambda current, written: current + written)
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Add rows, and commit ``notes`` with them.
+
+        Every few appends their folders are merged into one, and so are those merged folders in
+        turn. The folders, and the times that a row is rewritten, grow only logarithmically.
+        """
+        self._write(rows, batch, lambda current, written: current + written, notes)
+        while self._merge_newest():
+            pass
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the whole table."""
@@ -101,30 +108,63 @@ class VersionedTable:
             self._write(rows, batch, swap)
 
     def compact(self) -> None:
-        """Rewrite the many small folders that a stream of appends leaves as a few large files."""
+        """Rewrite the whole table as a few large files."""
+        self._merge(self._manifests.latest().content["folders"], level=0)
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self.root)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _merge_newest(self) -> bool:
+        """Merge the newest writes if enough of them have the same level, and say whether it did."""
+        folders = self._manifests.latest().content["folders"]
+        newest = list(dict.fromkeys(map(_write_of, folders)))[-_FOLDERS_PER_MERGE:]
+        levels = {int(write.partition(_LEVEL)[2] or 0) for write in newest}
+        if len(newest) < _FOLDERS_PER_MERGE or len(levels) > 1:
+            return False
+        self._merge([folder for folder in folders if _write_of(folder) in newest], levels.pop() + 1)
+        return True
+
+    def _merge(self, folders: Sequence[str], level: int) -> None:
+        def swap(current: list[str], written: list[str]) -> list[str]:
+            return [folder for folder in current if folder not in folders] + written
+
         slices = [] if self.slice_by is None else [self.slice_by]
-        self.replace(self.read().hint("rebalance", *slices))
+        schema = StructType.fromJson(self._manifests.latest().content["schema"])
+        rows = self._read(folders, schema).hint("rebalance", *slices)
+        self._write(rows, None, swap, self.notes(), level)
 
     def _write(
         self,
         rows: DataFrame,
         batch: Batch | None,
         choose: Callable[[list[str], list[str]], list[str]],
+        notes: Mapping[str, object] | None = None,
+        level: int = 0,
     ) -> None:
         if batch is not None and self.has_applied(batch):
             return
         latest = self._manifests.latest()
         # Named like a partition, so that one scan can combine slices from different writes.
-        folder = f"write={unique_name()}"
+        folder = f"write={unique_name()}{_LEVEL}{level}"
         PARQUET.write(rows, f"{self.root}/{folder}", self.slice_by)
         written = [folder]
         if self.slice_by is not None:
             slices = Folder(self._spark, f"{self.root}/{folder}").names()
             written = [f"{folder}/{name}" for name in slices]
-        self._commit(latest, rows.schema, choose(latest.content.get("folders", []), written), batch)
+        folders = choose(latest.content.get("folders", []), written)
+        self._commit(latest, rows.schema, folders, batch, notes)
 
     def _commit(
-        self, after: Manifest, schema: StructType, folders: list[str], batch: Batch | None
+        self,
+        after: Manifest,
+        schema: StructType,
+        folders: list[str],
+        batch: Batch | None = None,
+        notes: Mapping[str, object] | None = None,
     ) -> None:
         batches = dict(after.content.get("batches", {}))
         if batch is not None:
@@ -134,5 +174,10 @@ class VersionedTable:
             "slice_by": self.slice_by,
             "folders": folders,
             "batches": batches,
+            "notes": dict(notes or {}),
         }
         self._manifests.commit(after, content)
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from posixpath import basename, dirname, join
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,22 +17,21 @@ from starforge.university.responses import flatten, typed_records
 
 EXPORT_TABLE = "universities"
 
-_FLAT_RECORD = StructType([StructField(name, StringType()) for name in RECORD.columns])
-
 
 def export_directory(universities: DataFrame, destination: str) -> Publication:
     """Publish the table without its ids as CSV, in place of an earlier export at the destination.
 
-    Nothing outside the destination is touched, and an export that stops leaves the earlier one.
+    The destination is a folder of part files for any CSV reader. Its neighbours are not touched,
+    and an export that stops leaves the earlier one. Editions are kept in a hidden folder beside it.
     """
     rows = universities.select(*DATA_COLUMNS)
     flat = rows.withColumns({name: list_as_text(name) for name in LIST_COLUMNS})
-    return Publication(universities.sparkSession, destination).publish({EXPORT_TABLE: flat})
+    return _exports(universities.sparkSession, destination).publish({EXPORT_TABLE: flat})
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
     """The published export, with empty text for empty fields."""
-    return Publication(spark, destination).tables([EXPORT_TABLE])[EXPORT_TABLE].fillna("")
+    return CSV.read(spark, destination, _all_text(DATA_COLUMNS)).fillna("")
 
 
 def responses_to_csv(responses: DataFrame, csv_path: str) -> None:
@@ -48,4 +50,15 @@ def csv_to_json(spark: SparkSession, csv_path: str, json_path: str) -> None:
 
 def read_json(spark: SparkSession, json_path: str) -> DataFrame:
     """The objects that ``csv_to_json`` wrote, under the table's column names."""
-    return rename_columns(JSON_LINES.read(spark, json_path, _FLAT_RECORD), COLUMN_OF_FIELD)
+    objects = JSON_LINES.read(spark, json_path, _all_text(RECORD.columns))
+    return rename_columns(objects, COLUMN_OF_FIELD)
+
+
+def _exports(spark: SparkSession, destination: str) -> Publication:
+    destination = destination.rstrip("/")
+    editions = join(dirname(destination), f"_{basename(destination)}.editions")
+    return Publication(spark, editions, {EXPORT_TABLE: destination})
+
+
+def _all_text(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -14,7 +14,7 @@ from starforge.sinks.database import DatabaseTable
 from starforge.sinks.scratch import materialize
 from starforge.sinks.versioned import VersionedTable
 from starforge.university.layouts import COLUMN_OF_FIELD, DATA_COLUMNS, MAX_LENGTHS, UNIVERSITIES
-from starforge.university.responses import check_responses, loadable_rows, refused
+from starforge.university.responses import check_responses, loadable_rows, refused, save_checked
 
 FIRST_ID = 1
 INSTITUTION = ("country", "name")
@@ -30,16 +30,15 @@ def database_target(
         f"{COLUMN_OF_FIELD.get(field, field)} VARCHAR({limit})"
         for field, limit in MAX_LENGTHS.items()
     )
-    return DatabaseTable(spark, url, name, {"createTableColumnTypes": lengths, **(options or {})})
+    options = {"createTableColumnTypes": lengths, **(options or {})}
+    return DatabaseTable(spark, url, name, options, partition_column="id")
 
 
-def numbered_records(responses: DataFrame, first_id: int) -> DataFrame:
-    """The loadable records with consecutive ids, by response id and then position in the response.
-
-    Sorting the responses before they are parsed spares the sort's sampling pass a parse of its own.
-    """
-    in_order = sort_into_ranges(responses.select("response_id", "body"), ["response_id"])
-    rows = loadable_rows(check_responses(in_order), ["response_id"])
+def numbered_records(checked: DataFrame, first_id: int) -> DataFrame:
+    """The loadable records of checked responses, with ids by response id and position in it."""
+    parsed = checked.select("response_id", "status", "elements")
+    in_order = sort_into_ranges(parsed, ["response_id"])
+    rows = loadable_rows(in_order, ["response_id"])
     return number_ranges(rows, "id", first_id).select("id", *rows.columns)
 
 
@@ -50,16 +49,17 @@ def append_responses(responses: DataFrame, target: VersionedTable | DatabaseTabl
     deduplicated, so a record that is seen twice loads twice. Returns the refused responses.
     """
     target.create_if_absent(UNIVERSITIES.schema)
-    rows = numbered_records(responses, next_id(target.read(), "id", FIRST_ID))
+    checked = save_checked(responses)
+    rows = numbered_records(checked, next_id(target.read(), "id", FIRST_ID))
     target.append(rows.select(*UNIVERSITIES.columns))
-    return refused(check_responses(responses))
+    return refused(checked)
 
 
 def merge_responses(responses: DataFrame, target: VersionedTable) -> DataFrame:
     """Update known institutions in place and insert new ones, so a second run changes nothing.
 
     An institution is a country and a name, and its most recently fetched record wins. Rows keep
-    their ids. Returns the whole table with each row's ``outcome``.
+    their ids. Returns the whole table with each row's ``outcome``, which is not stored.
     """
     target.create_if_absent(UNIVERSITIES.schema)
     existing = target.read(UNIVERSITIES.schema)
@@ -70,8 +70,10 @@ def merge_responses(responses: DataFrame, target: VersionedTable) -> DataFrame:
     unknown = without_match(winners, existing.select(*INSTITUTION).distinct(), INSTITUTION)
     numbered = number_rows(unknown, INSTITUTION, "id", next_id(existing, "id", FIRST_ID))
     inserted = numbered.withColumn(OUTCOME, F.lit(INSERTED))
-    target.replace(_updated(existing, winners).unionByName(inserted))
-    return target.read()
+    merged = _updated(existing, winners).unionByName(inserted)
+    target.replace(merged.drop(OUTCOME))
+    changed = merged.where(F.col(OUTCOME) != KEPT).select("id", OUTCOME)
+    return lookup(target.read(), changed, ["id"]).fillna({OUTCOME: KEPT})
 
 
 def _updated(existing: DataFrame, winners: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starforge.functions.dates import utc_now
 from starforge.functions.lists import join_entries
 from starforge.functions.quoting import identifier
 from starforge.operators.columns import fill_nulls, rename_columns
+from starforge.sinks.scratch import materialize
 from starforge.sources.json_arrays import element_rows, with_elements
 from starforge.sources.urls import fetch_documents
 from starforge.university.layouts import (
@@ -65,6 +66,12 @@ def check_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("status", status)
 
 
+def save_checked(responses: DataFrame) -> DataFrame:
+    """``check_responses``, saved so that one parse serves every use. Only refused bodies stay."""
+    kept_body = F.expr("IF(status = 'ok', NULL, body)")
+    return materialize(check_responses(responses).withColumn("body", kept_body), "checked")
+
+
 def refused(checked: DataFrame) -> DataFrame:
     """The checked responses that cannot be loaded, with their bodies and the reason."""
     return checked.where("status <> 'ok'").drop("elements")

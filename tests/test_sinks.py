@@ -113,6 +113,25 @@ def test_a_publication_is_replaced_whole_or_not_at_all(spark, tmp_path, numbers)
     assert_rows(earlier["a"], [(1,)])
 
 
+def test_plain_readers_find_the_last_complete_edition_at_a_fixed_address(spark, tmp_path, numbers):
+    def found():
+        reader = spark.read.options(header=True, recursiveFileLookup=True)
+        return [row.n for row in reader.csv(f"{tmp_path}/a.csv").collect()]
+
+    (tmp_path / "neighbour.csv").write_text("kept")
+    publication = Publication(spark, str(tmp_path)).publish({"a": numbers(1), "stale": numbers()})
+    with pytest.raises(PySparkException, match="stopped"):
+        publication.publish({"a": numbers(5), "b": failing(numbers(2))})
+    with pytest.raises(ConflictingWriteError, match="neighbour.csv exists"):
+        publication.publish({"a": numbers(6), "neighbour": numbers(6)})
+    assert found() == ["1"]
+
+    publication.publish({"a": numbers(7)})
+    assert found() == ["7"]
+    assert sorted(path.name for path in tmp_path.glob("*.csv")) == ["a.csv", "neighbour.csv"]
+    assert (tmp_path / "neighbour.csv").read_text() == "kept"
+
+
 def test_two_writers_cannot_both_follow_one_manifest(spark, tmp_path):
     first, second = Manifests(spark, str(tmp_path)), Manifests(spark, str(tmp_path))
     start = second.latest()
@@ -152,6 +171,17 @@ def test_compacting_keeps_the_rows_and_the_applied_batches(spark, tmp_path, numb
     assert table.has_applied(Batch("a", 2))
 
 
+def test_many_appends_leave_few_folders_and_keep_their_notes(spark, tmp_path, numbers):
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(17):
+        table.append(numbers(number), Batch("a", number), {"last": number})
+        assert table.notes() == {"last": number}
+    assert_rows(table.read(), [(number,) for number in range(17)])
+    assert len(Manifests(spark, str(tmp_path)).latest().content["folders"]) == 3
+    table.append(numbers(99))
+    assert table.notes() == {}
+
+
 def test_replacing_slices_leaves_the_other_files_alone(spark, tmp_path):
     def rows(*values):
         return constant_rows(spark, values, year="bigint", value="string")
@@ -174,6 +204,18 @@ def test_a_table_can_be_named_by_a_relative_path(spark, tmp_path, numbers):
     assert_rows(spark.table("relative.numbers"), [(1,)])
 
 
+def test_a_name_moves_to_new_files_without_ever_being_dropped(spark, tmp_path):
+    create_database(spark, "moving", f"{tmp_path}/database")
+    for load, values in enumerate([[(1, 1), (2, 2), (3, None)], [(4, 2), (5, 3), (6, None)], []]):
+        rows = constant_rows(spark, values, n="bigint", year="bigint")
+        PARQUET.write(rows, f"{tmp_path}/{load}", "year")
+        point_table_at(spark, "moving.t", f"{tmp_path}/{load}", rows.schema, "year")
+        assert_rows(spark.table("moving.t"), values)
+        if load == 0:
+            spark.sql("ALTER TABLE moving.t SET TBLPROPERTIES (survives = 'yes')")
+    assert_rows(spark.sql("SHOW TBLPROPERTIES moving.t (survives)"), [("survives", "yes")])
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path, numbers):
     create_database(spark, "owned", f"{tmp_path}/database")
     name = qualified_name("owned", "numbers")
@@ -222,6 +264,18 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark, numbers):
     assert_rows(outside, [(1,)])
 
 
+def test_an_iteration_keeps_only_its_last_pass(numbers):
+    seen = []
+
+    def has_ended(rows):
+        seen.extend(rows.inputFiles())
+        return rows.first().n == 3
+
+    last = scratch.iterate(numbers(0), lambda rows: rows.selectExpr("n + 1 AS n"), has_ended)
+    assert_rows(last, [(3,)])
+    assert len(seen) == 4 and not any(Folder(last.sparkSession, file).has("") for file in seen[1:3])
+
+
 def test_scratch_tables_need_a_shared_folder_on_a_cluster():
     assert scratch.shared_folder("hdfs:///shared", "yarn") == "hdfs:///shared"
     assert scratch.shared_folder("/shared", "local[2]") == "/shared"
