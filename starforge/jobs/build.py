@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.errors import ConflictingWriteError, MissingTablesError
+from starforge.functions.delimited import SEPARATOR
 from starforge.operators.dimensions import require_unique_codes
 from starforge.parallel import for_each
 from starforge.plans.layouts import ENERGY_SOURCES
@@ -19,7 +20,7 @@ from starforge.sinks.formats import PARQUET
 from starforge.sinks.publication import Publication
 from starforge.sinks.table_set import TableSet
 from starforge.sources.layouts import Layout
-from starforge.sources.locations import read_source, table_location
+from starforge.sources.locations import holds_csv, land_csv, read_source, table_location
 
 _log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ class Build:
         self.run_id = run_id or unique_name()
         self.publication = Publication(spark, root)
         self.folder = self.publication.run_folder(self.run_id)
+        self.skipped = TableSet(spark, f"{self.folder}/skipped", PARQUET)
         self.staged = TableSet(spark, f"{self.folder}/staged", PARQUET)
         self.typed = TableSet(spark, f"{self.folder}/typed", PARQUET)
         self.draft = self.publication.draft(self.run_id)
@@ -54,12 +56,24 @@ class Build:
         elif folder.read_text(_RUN_DESCRIPTION) != description:
             raise ConflictingWriteError(f"run {self.run_id} was started with other inputs")
 
-    def stage_locations(self, locations: Mapping[str, str]) -> Tables:
-        """Clean and save the sources at these locations."""
+    def stage_locations(self, locations: Mapping[str, str], sep: str = SEPARATOR) -> Tables:
+        """Clean and save the sources at these locations.
+
+        The records that a CSV source loses, being empty or too long, are kept in ``skipped``.
+        """
+
+        def read(layout: Layout) -> DataFrame:
+            location = locations[layout.name]
+            if not holds_csv(location):
+                return read_source(self._spark, location, layout)
+            landing = land_csv(self._spark, location, layout.name, sep).require_accepted(layout)
+            urls = landing.files.select("file_id", "url")
+            skipped = landing.skipped_records().join(urls, "file_id")
+            self.skipped.ensure(layout.name, lambda: skipped.drop("file_id"))
+            return landing.scan(layout, keep=())
+
         self.claim(locations)
-        return self.stage(
-            locations, lambda layout: read_source(self._spark, locations[layout.name], layout)
-        )
+        return self.stage(locations, read)
 
     def stage(self, sources: Iterable[str], read: Callable[[Layout], DataFrame]) -> Tables:
         """Clean and save each source once, for all later steps to share."""

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.functions.delimited import SEPARATOR
 from starforge.jobs.build import Build, select_locations
 from starforge.operators.summaries import first_and_last_rows
+from starforge.parallel import for_each
 from starforge.plans.stars import MART, Tables
 from starforge.sinks.publication import Publication
 
@@ -26,6 +28,7 @@ def build_mart(
     run_id: str | None = None,
     *,
     unique_codes: bool = False,
+    sep: str = SEPARATOR,
 ) -> Publication:
     """Build nine dimensions and three facts as CSV, in place of an earlier build in ``folder``.
 
@@ -33,18 +36,20 @@ def build_mart(
     of ``build_warehouse``.
     """
     build = Build(spark, MART, folder, run_id)
-    staged = build.stage_locations(select_locations(locations, MART.staging))
+    staged = build.stage_locations(select_locations(locations, MART.staging), sep)
     return build.publish(staged, unique_codes=unique_codes)
 
 
 def publish_mart(spark: SparkSession, built_folder: str, root: str) -> Publication:
     """Put the built tables in place of whatever is published at ``root``.
 
-    Every table is read back in full on the way, in the dialect and with the types it was written
-    with. If one of the twelve is missing or unreadable, the earlier publication stays.
+    The facts are first read back in full, in the dialect and with the types they were written
+    with. If one of them is unreadable or one of the twelve is missing, the earlier set stays.
     """
-    built = Publication(spark, built_folder).tables(MART.table_names)
-    return Publication(spark, root).publish(built)
+    built = Publication(spark, built_folder)
+    facts = built.tables(MART.facts)
+    for_each(spark, facts, lambda name: facts[name].write.format("noop").mode("append").save())
+    return Publication(spark, root).publish_copy(built, MART.table_names)
 
 
 def preview_facts(tables: Tables, n: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ from starforge.jobs.warehouse import (
     build_warehouse,
     build_warehouse_from_landing,
     load_typed_tables,
+    stage_landing,
 )
 from starforge.operators.joins import lookup
 from starforge.operators.merge import KEPT, OUTCOME
@@ -69,6 +70,30 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def publish_at_fixed_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A republishing drill: what a plain CSV reader finds at each table's address.
+
+    The first edition comes from the source tables and the second from the landed files. The
+    addresses are measured when the second has ``stopped`` midway, and once it is ``republished``.
+    """
+    root = scratch_path(spark, "warehouse")
+    publication = build_warehouse(spark, locations_in(data_dir), root)
+
+    def measure(moment: str) -> DataFrame:
+        found = for_each(
+            spark, WAREHOUSE.table_names, lambda name: CSV.read(spark, publication.address(name))
+        )
+        measured = describe_tables(found).select(F.lit(moment).alias("moment"), "*")
+        return materialize(measured, moment)
+
+    second = Build(spark, WAREHOUSE, root)
+    staged, _, _ = stage_landing(spark, second, data_dir)
+    second.write_csv(second.add_dimensions(staged), WAREHOUSE.dimensions)
+    stopped = measure("stopped")
+    build_warehouse_from_landing(spark, data_dir, root, second.run_id)
+    return stopped.union(measure("republished"))
+
+
 def warehouse_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse as named SQL tables, and measure each by its name."""
     root = scratch_path(spark, "warehouse")

@@ -27,6 +27,11 @@ WAREHOUSE_BUILD_FROM_FILES = f"""
     {_SOURCES_FROM_FILES}
     SELECT * FROM ({WAREHOUSE_DAILY_BUILD})"""
 
+PUBLISH_AT_FIXED_ADDRESS = f"""
+    SELECT 'stopped' AS moment, * FROM ({WAREHOUSE_DAILY_BUILD})
+    UNION ALL
+    SELECT 'republished', * FROM ({WAREHOUSE_BUILD_FROM_FILES})"""
+
 WAREHOUSE_RESUME_AFTER_STOP = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, annee, count(*) AS n_rows, sum({energy}) AS total_mwh
         FROM ({tables.WAREHOUSE_TABLES[name]}) GROUP BY annee"""

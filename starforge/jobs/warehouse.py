@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.errors import RowCountError
+from starforge.functions.delimited import SEPARATOR
 from starforge.jobs.build import Build, select_locations
 from starforge.operators.merge import latest_per_key
 from starforge.operators.summaries import count_rows
@@ -40,15 +41,16 @@ def build_warehouse(
     run_id: str | None = None,
     *,
     unique_codes: bool = False,
+    sep: str = SEPARATOR,
 ) -> Publication:
     """Build the 13 tables and publish them as CSV in place of the earlier set at ``root``.
 
-    ``locations`` maps each source to a Parquet table, semicolon CSV files or a URL. To resume a
-    stopped run, pass the ``run_id`` it was started with. With ``unique_codes``, a dimension code
-    with several labels fails the run instead of multiplying fact rows.
+    ``locations`` maps each source to a Parquet table, or to CSV files or a URL with ``sep``. To
+    resume a stopped run, pass the ``run_id`` it was started with. With ``unique_codes``, a
+    dimension code with several labels fails the run instead of multiplying fact rows.
     """
     build = Build(spark, WAREHOUSE, root, run_id)
-    staged = build.stage_locations(select_locations(locations, WAREHOUSE.staging))
+    staged = build.stage_locations(select_locations(locations, WAREHOUSE.staging), sep)
     return build.publish(staged, unique_codes=unique_codes)
 
 
@@ -62,17 +64,26 @@ def build_warehouse_from_landing(
     resumed run keeps to the files that it found at first, whatever has landed since.
     """
     build = Build(spark, WAREHOUSE, root, run_id)
+    staged, rejected_files, skipped_records = stage_landing(spark, build, landing_dir)
+    return LandedBuild(build.publish(staged), rejected_files, skipped_records)
+
+
+def stage_landing(
+    spark: SparkSession, build: Build, landing_dir: str
+) -> tuple[Tables, DataFrame, DataFrame]:
+    """Stage a run's sources from a landing. Also gives the rejected files and skipped records."""
     build.claim({"landing": landing_dir})
     intake = TableSet(spark, f"{build.folder}/intake", PARQUET)
     landing = read_landing(spark, landing_dir)
 
-    files = intake.ensure("files", lambda: _judge_files(landing.files))
-    sorted_out = Landing(_newest_accepted(files), landing.records).sort_by_source(
-        ENERGY_SOURCES.values(), blank=[OUTLINE]
-    )
+    layouts = ENERGY_SOURCES.values()
+    files = intake.ensure("files", lambda: check_headers(landing.files, layouts))
+    # Saved by itself, the side that the records are joined to is small and has a known size.
+    chosen = intake.ensure("chosen", lambda: _newest_accepted(files))
+    sorted_out = Landing(chosen, landing.records).sort_by_source(layouts, blank=[OUTLINE])
     records = SortedRecords(intake.ensure("records", lambda: sorted_out, slice_by=LOADED_INTO))
-    publication = build.publish(build.stage(ENERGY_SOURCES, records.of_source))
-    return LandedBuild(publication, files.where("NOT accepted"), records.skipped())
+    staged = build.stage(ENERGY_SOURCES, records.of_source)
+    return staged, files.where("NOT accepted"), records.skipped()
 
 
 def load_typed_tables(
@@ -81,17 +92,27 @@ def load_typed_tables(
     """Create or replace the 13 tables in a SQL database, with the facts partitioned by year.
 
     The files go to a new run folder under ``root``; the names move to them once all are written.
-    Returns the tables as SQL users see them, after checking their row counts against the files.
+    Returns the tables as SQL users see them, after checking that each has as many rows as went
+    into its write.
     """
     build = Build(spark, WAREHOUSE, root)
     needed = select_locations(locations, WAREHOUSE.sources_of(WAREHOUSE.table_names))
-    inputs = build.add_dimensions(build.stage_locations(needed))
+    staged = build.stage_locations(needed)
+    n_built = {}
 
-    def save_by_year(name: str) -> DataFrame:
-        return build.typed.ensure(name, lambda: WAREHOUSE.fact(name, inputs), slice_by=YEAR)
+    def save(name: str, rows: DataFrame, slice_by: str | None = None) -> DataFrame:
+        counter = Observation()
+        build.typed.write(name, rows.observe(counter, F.count("*").alias("n_rows")), slice_by)
+        n_built[name] = counter.get["n_rows"]
+        return build.typed.read(name, rows.schema)
 
-    built = {name: inputs[name] for name in WAREHOUSE.dimensions}
-    built.update(for_each(spark, WAREHOUSE.facts, save_by_year))
+    built = for_each(
+        spark, WAREHOUSE.dimensions, lambda name: save(name, WAREHOUSE.dimension(name, staged))
+    )
+    inputs = {**staged, **built}
+    built |= for_each(
+        spark, WAREHOUSE.facts, lambda name: save(name, WAREHOUSE.fact(name, inputs), YEAR)
+    )
 
     def register(name: str) -> DataFrame:
         table = qualified_name(database, name)
@@ -101,27 +122,17 @@ def load_typed_tables(
 
     create_database(spark, database, f"{root}/database")
     loaded = for_each(spark, built, register)
-    _require_equal_counts(built, loaded)
+    _require_counts(loaded, n_built)
     return loaded
 
 
-def _judge_files(files: DataFrame) -> DataFrame:
-    problem = F.expr(
-        """CASE WHEN size(missing_columns) > 0 THEN 'missing_columns'
-                WHEN NOT accepted THEN 'unknown_source' END"""
-    )
-    return check_headers(files, ENERGY_SOURCES.values()).withColumn("problem", problem)
-
-
 def _newest_accepted(files: DataFrame) -> DataFrame:
     keys, order = ["delivery_id", "source_name"], ["landed_at", "file_id"]
     accepted = files.where("accepted").select(*keys, *order, "names", "accepted")
-    return latest_per_key(accepted, keys, order)
+    return latest_per_key(accepted, keys, order).drop("delivery_id", "landed_at")
 
 
-def _require_equal_counts(built: Tables, loaded: Tables) -> None:
-    both = {**built, **{f"loaded {name}": table for name, table in loaded.items()}}
-    counts = dict(count_rows(both).collect())
-    differing = [name for name in built if counts[name] != counts[f"loaded {name}"]]
+def _require_counts(loaded: Tables, expected: Mapping[str, int]) -> None:
+    differing = [name for name, n_rows in count_rows(loaded).collect() if n_rows != expected[name]]
     if differing:
         raise RowCountError(f"loaded and built row counts differ for: {', '.join(differing)}")

@@ -39,46 +39,40 @@ def upsert_into(
 
     ``combine``, if given, reduces a key's stored row and its change to the row that is stored.
     """
-    _require_slice_in_key(table, keys)
-    table.create_if_absent(changes.schema)
-    changes = materialize(changes, "changes")
-    affected = table.read().where(table.touched_by(changes))
-    unchanged = without_match(affected, changes, keys)
-    if combine is not None:
-        changes = combine(with_match(affected, changes, keys).unionByName(changes))
-    _rewrite(table, unchanged, changes, batch)
+    if batch is None or not table.has_applied(batch):
+        _upsert_saved(table, materialize(changes, "changes"), keys, batch, combine)
 
 
 def merge_into(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``upsert_into``, but return the whole table with this merge's ``outcome`` for each row.
 
     A change replaces all rows of its key (``updated``) or is added (``inserted``). All other rows
-    are ``kept``, repeats included.
+    are ``kept``, repeats included. The outcome is only reported: the table's columns stay the same.
     """
-    _require_slice_in_key(table, keys)
-    table.create_if_absent(changes.schema)
     changes = materialize(changes, "changes")
-    touched = table.touched_by(changes)
-    affected = table.read().drop(OUTCOME).where(touched)
-
-    known_keys = with_match(affected.select(*keys), changes, keys).distinct()
-    labelled = lookup(changes, known_keys.withColumn(OUTCOME, F.lit(UPDATED)), keys)
-    unchanged = without_match(affected, changes, keys).withColumn(OUTCOME, F.lit(KEPT))
-    _rewrite(table, unchanged, labelled.fillna({OUTCOME: INSERTED}))
-
-    # A slice that was not rewritten holds the outcomes of an earlier merge, or none.
-    return table.read().withColumn(OUTCOME, F.when(touched, F.col(OUTCOME)).otherwise(KEPT))
-
-
-def _rewrite(
-    table: VersionedTable, unchanged: DataFrame, changed: DataFrame, batch: Batch | None = None
-) -> None:
-    if table.slice_by is not None:
-        # Otherwise every task would add a small file of changes to every slice.
-        changed = changed.hint("rebalance", table.slice_by)
-    table.replace_slices(unchanged.unionByName(changed), batch)
+    earlier = _upsert_saved(table, changes, keys)
+    known_keys = earlier.select(*keys).distinct().withColumn(OUTCOME, F.lit(UPDATED))
+    outcomes = lookup(changes.select(*keys), known_keys, keys).fillna({OUTCOME: INSERTED})
+    return lookup(table.read(), outcomes, keys).fillna({OUTCOME: KEPT})
 
 
-def _require_slice_in_key(table: VersionedTable, keys: Sequence[str]) -> None:
+def _upsert_saved(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply the changes, and return the rows that the touched slices had before."""
     if table.slice_by not in (None, *keys):
         raise ValueError(f"the key must include {table.slice_by}, by which the table is stored")
+    table.create_if_absent(changes.schema)
+    affected = table.read().where(table.touched_by(changes))
+    unchanged = without_match(affected, changes, keys)
+    if combine is not None:
+        changes = combine(with_match(affected, changes, keys).unionByName(changes))
+    if table.slice_by is not None:
+        # Otherwise every task would add a small file of changes to every slice.
+        changes = changes.hint("rebalance", table.slice_by)
+    table.replace_slices(unchanged.unionByName(changes), batch)
+    return affected

@@ -23,8 +23,8 @@ def stage_conso_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_stage_conso_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional consumption for the mart, not saved. A fractional region fails its evaluation."""
-    return MART.stage(spark, data_dir, ["conso_region"])["conso_region"]
+    """Regional consumption for the mart. A fractional region fails the job."""
+    return _staged(spark, data_dir, MART, "conso_region")
 
 
 def stage_conso_dept(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from starforge.errors import (
     ConflictingWriteError,
     MissingColumnsError,
     MissingTablesError,
+    RowCountError,
 )
 from starforge.jobs import incremental
 from starforge.jobs.build import Build, locations_in
@@ -22,9 +23,11 @@ from starforge.jobs.warehouse import (
     load_typed_tables,
 )
 from starforge.plans.layouts import BIOMETHANE, ENERGY_SOURCES, GAZ_DEPT, INJECTED
+from starforge.plans.queries import mart_stage_conso_region
 from starforge.plans.sql import MART_TABLES, WAREHOUSE_TABLES
 from starforge.plans.staging import biomethane_sites
 from starforge.plans.stars import WAREHOUSE
+from starforge.sinks.formats import Parquet
 from starforge.sinks.publication import Publication
 from starforge.sinks.scratch import scratch_table
 from starforge.sources.locations import read_landing, read_table
@@ -69,13 +72,13 @@ def test_a_failed_run_publishes_nothing_and_resumes_where_it_stopped(spark, samp
     leftover = Path(stopped.draft.root, "fact_prod_gaz", "part-leftover.csv")
     leftover.parent.mkdir(exist_ok=True)
     leftover.write_text("annee\n1999\n")
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("runs/**/part-*")}
 
     with pytest.raises(ConflictingWriteError, match="other inputs"):
         build_warehouse(spark, locations_in("elsewhere"), root, "monday")
     resumed = build_warehouse(spark, locations, root, "monday")
     assert_published(resumed, WAREHOUSE_TABLES, sample_dir)
-    now = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+    now = {path: path.stat().st_mtime_ns for path in tmp_path.glob("runs/**/part-*")}
     assert finished.items() <= now.items()
     assert {path.parent.name for path in now.keys() - finished} == {"fact_prod_gaz.attempt-2"}
     assert not Build(spark, WAREHOUSE, root, "tuesday").staged.has("biomethane")
@@ -144,6 +147,34 @@ def test_loading_typed_tables_again_replaces_them(spark, odd_dir, tmp_path):
     assert ("conso / pdl", "double") in spark.table("energy.fact_conso_region").dtypes
 
 
+def test_rows_that_a_write_lost_fail_the_load(spark, tmp_path, monkeypatch):
+    write = Parquet.write
+
+    def write_and_lose_a_file(self, rows, path, slice_by=None):
+        write(self, rows, path, slice_by)
+        for part in Path(path).glob("annee=2024/part-*"):
+            part.unlink()
+
+    monkeypatch.setattr(Parquet, "write", write_and_lose_a_file)
+    data_dir = write_tables(tmp_path / "data", biomethane=[site(2024, "S1", 2.0)])
+    with pytest.raises(RowCountError, match="fact_prod_gaz"):
+        load_typed_tables(spark, locations_in(data_dir), f"{tmp_path}/out", "lossy")
+
+
+def test_a_build_from_csv_keeps_the_records_that_it_skips(spark, tmp_path):
+    file = tmp_path / "gas.csv"
+    file.write_text("\n".join([",".join(GAZ_DEPT.columns), "2020-01,01,1", "1,2,3,4,5,6"]))
+    build = Build(spark, WAREHOUSE, f"{tmp_path}/out")
+    assert build.stage_locations({"gaz_dept": str(file)}, sep=",")["gaz_dept"].count() == 1
+    assert_rows(build.skipped.read("gaz_dept"), [(2, "too_many", "1,2,3,4,5,6", f"file:{file}")])
+
+
+def test_a_fractional_region_fails_the_mart_whichever_columns_are_used(spark, tmp_path):
+    data_dir = write_tables(tmp_path, conso_region=[{"code_region": "11.7"}])
+    with pytest.raises(PySparkException, match="not a whole number: 11.7"):
+        mart_stage_conso_region(spark, data_dir).count()
+
+
 def test_refreshes_add_up_and_leave_other_years_files_alone(spark, tmp_path):
     rows = [site(2021, "S1", 1.0), *[site(2022, "S1", 2.0)] * 2, site(2022, None, 3.0)]
     source = read_table(spark, write_tables(tmp_path / "source", biomethane=rows), BIOMETHANE)

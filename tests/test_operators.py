@@ -153,6 +153,7 @@ def test_each_merge_reports_its_own_outcomes(table):
     assert_rows(first, repeats + changed)
     changed = [(1, "a", None, "kept"), (2, "a", 5, "kept"), (None, None, 6, "updated")]
     assert_rows(second, repeats + changed)
+    assert target.read().columns == list(types)
     with pytest.raises(ValueError, match="must include year"):
         merge.merge_into(target, rows, ["site"])
 

@@ -88,6 +88,13 @@ def test_a_huge_landed_file_is_parsed_by_many_tasks(spark, skewed):
     assert spread_of(Landing(files, records).scan(Layout("s", {"n": WHOLE}))) < 0.1
 
 
+def test_the_types_of_a_huge_landed_file_are_inferred_by_many_tasks(spark, skewed):
+    files = spark.range(N_ROWS).selectExpr("id AS file_id", "'n' AS header_text")
+    types = Landing(files, skewed.toDF("file_id", "record_text")).inferred_types()
+    types.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\).*Inner", plan(types))
+
+
 def test_a_fact_is_the_same_without_any_broadcast(spark, odd_dir, configure):
     configure(NOTHING_IS_SMALL)
     assert_matches_sql(fact_conso_region(spark, odd_dir), sql.FACT_CONSO_REGION, odd_dir)
