@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.analytics import queries as analytics_queries
 from starforge.errors import StarforgeError
+from starforge.functions.delimited import SEPARATOR
 from starforge.intake import queries as intake_queries
 from starforge.intake.deliveries import land_delivery
+from starforge.intake.inference import load_csv_inferred
 from starforge.jobs import incremental, mart, warehouse
 from starforge.jobs import queries as job_queries
 from starforge.jobs.build import locations_in
@@ -29,6 +31,7 @@ from starforge.sinks.publication import Publication
 from starforge.sinks.table_set import TableSet
 from starforge.sinks.versioned import VersionedTable
 from starforge.sources.locations import read_landing, read_source
+from starforge.streaming.ingest import account_for_files, load_files_on_arrival
 from starforge.streaming.progress import Progress
 from starforge.streaming.refresh import refresh_warehouse_on_arrival
 from starforge.university import files, load
@@ -76,11 +79,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the 13 warehouse tables and publish them as CSV."""
-    _report(
-        warehouse.build_warehouse(
-            spark, args.sources, args.root, args.run_id, unique_codes=args.unique_codes
-        )
-    )
+    options = {"unique_codes": args.unique_codes, "sep": args.sep}
+    _report(warehouse.build_warehouse(spark, args.sources, args.root, args.run_id, **options))
+
+
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files without a schema into a Parquet table, with types from all their values."""
+    load_csv_inferred(spark, args.location, args.root, args.name, args.sep).printSchema()
+
+
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the CSV files that land in the source folders to one typed table per source."""
+    progress = Progress(f"{args.root}/progress", args.interval)
+    load_files_on_arrival(spark, args.sources, args.root, progress, args.sep).awaitTermination()
+    account_for_files(spark, args.root).groupBy("source_name", "status").count().show()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a stored table as a few large files."""
+    VersionedTable(spark, args.table).compact()
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,14 +129,14 @@ def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Republish the warehouse whenever files land in the source folders."""
     progress = Progress(f"{args.root}/progress", args.interval)
-    refresh_warehouse_on_arrival(spark, args.sources, args.root, progress).awaitTermination()
+    job = refresh_warehouse_on_arrival(spark, args.sources, args.root, progress, args.sep)
+    job.awaitTermination()
 
 
 def _build_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the 12 mart tables as CSV."""
-    _report(
-        mart.build_mart(spark, args.sources, args.root, args.run_id, unique_codes=args.unique_codes)
-    )
+    options = {"unique_codes": args.unique_codes, "sep": args.sep}
+    _report(mart.build_mart(spark, args.sources, args.root, args.run_id, **options))
 
 
 def _publish_mart(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,8 +184,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(publication: Publication) -> None:
-    for name, folder in publication.folders().items():
-        print(f"{name}: {folder}")
+    for name in publication.folders():
+        print(f"{name}: {publication.address(name)}")
 
 
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -218,6 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     energy.add_argument("root", help="output folder")
 
+    separated = argparse.ArgumentParser(add_help=False)
+    separated.add_argument("--sep", default=SEPARATOR, help="the separator of CSV input")
+
+    watching = argparse.ArgumentParser(add_help=False)
+    watching.add_argument("--interval", help="keep watching at this interval, such as '30 seconds'")
+
     restartable = argparse.ArgumentParser(add_help=False)
     restartable.add_argument("--run-id", help="give the same id again to resume a stopped run")
 
@@ -237,14 +260,19 @@ def _parser() -> argparse.ArgumentParser:
         "--jdbc", type=_json_file, help="a .json file with the url and other JDBC options"
     )
 
-    command("build-warehouse", _build_warehouse, energy, restartable, strict)
+    command("build-warehouse", _build_warehouse, energy, separated, restartable, strict)
     landed = command("build-from-landing", _build_from_landing, restartable)
     landed.add_argument("landing", help="the folder of the landed files and records")
     landed.add_argument("root", help="output folder")
     command("load-warehouse", _load_warehouse, energy).add_argument("database")
-    command("refresh-warehouse", _refresh_warehouse, energy).add_argument(
-        "--interval", help="keep watching at this interval, such as '30 seconds'"
-    )
+    command("refresh-warehouse", _refresh_warehouse, energy, separated, watching)
+
+    command("load-files", _load_files, energy, separated, watching)
+    untyped = command("load-csv", _load_csv, separated)
+    untyped.add_argument("location", help="a file, folder, glob or web address")
+    untyped.add_argument("root", help="output folder")
+    untyped.add_argument("name", help="the name of the table in it")
+    command("compact", _compact).add_argument("table", help="the table's folder")
 
     land = command("land", _land)
     land.add_argument("urls", type=_json_file, help="a .json file with a URL per source")
@@ -255,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     apply.add_argument("landing", help="the folder of the landed files and records")
     apply.add_argument("table", help="the table's folder; it is created if absent")
 
-    command("build-mart", _build_mart, energy, restartable, strict)
+    command("build-mart", _build_mart, energy, separated, restartable, strict)
     publish = command("publish-mart", _publish_mart)
     publish.add_argument("built", help="the output folder of build-mart")
     publish.add_argument("root", help="where readers find the mart")

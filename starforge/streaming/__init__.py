@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Each job returns its running query and resumes from its checkpoint when it is started again. None
-has a watermark: publishers correct old periods years later, so no row is ever too late.
+has a watermark: publishers correct old periods years later, so no row is ever too late. For the
+same reason no state ever expires, and so each job keeps its state in its result table.
 """

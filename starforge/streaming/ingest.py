@@ -2,27 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.frames import union_all
+from starforge.functions.delimited import SEPARATOR
+from starforge.functions.numbers import add_present
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.joins import lookup
 from starforge.operators.numbering import next_id
+from starforge.parallel import for_each
+from starforge.plans.layouts import ENERGY_SOURCES
 from starforge.plans.staging import warehouse_conso_region
 from starforge.sinks.versioned import Batch, VersionedTable
+from starforge.sources.layouts import REAL, Layout
+from starforge.streaming.arrivals import Arrivals, IntakeLog
 from starforge.streaming.progress import Progress
 from starforge.university.load import FIRST_ID, numbered_records
-from starforge.university.responses import check_responses, refused
+from starforge.university.responses import refused, save_checked
 
 
-def stage_on_arrival(conso_region: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Stage a stream of regional consumption for the warehouse, appending to a Parquet table."""
-    return progress.writer(warehouse_conso_region(conso_region)).format("parquet").start(path)
+def load_files_on_arrival(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    root: str,
+    progress: Progress,
+    sep: str = SEPARATOR,
+) -> StreamingQuery:
+    """Append the CSV files that appear in each source's folder to its table, ``root/<source>``.
+
+    Rows keep their ``file_id`` and ``record_no``. The ``IntakeLog`` at ``root`` accounts for every
+    file and every record that was not loaded. Files of an unknown source are rejected.
+    """
+    arrivals = Arrivals(spark, folders, ENERGY_SOURCES, sep, all_csv=True, log_root=root)
+
+    def load(arrived: Mapping[str, DataFrame], batch: Batch) -> None:
+        def append(name: str) -> None:
+            VersionedTable(spark, f"{root}/{name}").append(arrived[name], batch)
+
+        for_each(spark, arrived, append)
+
+    return arrivals.for_each_batch(progress, load)
+
+
+def account_for_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per file that ``load_files_on_arrival`` received: its status and its control totals."""
+    log = IntakeLog(spark, root)
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in ENERGY_SOURCES}
+    skipped = log.skipped.read()
+    parts = [skipped.selectExpr("file_id", "1L AS n_skipped", "double(NULL) AS double_sum")]
+    parts += [
+        _control_figures(table.read(), ENERGY_SOURCES[name])
+        for name, table in tables.items()
+        if table.exists()
+    ]
+    counts = ["n_rows", "n_skipped", "n_null_cells"]
+    parts.append(log.files.read().select("file_id", *[F.lit(0).alias(name) for name in counts]))
+    totals = union_all(parts).groupBy("file_id").agg(
+        *[F.sum(name).alias(name) for name in [*counts, "double_sum"]]
+    )
+    status = F.expr("IF(problem IS NULL, 'loaded', 'rejected')")
+    return lookup(log.files.read().withColumn("status", status), totals, ["file_id"])
+
+
+def stage_on_arrival(
+    conso_region: Arrivals, table: VersionedTable, progress: Progress
+) -> StreamingQuery:
+    """Stage arriving regional consumption for the warehouse, appending to a table."""
+    return conso_region.for_each_table(
+        progress, lambda rows, batch: table.append(warehouse_conso_region(rows), batch)
+    )
 
 
 def key_operators_on_arrival(
-    conso_region: DataFrame, operators: VersionedTable, fact: VersionedTable, progress: Progress
+    conso_region: Arrivals, operators: VersionedTable, fact: VersionedTable, progress: Progress
 ) -> StreamingQuery:
     """Give each operator the next free id when it first appears, and append rows under that id.
 
@@ -33,7 +89,7 @@ def key_operators_on_arrival(
         extend_dimension(operators, rows.select("operateur"), "operateur_id")
         fact.append(lookup(rows, operators.read(), ["operateur"]).drop("operateur"), batch)
 
-    return progress.for_each_batch(conso_region, load)
+    return conso_region.for_each_table(progress, load)
 
 
 def operator_totals(operators: DataFrame, fact: DataFrame) -> DataFrame:
@@ -45,13 +101,34 @@ def operator_totals(operators: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def load_universities_on_arrival(
-    responses: DataFrame, target: VersionedTable, quarantine: VersionedTable, progress: Progress
+    responses: Arrivals, target: VersionedTable, quarantine: VersionedTable, progress: Progress
 ) -> StreamingQuery:
-    """Append each acceptable response's records under continuing ids; quarantine the others."""
+    """Append each acceptable response's records under continuing ids; quarantine the others.
 
-    def load(arrived: DataFrame, batch: Batch) -> None:
-        quarantine.append(refused(check_responses(arrived)), batch)
-        first_id = next_id(target.read(), "id", FIRST_ID) if target.exists() else FIRST_ID
-        target.append(numbered_records(arrived, first_id), batch)
+    The next id is committed with each batch, so the stored ids are read only after another writer.
+    """
 
-    return progress.for_each_batch(responses, load)
+    def load(arrived: DataFrame, batch: Batch) -> None:
+        checked = save_checked(arrived)
+        quarantine.append(refused(checked), batch)
+        first_id = target.notes().get("next_id") if target.exists() else FIRST_ID
+        if first_id is None:
+            first_id = next_id(target.read(), "id", FIRST_ID)
+        rows = numbered_records(checked, first_id)
+        target.append(rows, batch, {"next_id": first_id + rows.count()})
+
+    return responses.for_each_table(progress, load)
+
+
+def _control_figures(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Per row, its null cells and the sum of its doubles. A substitute stands for its column."""
+    is_null = {name: F.isnull(name) for name in layout.columns}
+    for name, substitute in layout.substitutes.items():
+        is_null[name] &= F.isnull(substitute.name)
+    doubles = [name for name, kind in layout.columns.items() if kind == REAL]
+    return rows.select(
+        "file_id",
+        F.lit(1).alias("n_rows"),
+        sum(flag.cast("int") for flag in is_null.values()).alias("n_null_cells"),
+        add_present(doubles).alias("double_sum"),
+    )

@@ -1,40 +1,20 @@
-"""Watching a folder, and running a stream from saved progress."""
+"""Running a stream from saved progress."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from starforge.sinks.scratch import scratch_scope
 from starforge.sinks.versioned import Batch
-from starforge.sources.csv_files import stream_csv_files
-from starforge.sources.layouts import Layout
-from starforge.sources.locations import holds_csv
 
 # Spark sets this property while it runs a batch. The id lasts as long as the checkpoint does.
 _QUERY_ID = "sql.streaming.queryId"
 
 
-def watch(
-    spark: SparkSession, folder: str, layout: Layout, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The files that appear in an existing folder, as a stream with a declared schema.
-
-    They are Parquet, or semicolon CSV if the folder is given with a name like ``inbox/*.csv``.
-    A column that a Parquet file lacks reads as null. ``max_bytes_per_batch`` splits a backlog into
-    several batches; no file is left out.
-    """
-    reader = spark.readStream.schema(layout.ddl)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    if holds_csv(folder):
-        return stream_csv_files(reader, folder, layout)
-    return layout.conform(reader.parquet(folder))
-
-
 @dataclass(frozen=True)
 class Progress:
     """Where a job saves its progress, and when it looks for new files.
@@ -45,15 +25,10 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for the stream with this checkpoint and trigger."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, Batch], None]
     ) -> StreamingQuery:
-        """Call ``apply`` with each batch's new or changed rows.
+        """Call ``apply`` with each batch's rows.
 
         After a failure the last batch is replayed, so ``apply`` passes the ``Batch`` on to the
         tables that it writes, which then take it only once.
@@ -64,4 +39,6 @@ class Progress:
             with scratch_scope(rows.sparkSession):
                 apply(rows, Batch(query_id, number))
 
-        return self.writer(stream).outputMode("update").foreachBatch(apply_numbered).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(apply_numbered).start()

@@ -5,50 +5,45 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.frames import union_all
+from starforge.functions.delimited import SEPARATOR
 from starforge.jobs.build import Build, select_locations
+from starforge.parallel import for_each
 from starforge.plans.layouts import ENERGY_SOURCES
 from starforge.plans.stars import WAREHOUSE
-from starforge.sinks.folders import Folder
 from starforge.sinks.versioned import Batch, VersionedTable
-from starforge.streaming.progress import Progress, watch
-
-_SOURCE = "source_name"
+from starforge.streaming.arrivals import Arrivals
+from starforge.streaming.progress import Progress
 
 
 def refresh_warehouse_on_arrival(
-    spark: SparkSession, folders: Mapping[str, str], root: str, progress: Progress
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    root: str,
+    progress: Progress,
+    sep: str = SEPARATOR,
 ) -> StreamingQuery:
     """Stage the files that land in the seven source folders, and republish after each batch.
 
-    Nothing is published until every source has delivered. A file is read and staged only once, but
-    the tables are rebuilt from all staged rows, since a late label or operator changes earlier
-    fact rows and ids. The sources form one stream, so that a batch is one cut through all seven.
+    Nothing is published until every source has delivered an accepted file, with or without rows.
+    A file is read and staged only once, but the tables are rebuilt from all staged rows, since a
+    late label or operator changes earlier fact rows and ids. The sources form one stream, so that
+    a batch is one cut through all seven. The ``IntakeLog`` at ``root`` lists what was rejected.
     """
     folders = select_locations(folders, WAREHOUSE.staging)
-    arrivals = union_all(
-        WAREHOUSE.staging[name](watch(spark, folder, ENERGY_SOURCES[name])).select(
-            F.lit(name).alias(_SOURCE), F.struct("*").alias(name)
-        )
-        for name, folder in folders.items()
-    )
-    received = VersionedTable(spark, f"{root}/received", slice_by=_SOURCE)
-
-    def refresh(arrived: DataFrame, batch: Batch) -> None:
-        received.append(arrived, batch)
-        rows = received.read()
-        staged = {name: rows.where(F.col(_SOURCE) == name).select(f"{name}.*") for name in folders}
-        awaited = folders.keys() - received.slice_names()
-        if all(_delivered_no_rows(spark, folders[name]) for name in awaited):
-            # A replayed batch has the same run id, and so resumes its own build.
-            Build(spark, WAREHOUSE, root, f"batch-{batch.stream}-{batch.number}").publish(staged)
+    received = {name: VersionedTable(spark, f"{root}/received/{name}") for name in folders}
 
-    return progress.for_each_batch(arrivals, refresh)
+    def refresh(arrived: Mapping[str, DataFrame], batch: Batch) -> None:
+        def stage(name: str) -> None:
+            rows = arrived[name].select(*ENERGY_SOURCES[name].possible_columns)
+            received[name].append(WAREHOUSE.staging[name](rows), batch)
 
+        for_each(spark, arrived, stage)
+        if arrived and all(table.exists() for table in received.values()):
+            staged = {name: table.read() for name, table in received.items()}
+            # A replayed batch has the same run id, and so resumes its own build.
+            Build(spark, WAREHOUSE, root, f"batch-{batch.stream}-{batch.number}").publish(staged)
 
-def _delivered_no_rows(spark: SparkSession, folder: str) -> bool:
-    """Whether a source has sent files, all of them empty."""
-    return bool(Folder(spark, folder).names()) and spark.read.parquet(folder).isEmpty()
+    arrivals = Arrivals(spark, folders, ENERGY_SOURCES, sep, log_root=root)
+    return arrivals.for_each_batch(progress, refresh)

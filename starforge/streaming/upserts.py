@@ -2,83 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.quoting import literal
 from starforge.operators.merge import latest_per_key, upsert_into
-from starforge.plans.gas import YEARLY_GAS_KEY, yearly_gas_statistics
+from starforge.plans.gas import YEARLY_GAS_KEY, combine_yearly_statistics, yearly_gas_statistics
 from starforge.plans.layouts import CONSO_DEPT, ENERGY_SOURCES
 from starforge.sinks.versioned import Batch, VersionedTable
 from starforge.sources.landing import ARRIVAL_ORDER, Landing
+from starforge.streaming.arrivals import Arrivals
 from starforge.streaming.progress import Progress
 
 MAX_WAIT_SECONDS = 24 * 60 * 60
 
+# The column to slice a table of deliveries by, and how many consecutive ids share a slice.
+DELIVERY_RANGE = "delivery_range"
+DELIVERIES_PER_RANGE = 100_000
+
+_ARRIVALS = {source: f"{source}_at" for source in sorted(ENERGY_SOURCES)}
+
 CONSO_DEPT_KEY = ("annee", "operateur", "filiere", "code_departement")
 
 
 def track_yearly_gas(
-    gaz_dept: DataFrame, table: VersionedTable, progress: Progress
+    gaz_dept: Arrivals, table: VersionedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep the gas statistics per department and year current, however late a month arrives."""
-    statistics = yearly_gas_statistics(gaz_dept, fail_on_bad_date=False)
-    return _upsert_changed_groups(statistics, table, YEARLY_GAS_KEY, progress)
 
+    def merge(arrived: DataFrame, batch: Batch) -> None:
+        statistics = yearly_gas_statistics(arrived, fail_on_bad_date=False)
+        upsert_into(table, statistics, YEARLY_GAS_KEY, batch, combine=combine_yearly_statistics)
 
-def track_deliveries(files: DataFrame, table: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Keep the ``delivery_status`` of each delivery current as its files land."""
-    status = delivery_status(files, ENERGY_SOURCES)
-    return _upsert_changed_groups(status, table, ["delivery_id"], progress)
+    return gaz_dept.for_each_table(progress, merge)
 
 
-def delivery_status(
-    files: DataFrame, sources: Collection[str], max_wait_seconds: int = MAX_WAIT_SECONDS
-) -> DataFrame:
-    """Whether each delivery is ``incomplete``, ``ready`` in time, or ``timed_out``.
+def track_deliveries(
+    files: Arrivals,
+    table: VersionedTable,
+    progress: Progress,
+    max_wait_seconds: int = MAX_WAIT_SECONDS,
+) -> StreamingQuery:
+    """Keep current whether each delivery is ``incomplete``, ``ready`` in time, or ``timed_out``.
 
-    The wait runs from a delivery's first file until each source has had one. The state per
-    delivery is one time per source, however many files are sent. Works on tables and streams.
+    The wait runs from a delivery's first file until each source has had one. A row also holds when
+    each source arrived, which is all that a later batch needs. Slice the table by
+    ``DELIVERY_RANGE``, and a batch rewrites only the ranges of ids that it has files for.
     """
-    arrivals = {source: f"arrival_{number}" for number, source in enumerate(sorted(sources))}
-    deliveries = files.groupBy("delivery_id").agg(
-        F.count("*").alias("n_files"),
-        F.min("landed_at").alias("opened_at"),
-        *[
-            F.expr(f"min(IF(source_name = {literal(source)}, landed_at, NULL)) AS {arrival}")
-            for source, arrival in arrivals.items()
-        ],
-    )
-    missing = ", ".join(
-        f"IF({arrival} IS NULL, {literal(source)}, NULL)" for source, arrival in arrivals.items()
-    )
-    wait = f"bigint(array_max(array({', '.join(arrivals.values())})) - opened_at)"
-    return (
-        deliveries.withColumn("missing_sources", F.expr(f"array_compact(array({missing}))"))
-        .withColumn("wait_seconds", F.expr(f"IF(size(missing_sources) = 0, {wait}, NULL)"))
-        .selectExpr(
+    keys = [DELIVERY_RANGE, "delivery_id"]
+
+    def judge(parts: DataFrame) -> DataFrame:
+        earliest = [F.min(name).alias(name) for name in ["opened_at", *_ARRIVALS.values()]]
+        deliveries = parts.groupBy(*keys).agg(F.sum("n_files").alias("n_files"), *earliest)
+        return _with_status(deliveries, max_wait_seconds)
+
+    def merge(arrived: DataFrame, batch: Batch) -> None:
+        single_files = arrived.selectExpr(
+            f"delivery_id DIV {DELIVERIES_PER_RANGE} AS {DELIVERY_RANGE}",
             "delivery_id",
-            "n_files",
-            "missing_sources",
-            "wait_seconds",
-            f"""CASE WHEN wait_seconds IS NULL THEN 'incomplete'
-                     WHEN wait_seconds <= {max_wait_seconds} THEN 'ready'
-                     ELSE 'timed_out' END AS status""",
+            "1L AS n_files",
+            "landed_at AS opened_at",
+            *[
+                f"IF(source_name = {literal(source)}, landed_at, NULL) AS {arrival}"
+                for source, arrival in _ARRIVALS.items()
+            ],
         )
-    )
+        upsert_into(table, judge(single_files), keys, batch, combine=judge)
+
+    return files.for_each_table(progress, merge)
+
+
+def delivery_status(tracked: DataFrame) -> DataFrame:
+    """The table of ``track_deliveries`` without the columns that only the job needs."""
+    return tracked.select("delivery_id", "n_files", "missing_sources", "wait_seconds", "status")
 
 
 def track_latest_consumption(
-    records: DataFrame, files: DataFrame, table: VersionedTable, progress: Progress
+    records: Arrivals, files: DataFrame, table: VersionedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep the newest total for each departmental key, from a stream of the files' raw records.
 
-    There are about as many keys as rows, and none ever expires, which is too much for a state
-    store. The table is the state instead: each batch is reduced to one row per key, and merged
-    with the stored rows of those keys by the same rule, so the order of arrival is irrelevant.
+    Each batch is reduced to one row per key, and merged with the stored rows of those keys by the
+    same rule, so the order of arrival is irrelevant.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -89,12 +95,18 @@ def track_latest_consumption(
         totals = typed.selectExpr(*CONSO_DEPT_KEY, *ARRIVAL_ORDER, "consototale", "1L AS n_records")
         upsert_into(table, newest(totals), CONSO_DEPT_KEY, batch, combine=newest)
 
-    return progress.for_each_batch(records, merge)
+    return records.for_each_table(progress, merge)
 
 
-def _upsert_changed_groups(
-    groups: DataFrame, table: VersionedTable, keys: Sequence[str], progress: Progress
-) -> StreamingQuery:
-    return progress.for_each_batch(
-        groups, lambda changed, batch: upsert_into(table, changed, keys, batch)
+def _with_status(deliveries: DataFrame, max_wait_seconds: int) -> DataFrame:
+    missing = ", ".join(
+        f"IF({arrival} IS NULL, {literal(source)}, NULL)" for source, arrival in _ARRIVALS.items()
+    )
+    wait = f"bigint(greatest({', '.join(_ARRIVALS.values())}) - opened_at)"
+    status = f"""CASE WHEN wait_seconds IS NULL THEN 'incomplete'
+                      WHEN wait_seconds <= {max_wait_seconds} THEN 'ready' ELSE 'timed_out' END"""
+    return (
+        deliveries.withColumn("missing_sources", F.expr(f"array_compact(array({missing}))"))
+        .withColumn("wait_seconds", F.expr(f"IF(size(missing_sources) = 0, {wait}, NULL)"))
+        .withColumn("status", F.expr(status))
     )

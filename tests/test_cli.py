@@ -69,10 +69,24 @@ def test_landing_deliveries_and_applying_them(spark, run, tmp_path):
             assert f"has {len(rows)} rows" in run("apply-landing", kind, landing, tmp_path / kind)
 
     figures = VersionedTable(spark, f"{tmp_path}/consumption").read()
-    assert_rows(figures.select("conso", "outcome"), [(2.0, "updated"), (3.0, "inserted")])
+    assert_rows(figures.select("operateur", "conso"), [("Z", 2.0), ("A", 3.0)])
+    assert "outcome" not in figures.columns
     assert_rows(VersionedTable(spark, f"{tmp_path}/operators").read(), [("Z", 0), ("A", 1)])
 
 
+def test_comma_files_load_with_and_without_a_declared_schema(spark, run, tmp_path):
+    inbox, folders = tmp_path / "inbox", tmp_path / "folders.json"
+    inbox.mkdir()
+    (inbox / "1.csv").write_text(",".join(CONSO_REGION.columns) + "\nA,2024")
+    folders.write_text(json.dumps({"conso_region": str(inbox)}))
+
+    assert "annee: long" in run("load-csv", inbox, tmp_path / "inferred", "figures", "--sep", ",")
+    assert "loaded" in run("load-files", folders, tmp_path / "typed", "--sep", ",")
+    run("compact", tmp_path / "typed" / "conso_region")
+    typed = VersionedTable(spark, f"{tmp_path}/typed/conso_region").read()
+    assert_rows(typed.select("operateur", "annee"), [("A", 2024)])
+
+
 def test_a_query_is_shown_or_saved(spark, run, empty_dir, tmp_path):
     assert "unknown" in run("query", "dim_filiere", empty_dir)
     run("query", "dim_filiere", empty_dir, "--output", tmp_path / "out")

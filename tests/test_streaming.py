@@ -1,28 +1,32 @@
 """Streams give what batches give, across restarts and replayed batches."""
 
+from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from starforge.jobs.sql import WAREHOUSE_DAILY_BUILD
 from starforge.operators.summaries import describe_tables
 from starforge.plans import sql as tables_sql
-from starforge.plans.layouts import CONSO_REGION, ENERGY_SOURCES, GAZ_DEPT
+from starforge.plans.layouts import BIOMETHANE, CONSO_DEPT, CONSO_REGION, ENERGY_SOURCES, GAZ_DEPT
 from starforge.plans.staging import with_plain_names
 from starforge.sinks.publication import Publication
 from starforge.sinks.versioned import VersionedTable
 from starforge.sources.landing import LANDED_FILES, LANDED_RECORDS
+from starforge.sources.layouts import Layout
 from starforge.sources.locations import read_table
 from starforge.streaming import ingest, sql, upserts
-from starforge.streaming.progress import Progress, watch
+from starforge.streaming.arrivals import IntakeLog, watch
+from starforge.streaming.progress import Progress
 from starforge.streaming.refresh import refresh_warehouse_on_arrival
+from starforge.university import responses
 from starforge.university.layouts import RESPONSES
 from starforge.university.sql import UNIVERSITY_RESPONSE_CHECK
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import odd_tables, write_table
+from tests.made_up import NEW_YEAR, csv_lines, landed, odd_tables, write_table, write_tables
 
 ODD_ROWS = odd_tables(seed=1)
 
@@ -49,8 +53,8 @@ def table(spark, tmp_path):
 def stream(spark, tmp_path, progress):
     """Feed a job the odd rows in two files, with a crash that makes it replay the first."""
 
-    def run(layout, job, after_each_file=lambda: None):
-        rows = ODD_ROWS[layout.name]
+    def run(layout, job, after_each_file=lambda: None, tables=ODD_ROWS):
+        rows = tables[layout.name]
         for number, half in enumerate([rows[len(rows) // 2 :], rows[: len(rows) // 2]]):
             if number:
                 lose_last_commit(progress)
@@ -61,15 +65,13 @@ def stream(spark, tmp_path, progress):
     return run
 
 
-def test_each_file_is_staged_once(spark, odd_dir, tmp_path, stream):
-    stream(CONSO_REGION, partial(ingest.stage_on_arrival, path=f"{tmp_path}/staged"))
-    staged = with_plain_names(spark.read.parquet(f"{tmp_path}/staged"))
+def test_each_file_is_staged_once(odd_dir, stream, table):
+    stream(CONSO_REGION, partial(ingest.stage_on_arrival, table=table("staged")))
+    staged = with_plain_names(table("staged").read())
     assert_matches_sql(staged, tables_sql.STAGE_CONSO_REGION, odd_dir)
 
 
-def test_csv_files_are_typed_as_they_arrive_unless_their_header_differs(
-    spark, tmp_path, progress, table
-):
+def test_csv_files_are_typed_by_their_own_headers_as_they_arrive(spark, tmp_path, progress, table):
     inbox, result = tmp_path / "inbox", table("gas")
     inbox.mkdir()
 
@@ -81,8 +83,54 @@ def test_csv_files_are_typed_as_they_arrive_unless_their_header_differs(
     header = ";".join(GAZ_DEPT.columns)
     deliver("1.csv", header, '2020-01;01;1;"a\nb";', "2020-02;01;3", "2020-03;01;9;;;", "NA;01;9;;")
     assert_rows(result.read(), [("01", 2020, 2, 2.0, 1.0, 3.0)])
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
-        deliver("2.csv", ";".join(reversed(GAZ_DEPT.columns)), ";;5;01;2020-04")
+    deliver("2 [x].csv", " ; ".join(reversed(GAZ_DEPT.columns)), ";;5;01;2020-04")
+    deliver("3.csv", header.replace("date", "date_annee"), "2020;01;7")
+    assert_rows(result.read(), [("01", 2020, 4, 4.0, 1.0, 7.0)])
+
+
+def test_parquet_files_are_checked_one_by_one(spark, tmp_path, progress, table):
+    row = {"date": "2020-01", "date_annee": 2021, "code_officiel_departement": "01", "igrm": 1.0}
+    for absent in ("date", "date_annee", "igrm"):
+        columns = {name: kind for name, kind in GAZ_DEPT.possible_columns.items() if name != absent}
+        write_table(tmp_path / "inbox" / absent, Layout("sent", columns), [row])
+    (tmp_path / "inbox" / "page").write_text("<html>a made-up error page</html>")
+    arrivals = watch(spark, f"{tmp_path}/inbox", GAZ_DEPT, log_root=str(tmp_path))
+    upserts.track_yearly_gas(arrivals, table("gas"), progress).awaitTermination()
+
+    assert_rows(table("gas").read().select("annee", "n_values"), [(2020, 1), (2021, 1)])
+    files = IntakeLog(spark, str(tmp_path)).files.read().collect()
+    assert {Path(file.url).name: file.problem for file in files} == {
+        "date": None,
+        "date_annee": None,
+        "igrm": "missing_columns",
+        "page": "not_parquet",
+    }
+
+
+def test_bad_files_are_set_aside_and_every_record_is_accounted_for(spark, tmp_path, progress):
+    inbox, root, header = tmp_path / "inbox", f"{tmp_path}/tables", ",".join(GAZ_DEPT.columns)
+    waves = [
+        {"lacking": "date,igrm\n1,2\n3,4", "cut": f'{header}\n"open\n1', "bare": header},
+        {"good": f"{header}\n2020-01,01,1.5,x,x\n\n1,2,3,4,5,6\nNA,01,2"},
+    ]
+    inbox.mkdir()
+    for files in waves:
+        for name, text in files.items():
+            (inbox / name).write_text(text)
+        job = ingest.load_files_on_arrival(spark, {"gaz_dept": str(inbox)}, root, progress, ",")
+        job.awaitTermination()
+        lose_last_commit(progress)
+
+    accounts = ingest.account_for_files(spark, root)
+    assert_rows(
+        accounts.select("status", "problem", "n_rows", "n_skipped", "n_null_cells", "double_sum"),
+        [
+            ("rejected", "missing_columns", 0, 2, 0, None),
+            ("rejected", "unclosed_quote", 0, 0, 0, None),
+            ("loaded", None, 0, 0, 0, None),
+            ("loaded", None, 2, 2, 3, 3.5),
+        ],
+    )
 
 
 def test_operator_ids_are_dense_and_never_change(odd_dir, stream, table):
@@ -96,10 +144,14 @@ def test_operator_ids_are_dense_and_never_change(odd_dir, stream, table):
     assert_matches_sql(totals, sql.OPERATOR_TOTALS_WITHOUT_IDS, odd_dir)
 
 
-def test_responses_load_once_under_continuing_ids(odd_dir, stream, table):
+def test_responses_load_once_under_continuing_ids(odd_dir, stream, table, monkeypatch):
     target, quarantine = table("universities"), table("quarantine")
+    parse = Mock(wraps=responses.with_elements)
+    monkeypatch.setattr(responses, "with_elements", parse)
+    monkeypatch.setattr(ingest, "next_id", lambda *_: pytest.fail("a batch read the stored ids"))
     job = partial(ingest.load_universities_on_arrival, target=target, quarantine=quarantine)
     stream(RESPONSES, job)
+    assert parse.call_count == 3, "one for each of the two batches, and one for the replay"
 
     assert_matches_sql(target.read().drop("id"), sql.UNIVERSITIES_WITHOUT_IDS, odd_dir)
     rows = target.read().orderBy("response_id", "element_no").collect()
@@ -118,7 +170,44 @@ def test_yearly_gas_statistics_take_late_months(odd_dir, stream, table):
 def test_deliveries_are_judged_by_landing_time_not_arrival_order(odd_dir, stream, table):
     result = table("deliveries")
     stream(LANDED_FILES, partial(upserts.track_deliveries, table=result))
-    assert_matches_sql(result.read(), sql.DELIVERY_STATUS, odd_dir)
+    assert_matches_sql(upserts.delivery_status(result.read()), sql.DELIVERY_STATUS, odd_dir)
+
+
+def test_a_delivery_may_wait_a_day_and_a_batch_rewrites_only_its_range(stream, table):
+    def landing(delivery_id, sources, seconds):
+        at = NEW_YEAR + timedelta(seconds=seconds)
+        return [{"delivery_id": delivery_id, "source_name": s, "landed_at": at} for s in sources]
+
+    *six, last = ENERGY_SOURCES
+    far = upserts.DELIVERIES_PER_RANGE
+    files = landing(1, [last], 86_400) + landing(2, [last], 86_401) + landing(1, [last], 99_999)
+    files += landing(1, six, 0) + landing(2, six, 0) + landing(far, six, 0)
+    result, stored = table("deliveries", slice_by=upserts.DELIVERY_RANGE), []
+    job = partial(upserts.track_deliveries, table=result)
+    tables = {"landed_files": files}
+    stream(LANDED_FILES, job, lambda: stored.append(set(result.read().inputFiles())), tables)
+
+    assert_rows(
+        upserts.delivery_status(result.read()),
+        [
+            (1, 8, [], 86_400, "ready"),
+            (2, 7, [], 86_401, "timed_out"),
+            (far, 6, [last], None, "incomplete"),
+        ],
+    )
+    assert {Path(file).parent.name for file in stored[0] & stored[1]} == {"delivery_range=1"}
+
+
+def test_a_newer_null_total_wins_although_it_arrives_first(spark, tmp_path, stream, table):
+    def sent(*totals):
+        return "conso_dept", csv_lines(CONSO_DEPT, [{"consototale": each} for each in totals])
+
+    tables = landed(sent(1.0, 2.0), sent(3.0, "secret"))
+    files = read_table(spark, write_tables(tmp_path / "data", **tables), LANDED_FILES)
+    job = partial(upserts.track_latest_consumption, files=files, table=table("latest"))
+    stream(LANDED_RECORDS, job, tables=tables)
+    latest = table("latest").read().select("consototale", "file_id", "n_records")
+    assert_rows(latest, [(None, 2, 4)])
 
 
 def test_the_newest_figure_wins_whenever_it_arrives(spark, odd_dir, stream, table):
@@ -150,3 +239,20 @@ def test_the_warehouse_waits_for_all_sources_and_then_follows_them(
     lose_last_commit(progress)
     deliver("3.parquet", {name: ODD_ROWS[name][len(early.get(name, [])) :] for name in folders})
     assert_matches_sql(describe_tables(publication.tables()), WAREHOUSE_DAILY_BUILD, odd_dir)
+
+
+def test_a_csv_header_alone_is_a_delivery_but_a_rejected_file_is_not(spark, tmp_path, progress):
+    folders = {name: f"{tmp_path}/{name}/*.csv" for name in ENERGY_SOURCES}
+    publication = Publication(spark, f"{tmp_path}/warehouse")
+
+    def deliver(file_name, headers):
+        for name, header in headers.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / file_name).write_text(";".join(header))
+        refresh_warehouse_on_arrival(spark, folders, publication.root, progress).awaitTermination()
+
+    complete = {name: layout.columns for name, layout in ENERGY_SOURCES.items()}
+    deliver("1.csv", {**complete, "biomethane": ["annee"]})
+    assert publication.folders() == {}
+    deliver("2.csv", {"biomethane": BIOMETHANE.columns})
+    assert len(publication.folders()) == 13
