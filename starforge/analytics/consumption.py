@@ -10,6 +10,7 @@ from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
 from starforge.plans.layouts import SECTOR_CONSO
 from starforge.plans.staging import with_region_number
+from starforge.sinks.scratch import materialize
 
 SERIES_KEY = ("code_departement", "filiere")
 
@@ -85,7 +86,8 @@ def market_shares(conso_region: DataFrame) -> DataFrame:
             F.count_distinct("code_region").alias("n_regions"),
         )
     )
-    markets = conso_region.groupBy(*market).agg(F.sum("conso").alias("market_mwh"))
+    operators = materialize(operators, "operator_totals")
+    markets = operators.groupBy(*market).agg(F.sum("total_mwh").alias("market_mwh"))
     return lookup(operators, markets, market).select(
         *market,
         "operateur",

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.errors import ModelError
 from starforge.operators.columns import with_values
 from starforge.plans.layouts import SECTOR_CONSO, SECTORS
 from starforge.sinks.scratch import materialize
@@ -48,5 +49,5 @@ def _fit(points: DataFrame, k: int, tolerance: float) -> KMeansModel:
     for seed in range(_MAX_STARTS):
         model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=tolerance).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model
+            return model
+    raise ModelError(f"{_MAX_STARTS} starts of k-means each left one of {k} clusters empty")

@@ -66,9 +66,14 @@ def conso_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_next_year(read_table(spark, data_dir, CONSO_DEPT))
 
 
-def withheld_conso_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the withheld figures and of the held-out latest year. The errors are logged."""
-    return estimate_withheld(read_table(spark, data_dir, CONSO_REGION)).rows
+def withheld_conso_estimate(
+    spark: SparkSession, data_dir: str, *, report_path: str | None = None
+) -> DataFrame:
+    """Estimates of the withheld figures and of the held-out latest year.
+
+    The model's error on that year is saved beside the baseline's, as a table of one row.
+    """
+    return estimate_withheld(read_table(spark, data_dir, CONSO_REGION), report_path).rows
 
 
 def department_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starforge.operators.columns import with_values
 from starforge.operators.joins import lookup
 from starforge.plans.layouts import CONSO_REGION_KEY
-from starforge.sinks.scratch import materialize
+from starforge.sinks.formats import PARQUET
+from starforge.sinks.scratch import materialize, scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -32,18 +33,21 @@ class Estimates(NamedTuple):
     """Estimated rows, and the mean absolute log errors on the held-out latest year.
 
     The baseline gives every delivery point the geometric mean consumption of the training rows.
-    The errors are None if the latest year has no known figure.
+    The errors are None if the latest year has no known figure. ``report`` is the saved one-row
+    table that holds both.
     """
 
     rows: DataFrame
+    report: DataFrame
     test_error: float | None
     baseline_error: float | None
 
 
-def estimate_withheld(conso_region: DataFrame) -> Estimates:
+def estimate_withheld(conso_region: DataFrame, report_path: str | None = None) -> Estimates:
     """Estimate every withheld figure and, to test the model, every known one of the latest year.
 
-    The model learns only from earlier years, so no row's own figure enters its estimate.
+    The model learns only from earlier years, so no row's own figure enters its estimate. The errors
+    are saved at ``report_path``, or else with the scratch tables.
     """
     rows = conso_region.where("pdl > 0 AND annee IS NOT NULL")
     in_latest_year = F.col("annee") == F.lit(rows.agg(F.max("annee")).first()[0])
@@ -61,11 +65,15 @@ def estimate_withheld(conso_region: DataFrame) -> Estimates:
     wanted = rows.select(*CONSO_REGION_KEY, "pdl", "conso", kind.alias("row_kind"))
     estimated = materialize(_predict(with_values(wanted, "row_kind"), cells, overall), "estimates")
 
-    log_estimates = [F.ln("estimated_conso"), F.ln("pdl") + overall]
-    tested = estimated.where("row_kind = 'test'")
-    errors = tested.agg(*[F.avg(F.abs(value - F.ln("conso"))) for value in log_estimates]).first()
-    _log.info("mean absolute log error on the latest year: model %s, baseline %s", *errors)
-    return Estimates(estimated, *errors)
+    logs = {"test_error": F.ln("estimated_conso"), "baseline_error": F.ln("pdl") + overall}
+    measured = estimated.where("row_kind = 'test'").agg(
+        *[F.avg(F.abs(value - F.ln("conso"))).alias(name) for name, value in logs.items()]
+    )
+    report_path = report_path or scratch_path(rows.sparkSession, "estimate_errors")
+    report = PARQUET.save(measured, report_path)
+    errors = report.first()
+    _log.info("mean absolute log error: model %s, baseline %s; saved at %s", *errors, report_path)
+    return Estimates(estimated, report, *errors)
 
 
 def _predict(rows: DataFrame, cells: DataFrame, overall: float) -> DataFrame:

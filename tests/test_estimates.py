@@ -3,13 +3,15 @@
 import math
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from starforge.analytics import queries
+from starforge.analytics import profiles, queries
 from starforge.analytics.profiles import SHARES
 from starforge.analytics.withheld import estimate_withheld
+from starforge.errors import ModelError
 from starforge.plans import sql as tables
 from starforge.plans.layouts import CONSO_REGION, CONSO_REGION_KEY, SECTOR_CONSO
 from starforge.quality.queries import approx_key_counts
@@ -149,3 +151,16 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, tmp_path, mixes):
     clustered = queries.department_profile_clusters(spark, write_tables(tmp_path, conso_dept=rows))
     numbers = [row.cluster_no for row in clustered.collect()]
     assert (len(numbers), set(numbers)) == (len(mixes), set(range(len(set(mixes)))))
+
+
+def test_the_errors_of_the_estimates_are_saved(spark, sample_dir, tmp_path):
+    queries.withheld_conso_estimate(spark, sample_dir, report_path=f"{tmp_path}/errors")
+    (errors,) = spark.read.parquet(f"{tmp_path}/errors").collect()
+    assert 0 < errors.test_error < errors.baseline_error
+
+
+def test_clustering_fails_rather_than_leave_a_cluster_empty(spark, sample_dir, monkeypatch):
+    unlucky = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[5, 0, 1, 1]))
+    monkeypatch.setattr(profiles.KMeans, "fit", lambda *_: unlucky)
+    with pytest.raises(ModelError, match="empty"):
+        queries.department_profile_clusters(spark, sample_dir)
