@@ -25,6 +25,8 @@ def working_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(pytestconfig.invocation_params.dir / os.environ["TEST_DATA_DIR"] / "sf0.001")
 
 
