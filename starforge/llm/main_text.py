@@ -34,11 +34,16 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo recommended related replies reply
     share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split()
 )
+# A header is furniture too, unless it lies in the article or is named with one of these.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Blocks that are parts of an article and never a whole one.
-_PARTS = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
+_PARTS = HEADINGS | set("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
+
+# Blocks in which a page gathers links: share buttons, related articles and the like.
+_BOXES = frozenset("div dl ol section table td ul".split())
 
 # A density sum counts so many times where the page itself says that its article is.
 _LABEL_WEIGHT = 4
@@ -113,16 +118,21 @@ class _Page:
 
     def article(self) -> list[Element]:
         """The labelled article around the core, or else the core with what continues it."""
-        if labelled := self._articles[self._core]:
+        labelled = self._articles[self._core]
+        if labelled is not None and labelled.tag == "article":
             return [labelled]
         core = next(element for element in _path_to_body(self._core) if element.tag not in _PARTS)
         parts = [core]
         for element in list(_path_to_body(core))[:-1]:
             siblings = self._children(element.parent)
-            place = siblings.index(element)
-            before = [each for each in siblings[:place] if self._continues(each, element, True)]
-            after = [each for each in siblings[place + 1 :] if self._continues(each, element, False)]
-            parts = before + parts + after
+            earlier = siblings[: siblings.index(element)]
+            later = siblings[len(earlier) + 1 :]
+            has_title = any("h1" in self._landmarks[part] for part in parts)
+            titles = [] if has_title else [each for each in earlier if self._is_title(each)][-1:]
+            parts[:0] = [
+                each for each in earlier if each in titles or self._continues(each, element)
+            ]
+            parts += [each for each in later if self._continues(each, element)]
         return parts
 
     def pieces(self, element: Element) -> Iterator[str]:
@@ -159,7 +169,8 @@ class _Page:
                 self._own_chars[parent] += self._own_chars[element]
 
     def _children(self, element: Element) -> list[Element]:
-        return [item for item in element.content if isinstance(item, Element) and item in self._articles]
+        """The child elements that are not furniture."""
+        return [item for item in element.content if item in self._articles]
 
     def _merit(self, element: Element) -> float:
         """The sum of the children's densities. Text outside any child block is one more child."""
@@ -189,28 +200,31 @@ class _Page:
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         if element.tag == "form" or words & _FURNITURE_WORDS:
             return True
-        return (element.tag == "header" or "header" in words) and not self._articles[element.parent]
+        is_in_article = self._articles[element.parent] or words & _ARTICLE_WORDS
+        return (element.tag == "header" or "header" in words) and not is_in_article
+
+    def _is_mostly_links(self, element: Element) -> bool:
+        return 2 * self._counts[element].link_chars >= self._counts[element].chars
 
     def _is_link_list(self, element: Element) -> bool:
-        counts = self._counts[element]
-        is_mostly_links = 3 * counts.link_chars > 2 * counts.chars
-        is_box = element.tag in BLOCKS and element.tag != "p" and element.tag not in HEADINGS
-        return is_box and is_mostly_links and self._density[element] <= self._threshold
-
-    def _continues(self, sibling: Element, part: Element, comes_before: bool) -> bool:
-        """Whether a sibling is the article's missing title, or dense and built like the part."""
-        counts = self._counts[sibling]
-        if 2 * counts.link_chars > counts.chars:
+        is_sparse = self._density[element] <= self._threshold
+        return element.tag in _BOXES and is_sparse and self._is_mostly_links(element)
+
+    def _is_title(self, element: Element) -> bool:
+        return "h1" in self._landmarks[element] and not self._is_mostly_links(element)
+
+    def _continues(self, sibling: Element, part: Element) -> bool:
+        """Whether a sibling is dense and built like the part, or a paragraph under their title."""
+        if self._density[sibling] < self._threshold or self._is_mostly_links(sibling):
             return False
-        if sibling.tag == "h1":
-            return comes_before and "h1" not in self._landmarks[part]
-        is_alike = sibling.tag == part.tag and sibling.attributes == part.attributes
+        if sibling.tag in _PARTS:
+            return "h1" in self._landmarks[part.parent] - self._landmarks[part]
         is_named = part.tag == "section" or bool(part.attributes)
-        return is_alike and is_named and self._density[sibling] >= self._threshold
+        return is_named and (sibling.tag, sibling.attributes) == (part.tag, part.attributes)
 
 
 def _is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
+    return not {element.tag, element.attributes.get("role")}.isdisjoint(["article", "main"])
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
