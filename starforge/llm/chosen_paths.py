@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, pairwise
 
 import numpy as np
@@ -25,6 +25,9 @@ _SKETCH_MISSES = 1e-6
 
 _TOKENS_PER_BRANCH = 2
 
+# Unrelated documents share less than this, so they rarely agree on a token.
+_BACKGROUND_SIMILARITY = 0.1
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -33,9 +36,7 @@ class ChosenPaths:
     Documents are linked if at least ``min_percent`` of the union of their shingles is shared. A
     node of more than ``leaf_size`` documents branches, up to ``max_depth`` times. Enough trees are
     grown that a pair at the threshold meets with probability ``recall`` even if it has to go all
-    the way down; most pairs stop after one branch and are all but certain to meet. Each further
-    level divides the crowding from frequent shingles by about a hundred, so raise ``max_depth`` to
-    4 beyond some hundred million documents and to 5 beyond some ten billion.
+    the way down; most pairs stop after one branch and are all but certain to meet.
     """
 
     shingle_words: int = 5
@@ -50,6 +51,12 @@ class ChosenPaths:
         if min(self.shingle_words, self.leaf_size, self.max_depth) < 1:
             raise ValueError("shingle_words, leaf_size and max_depth must be positive")
 
+    def deep_enough_for(self, n_documents: int) -> ChosenPaths:
+        """The same join, with more levels if so many unrelated documents would crowd the last."""
+        thinning = _BACKGROUND_SIMILARITY**-_TOKENS_PER_BRANCH
+        needed = math.ceil(math.log(max(n_documents, 1) / self.leaf_size, thinning))
+        return replace(self, max_depth=max(self.max_depth, needed))
+
     @property
     def n_trees(self) -> int:
         """The fewest trees that reach the recall, given that all draw on the same signature."""

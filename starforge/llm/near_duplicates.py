@@ -44,6 +44,7 @@ def find_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    join = join.deep_enough_for(texts.count())
     destination = scratch_path(spark, "near_duplicates")
     with scratch_scope(spark):
         sketched = add_text_columns(texts, "text", join.sketch, SKETCH_COLUMNS).drop("text")
@@ -57,9 +58,9 @@ def find_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
         labelled = _with_component(sets, _components(sets, texts, join))
         everyone = lookup(sketched, labelled.select(*_EQUAL_SETS, "component"), _EQUAL_SETS)
         component = F.expr("IF(doc_id IS NULL, NULL, coalesce(component, doc_id))")
-        kept = component.eqNullSafe(F.col("doc_id"))
-        result = everyone.select("doc_id", "n_shingles", component, kept)
-        return PARQUET.save(result.toDF("doc_id", "n_shingles", "component_id", "kept"), destination)
+        kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+        result = everyone.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+        return PARQUET.save(result, destination)
 
 
 def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -86,8 +87,8 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
     components = smallest_reachable(_confirmed_links(proposed, texts, join))
 
     in_leaves = _with_component(neighbours.where("NOT is_block"), components)
-    in_tiles = _tiles(_with_component(crowds, components), join.leaf_size)
-    members = union_all(rows.select("node", *_MEMBER, "component") for rows in (in_leaves, in_tiles))
+    in_tiles = deal_into_tiles(_with_component(crowds, components), join.leaf_size)
+    members = union_all([in_leaves, in_tiles]).select("node", *_MEMBER, "component")
     unsettled = _by_node(members).mapInArrow(join.find_unsettled, "members array<bigint>")
     doubtful = _with_component(_members_of(unsettled), components)
     merged = smallest_reachable(_confirmed_links(doubtful, texts, join))
@@ -128,7 +129,7 @@ def _proposals(neighbours: DataFrame, join: ChosenPaths) -> DataFrame:
     return pairs.select(F.sort_array(F.array("doc_id", "partner")).alias("members"))
 
 
-def _tiles(crowds: DataFrame, leaf_size: int) -> DataFrame:
+def deal_into_tiles(crowds: DataFrame, leaf_size: int) -> DataFrame:
     """Deal crowded nodes into tiles, so that any two members of different components share one.
 
     The strays, which are outside a node's largest component, fill the first blocks and that
