@@ -1,4 +1,4 @@
-"""Finding benchmark text in a training corpus, so that a model is not tested on what it has read."""
+"""Finding benchmark text in a corpus, so that no model is tested on what it was trained on."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.frames import union_all
 from starforge.llm.arrays import as_lists, bounds_of, sum_lists
-from starforge.llm.batches import Columns, add_fields, add_text_columns
+from starforge.llm.batches import Columns, add_text_columns
 from starforge.llm.words import NOT_ALPHANUMERIC, Words
 from starforge.llm.wu_manber import WuManber
 from starforge.operators.joins import lookup
@@ -128,4 +128,4 @@ def _search_in_passes(documents: DataFrame, shards: Iterator[_Shard]) -> DataFra
     row = F.col("row")
     for name in ("hit_words", "item_ids"):
         row = row.withField(name, F.coalesce(name, F.array()))
-    return add_fields(rows, row, rows.columns)
+    return rows.select(row.alias("row")).select("row.*")
