@@ -2,7 +2,7 @@
 
 See Panigrahy et al., "Heuristics for Vector Bin Packing" (2011). One sequence is open at a time. Of
 the pieces that fit, it takes the one whose demands have the greatest weighted dot product with the
-room that is left, so a sequence that is short of one resource prefers pieces that need little of it.
+room that is left. A sequence that is short of one resource thus prefers pieces that need little.
 """
 
 from __future__ import annotations

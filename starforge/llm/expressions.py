@@ -26,7 +26,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def double(totals: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals,
+            lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))),
         )
 
     def steps(bound: Column) -> Column:

@@ -21,7 +21,9 @@ from starforge.llm.batches import byte_lengths, slice_bounds
 from starforge.llm.bin_packing import Limits, Piece, pack
 from starforge.llm.tokenizing import CachingTokenizer
 
-_NUMBERS = ("example_id", "start", "length", "example_tokens", "loss_tokens", "sequence_id", "offset")
+_NUMBERS = (
+    "example_id", "start", "length", "example_tokens", "loss_tokens", "sequence_id", "offset"
+)
 _PIECES = pa.schema(
     {**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "loss_mask": pa.binary()}
 )

@@ -83,7 +83,8 @@ def parse(html: str) -> list[Element]:
             _close(unclosed, *_IMPLIED_ENDS[tag])
         del unclosed[_MAX_DEPTH:]
         written = markup["attributes"]
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        named = _ATTRIBUTE.findall(written)
+        attributes = {name.lower(): value.strip("\"'") for name, value in named}
         elements.append(Element(tag, attributes, unclosed[-1]))
         unclosed[-1].content.append(elements[-1])
         is_empty = tag in _VOID or (written.endswith("/") and tag not in BLOCKS and tag != "a")

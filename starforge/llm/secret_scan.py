@@ -108,7 +108,9 @@ def find_secrets(
     secrets = F.transform(
         F.sort_array(F.concat(*found)),
         lambda each: F.struct(
-            kinds[each["rank"]].alias("kind"), each["start"].alias("start"), each["end"].alias("end")
+            kinds[each["rank"]].alias("kind"),
+            each["start"].alias("start"),
+            each["end"].alias("end"),
         ),
     )
     return add_fields(documents, F.struct(secrets.alias("secrets")), ["secrets"])

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from starforge.llm.arrays import as_lists, bounds_of
 from starforge.llm.batches import byte_lengths, slices
 
-_MAX_CACHE_BYTES = 32 * 2**20
+MAX_CACHE_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 64
 
 
@@ -55,7 +55,7 @@ class CachingTokenizer:
         texts = texts.fill_null("")
         if not self._can_cut:
             return self._encode_whole(texts)
-        if self._chunks.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
+        if self._chunks.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._forget()
 
         chunks, chunk_bounds = self._cut(texts)
@@ -92,7 +92,8 @@ class CachingTokenizer:
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Many chunks go into one call, and the widths of the tokens say where each one ends."""
         texts = chunks.to_numpy(zero_copy_only=False).tolist()
-        groups = (texts[at : at + _CHUNKS_PER_CALL] for at in range(0, len(texts), _CHUNKS_PER_CALL))
+        starts = range(0, len(texts), _CHUNKS_PER_CALL)
+        groups = (texts[start : start + _CHUNKS_PER_CALL] for start in starts)
         found = (self._ids_of(group, is_pretokenized=True) for group in groups)
         ids = np.fromiter(chain.from_iterable(found), np.uint32)
         ends = bounds_of(self._widths[ids])
@@ -115,7 +116,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
     alterations = [
         definition.get("normalizer"),
         splitter.get("add_prefix_space"),
-        *map(model.get, ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"]),
+        *map(model.get, ["dropout", "unk_token"]),
+        *map(model.get, ["continuing_subword_prefix", "end_of_word_suffix"]),
         *[token["lstrip"] or token["rstrip"] for token in definition.get("added_tokens", [])],
     ]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

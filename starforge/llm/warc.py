@@ -54,7 +54,7 @@ def write_warc(
     The chunks of a record must follow each other in one partition, as they do when they come from
     ``pages_as_chunks`` or ``read_warc``, filtered or not; otherwise the job fails. A new archive
     is begun once one has ``max_archive_bytes``. The returned list is also saved in the folder as
-    ``_archives``, whose ``_SUCCESS`` file says that the folder is complete.
+    ``_archives/list``, whose ``_SUCCESS`` file says that the folder is complete.
     """
     folder = Folder(chunks.sparkSession, destination)
     if folder.names():
@@ -114,7 +114,8 @@ def pages_as_chunks(
     )
     last = F.greatest(F.ceil(F.length(stored) / chunk_bytes) - 1, F.lit(0)).cast("int")
     pieces = F.transform(
-        F.sequence(F.lit(0), last), lambda at: F.substring(stored, at * chunk_bytes + 1, chunk_bytes)
+        F.sequence(F.lit(0), last),
+        lambda at: F.substring(stored, at * chunk_bytes + 1, chunk_bytes),
     )
     headed = records.select("record_id", warc_head, http_head, last, pieces)
     cut = headed.toDF("record_id", "warc_head", "http_head", "last", "pieces").select(

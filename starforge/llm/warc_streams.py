@@ -11,10 +11,10 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from starforge.sinks.copies import locate
 
 CHUNKS = pa.schema(
     {
@@ -50,7 +50,7 @@ def read_archives(paths: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
     """The ``CHUNKS`` of the archives in the column ``path``, in batches of a bounded size."""
     rows, size = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in paths):
-        files, name = _locate(path)
+        files, name = locate(path)
         try:
             with io.BufferedReader(files.open_input_stream(name)) as archive:
                 for chunk, n_bytes, digest in read_chunks(archive, chunk_bytes):
@@ -109,7 +109,7 @@ def write_archives(
         for batch in chain([first], batches)
         for row in zip(*(batch[name].to_numpy(zero_copy_only=False) for name in Chunk._fields))
     )
-    files, root = _locate(folder)
+    files, root = locate(folder)
     written = []
     for number, opening in enumerate(chunks):
         name = f"part-{first['task'][0].as_py():05d}-{number:04d}.warc.gz"
@@ -175,8 +175,3 @@ def _agrees(head: str, digest: bytes) -> bool:
         return True
     is_partial = _field(head, "WARC-Truncated") or _field(head, "WARC-Segment-Number")
     return _field(head, "WARC-Type") == "revisit" or bool(is_partial)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path as Hadoop writes it, and the path within that."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
