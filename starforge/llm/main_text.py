@@ -37,6 +37,7 @@ _FURNITURE_WORDS = frozenset(
 # A header is furniture too, unless it lies in the article or is named with one of these.
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Blocks that are parts of an article and never a whole one.
@@ -45,7 +46,7 @@ _PARTS = HEADINGS | set("blockquote dd dl dt figure li ol p pre table tbody thea
 # Blocks in which a page gathers links: share buttons, related articles and the like.
 _BOXES = frozenset("div dl ol section table td ul".split())
 
-# A density sum counts so many times where the page itself says that its article is.
+# A density sum counts so many times inside a labelled article, or beside the page's title.
 _LABEL_WEIGHT = 4
 
 
@@ -53,7 +54,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of the whole ``html``, without markup and page furniture.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
-    are joined in page order by line feeds. Of two equally dense elements the earlier one wins.
+    are joined in page order by line feeds. One ``br`` is white space, and two in a row end a block.
+    Of two equally dense elements the earlier one wins.
 
     A null or empty page, and one without an article, gives empty text. Every row stays, repeated
     or not, and a column that is already called ``text`` is replaced. Nothing is shuffled.
@@ -68,8 +70,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(parse(html))
-    pieces = (piece for part in page.article() for piece in page.pieces(part))
-    blocks = (" ".join(block.split()) for block in "".join(pieces).split("\n"))
+    text = "".join(piece for part in page.article() for piece in page.pieces(part))
+    blocks = (" ".join(block.split()) for block in re.split(r"\n|\r\s*\r", text))
     return "\n".join(filter(None, blocks))
 
 
@@ -136,13 +138,13 @@ class _Page:
         return parts
 
     def pieces(self, element: Element) -> Iterator[str]:
-        """The text under an element, with a line feed at each end of a block and nowhere else."""
-        edge = "\n" if element.tag in BLOCKS else " " if element.tag == "br" else ""
-        yield edge
+        """The text under an element. Line feeds stand for block ends, and returns for ``br``."""
+        edge = "\n" if element.tag in BLOCKS else ""
+        yield "\r" if element.tag == "br" else edge
         if element in self._articles and not self._is_link_list(element):
             for item in element.content:
                 if isinstance(item, str):
-                    yield item.replace("\n", " ")
+                    yield item.replace("\n", " ").replace("\r", " ")
                 else:
                     yield from self.pieces(item)
         yield edge
@@ -176,14 +178,12 @@ class _Page:
         """The sum of the children's densities. Text outside any child block is one more child."""
         if element.tag not in BLOCKS and self._own_chars[element]:
             return 0.0
-        blocks = (
-            child
-            for child in self._children(element)
-            if child.tag in BLOCKS or not self._own_chars[child]
-        )
+        children = self._children(element)
+        blocks = (each for each in children if each.tag in BLOCKS or not self._own_chars[each])
         loose = Counts(self._own_chars[element]).density(self._link_share)
-        total = loose + sum(self._density[child] for child in blocks)
-        return total * (_LABEL_WEIGHT if self._articles[element] else 1)
+        total = loose + sum(self._density[block] for block in blocks)
+        is_labelled = self._articles[element] or {"h1", "p"} <= {each.tag for each in children}
+        return total * (_LABEL_WEIGHT if is_labelled else 1)
 
     def _is_furniture(self, element: Element) -> bool:
         attributes, landmarks = element.attributes, self._landmarks[element]
@@ -192,12 +192,12 @@ class _Page:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             return True
 
-        # A form, or a class such as "has-sidebar", may also wrap the whole article.
+        # A form, or a class such as "sidebar-left", may also wrap the whole article.
         is_large = 2 * self._counts[element].chars > self._whole.chars
         if "main" in landmarks or ("h1" in landmarks and (is_large or "article" in landmarks)):
             return False
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_MODIFIER.sub("", names))}
         if element.tag == "form" or words & _FURNITURE_WORDS:
             return True
         is_in_article = self._articles[element.parent] or words & _ARTICLE_WORDS

@@ -28,6 +28,8 @@ LAYOUTS = {
     "form": """<form>{menu}<div>{title}{first}<form>{other}<input></form>{rest}</div></form>""",
     "teasers": """<article><a href="/">{other}</a></article><div>{title}{first}{rest}</div>
         <article><h2><a href="/">Next</a></h2><p>Short.</p></article>""",
+    "lead apart": """{menu}<div><header class="post-header">{title}</header>{first}
+        <div class="b">{rest}</div></div>{menu}""",
     "title apart": """{menu}<div class="a"><div class="entry-header">{title}</div>
         <div class="b">{first}{rest}</div></div>{menu}""",
 }
@@ -59,6 +61,10 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<article><h2>a</h3><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ('<p>a<span hidden>x</span><svg><path/></svg><p style="display: none">x<p>b', "a\nb"),
         ("plain text", "plain text"),
+        ("<td>a\r\n\r\nb<br>c<br>\n<br>d", "a b c\nd"),
+        (f"<div><h1>Title</h1><p>A short text</div><div>Unlabelled small print</div>{MENU}",
+         "Title\nA short text"),
+        ('<div class="post has-comments"><p>a</div><div class="comments"><p>longer talk', "a"),
         ("<p>cut off <a hre", "cut off"),
         (f"<nav>{MENU}</nav><footer>only furniture</footer>", ""),
         (MENU, ""),
