@@ -1,4 +1,4 @@
-"""Copying written tables byte for byte, on the executors."""
+"""Copying written CSV tables on the executors."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from starforge.parallel import for_each
 from starforge.sinks.folders import Folder
+from starforge.sinks.formats import CSV
 from starforge.sinks.table_set import COMPLETE_MARKER
 
 # This code travels with the tasks, so executors do not need this package installed.
@@ -23,8 +25,15 @@ _BUFFER_BYTES = 4 * 2**20
 
 
 def copy_tables(spark: SparkSession, targets: Mapping[str, str]) -> None:
-    """Copy the part files of each folder into its new target, and then mark that as complete."""
+    """Copy the part files of each folder into its new target, and then mark that as complete.
+
+    Files are copied byte for byte. On a file system that only Spark can open, their rows are.
+    """
     folders = [(Folder(spark, source), Folder(spark, target)) for source, target in targets.items()]
+    if not all(_arrow_can_open(folder.uri) for pair in folders for folder in pair):
+        for_each(spark, targets, lambda source: CSV.write(CSV.read(spark, source), targets[source]))
+        return
+
     files = []
     for source, target in folders:
         uris = {"source": source.uri, "target": target.uri}
@@ -41,6 +50,15 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
+def _arrow_can_open(uri: str) -> bool:
+    try:
+        files, path = locate(uri)
+        files.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

@@ -84,7 +84,7 @@ class Publication:
         return self
 
     def publish_copy(self, other: Publication, names: Iterable[str]) -> Publication:
-        """Publish tables of another publication byte for byte, in place of the earlier set."""
+        """Publish tables of another publication unchanged, in place of the earlier set."""
         folders, tables, draft = other.folders(), other.tables(names), self.draft(unique_name())
         copy_tables(self._spark, {folders[name]: f"{draft.root}/{name}" for name in tables})
         self.commit(draft, {name: table.schema for name, table in tables.items()})

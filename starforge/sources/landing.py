@@ -76,8 +76,8 @@ class Landing:
 
     def require_accepted(self, layout: Layout) -> Landing:
         """Fail unless there is a file, and every file has all the columns of the source."""
-        verdict = F.min(F.struct("accepted", "url", "missing_columns"))
-        worst = check_headers(self.files, [layout], self.sep).agg(verdict).first()[0]
+        first_fault = F.min(F.struct("accepted", "url", "missing_columns"))
+        worst = check_headers(self.files, [layout], self.sep).agg(first_fault).first()[0]
         if worst is None:
             raise MissingColumnsError(f"{layout.name} has no file with a header")
         if not worst.accepted:

@@ -23,6 +23,7 @@ from starforge.errors import MissingColumnsError
 from starforge.frames import constant_rows, empty_table, union_all
 from starforge.functions.delimited import SEPARATOR
 from starforge.operators.joins import matches
+from starforge.parallel import for_each
 from starforge.sinks.scratch import materialize
 from starforge.sinks.versioned import Batch, VersionedTable
 from starforge.sources.csv_files import land_csv_files
@@ -123,7 +124,7 @@ class Arrivals:
         checked = check_headers(landed.files, self.layouts.values(), self.sep)
         problem = F.expr("IF(unclosed, 'unclosed_quote', problem) AS problem")
         files = checked.select("file_id", "source_name", "url", problem, "header_text")
-        files = materialize(files, "verdicts")
+        files = materialize(files, "checked_files")
 
         accepted = Landing(files.where("problem IS NULL"), landed.records, self.sep)
         sources = [name for (name,) in accepted.files.select("source_name").distinct().collect()]
@@ -136,8 +137,9 @@ class Arrivals:
 
     def _read_parquet(self, source: str, paths: Sequence[str]) -> _Intake:
         layout, alike = self.layouts[source], defaultdict(list)
-        for path in paths:
-            alike[_parquet_schema(self.spark, path)].append(path)
+        schemas = for_each(self.spark, paths, lambda path: _parquet_schema(self.spark, path))
+        for path, schema in schemas.items():
+            alike[schema].append(path)
 
         tables, problems = [], dict.fromkeys(alike.pop(None, []), "not_parquet")
         for group in alike.values():
@@ -146,9 +148,9 @@ class Arrivals:
             except MissingColumnsError:
                 problems |= dict.fromkeys(group, "missing_columns")
 
-        verdicts = [(source, path, problems.get(path)) for path in paths]
+        findings = [(source, path, problems.get(path)) for path in paths]
         columns = dict.fromkeys(["source_name", "url", "problem"], "string")
-        files = constant_rows(self.spark, verdicts, **columns)
+        files = constant_rows(self.spark, findings, **columns)
         rows = union_all([empty_table(self.spark, layout.possible_schema), *tables])
         return _Intake(
             {source: rows} if tables else {},

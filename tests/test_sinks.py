@@ -132,6 +132,12 @@ def test_plain_readers_find_the_last_complete_edition_at_a_fixed_address(spark,
     assert (tmp_path / "neighbour.csv").read_text() == "kept"
 
 
+def test_a_root_may_lie_on_a_file_system_that_only_spark_can_open(spark, tmp_path, numbers):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./out", tmp_path.as_uri())
+    Publication(spark, "viewfs://store/out/root").publish({"a": numbers(1, None)})
+    assert_rows(CSV.read(spark, f"{tmp_path}/root/a.csv"), [("1",), (None,)])
+
+
 def test_two_writers_cannot_both_follow_one_manifest(spark, tmp_path):
     first, second = Manifests(spark, str(tmp_path)), Manifests(spark, str(tmp_path))
     start = second.latest()
