@@ -18,7 +18,7 @@ from starforge.llm.batches import Columns, whole_groups
 from starforge.llm.shingles import SIGNATURE_SIZE, linked_labels, shingle_sets, signatures
 
 SKETCH_COLUMNS = "n_shingles bigint, fingerprint bigint, sketch binary, paths array<array<int>>"
-NEIGHBOUR_COLUMNS = "nearest bigint, distance bigint, earliest bigint"
+NEIGHBOUR_COLUMNS = "nearest bigint, distance bigint, earliest bigint, spread double"
 
 # How often the sketches of two sets at the threshold may differ too much for them to be compared.
 _SKETCH_MISSES = 1e-6
@@ -93,7 +93,8 @@ class ChosenPaths:
         """The members whose sketch is close to another in their node, with ``NEIGHBOUR_COLUMNS``.
 
         ``nearest`` is the closest of those, at ``distance``. ``earliest`` is the smallest id among
-        those that are more likely linked than not, if there are any.
+        those that are more likely linked than not, if there are any. ``spread`` is the mean
+        distance from the node's members, counting none as further than ``max_distance``.
         """
         for batch in whole_groups(leaves, "node"):
             first, second, distances = self._close_pairs(batch)
@@ -105,11 +106,16 @@ class ChosenPaths:
             likely = distances <= self.likely_distance
             np.minimum.at(earliest, member[likely], other[likely])
 
+            node_sizes = np.diff(run_bounds(batch["node"].to_numpy()))
+            closeness = np.bincount(member, self.max_distance - distances, minlength=size)
+            spread = self.max_distance - closeness / np.repeat(node_sizes, node_sizes)
+
             close = np.unique(member)
             found = {
                 "nearest": ids.take(nearest[close] % size),
                 "distance": nearest[close] // size,
                 "earliest": ids.take(pa.array(earliest[close], mask=earliest[close] == size)),
+                "spread": spread[close],
             }
             kept = batch.take(close)
             yield pa.record_batch({**dict(zip(kept.column_names, kept.columns)), **found})

@@ -5,25 +5,25 @@ The method follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 1. Each text becomes a MinHash signature. Documents with equal sets go on as one.
 2. In each of several independent trees, a node that is too large selects tokens of the signature,
    and its documents branch by their values. Small nodes are compared exhaustively, by sketches.
-3. Each document's two most promising neighbours are confirmed on full sets. That joins nearly all
-   of a group of copies, at a cost in proportion to its size.
+3. Each document's few most promising partners are confirmed on full sets. That joins nearly all of
+   a group of copies, at a cost in proportion to its size.
 4. Whatever is still close in some node but lies in different components is confirmed as well.
 
-A node that is still too large at the last level, as in a huge group of copies, is cut into blocks.
-In step 4 every block that holds strays meets every other block, so no link is lost and no task sees
-more than two blocks. Only the texts of documents that have a neighbour are moved more than once.
+A node that is still too large at the last level is cut into blocks without losing any link; see
+``crowds``. Only the texts of documents that have a neighbour are moved more than once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.frames import union_all
 from starforge.llm.batches import add_text_columns
 from starforge.llm.chosen_paths import NEIGHBOUR_COLUMNS, SKETCH_COLUMNS, ChosenPaths
+from starforge.llm.crowds import deal_into_tiles, random_block, with_hubs, without_loners
 from starforge.operators.components import smallest_reachable
-from starforge.operators.joins import lookup, with_match, without_match
+from starforge.operators.joins import lookup, matches, with_match, without_match
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.scratch import materialize, scratch_path, scratch_scope
 
@@ -86,8 +86,9 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
     proposed = _members_of(_proposals(neighbours, join)).withColumn("component", F.col("doc_id"))
     components = smallest_reachable(_confirmed_links(proposed, texts, join))
 
-    in_leaves = _with_component(neighbours.where("NOT is_block"), components)
-    in_tiles = deal_into_tiles(_with_component(crowds, components), join.leaf_size)
+    in_leaves = _with_component(neighbours.where("crowd IS NULL"), components)
+    crowds = materialize(_with_component(without_loners(crowds, texts, join), components), "crowds")
+    in_tiles = deal_into_tiles(crowds, join.leaf_size)
     members = union_all([in_leaves, in_tiles]).select("node", *_MEMBER, "component")
     unsettled = _by_node(members).mapInArrow(join.find_unsettled, "members array<bigint>")
     doubtful = _with_component(_members_of(unsettled), components)
@@ -112,48 +113,30 @@ def _grow_trees(sets: DataFrame, join: ChosenPaths) -> tuple[DataFrame, DataFram
 
 def _neighbours(leaves: DataFrame, crowds: DataFrame, join: ChosenPaths) -> DataFrame:
     """Compare within the small nodes, and within random blocks of the crowded ones."""
-    block = _block(F.ceil(F.col("size") / join.leaf_size))
-    members = leaves.select("node", *_MEMBER, F.lit(False).alias("is_block")).union(
-        crowds.select(F.xxhash64("node", block), *_MEMBER, F.lit(True))
+    block = random_block(F.ceil(F.col("size") / join.leaf_size))
+    members = leaves.select("node", *_MEMBER, F.lit(None).cast("bigint").alias("crowd")).union(
+        crowds.select(F.xxhash64("node", block), *_MEMBER, "node")
     )
     columns = ", ".join(f"{name} {kind}" for name, kind in members.dtypes)
     return _by_node(members).mapInArrow(join.find_neighbours, f"{columns}, {NEIGHBOUR_COLUMNS}")
 
 
 def _proposals(neighbours: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Each document with its nearest and with its earliest likely neighbour over all trees."""
-    likely = neighbours.where(F.col("distance") <= join.likely_distance)
-    nearest = F.min(F.struct("distance", "nearest"))["nearest"]
-    partners = likely.groupBy("doc_id").agg(F.array(nearest, F.min("earliest")).alias("partners"))
-    pairs = partners.select("doc_id", F.explode("partners").alias("partner"))
-    return pairs.select(F.sort_array(F.array("doc_id", "partner")).alias("members"))
+    """Cells of documents with a partner that they chose over all trees.
 
-
-def deal_into_tiles(crowds: DataFrame, leaf_size: int) -> DataFrame:
-    """Deal crowded nodes into tiles, so that any two members of different components share one.
-
-    The strays, which are outside a node's largest component, fill the first blocks and that
-    component the others. A tile is two blocks, at least one of them of strays.
+    Each chooses its nearest and its earliest likely neighbour, and the best hub of its crowds.
     """
-    sizes = crowds.groupBy("node", "component").count()
-    n_stray_blocks = F.ceil((F.sum("count") - F.max("count")) / leaf_size)
-    layouts = sizes.groupBy("node").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        n_stray_blocks.alias("n_stray_blocks"),
-        (n_stray_blocks + F.ceil(F.max("count") / leaf_size)).alias("n_blocks"),
-    )
-    members = crowds.join(layouts.where("n_stray_blocks > 0"), "node")
-
-    is_stray, strays = F.col("component") != F.col("largest"), F.col("n_stray_blocks")
-    own = F.when(is_stray, _block(strays)).otherwise(strays + _block(F.col("n_blocks") - strays))
-    others = F.sequence(F.lit(0), F.when(is_stray, F.col("n_blocks")).otherwise(strays) - 1)
-    dealt = members.withColumn("own", own).withColumn("other", F.explode(others))
-    tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.withColumn("node", tile)
-
-
-def _block(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node", "doc_id"), n_blocks)
+    is_likely = F.col("distance") <= join.likely_distance
+    nearest = F.min(F.when(is_likely, F.struct("distance", "nearest")))["nearest"]
+    partners = F.array_distinct(F.array(nearest, F.min("earliest"), F.min("hub")["doc_id"]))
+    chosen = with_hubs(neighbours).groupBy("doc_id").agg(partners.alias("partners"))
+    pairs = chosen.select("doc_id", F.explode("partners").alias("node")).where("node <> doc_id")
+    pairs = materialize(pairs, "proposals")
+
+    counted = matches(pairs, pairs.groupBy("node").count(), ["node"])
+    cells = counted.groupBy("node", random_block(F.ceil(F.col("count") / join.leaf_size)))
+    members = F.sort_array(F.array_append(F.collect_list("doc_id"), F.col("node")))
+    return cells.agg(members.alias("members")).select("members")
 
 
 def _by_node(members: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starforge.llm import near_duplicates
 from starforge.llm.chosen_paths import ChosenPaths
-from starforge.llm.near_duplicates import (
-    deal_into_tiles,
-    drop_near_duplicates,
-    find_near_duplicates,
-)
+from starforge.llm.crowds import deal_into_tiles
+from starforge.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -96,6 +94,23 @@ def test_tiles_are_small_and_bring_all_different_components_together(spark):
     assert met >= {(a, b) for a, b in combinations(range(540), 2) if components[a] != components[b]}
 
 
+def test_a_star_of_copies_and_a_template_need_no_tiles(spark, monkeypatch):
+    """The copies are linked with their original only, and the template's pages with nothing."""
+    chance, n_dealt = random.Random(2), []
+    original, template = numbered(0, 200), numbered(1000, 1170)
+    texts = [edited(chance, original, 18) for _ in range(1500)] + [original]
+    texts += [f"{template} {numbered(at, at + 30)}" for at in range(2000, 47_000, 30)]
+
+    def deal_and_count(crowds, leaf_size):
+        n_dealt.append(deal_into_tiles(crowds, leaf_size).count())
+        return deal_into_tiles(crowds, leaf_size)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", deal_and_count)
+    found = find_near_duplicates(documents(spark, texts), ChosenPaths(shingle_words=1))
+    assert [row.component_id for row in by_id(found)] == [0] * 1501 + list(range(1501, 3001))
+    assert n_dealt == [0]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(5, "a b"), *[(-3, "A\tb")] * 2, *[(None, "a b")] * 2, (1, None), (2, None)]
     given = with_clashes(table(spark, rows, "doc_id bigint, text string"), "row", "place", "kept")
