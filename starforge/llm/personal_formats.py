@@ -35,7 +35,8 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
 
     ``day_first`` says how a date such as 01/07/2021 is read when it is valid in both orders.
     """
-    slashed = ["MM/dd/yyyy", "dd/MM/yyyy"][:: -1 if day_first else 1]
+    order = -1 if day_first else 1
+    padded, unpadded = ["MM/dd/yyyy", "dd/MM/yyyy"][::order], ["M/d/yyyy", "d/M/yyyy"][::order]
     month = f"(?:{'|'.join(_MONTHS)})"
     return (
         Format("email", _EMAIL, _email_fields, _write_email),
@@ -48,7 +49,8 @@ def formats(day_first: bool = False) -> tuple[Format, ...]:
         _date_format("[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
         _date_format("[0-9]{4}/[0-9]{2}/[0-9]{2}", "yyyy/MM/dd"),
         _date_format(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "dd.MM.yyyy"),
-        *[_date_format("[0-9]{2}/[0-9]{2}/[0-9]{4}", form) for form in slashed],
+        *[_date_format("[0-9]{2}/[0-9]{2}/[0-9]{4}", form) for form in padded],
+        *[_date_format("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", form) for form in unpadded],
         _date_format(f"[1-9][0-9]? {month} [0-9]{{4}}", "d MMMM yyyy"),
         _date_format(f"{month} [1-9][0-9]?, [0-9]{{4}}", "MMMM d, yyyy"),
     )

@@ -32,8 +32,8 @@ def pseudonymize(
     codes and e-mail domains stay. Text that fails its format's validation stays too.
 
     ``restore`` runs the permutation backwards. It gives back the text, except that the names of
-    e-mail addresses are in lower case and that a slashed date which was not in the order of
-    ``day_first`` may be misread. Whoever sees the key, or the query's plan, can restore.
+    e-mail addresses are in lower case, and that a slashed date may gain leading zeros or, if it was
+    not in the order of ``day_first``, be misread. Whoever sees the key or the plan can restore.
 
     A null or empty text stays as it is and has no pseudonyms. Every row stays, repeated or not,
     and a column that is already called ``pseudonyms`` is replaced. Nothing is shuffled.

@@ -79,11 +79,12 @@ def test_every_kind_becomes_another_valid_value_and_is_restored(spark):
 
 def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     texts = ["4111111111111111", "4111-1111-1111-1111", "+1 (269) 555-3296", "269.555.3296"]
-    texts += ["2021-07-01", "01/07/2021", "1 July 2021"]
-    card, dashed, phone, dotted, iso, slashed, spelled = replaced(spark, texts, day_first=True)
+    texts += ["2021-07-01", "01/07/2021", "1/7/2021", "1 July 2021"]
+    card, dashed, phone, dotted, iso, *slashed, spelled = replaced(spark, texts, day_first=True)
     assert card == digits(dashed) and digits(phone) == "1" + digits(dotted)
     day = datetime.fromisoformat(iso)
-    assert day == datetime.strptime(slashed, "%d/%m/%Y") == datetime.strptime(spelled, "%d %B %Y")
+    assert day == datetime.strptime(spelled, "%d %B %Y")
+    assert all(day == datetime.strptime(each, "%d/%m/%Y") for each in slashed)
     assert replaced(spark, texts[:1], "another key") != [card]
 
 
