@@ -136,11 +136,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read(spark, data_dir, "documents"))
+    return pack_documents(read(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, cutting them to keep padding under 1%, and give a checksum for the ids."""
+def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, cutting them to keep padding under 1%, and add a checksum of the ``ids``."""
     examples = documents_as_examples(documents)
     pieces = pack_examples(examples, _tokenizer_path(tokenizer_dir), END_ID, max_gap=16)
     return pieces.selectExpr(
@@ -151,6 +151,7 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
         "example_tokens AS doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 

@@ -15,7 +15,7 @@ from starforge.llm.chosen_paths import ChosenPaths
 from starforge.llm.decontamination import drop_contaminated
 from starforge.llm.near_duplicates import drop_near_duplicates
 from starforge.llm.quality_classifier import score_quality
-from starforge.llm.queries import MIN_QUALITY, packing_plan, quality_model, read
+from starforge.llm.queries import MIN_QUALITY, pack_documents, quality_model, read
 from starforge.llm.secret_scan import find_secrets, redact_secrets
 from starforge.sinks.scratch import materialize
 
@@ -63,8 +63,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. A null or empty text is its end token."""
-    return packing_plan(docs)
+    """The token ids of every row, in pieces of sequences. A null text is its end token alone."""
+    return pack_documents(docs)
 
 
 def _text_and_row(docs: DataFrame) -> DataFrame:
