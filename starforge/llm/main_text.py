@@ -55,14 +55,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
     are joined in page order by line feeds. One ``br`` is white space, and two in a row end a block.
-    Of two equally dense elements the earlier one wins.
+    Of two equally dense elements the earlier one wins. Bytes that are not UTF-8 become U+FFFD.
 
     A null or empty page, and one without an article, gives empty text. Every row stays, repeated
     or not, and a column that is already called ``text`` is replaced. Nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> Columns:
-        return {"text": [main_text(html or "") for html in htmls.to_pylist()]}
+        encoded = htmls.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return {"text": [main_text(html.decode(errors="replace")) for html in encoded]}
 
     return add_text_columns(pages, "html", extract, "text string")
 
@@ -125,16 +126,13 @@ class _Page:
             return [labelled]
         core = next(element for element in _path_to_body(self._core) if element.tag not in _PARTS)
         parts = [core]
-        for element in list(_path_to_body(core))[:-1]:
-            siblings = self._children(element.parent)
-            earlier = siblings[: siblings.index(element)]
+        for inner in list(_path_to_body(core))[:-1]:
+            siblings = self._children(inner.parent)
+            earlier = siblings[: siblings.index(inner)]
             later = siblings[len(earlier) + 1 :]
-            has_title = any("h1" in self._landmarks[part] for part in parts)
-            titles = [] if has_title else [each for each in earlier if self._is_title(each)][-1:]
-            parts[:0] = [
-                each for each in earlier if each in titles or self._continues(each, element)
-            ]
-            parts += [each for each in later if self._continues(each, element)]
+            title = self._missing_title(earlier, parts)
+            parts[:0] = [each for each in earlier if each is title or self._continues(each, inner)]
+            parts += [each for each in later if self._continues(each, inner)]
         return parts
 
     def pieces(self, element: Element) -> Iterator[str]:
@@ -175,13 +173,16 @@ class _Page:
         return [item for item in element.content if item in self._articles]
 
     def _merit(self, element: Element) -> float:
-        """The sum of the children's densities. Text outside any child block is one more child."""
+        """The sum of the children's densities. Text outside any child block is one more child.
+
+        Children that open with a link, as teasers and signed comments do, add nothing.
+        """
         if element.tag not in BLOCKS and self._own_chars[element]:
             return 0.0
         children = self._children(element)
         blocks = (each for each in children if each.tag in BLOCKS or not self._own_chars[each])
         loose = Counts(self._own_chars[element]).density(self._link_share)
-        total = loose + sum(self._density[block] for block in blocks)
+        total = loose + sum(self._density[block] for block in blocks if not _is_entry(block))
         is_labelled = self._articles[element] or {"h1", "p"} <= {each.tag for each in children}
         return total * (_LABEL_WEIGHT if is_labelled else 1)
 
@@ -210,8 +211,13 @@ class _Page:
         is_sparse = self._density[element] <= self._threshold
         return element.tag in _BOXES and is_sparse and self._is_mostly_links(element)
 
-    def _is_title(self, element: Element) -> bool:
-        return "h1" in self._landmarks[element] and not self._is_mostly_links(element)
+    def _missing_title(self, earlier: list[Element], parts: list[Element]) -> Element | None:
+        """The last ``h1`` among the earlier elements, or else a heading right before the parts."""
+        if any("h1" in self._landmarks[part] for part in parts):
+            return None
+        titles = [each for each in earlier[-1:] if each.tag in HEADINGS]
+        titles += [each for each in earlier if "h1" in self._landmarks[each]]
+        return next((each for each in reversed(titles) if not self._is_mostly_links(each)), None)
 
     def _continues(self, sibling: Element, part: Element) -> bool:
         """Whether a sibling is dense and built like the part, or a paragraph under their title."""
@@ -227,6 +233,19 @@ def _is_article(element: Element) -> bool:
     return not {element.tag, element.attributes.get("role")}.isdisjoint(["article", "main"])
 
 
+def _is_entry(element: Element) -> bool:
+    """Whether the element is a link, outside any paragraph, followed by blocks."""
+    if not any(isinstance(item, Element) and item.tag in BLOCKS for item in element.content):
+        return False
+    first: Element | str | None = element
+    while isinstance(first, Element) and first.tag != "p":
+        if "href" in first.attributes:
+            return True
+        visible = (item for item in first.content if isinstance(item, Element) or item.strip())
+        first = next(visible, None)
+    return False
+
+
 def _path_to_body(element: Element | None) -> Iterator[Element]:
     while element is not None:
         yield element

@@ -46,6 +46,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# A character number that is too long to be one, and perhaps too long for Python to read.
+_ABSURD_NUMBER = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -68,7 +71,7 @@ def parse(html: str) -> list[Element]:
     done = 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
-            unclosed[-1].content.append(unescape(html[done : markup.start()]))
+            unclosed[-1].content.append(_decode(html[done : markup.start()]))
         done = markup.end()
         tag = (markup["tag"] or "").lower()
         if not tag or tag in _OUTERMOST:
@@ -90,10 +93,14 @@ def parse(html: str) -> list[Element]:
         is_empty = tag in _VOID or (written.endswith("/") and tag not in BLOCKS and tag != "a")
         if not is_empty:
             unclosed.append(elements[-1])
-    unclosed[-1].content.append(unescape(html[done:]))
+    unclosed[-1].content.append(_decode(html[done:]))
     return elements
 
 
+def _decode(text: str) -> str:
+    return unescape(_ABSURD_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _close(unclosed: list[Element], tags: Container[str], barriers: Container[str]) -> None:
     """End the innermost open element with one of the tags, unless a barrier lies inside it."""
     for depth in range(len(unclosed) - 1, 0, -1):

@@ -23,6 +23,8 @@ LAYOUTS = {
         <div class="e">Imprint <a href="/">Home</a>""",
     "sections": """<div>{menu}</div><div>{title}<div class="t">{first}</div><div class="x">Buy
         <a href="/">now</a></div><div class="t">{rest}</div></div><div>{menu}</div>""",
+    "thread": """<div><div>{title}<div class="t">{first}{rest}</div></div><div>"""
+    + """<div><a href="/u">Reader</a><p>{other} {other}</p></div>""" * 30,
     "table": """<table><tr><td>{menu}<td>{title}{first}{rest}
         <tr><td><a href="/">Home</a></table>""",
     "form": """<form>{menu}<div>{title}{first}<form>{other}<input></form>{rest}</div></form>""",
@@ -61,6 +63,8 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<article><h2>a</h3><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ('<p>a<span hidden>x</span><svg><path/></svg><p style="display: none">x<p>b', "a\nb"),
         ("plain text", "plain text"),
+        ("<h2>T</h2><div><p>first part<p>second part<p>end", "T\nfirst part\nsecond part\nend"),
+        (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<td>a\r\n\r\nb<br>c<br>\n<br>d", "a b c\nd"),
         (f"<div><h1>Title</h1><p>A short text</div><div>Unlabelled small print</div>{MENU}",
          "Title\nA short text"),
@@ -96,4 +100,6 @@ def test_odd_rows(spark):
     pages = with_clashes(table(spark, rows, "page_id bigint, html string"), "text")
     texts = [row.text for row in by_id(extract_main_text(pages))]
     assert texts == ["", "", "x", "x", "\n".join(["many words"] * 50_000)]
+    damaged = pages.selectExpr("string(X'61FF') AS html")
+    assert extract_main_text(damaged).first().text == "a\N{REPLACEMENT CHARACTER}"
     assert extract_main_text(pages.limit(0)).count() == 0
