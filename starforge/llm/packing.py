@@ -55,7 +55,7 @@ def pack_examples(
 
     Null texts and null parts are empty, so such an example is its end alone. A null ``bears_loss``
     is false. Rows with a null or repeated id are packed like any other, the earlier of two equally
-    good pieces goes first, and other columns are ignored.
+    good pieces goes first, and other columns are ignored. Bytes that are not UTF-8 become U+FFFD.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -72,7 +72,7 @@ def pack_examples(
     parts = F.transform(
         "parts",
         lambda part: F.struct(
-            part["text"].cast("string").alias("text"),
+            F.make_valid_utf8(part["text"].cast("string")).alias("text"),
             F.coalesce(part["bears_loss"], F.lit(False)).alias("bears_loss"),
         ),
     )

@@ -107,6 +107,12 @@ def test_only_the_assistant_bears_loss(spark, path, tokenizer):
     assert (chat.loss_tokens, blank.loss_tokens) == (mask.sum(), 0)
 
 
+def test_bytes_that_are_not_text_are_replaced(spark, path, tokenizer):
+    damaged = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF') AS text")
+    (row,) = pack_examples(documents_as_examples(damaged), path, END).collect()
+    assert tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1]) == "a\N{REPLACEMENT CHARACTER}"
+
+
 def test_null_and_repeated_examples_and_empty_tables(spark, path):
     columns = "example_id bigint, parts array<struct<text: string, bears_loss: boolean>>"
     examples = table(spark, [(None, None), (1, []), (1, []), (2, [None])], columns)

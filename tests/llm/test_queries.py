@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline, on the sample tables and on made-up ones."""
 
 import random
+import zlib
 
 import pytest
 
@@ -41,6 +42,15 @@ def test_both_quality_queries_agree_with_the_labels(spark, sample_dir):
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.9
 
 
+def test_held_out_labels_are_never_learned_from(spark, tmp_path):
+    labels = [(n, int(zlib.crc32(str(n).encode()) % 4 != 2)) for n in range(40)]
+    table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts = ["good" if quality else "BAD!!" for _, quality in labels]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.quality_scores(spark, str(tmp_path)))
+    assert rows == [(n, not quality, 1.0, 1) for n, quality in labels]
+
+
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     """A data folder whose documents 0 to 99 are clean, and whose later ones each have one fault."""

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from starforge.errors import ConflictingWriteError
 from starforge.llm.warc import archived_pages, head_field, pages_as_chunks, read_warc, write_warc
-from starforge.llm.warc_streams import read_chunks
+from starforge.llm.warc_streams import read_chunks, write_archives
 from tests.comparing import assert_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -102,6 +102,14 @@ def test_no_archive_is_written_over_or_from_incomplete_records(spark, tmp_path):
         write_warc(chunks, f"{tmp_path}/b")
 
 
+def test_a_task_that_runs_twice_leaves_each_record_once(spark, tmp_path):
+    chunks = pages_as_chunks(table(spark, [(1, URL, "a"), (2, URL, "b")], PAGES))
+    batches = chunks.selectExpr("*", "0 AS task").toArrow().to_batches()
+    for _ in range(2):
+        list(write_archives(iter(batches), tmp_path.as_uri(), max_archive_bytes=1, level=1))
+    assert_rows(read_warc(spark, str(tmp_path)).select("data"), [(b"a",), (b"b",)])
+
+
 def test_no_pages_give_an_empty_folder(spark, tmp_path):
     assert write_warc(pages_as_chunks(table(spark, [], PAGES)), f"{tmp_path}/a").count() == 0
     assert archived_pages(read_warc(spark, f"{tmp_path}/a")).count() == 0
