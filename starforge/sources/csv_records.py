@@ -35,7 +35,7 @@ def land_lines(files: DataFrame, lines: DataFrame, sep: str) -> Landing:
 
     # Only a header that goes on beyond its file's first block needs the other text to be read.
     opening = lines.where("first_text IS NOT NULL").withColumn("text", F.col("first_text"))
-    going_on = _placed(lines, closed.where("block > 0 AND n_earlier = 0"))
+    going_on = _placed(lines.where("block > 0"), closed.where("block > 0 AND n_earlier = 0"))
     headers = _joined(_placed(opening, closed).union(going_on).where("record_no = 0"))
     found = headers.selectExpr("file_id", "record_text AS header_text", "false AS unclosed").union(
         blocks.where("unclosed AND block = 0").selectExpr("file_id", "''", "true")
