@@ -56,21 +56,15 @@ def university_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_append_and_scan(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    url: str | None = None,
-    table: str = "universities",
-    partition_column: str | None = None,
+    spark: SparkSession, data_dir: str, *, url: str | None = None, table: str = "universities"
 ) -> DataFrame:
     """Load the directory into a relational table twice, and scan it: every row comes back twice.
 
-    Without a JDBC ``url``, a local session uses a new database inside its own process. If the
-    table exists and numbers its rows itself, that ``partition_column`` splits the scan.
+    Without a JDBC ``url``, a local session uses a new database inside its own process.
     """
     rows = read_table(spark, data_dir, UNIVERSITIES).select(*DATA_COLUMNS)
     url = url or embedded_database_url(spark)
-    target = DatabaseTable(spark, url, table, partition_column=partition_column)
+    target = DatabaseTable(spark, url, table, partition_column="name")
     for _ in range(2):
         target.append(rows)
     return target.read(rows.schema)

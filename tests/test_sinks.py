@@ -234,10 +234,11 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path, numbers):
 def test_a_database_keeps_null_and_empty_apart(spark):
     values = [(None, None), ("", []), (" é\n" * 20_000, ["B", None, " a", ""])]
     rows = constant_rows(spark, values, name="string", tags="array<string>")
-    table = DatabaseTable(spark, embedded_database_url(spark), "things")
+    table = DatabaseTable(spark, embedded_database_url(spark), "things", partition_column="name")
     table.append(rows)
     table.append(rows.select("tags", "name"))
     assert_rows(table.read(rows.schema), values * 2)
+    assert table.read().rdd.getNumPartitions() == table.connections
 
 
 def test_a_database_append_is_exactly_once_or_nothing(spark, numbers, monkeypatch):
