@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,21 @@ def add_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFra
     return rows.select(*others, F.inline(F.array(struct)))
 
 
+def with_task_number(
+    batches: Iterator[pa.RecordBatch],
+) -> tuple[int | None, Iterator[pa.RecordBatch]]:
+    """The value of the column ``task``, or None without rows, and all the batches again."""
+    peeked = list(islice(batches, 1))
+
+    def again() -> Iterator[pa.RecordBatch]:
+        # Handing the first batch over, instead of keeping it, lets its memory go.
+        while peeked:
+            yield peeked.pop()
+        yield from batches
+
+    return peeked[0]["task"][0].as_py() if peeked else None, again()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by ``key`` so that no key lies in two of them."""
     unfinished: list[pa.RecordBatch] = []

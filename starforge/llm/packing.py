@@ -7,7 +7,7 @@ lost task is simply run again. At most one sequence per task is left short for w
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starforge.llm.arrays import bounds_of, sum_lists
-from starforge.llm.batches import byte_lengths, slice_bounds
+from starforge.llm.batches import byte_lengths, slice_bounds, with_task_number
 from starforge.llm.bin_packing import Limits, Piece, pack
 from starforge.llm.tokenizing import CachingTokenizer
 
@@ -28,7 +28,7 @@ _PIECES = pa.schema(
     {**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "loss_mask": pa.binary()}
 )
 
-_TEXT_BYTES_PER_CALL = 4 * 2**20
+_TEXT_BYTES_PER_CALL = 2 * 2**20
 _TOKENS_PER_BATCH = 2**20
 _SEQUENCES_PER_TASK = 2**32
 
@@ -60,11 +60,11 @@ def pack_examples(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
+        task, batches = with_task_number(batches)
+        if task is None:
             return
-        tokenized = _tokenize(chain([first], batches), CachingTokenizer(definition), end_id)
-        first_id = first["task"][0].as_py() * _SEQUENCES_PER_TASK
+        tokenized = _tokenize(batches, CachingTokenizer(definition), end_id)
+        first_id = task * _SEQUENCES_PER_TASK
         sequences = enumerate(pack(tokenized, limits, pool_size, max_gap), first_id)
         while some := list(islice(sequences, _TOKENS_PER_BATCH // limits.tokens + 1)):
             yield _as_batch(some)

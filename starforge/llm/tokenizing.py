@@ -6,20 +6,28 @@ Texts are cut there, and only chunks that a task has not seen before go through
 
 from __future__ import annotations
 
+import codecs
 import json
 import string
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starforge.llm.arrays import as_lists, bounds_of
+from starforge.llm.arrays import bounds_of
 from starforge.llm.batches import byte_lengths, slices
 
 MAX_CACHE_BYTES = 32 * 2**20
-_CHUNKS_PER_CALL = 64
+
+# A chunk that the tokenizer's own pattern would not split any further.
+_ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
+# Byte-level tokens spell the bytes that are not printable with the code points from 256 on.
+_UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256)
+)
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -44,10 +52,6 @@ class CachingTokenizer:
 
         added = self._tokenizer.get_added_tokens_decoder()
         self._added = [token.content for token in added.values()]
-        widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        widths |= {number: len(token.content.encode()) for number, token in added.items()}
-        self._widths = np.zeros(max(widths) + 1, np.int64)
-        self._widths[list(widths)] = list(widths.values())
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +68,8 @@ class CachingTokenizer:
         self._chunks = numbered.dictionary
         new_ids = map(self._encode_chunks, slices(self._chunks[n_known:]))
         self._ids = pa.concat_arrays([self._ids, *new_ids])
+        # Arrow would keep what the lookup and the copies took, which is more than the cache itself.
+        pa.default_memory_pool().release_unused()
         found = self._ids.take(numbered.indices[n_known:])
         return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())[chunk_bounds]
 
@@ -79,9 +85,8 @@ class CachingTokenizer:
         cuts[:-2] = _IS_SPACE[data[:-1]] & _IS_VISIBLE[data[1:]]
         cuts[bounds[bounds > 0] - 1] = False
         cuts[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
-        for token in self._added:
-            for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                cuts[bounds[text] : bounds[text + 1]] = False
+        for text in np.flatnonzero(self._has_added_token(texts)):
+            cuts[bounds[text] : bounds[text + 1]] = False
         cuts[bounds] = True
 
         edges = np.flatnonzero(cuts)
@@ -90,24 +95,31 @@ class CachingTokenizer:
         return chunks, np.searchsorted(edges, bounds)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        """Many chunks go into one call, and the widths of the tokens say where each one ends."""
-        texts = chunks.to_numpy(zero_copy_only=False).tolist()
-        starts = range(0, len(texts), _CHUNKS_PER_CALL)
-        groups = (texts[start : start + _CHUNKS_PER_CALL] for start in starts)
-        found = (self._ids_of(group, is_pretokenized=True) for group in groups)
-        ids = np.fromiter(chain.from_iterable(found), np.uint32)
-        ends = bounds_of(self._widths[ids])
-        return as_lists(ids, np.searchsorted(ends, bounds_of(byte_lengths(chunks))))
+        """Single words go straight to the tokenizer's model, which takes half the time."""
+        is_word = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & ~self._has_added_token(chunks)
+        encoded = chunks.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        merge = self._tokenizer.model.tokenize
+        lists = [
+            [token.id for token in merge(codecs.charmap_decode(chunk, None, _BYTE_SPELLINGS)[0])]
+            if is_one_word
+            else self._ids_of(chunk.decode())
+            for chunk, is_one_word in zip(encoded, is_word.tolist())
+        ]
+        return pa.array(lists, self._ids.type)
+
+    def _has_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for token in self._added:
+            found |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        return found
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
         return np.concatenate([np.zeros(0, np.uint32), *lists]), bounds_of(list(map(len, lists)))
 
-    def _ids_of(self, text: str | list[str], is_pretokenized: bool = False) -> list[int]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
-        return encoding.ids
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

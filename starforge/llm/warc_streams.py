@@ -14,6 +14,7 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
+from starforge.llm.batches import with_task_number
 from starforge.sinks.copies import locate
 
 CHUNKS = pa.schema(
@@ -101,18 +102,16 @@ def write_archives(
     An archive is written under a hidden name and renamed once the task has written them all. The
     final name depends only on the ``task`` column, so a second attempt replaces the first.
     """
-    first = next(batches, None)
-    if first is None:
-        return
+    task, batches = with_task_number(batches)
     chunks = (
         Chunk(*row)
-        for batch in chain([first], batches)
+        for batch in batches
         for row in zip(*(batch[name].to_numpy(zero_copy_only=False) for name in Chunk._fields))
     )
     files, root = locate(folder)
     written = []
     for number, opening in enumerate(chunks):
-        name = f"part-{first['task'][0].as_py():05d}-{number:04d}.warc.gz"
+        name = f"part-{task:05d}-{number:04d}.warc.gz"
         draft = f"{root}/.{name}.{uuid.uuid4().hex}"
         with files.open_output_stream(draft, compression=None, buffer_size=2**20) as archive:
             n_records = _fill(archive, chain([opening], chunks), max_archive_bytes, level)
