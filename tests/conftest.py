@@ -17,7 +17,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
