@@ -99,7 +99,7 @@ class ChosenPaths:
         for batch in whole_groups(leaves, "node"):
             first, second, distances = self._close_pairs(batch)
             member, other = np.concatenate([first, second]), np.concatenate([second, first])
-            distances, ids, size = np.tile(distances, 2), batch["doc_id"], len(batch)
+            distances, ids, size = np.tile(distances, 2), batch["set_id"], len(batch)
 
             nearest, earliest = np.full(size, np.iinfo(np.int64).max), np.full(size, size)
             np.minimum.at(nearest, member, distances * size + other)
@@ -134,7 +134,7 @@ class ChosenPaths:
                 np.minimum.at(clusters, second, clusters[first])
             members = np.union1d(first, second)
             members = members[np.argsort(clusters[members], kind="stable")]
-            lists = as_lists(batch["doc_id"].take(members), run_bounds(clusters[members]))
+            lists = as_lists(batch["set_id"].take(members), run_bounds(clusters[members]))
             yield pa.record_batch({"members": lists})
 
     def confirm(self, cells: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

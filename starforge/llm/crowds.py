@@ -4,7 +4,7 @@ Such a crowd is a huge group of near copies, or of pages built from one template
 members with each other is the last resort. First each is tried against the crowd's most typical
 member, and those that provably match nobody are set aside. Both take linear work.
 
-A crowd is given as rows of ``node``, ``doc_id`` and ``n_shingles``.
+A crowd is given as rows of ``node``, ``set_id`` and ``n_shingles``.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from starforge.sinks.scratch import materialize
 
 def random_block(n_blocks: Column) -> Column:
     """The block that a member falls into if its node is cut into so many."""
-    return F.pmod(F.xxhash64("node", "doc_id"), n_blocks)
+    return F.pmod(F.xxhash64("node", "set_id"), n_blocks)
 
 
 def with_hubs(neighbours: DataFrame) -> DataFrame:
     """Add the ``hub`` of each row's ``crowd``: the ``spread`` and id of its most central member."""
     in_crowds = neighbours.where("crowd IS NOT NULL")
-    hubs = in_crowds.groupBy("crowd").agg(F.min(F.struct("spread", "doc_id")).alias("hub"))
+    hubs = in_crowds.groupBy("crowd").agg(F.min(F.struct("spread", "set_id")).alias("hub"))
     others = neighbours.where("crowd IS NULL")
     return matches(in_crowds, hubs, ["crowd"]).unionByName(others, allowMissingColumns=True)
 
@@ -45,15 +45,15 @@ def without_loners(crowds: DataFrame, texts: DataFrame, join: ChosenPaths) -> Da
         hashes, sizes = shingle_sets(part, join.shingle_words)
         return {"shingles": as_lists(hashes.view("int64"), bounds_of(sizes))}
 
-    own_texts = with_match(texts, crowds.select("doc_id").distinct(), ["doc_id"])
+    own_texts = with_match(texts, crowds.select("set_id").distinct(), ["set_id"])
     sets = add_text_columns(own_texts, "text", shingles_of, "shingles array<bigint>")
     holders = (
-        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        sets.select("set_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
     )
-    counts = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("n_own"))
-    members = lookup(crowds, materialize(counts, "own_shingles"), ["doc_id"]).fillna({"n_own": 0})
+    counts = holders.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("n_own"))
+    members = lookup(crowds, materialize(counts, "own_shingles"), ["set_id"]).fillna({"n_own": 0})
 
     fewest = members.groupBy("node").agg(F.min("n_own").alias("fewest_own"))
     may_match = f"100 * (n_shingles - n_own) >= {join.min_percent} * (n_shingles + fewest_own)"

@@ -2,7 +2,8 @@
 
 The method follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018):
 
-1. Each text becomes a MinHash signature. Documents with equal sets go on as one.
+1. Each text becomes a MinHash signature. Documents with equal sets go on as one, under a number
+   of the set's own, so that nothing rests on their ids being unique.
 2. In each of several independent trees, a node that is too large selects tokens of the signature,
    and its documents branch by their values. Small nodes are compared exhaustively, by sketches.
 3. Each document's few most promising partners are confirmed on full sets. That joins nearly all of
@@ -15,7 +16,7 @@ A node that is still too large at the last level is cut into blocks without losi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.frames import union_all
@@ -27,9 +28,12 @@ from starforge.operators.joins import lookup, matches, with_match, without_match
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.scratch import materialize, scratch_path, scratch_scope
 
-_MEMBER = ("doc_id", "n_shingles", "sketch")
+_MEMBER = ("set_id", "n_shingles", "sketch")
 _EQUAL_SETS = ("fingerprint", "n_shingles", "sketch")
 
+# The hash tells apart different texts that were given the same id.
+_DOCUMENT = ["doc_id", "text_hash"]
+
 
 def find_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -39,11 +43,44 @@ def find_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
     exactly at the threshold is linked.
 
     A null text and a text without words are linked with nothing. A row without an id is linked
-    with nothing either, and is kept with a null component. Repeated rows get equal results. Other
-    columns are ignored, and an empty table gives an empty one.
+    with nothing either, and is kept with a null component. Repeated rows get equal results, and
+    rows that share only their id are each judged by their own text. Other columns are ignored, and
+    an empty table gives an empty one.
+    """
+    component = F.coalesce("leader.doc_id", "doc_id")
+    kept = component.eqNullSafe(F.col("doc_id"))
+    return _with_leaders(documents, join).select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
+
+
+def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
+    """Exactly one row of each group of ``find_near_duplicates``, with all its columns.
+
+    It is the one with the smallest id, and a hash of the text breaks a tie. Rows without words or
+    without an id are in no group, and all stay.
     """
+    leads = (F.struct(*_DOCUMENT) == F.col("leader")).alias("leads")
+    counted = _with_leaders(documents, join).groupBy(*_DOCUMENT, leads).count()
+    surplus = materialize(counted.where("NOT leads OR (leads AND count > 1)"), "surplus")
+    repeated = materialize(surplus.where("leads"), "repeated")
+
+    rows = documents.select(*_identity(), F.struct("*").alias("row"))
+    kept = without_match(rows, surplus, _DOCUMENT)
+    if not repeated.isEmpty():
+        kept = kept.union(with_match(rows, repeated, _DOCUMENT).dropDuplicates(_DOCUMENT))
+    return kept.select("row.*")
+
+
+def _identity() -> list[Column]:
+    text = F.col("text").cast("string")
+    return [F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash")]
+
+
+def _with_leaders(documents: DataFrame, join: ChosenPaths) -> DataFrame:
+    """Each row's identity and ``n_shingles``, and as ``leader`` the first identity in its group."""
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = documents.select(*_identity(), F.col("text").cast("string"))
     join = join.deep_enough_for(texts.count())
     destination = scratch_path(spark, "near_duplicates")
     with scratch_scope(spark):
@@ -51,39 +88,42 @@ def find_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()
         sketched = materialize(sketched, "sketches")
         comparable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sets = comparable.groupBy(*_EQUAL_SETS).agg(
-            F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths")
+            F.min(F.struct(*_DOCUMENT)).alias("holder"), F.first("paths").alias("paths")
         )
-        sets = materialize(sets, "sets")
+        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-        labelled = _with_component(sets, _components(sets, texts, join))
-        everyone = lookup(sketched, labelled.select(*_EQUAL_SETS, "component"), _EQUAL_SETS)
-        component = F.expr("IF(doc_id IS NULL, NULL, coalesce(component, doc_id))")
-        kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-        result = everyone.select("doc_id", "n_shingles", component.alias("component_id"), kept)
-        return PARQUET.save(result, destination)
+        leaders = _leaders(sets, _components(sets, texts, join))
+        alone = sketched.where("n_shingles = 0 OR doc_id IS NULL")
+        everyone = union_all([matches(comparable, leaders, _EQUAL_SETS), alone])
+        return PARQUET.save(everyone.select(*_DOCUMENT, "n_shingles", "leader"), destination)
 
 
-def drop_near_duplicates(documents: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """The documents that ``find_near_duplicates`` keeps, with all their columns.
+def _leaders(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Each set with its ``leader``, the first ``holder`` of any set of its component."""
+    labelled = materialize(_with_component(sets.drop("paths"), components), "labelled")
+    groups = labelled.groupBy("component")
+    shared = groups.agg(F.min("holder").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    leader = F.coalesce("leader", "holder").alias("leader")
+    return lookup(labelled, shared, ["component"]).select(*_EQUAL_SETS, leader)
 
-    Of several rows with one id, the one with the greatest text stays.
-    """
-    dropped = find_near_duplicates(documents, join).where("NOT kept").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    once = kept.withColumn("place", place).where("place = 1").drop("place")
-    return once.union(rows.where("doc_id IS NULL")).select("row.*")
+
+def _one_text_each(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``set_id`` and one ``text`` of each wanted set, however often its row is repeated."""
+    holders = materialize(wanted.select("set_id", "holder.*"), "holders")
+    # The whole corpus meets the ids alone, which can be broadcast for longest.
+    ids = materialize(holders.select("doc_id"), "wanted")
+    once = with_match(texts, ids, ["doc_id"]).dropDuplicates(_DOCUMENT)
+    return materialize(once.join(holders, _DOCUMENT).select("set_id", "text"), "texts")
 
 
 def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    """The ``doc_id`` and ``component`` of each set that is linked to one with a smaller id."""
+    """The ``set_id`` and ``component`` of each set that is linked to one with a smaller number."""
     leaves, crowds = _grow_trees(sets, join)
     neighbours = materialize(_neighbours(leaves, crowds, join), "neighbours")
-    wanted = neighbours.select("doc_id").union(crowds.select("doc_id")).distinct()
-    texts = materialize(with_match(texts, materialize(wanted, "wanted"), ["doc_id"]), "texts")
+    wanted = neighbours.select("set_id").union(crowds.select("set_id")).distinct()
+    texts = _one_text_each(with_match(sets, wanted, ["set_id"]), texts)
 
-    proposed = _members_of(_proposals(neighbours, join)).withColumn("component", F.col("doc_id"))
+    proposed = _members_of(_proposals(neighbours, join)).withColumn("component", F.col("set_id"))
     components = smallest_reachable(_confirmed_links(proposed, texts, join))
 
     in_leaves = _with_component(neighbours.where("crowd IS NULL"), components)
@@ -128,31 +168,31 @@ def _proposals(neighbours: DataFrame, join: ChosenPaths) -> DataFrame:
     """
     is_likely = F.col("distance") <= join.likely_distance
     nearest = F.min(F.when(is_likely, F.struct("distance", "nearest")))["nearest"]
-    partners = F.array_distinct(F.array(nearest, F.min("earliest"), F.min("hub")["doc_id"]))
-    chosen = with_hubs(neighbours).groupBy("doc_id").agg(partners.alias("partners"))
-    pairs = chosen.select("doc_id", F.explode("partners").alias("node")).where("node <> doc_id")
+    partners = F.array_distinct(F.array(nearest, F.min("earliest"), F.min("hub")["set_id"]))
+    chosen = with_hubs(neighbours).groupBy("set_id").agg(partners.alias("partners"))
+    pairs = chosen.select("set_id", F.explode("partners").alias("node")).where("node <> set_id")
     pairs = materialize(pairs, "proposals")
 
     counted = matches(pairs, pairs.groupBy("node").count(), ["node"])
     cells = counted.groupBy("node", random_block(F.ceil(F.col("count") / join.leaf_size)))
-    members = F.sort_array(F.array_append(F.collect_list("doc_id"), F.col("node")))
+    members = F.sort_array(F.array_append(F.collect_list("set_id"), F.col("node")))
     return cells.agg(members.alias("members")).select("members")
 
 
 def _by_node(members: DataFrame) -> DataFrame:
-    return members.repartition("node").sortWithinPartitions("node", "doc_id")
+    return members.repartition("node").sortWithinPartitions("node", "set_id")
 
 
 def _members_of(cells: DataFrame) -> DataFrame:
-    """One row per ``cell`` and ``doc_id``. A cell that several trees found is taken once."""
-    return cells.distinct().selectExpr("xxhash64(members) AS cell", "explode(members) AS doc_id")
+    """One row per ``cell`` and ``set_id``. A cell that several trees found is taken once."""
+    return cells.distinct().selectExpr("xxhash64(members) AS cell", "explode(members) AS set_id")
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    cells = members.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    cells = members.join(texts, "set_id").repartition("cell").sortWithinPartitions("cell")
     return cells.mapInArrow(join.confirm, "high bigint, low bigint").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows, components.toDF("doc_id", "component"), ["doc_id"])
-    return found.withColumn("component", F.coalesce("component", "doc_id"))
+    found = lookup(rows, components.toDF("set_id", "component"), ["set_id"])
+    return found.withColumn("component", F.coalesce("component", "set_id"))

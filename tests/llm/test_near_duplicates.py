@@ -85,10 +85,10 @@ def test_a_larger_corpus_gets_deeper_trees_and_more_of_them():
 def test_tiles_are_small_and_bring_all_different_components_together(spark):
     components = [0] * 500 + [1] * 20 + list(range(2, 22))
     members = [(7, *member) for member in enumerate(components)]
-    crowd = table(spark, members, "node bigint, doc_id bigint, component bigint")
+    crowd = table(spark, members, "node bigint, set_id bigint, component bigint")
     tiles = defaultdict(set)
     for row in deal_into_tiles(crowd, leaf_size=20).collect():
-        tiles[row.node].add(row.doc_id)
+        tiles[row.node].add(row.set_id)
     assert max(map(len, tiles.values())) <= 60
     met = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
     assert met >= {(a, b) for a, b in combinations(range(540), 2) if components[a] != components[b]}
@@ -119,5 +119,36 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert [row[:2] for row in by_id(kept)] == [rows[3], rows[4], rows[1], rows[5], rows[6]]
 
 
+SHARED_IDS = [(3, "a"), (5, "a"), (5, "b"), (7, "b"), (8, "c"), (8, "d"), (9, "c")]
+
+
+def test_a_shared_id_links_no_texts(spark):
+    copies = [(1, numbered(0, 100)), (8, numbered(0, 99))]
+    found = find_near_duplicates(table(spark, SHARED_IDS + copies, "doc_id bigint, text string"))
+    assert sorted(found.select("component_id", "doc_id").collect()) == [
+        (1, 1), (1, 8), (3, 3), (3, 5), (5, 5), (5, 7), (8, 8), (8, 8), (8, 9),
+    ]
+
+
+def test_every_group_keeps_one_row_when_ids_are_shared(spark):
+    versions = [(10, numbered(0, 100)), (10, numbered(0, 99))]
+    given = table(spark, SHARED_IDS + versions, "doc_id bigint, text string")
+    *kept, version = sorted(drop_near_duplicates(given).collect())
+    assert kept == [(3, "a"), (5, "b"), (8, "c"), (8, "d")] and version in versions
+
+
+def test_a_row_that_is_repeated_very_often_is_compared_once(spark, monkeypatch):
+    rows, n_texts = [(1, numbered(0, 100))] * 3000 + [(2, numbered(0, 99))], []
+    confirm = near_duplicates._confirmed_links
+
+    def count_and_confirm(members, texts, join):
+        n_texts.append(texts.count())
+        return confirm(members, texts, join)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", count_and_confirm)
+    kept = drop_near_duplicates(table(spark, rows, "doc_id bigint, text string"))
+    assert kept.collect() == rows[:1] and set(n_texts) == {2}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
