@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +17,75 @@ from starforge.llm.batches import slices
 _KEYS_PER_FLUSH = 2_000_000
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each ordered pair of keys."""
+    return mix(mix(first) + second.view(np.uint64)).view(np.int64)
+
+
 def count_keys(
-    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], n_buckets: int, min_count: int = 1
+    texts: DataFrame,
+    parts_of: Callable[[pa.Array], Sequence[np.ndarray]],
+    names: Sequence[str],
+    n_buckets: int,
+    min_count: int = 1,
 ) -> DataFrame:
-    """The ``key`` and ``count`` of the keys that the ``text`` column has ``min_count`` times.
+    """The ``key``, ``count`` and parts of the keys that column ``text`` has ``min_count`` times.
 
-    Most keys are rare, so adding up within a task leaves many. They travel as one pair of arrays
+    ``parts_of`` gives an array for each of the ``names``. A single part is its own key, and several
+    are hashed by ``pair_keys``.
+
+    Most keys are rare, so adding up within a task leaves many. They travel as one row of arrays
     per hash bucket instead of a row each. A frequent key weighs no more than once per flush, and
     the caller chooses enough buckets for one of them to fit in memory.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
+        found: list[Sequence[np.ndarray]] = []
         for batch in batches:
             for part in slices(batch["text"]):
-                found.append(keys_of(part))
-                if sum(map(len, found)) >= _KEYS_PER_FLUSH:
-                    yield _by_bucket(np.concatenate(found), n_buckets)
-                    found = []
+                found.append(parts_of(part))
+                if sum(len(each[0]) for each in found) >= _KEYS_PER_FLUSH:
+                    yield _flush(found, names, n_buckets)
         if found:
-            yield _by_bucket(np.concatenate(found), n_buckets)
+            yield _flush(found, names, n_buckets)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "counts"))
-        order = np.argsort(keys, kind="stable")
+        counts, *parts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("counts", *names))
+        keys = reduce(pair_keys, parts)
+        order = np.argsort(keys)
         bounds = run_bounds(keys[order])
-        totals = sum_lists(counts[order], bounds)
+        totals = sum_lists(counts[order].astype(np.int64), bounds)
         enough = totals >= min_count
-        return pa.table({"key": keys[order[bounds[:-1][enough]]], "count": totals[enough]})
+        kept = order[bounds[:-1][enough]]
+        columns = [keys[kept], totals[enough], *(part[kept] for part in parts)]
+        return pa.table(columns, ["key", "count", *names])
+
+    lists = ", ".join(f"{name} array<bigint>" for name in names)
+    values = ", ".join(f"{name} bigint" for name in names)
+    partial = texts.mapInArrow(tally, f"bucket bigint, counts array<int>, {lists}")
+    return partial.groupBy("bucket").applyInArrow(add_up, f"key bigint, count bigint, {values}")
 
-    partial = texts.mapInArrow(tally, "bucket bigint, keys array<bigint>, counts array<bigint>")
-    return partial.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint")
 
+def _flush(
+    found: list[Sequence[np.ndarray]], names: Sequence[str], n_buckets: int
+) -> pa.RecordBatch:
+    """Empty ``found`` into one row per bucket."""
+    parts = [np.concatenate(each) for each in zip(*found)]
+    keys = np.concatenate([reduce(pair_keys, each) for each in found])
+    found.clear()
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    distinct, counts = order[bounds[:-1]], np.diff(bounds).astype(np.int32)
+    buckets = (mix(keys[distinct]) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
-def _by_bucket(found: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    keys, counts = np.unique(found, return_counts=True)
-    buckets = (mix(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
+    # With equal first parts side by side, the shuffle compresses better.
+    order = np.argsort(parts[0][distinct])
+    order = order[np.argsort(buckets[order], kind="stable")]
     bounds = run_bounds(buckets[order])
     return pa.record_batch(
         {
             "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-            "keys": as_lists(keys[order], bounds),
             "counts": as_lists(counts[order], bounds),
+            **{name: as_lists(part[distinct[order]], bounds) for name, part in zip(names, parts)},
         }
     )

@@ -1,9 +1,8 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
-The tree grows by one level per pass over the corpus, from exact counts. As the method prescribes,
-it considers only runs of tokens that make up a minimum share of the corpus. A level therefore has
-at most ``1 / min_share`` entries however large the corpus is, and can be sent to every task. The
-full vocabulary has no such bound: it stays a table, and rare words are looked up by a join.
+The tree grows by one level per pass over the corpus, from exact counts. Its levels and states grow
+with the corpus, so they stay tables. Tasks hold only the weights of the most frequent runs of
+tokens and a filter of a bounded size; all other runs are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,41 +20,44 @@ from pyspark.sql import functions as F
 from starforge.llm.arrays import as_lists, bounds_of, sum_lists
 from starforge.llm.batches import Columns, add_text_columns
 from starforge.llm.counting import count_keys
-from starforge.llm.suffix_tree import Level, Tokens, candidate_keys, log_probabilities, prune
+from starforge.llm.key_filter import KeyFilter, key_filter
+from starforge.llm.suffix_tree import Tokens, deeper, prune, run_weights
 from starforge.sinks.scratch import materialize
 
 # A word and its separator take two bytes at least, so a bucket gets at most four million keys.
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
+# Tasks hold the weights of so many runs at most. This shortens the join and changes no score.
+_RUNS_IN_TASKS = 1_000_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The levels of the tree, and the ``key`` and ``count`` of every training token."""
+    """The states of each length, from 1, and the weights of all tokens and of the states' runs."""
 
-    levels: list[Level]
-    vocabulary: DataFrame
+    states: list[DataFrame]
+    weights: DataFrame
     n_tokens: int
     n_distinct: int
 
     @property
     def n_states(self) -> list[int]:
         """How many contexts of each length, from 1, the tree has retained."""
-        return [int(level.retained.sum()) for level in self.levels[1:]]
+        return [retained.count() for retained in self.states]
 
 
 def fit_language_model(
     documents: DataFrame,
     *,
     max_context: int = 3,
-    min_share: float = 5e-7,
     min_count: int = 4,
     min_divergence: float | None = None,
 ) -> LanguageModel:
     """Learn contexts of up to ``max_context`` tokens from every whole ``text``.
 
     Tokens are lower-case words, parted by ASCII white space, and one end per text, null or empty
-    ones included. A run of tokens is considered if it occurs ``min_count`` times and makes up
-    ``min_share`` of the corpus. A context is retained if its count times the Kullback-Leibler
+    ones included. A run of tokens is considered if it occurs ``min_count`` times, however large
+    the corpus is. A context is retained if its count times the Kullback-Leibler
     divergence from its parent exceeds ``min_divergence`` nats per token that it lists; by default
     half the logarithm of the corpus size, as in the Bayesian information criterion. Repeated rows
     count as often as they occur.
@@ -64,19 +66,26 @@ def fit_language_model(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = partial(count_keys, texts, n_buckets=n_bytes // _TEXT_BYTES_PER_BUCKET + 1)
 
-    vocabulary = materialize(count(lambda part: Tokens(part).keys), "vocabulary")
+    words = count(lambda part: [Tokens(part).keys], ["word"])
+    vocabulary = materialize(words.drop("word"), "vocabulary")
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = max(min_count, math.ceil(min_share * n_tokens))
 
-    keys, counts = _collect(vocabulary.where(F.col("count") >= frequent))
-    levels = [Level(pd.Index(keys), counts, (counts + 1) / (n_tokens + n_distinct + 1))]
-    while len(levels) <= max_context and len(levels[-1].keys):
-        runs = count(partial(_candidates, tuple(levels)), min_count=frequent)
-        levels.append(levels[-1].deeper(*_collect(runs)))
+    at_root = (F.col("count") + 1) / (n_tokens + n_distinct + 1)
+    levels = [vocabulary.withColumns({"suffix": F.expr("bigint(NULL)"), "probability": at_root})]
+    for depth in range(1, max_context + 1):
+        frequent = levels[-1].where(F.col("count") >= min_count)
+        n_frequent = frequent.count()
+        if not n_frequent:
+            break
+        candidates = partial(_candidates, depth, key_filter(frequent, n_frequent))
+        runs = count(candidates, ["context", "suffix"], min_count=min_count)
+        levels.append(materialize(deeper(frequent, runs), "level"))
 
     if min_divergence is None:
         min_divergence = math.log(max(n_tokens, 1)) / 2
-    return LanguageModel(prune(levels, min_divergence), vocabulary, n_tokens, n_distinct)
+    states = prune(levels, min_divergence)
+    weights = materialize(run_weights(levels, states), "weights")
+    return LanguageModel(states, weights, n_tokens, n_distinct)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -90,39 +99,64 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     and gives every text 0. Rows with a null or repeated id are scored like any other, and other
     columns are ignored.
     """
-    columns = "n_tokens bigint, base_score double, score double, rare array<bigint>"
-    texts = documents.select("doc_id", "text")
-    scored = add_text_columns(texts, "text", partial(_score, model.levels), columns).drop("text")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model.vocabulary, "key")
-    seen = rare.groupBy("row").agg(F.count("*").alias("n"), F.expr("sum(log10(count + 1)) AS logs"))
+    weighted = key_filter(model.weights, model.weights.count())
+    score = partial(_score, len(model.states) + 1, weighted, _most_frequent(model.weights))
+    columns = "n_tokens bigint, n_known bigint, base double, gain double, rare array<bigint>"
+    scored = add_text_columns(documents.select("doc_id", "text"), "text", score, columns)
+    scored = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(scored, "scored")
+
+    rare = scored.select("row", F.explode("rare").alias("key")).join(model.weights, "key")
+    seen = rare.groupBy("row").agg(
+        F.expr("count_if(base > 0) AS rare_known"),
+        F.expr("sum(base) AS rare_base"),
+        F.expr("sum(gain) AS rare_gain"),
+    )
     denominator = math.log10(model.n_tokens + model.n_distinct + 1)
-    at_root = F.coalesce("logs", F.lit(0.0)) - F.col("n_rare") * denominator
-    return scored.withColumn("n_rare", F.size("rare")).join(seen, "row", "left").select(
+    at_root = F.expr("base + coalesce(rare_base, 0)") - F.col("n_tokens") * denominator
+    return scored.join(seen, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - n_rare + coalesce(n, 0) AS n_known"),
-        (F.col("base_score") + at_root).alias("base_score"),
-        (F.col("score") + at_root).alias("score"),
+        F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
+        at_root.alias("base_score"),
+        (at_root + F.expr("gain + coalesce(rare_gain, 0)")).alias("score"),
     )
 
 
-def _collect(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counted.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _candidates(depth: int, frequent: KeyFilter, texts: pa.Array) -> list[np.ndarray]:
+    """The context and suffix of a level's runs. A run is frequent only if both of them are."""
+    tokens = Tokens(texts)
+    *_, (suffixes, _) = tokens.runs(depth)
+    passed = frequent.passes(suffixes)
+    at = np.flatnonzero(passed & np.roll(passed, 1) & tokens.fits(depth))
+    return [suffixes[at - 1], suffixes[at]]
 
 
-def _candidates(levels: tuple[Level, ...], texts: pa.Array) -> np.ndarray:
-    return candidate_keys(levels, Tokens(texts))
+def _most_frequent(weights: DataFrame) -> pd.DataFrame:
+    """The ``base`` and ``gain`` of the runs that tasks hold, by their key."""
+    sizes = weights.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    left_out = sizes["count"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) > _RUNS_IN_TASKS]
+    held = weights.where(F.col("count") > int(left_out.max(initial=0)))
+    return held.drop("count").toArrow().to_pandas().set_index("key")
 
 
-def _score(levels: list[Level], texts: pa.Array) -> Columns:
+def _score(n_levels: int, weighted: KeyFilter, held: pd.DataFrame, texts: pa.Array) -> Columns:
+    """The sums over each text's runs that are ``held``, and the keys of those left to the join."""
     tokens = Tokens(texts)
-    is_rare, at_root, in_state = log_probabilities(levels, tokens)
+    levels = list(tokens.runs(n_levels))
+    passed = np.column_stack([fits & weighted.passes(keys) for keys, fits in levels])
+    keys = np.column_stack([keys for keys, _ in levels])[passed]
+    bounds = bounds_of(sum_lists(passed.ravel(), tokens.bounds * n_levels))
+
+    numbers = held.index.get_indexer(keys)
+    is_held = numbers >= 0
+    held_bounds = bounds_of(sum_lists(is_held, bounds))
+    base, gain = (held[name].to_numpy()[numbers[is_held]] for name in ("base", "gain"))
     return {
         "n_tokens": np.diff(tokens.bounds),
-        "base_score": sum_lists(at_root, tokens.bounds),
-        "score": sum_lists(in_state, tokens.bounds),
-        "rare": as_lists(tokens.keys[is_rare], bounds_of(sum_lists(is_rare, tokens.bounds))),
+        "n_known": sum_lists(base > 0, held_bounds),
+        "base": sum_lists(base, held_bounds),
+        "gain": sum_lists(gain, held_bounds),
+        "rare": as_lists(keys[~is_held], bounds - held_bounds),
     }

@@ -2,26 +2,28 @@
 
 See Ron, Singer and Tishby, "The Power of Amnesia" (1996). A state is a context, and its parent is
 the same context without its oldest token. Level ``d`` lists the frequent runs of ``d + 1`` tokens.
-Such a run is both a prediction of its first ``d`` tokens and a context for the next level.
+Such a run is both a prediction of its first ``d`` tokens and a context for the next level. Its key
+is the hash of those of its ``context`` and its ``suffix``: all its tokens but the last or first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starforge.llm.arrays import expand
+from starforge.llm.counting import pair_keys
 from starforge.llm.words import Words
+from starforge.sinks.scratch import materialize
 
 # The token that ends a text and is the context of its first word. Words are their hashes.
 END = 0
 
-# Beyond level 0, a run's key is the number of its context times this, plus that of its suffix.
-_CONTEXT = 2**32
-
 # Smoothing: each listed count loses so much, and the parent counts as so many observations.
 _DISCOUNT, _PRIOR = 0.9, 20.0
 
@@ -33,90 +35,76 @@ class Tokens:
         words = Words(texts, lower_case=True)
         self.keys = np.insert(words.hashes.view(np.int64), words.bounds[1:], END)
         self.bounds = words.bounds + np.arange(len(words.bounds))
-
-
-@dataclass(frozen=True)
-class Level:
-    """The contexts of one length, with the next tokens that they list.
-
-    The first three are per run. The others are per context, which is a run of the level before:
-    the factor on the parent's probability of an unlisted token, the log-likelihood gained over the
-    parent per listed token, and whether the context is a state of the tree.
+        _, self.places = expand(np.diff(self.bounds))
+
+    def runs(self, n_levels: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per level, the key of the run that ends at each token, and whether it fits its text."""
+        keys = self.keys
+        for depth in range(n_levels):
+            if depth:
+                keys = pair_keys(np.roll(keys, 1), keys)
+            yield keys, self.fits(depth)
+
+    def fits(self, depth: int) -> np.ndarray:
+        """Whether each token has ``depth`` tokens before it, with the ``END`` before its text."""
+        return self.places >= depth - 1
+
+
+def deeper(level: DataFrame, runs: DataFrame) -> DataFrame:
+    """The next level: its counted runs, with their ``probability`` and the ``inherited`` one."""
+    suffixes = level.selectExpr("key AS suffix", "probability AS inherited")
+    contexts = level.selectExpr("key AS context", "suffix AS parent", "count AS total")
+    smoothed = F.col("count") - _DISCOUNT + _PRIOR * F.col("inherited")
+    joined = runs.join(suffixes, "suffix").join(contexts, "context")
+    return joined.withColumn("probability", smoothed / (F.col("total") + _PRIOR))
+
+
+def prune(levels: Sequence[DataFrame], min_divergence: float) -> list[DataFrame]:
+    """Per level from 1, the contexts that diverge enough from their parent, and their suffixes."""
+    states: list[DataFrame] = []
+    for level in reversed(levels[1:]):
+        contexts, is_retained = _contexts(level), F.col("divergence") > min_divergence
+        if states:
+            needed = states[0].selectExpr("parent AS context", "true AS needed").distinct()
+            contexts = contexts.join(needed, "context", "left")
+            is_retained |= F.col("needed").isNotNull()
+        retained = contexts.where(is_retained).select("context", "parent", "total", "backoff")
+        states.insert(0, materialize(retained, "states"))
+    return states
+
+
+def run_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> DataFrame:
+    """The ``key`` and ``count`` of each run that bears on a score, and what an occurrence adds.
+
+    ``base`` is the log10 numerator of a token at the root, and 0 for longer runs. ``gain`` is what
+    the states add to it. Every suffix of a state is a state, so a token's probability is that at
+    the root times one factor per state before it: the state's backoff, or for a listed token the
+    ratio to the parent. A state is always followed by a token, so it bears its backoff itself, and
+    the runs that it lists take that back.
     """
-
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray | None = None
-    divergences: np.ndarray | None = None
-    retained: np.ndarray | None = None
-
-    def deeper(self, keys: np.ndarray, counts: np.ndarray) -> Level:
-        """The next level, from the counts of its runs. Each context's distribution sums to 1."""
-        contexts, suffixes = np.divmod(keys, _CONTEXT)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(self.keys))
-
-        inherited = self.probabilities[suffixes]
-        smoothed = (counts - _DISCOUNT + _PRIOR * inherited) / (self.counts[contexts] + _PRIOR)
-        backoffs = (1 - per_context(smoothed)) / (1 - per_context(inherited))
-        gains = per_context(counts * np.log(smoothed / inherited))
-        gains = gains + (self.counts - per_context(counts)) * np.log(backoffs)
-        n_listed = np.maximum(per_context(np.ones(len(keys))), 1)
-        return Level(pd.Index(keys), counts, smoothed, backoffs, gains / n_listed)
-
-
-def prune(levels: Sequence[Level], min_divergence: float) -> list[Level]:
-    """Retain the contexts that diverge enough from their parent, and the suffixes of those."""
-    pruned, needed = [], np.zeros(0, np.int64)
-    for depth in range(len(levels) - 1, 0, -1):
-        retained = levels[depth].divergences > min_divergence
-        retained[needed] = True
-        needed = levels[depth - 1].keys.to_numpy()[retained] % _CONTEXT
-        pruned.append(replace(levels[depth], retained=retained))
-    return [levels[0], *reversed(pruned)]
-
-
-def candidate_keys(levels: Sequence[Level], tokens: Tokens) -> np.ndarray:
-    """The keys of the runs for the next level whose context and suffix are both frequent."""
-    *_, (runs, contexts) = _descend(levels, tokens)
-    return (contexts * _CONTEXT + runs)[(contexts >= 0) & (runs >= 0)]
-
-
-def log_probabilities(
-    levels: Sequence[Level], tokens: Tokens
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: whether it is rare, and its log10 probability at the root and in its state.
-
-    Its state is the longest retained suffix of the tokens before it. The root does not list a rare
-    token, so both its figures still lack the root's log10 probability.
+    terms = [levels[0].selectExpr("key", "count", "log10(count + 1) AS base", "0D AS gain")]
+    for level, retained in zip(levels[1:], states):
+        listed = level.join(retained.select("context", "backoff"), "context")
+        terms += [
+            retained.selectExpr("context", "total", "0D", "log10(backoff)"),
+            listed.selectExpr("key", "count", "0D", "log10(probability / inherited / backoff)"),
+        ]
+    sums = (F.sum(name).alias(name) for name in ("base", "gain"))
+    return reduce(DataFrame.union, terms).groupBy("key").agg(F.max("count").alias("count"), *sums)
+
+
+def _contexts(level: DataFrame) -> DataFrame:
+    """The contexts that list a token.
+
+    ``backoff`` is the factor on the parent's probability of an unlisted token that makes the
+    distribution sum to 1, and ``divergence`` the log-likelihood gained per listed token.
     """
-    found = list(_descend(levels, tokens))
-    symbols = found[0][0]
-    at_root = np.ones(len(symbols))
-    at_root[symbols >= 0] = levels[0].probabilities[symbols[symbols >= 0]]
-
-    in_state = at_root.copy()
-    for level, (_, contexts), (runs, _) in zip(levels[1:], found, found[1:]):
-        here = np.flatnonzero(contexts >= 0)
-        here = here[level.retained[contexts[here]]]
-        in_state[here] *= level.backoffs[contexts[here]]
-        listed = here[runs[here] >= 0]
-        in_state[listed] = level.probabilities[runs[listed]]
-    return symbols < 0, np.log10(at_root), np.log10(in_state)
-
-
-def _descend(levels: Sequence[Level], tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level, the number of the run that ends at each token and of the one before it, or -1."""
-    runs = levels[0].keys.get_indexer(tokens.keys)
-    contexts = np.roll(runs, 1)
-    yield runs, contexts
-    for level in levels[1:]:
-        possible = np.flatnonzero((contexts >= 0) & (runs >= 0))
-        numbers = level.keys.get_indexer(contexts[possible] * _CONTEXT + runs[possible])
-        runs = np.full(len(runs), -1)
-        runs[possible] = numbers
-        contexts = np.roll(runs, 1)
-        contexts[tokens.bounds[:-1]] = -1
-        yield runs, contexts
+    sums = level.groupBy("context").agg(
+        F.expr("max(parent) AS parent"),
+        F.expr("max(total) AS total"),
+        F.expr("(1 - sum(probability)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(count * ln(probability / inherited)) AS gain"),
+        F.expr("max(total) - sum(count) AS unlisted"),
+        F.expr("count(*) AS n_listed"),
+    )
+    return sums.withColumn("divergence", F.expr("(gain + unlisted * ln(backoff)) / n_listed"))

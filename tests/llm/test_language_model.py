@@ -115,12 +115,24 @@ def test_contexts_that_say_nothing_are_not_retained(spark):
     assert fit_language_model(documents(spark, noise)).n_states == [0, 0, 0]
 
 
-def test_each_level_is_bounded_by_the_minimum_share(spark, training, model):
-    small = fit_language_model(documents(spark, training), min_share=0.01)
-    assert all(0 < len(level.keys) <= 100 for level in small.levels)
-    texts = documents(spark, training[:20])
-    bases = [[row.base_score for row in by_id(score_texts(texts, each))] for each in (small, model)]
-    assert bases[0] == pytest.approx(bases[1])
+def test_a_phrase_seen_four_times_is_learned_in_a_large_corpus_too(spark):
+    filler = spark.range(900).selectExpr("repeat('a ', 10000) AS text")
+    phrase = documents(spark, ["hocus pocus"] * 4).select("text")
+    large = fit_language_model(filler.union(phrase))
+    assert large.n_tokens > 9_000_000
+    right, wrong = by_id(score_texts(documents(spark, ["hocus pocus", "pocus hocus"]), large))
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 10
+
+
+@pytest.mark.parametrize("n_held", [0, 100])
+def test_scores_do_not_depend_on_what_tasks_can_hold(spark, training, monkeypatch, n_held):
+    monkeypatch.setattr("starforge.llm.language_model._RUNS_IN_TASKS", n_held)
+    monkeypatch.setattr("starforge.llm.key_filter._MAX_CELLS", 1)
+    plain, joined = PlainTree(training), fit_language_model(documents(spark, training))
+    texts = [*training[:20], *ODD_TEXTS, "never seen"]
+    rows = by_id(score_texts(documents(spark, texts), joined))
+    assert [row[1:] for row in rows] == [pytest.approx(plain.score(text)) for text in texts]
 
 
 def test_empty_tables_and_odd_ids(spark, model):
