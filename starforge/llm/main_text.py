@@ -220,12 +220,18 @@ class _Page:
         return next((each for each in reversed(titles) if not self._is_mostly_links(each)), None)
 
     def _continues(self, sibling: Element, part: Element) -> bool:
-        """Whether a sibling is dense and built like the part, or a paragraph under their title."""
+        """Whether a sibling is dense and belongs with the part.
+
+        Inside labelled content every dense sibling does. Elsewhere it could be unlabelled small
+        print, so it must be a further section, built like the part, or a paragraph under its title.
+        """
         if self._density[sibling] < self._threshold or self._is_mostly_links(sibling):
             return False
+        if self._articles[part.parent] is not None or sibling.tag == part.tag == "section":
+            return True
         if sibling.tag in _PARTS:
             return "h1" in self._landmarks[part.parent] - self._landmarks[part]
-        is_named = part.tag == "section" or bool(part.attributes)
+        is_named = bool(part.attributes)
         return is_named and (sibling.tag, sibling.attributes) == (part.tag, part.attributes)
 
 

@@ -81,6 +81,35 @@ def test_markup_is_read_as_a_browser_would(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", '<div role="main">{}</div>'])
+@pytest.mark.parametrize(
+    "containers",
+    [
+        '<section id="a">{}</section>{other}<section id="b">{}</section><section>{}</section>',
+        "<div>{}</div>{other}<div>{}</div><div>{}</div>",
+        '<div class="lead">{}</div><div><section>{}</section>{other}<div id="end">{}</div></div>',
+    ],
+    ids=["sections", "bare", "mixed"],
+)
+def test_every_dense_container_of_the_main_content_is_kept(wrapper, containers):
+    sentence = "Paragraph {} of part {} goes on for as many words as any other of them does."
+    parts = [[sentence.format(n, name) for n in range(5)] for name in ("one", "three", "six")]
+    aside = f"<p>{sentence.format(0, 'ten')}</p>" * 3
+    content = containers.format(
+        *("".join(f"<p>{block}</p>" for block in part) for part in parts),
+        other=f'<div class="promo">{aside}</div><div>{MENU}</div>',
+    )
+    html = MENU + wrapper.format(f"<h1>Title</h1>{content}") + f"<div>{aside}</div>"
+    assert main_text(html).split("\n") == ["Title", *parts[0], *parts[1], *parts[2]]
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_sections_with_different_ids_continue_each_other(tag):
+    sections = "".join(f"<section id={n}>{f'<p>words of {n}</p>' * 5}</section>" for n in "ab")
+    text = main_text(f"<{tag}><h1>Title</h1>{sections}</{tag}>")
+    assert text.split("\n") == ["Title", *["words of a"] * 5, *["words of b"] * 5]
+
+
 def test_density_follows_its_formula_and_falls_with_links():
     base = math.log(100 / 80 * 20 + 0.1 * 100 + math.e)
     assert Counts(100, 20, 4, 2).density(0.1) == pytest.approx(25 * math.log(5 * 2, base))
