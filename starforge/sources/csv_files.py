@@ -13,25 +13,32 @@ from pyspark.sql import functions as F
 
 from starforge.frames import union_all
 from starforge.functions.delimited import SEPARATOR
+from starforge.parallel import for_each
 from starforge.sources.csv_records import land_lines
 from starforge.sources.landing import Landing
 from starforge.sources.layouts import Layout
+from starforge.sources.many_files import hand_back, packing_session
 
 
 def land_csv_files(
     spark: SparkSession, paths: Mapping[str, Sequence[str]], sep: str = SEPARATOR
 ) -> Landing:
     """Land the files, folders or globs of each source. A file's id is a hash of its path."""
-    files, lines = [], []
-    for source, source_paths in paths.items():
+    session = packing_session(spark)
+
+    def read(source: str) -> tuple[DataFrame, DataFrame]:
         name = F.lit(source).alias("source_name")
         file_id = F.xxhash64(name, "_metadata.file_path").alias("file_id")
-        listing = spark.read.format("binaryFile").load(list(source_paths))
-        files.append(listing.select(file_id, name, F.col("path").alias("url")))
+        listing = session.read.format("binaryFile").load(list(paths[source]))
         block = F.col("_metadata.file_block_start").alias("block")
-        text = spark.read.text(list(source_paths), lineSep="\n")
-        lines.append(text.select(file_id, block, F.col("value").alias("text")))
-    return land_lines(union_all(files), union_all(lines), sep)
+        text = session.read.text(list(paths[source]), lineSep="\n")
+        return (
+            listing.select(file_id, name, F.col("path").alias("url")),
+            text.select(file_id, block, F.col("value").alias("text")),
+        )
+
+    files, lines = map(union_all, zip(*for_each(spark, paths, read).values()))
+    return land_lines(hand_back(files, spark), hand_back(lines, spark), sep)
 
 
 def read_csv_files(

@@ -24,12 +24,14 @@ from starforge.frames import constant_rows, empty_table, union_all
 from starforge.functions.delimited import SEPARATOR
 from starforge.operators.joins import matches
 from starforge.parallel import for_each
-from starforge.sinks.scratch import materialize
+from starforge.sinks.formats import PARQUET
+from starforge.sinks.scratch import materialize, scratch_path
 from starforge.sinks.versioned import Batch, VersionedTable
 from starforge.sources.csv_files import land_csv_files
-from starforge.sources.landing import Landing, check_headers
+from starforge.sources.landing import LOADED_INTO, Landing, SortedRecords, check_headers
 from starforge.sources.layouts import Layout
 from starforge.sources.locations import holds_csv
+from starforge.sources.many_files import hand_back, packing_session
 from starforge.streaming.progress import Progress
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -98,13 +100,13 @@ class Arrivals:
             if intakes:
                 log.files.append(union_all(each.files for each in intakes), batch)
 
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = packing_session(self.spark).readStream.format("binaryFile").schema(_FILE_LISTING)
         reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         new_files = union_all(
             reader.load(folder).select(F.lit(source).alias("source_name"), "path")
             for source, folder in self.folders.items()
         )
-        return progress.for_each_batch(new_files, take_in)
+        return progress.for_each_batch(hand_back(new_files, self.spark), take_in)
 
     def for_each_table(
         self, progress: Progress, apply: Callable[[DataFrame, Batch], None]
@@ -123,16 +125,22 @@ class Arrivals:
         landed = land_csv_files(self.spark, exact, self.sep)
         checked = check_headers(landed.files, self.layouts.values(), self.sep)
         problem = F.expr("IF(unclosed, 'unclosed_quote', problem) AS problem")
-        files = checked.select("file_id", "source_name", "url", problem, "header_text")
-        files = materialize(files, "checked_files")
-
-        accepted = Landing(files.where("problem IS NULL"), landed.records, self.sep)
-        sources = [name for (name,) in accepted.files.select("source_name").distinct().collect()]
-        rejected = files.where("problem IS NOT NULL").select("file_id", "problem")
+        files = checked.select("file_id", "source_name", "url", problem, "names")
+        files = materialize(files.withColumn("accepted", F.isnull("problem")), "checked_files")
+
+        # The records are put together and split once, and each source then reads only its own.
+        sorted_out = Landing(files, landed.records, self.sep).sort_by_source(self.layouts.values())
+        saved = scratch_path(self.spark, "records")
+        PARQUET.write(sorted_out, saved, LOADED_INTO)
+        records = SortedRecords(PARQUET.read(self.spark, saved, sorted_out.schema))
+
+        sources = files.where("accepted").select("source_name").distinct().collect()
+        rejected = files.where("NOT accepted").select("file_id", "problem")
+        origin = ("file_id", "record_no")
         return _Intake(
-            {source: accepted.scan(self.layouts[source]) for source in sources},
-            files.drop("header_text"),
-            accepted.skipped_records().unionByName(matches(landed.records, rejected, ["file_id"])),
+            {source: records.of_source(self.layouts[source], origin) for (source,) in sources},
+            files.drop("names", "accepted"),
+            records.skipped().unionByName(matches(landed.records, rejected, ["file_id"])),
         )
 
     def _read_parquet(self, source: str, paths: Sequence[str]) -> _Intake:

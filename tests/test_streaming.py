@@ -133,6 +133,26 @@ def test_bad_files_are_set_aside_and_every_record_is_accounted_for(spark, tmp_pa
     )
 
 
+def test_many_small_files_share_their_tasks(spark, tmp_path, progress, configure):
+    open_cost = "spark.sql.files.openCostInBytes"
+    configure({open_cost: "4m", "spark.sql.files.maxPartitionBytes": "16m"})
+    inbox, root, n_files = tmp_path / "inbox", f"{tmp_path}/tables", 200
+    inbox.mkdir()
+    for number in range(n_files):
+        (inbox / f"{number}.csv").write_text(f"{';'.join(GAZ_DEPT.columns)}\n2020-01;01;{number}")
+    job = ingest.load_files_on_arrival(spark, {"gaz_dept": str(inbox)}, root, progress)
+    assert job.id in [each.id for each in spark.streams.active]
+    job.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files / 10
+    assert spark.conf.get(open_cost) == "4m"
+    accounts = ingest.account_for_files(spark, root).select("n_rows", "double_sum")
+    assert_rows(accounts, [(1, float(number)) for number in range(n_files)])
+
+
 def test_operator_ids_are_dense_and_never_change(odd_dir, stream, table):
     operators, fact, seen = table("operators"), table("fact"), []
     job = partial(ingest.key_operators_on_arrival, operators=operators, fact=fact)
