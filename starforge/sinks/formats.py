@@ -47,6 +47,13 @@ class Parquet(FileFormat):
         return spark.read.format("parquet")
 
 
+class DenseParquet(Parquet):
+    """Parquet for raw text, which the default codec compresses far less than typed columns."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).option("compression", "zstd")
+
+
 class CommaCsv(FileFormat):
     """Comma-separated UTF-8 with a header. Null and empty text are both an empty field.
 
@@ -84,5 +91,6 @@ class JsonLines(FileFormat):
 
 
 PARQUET = Parquet()
+DENSE_PARQUET = DenseParquet()
 CSV = CommaCsv()
 JSON_LINES = JsonLines()

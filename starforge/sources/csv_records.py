@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions.delimited import ends_inside_quotes
 from starforge.operators.joins import lookup, matches
-from starforge.sinks.scratch import materialize
+from starforge.sinks.formats import DENSE_PARQUET
+from starforge.sinks.scratch import materialize, scratch_path
 from starforge.sources import quote_states
 from starforge.sources.landing import Landing
 
@@ -29,7 +30,7 @@ def land_lines(files: DataFrame, lines: DataFrame, sep: str) -> Landing:
     A file is unclosed if it ends inside a quoted field. All that follows the stray quote would be
     one record, so such a file gets no header and no records; see ``Landing.require_closed``.
     """
-    lines = materialize(_with_courses(lines, sep), "lines")
+    lines = DENSE_PARQUET.save(_with_courses(lines, sep), scratch_path(lines.sparkSession, "lines"))
     blocks = materialize(_blocks(lines), "blocks")
     closed = blocks.where("NOT unclosed")
 

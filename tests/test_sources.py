@@ -6,8 +6,10 @@ import io
 import random
 from functools import partial
 from http.client import HTTPResponse
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -165,6 +167,17 @@ def test_one_large_file_is_split_over_tasks(spark, tmp_path, configure):
     assert_rows(rows, [("x", n, 0.0) for n in range(2000)])
 
 
+def test_saved_lines_take_little_more_room_than_the_gzipped_file(spark, tmp_path):
+    chance = random.Random(14)
+    outlines = ([round(chance.uniform(40, 50), 4) for _ in range(200)] for _ in range(2000))
+    text = "\n".join(["a;b;c", *(f"{outline};1;2" for outline in outlines)])
+    n_bytes = (tmp_path / "in.csv.gz").write_bytes(gzip.compress(text.encode()))
+    records = land_csv_files(spark, {"s": [str(tmp_path)]}).records
+    saved = [Path(urlparse(file).path) for file in records.inputFiles()]
+    assert records.count() == 2000
+    assert sum(file.stat().st_size for file in saved) < 1.3 * n_bytes
+
+
 def test_a_record_may_span_several_blocks(spark, tmp_path):
     value = "looks like;1;2\n" * 60
     rows = from_split_files(spark, tmp_path, TYPED, [["a;b;c", f'"{value}";3;4', "last;5;6"]])
