@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starforge.llm.arrays import as_lists, mix, run_bounds, sum_lists
+from starforge.llm.arrays import mix, run_bounds, sum_lists
 from starforge.llm.batches import slices
+from starforge.llm.buckets import Pass, in_passes
 
 # A task adds up so many keys before it hands their counts to the shuffle.
 _KEYS_PER_FLUSH = 2_000_000
@@ -28,6 +29,7 @@ def count_keys(
     names: Sequence[str],
     n_buckets: int,
     min_count: int = 1,
+    max_passes: int = 1,
 ) -> DataFrame:
     """The ``key``, ``count`` and parts of the keys that column ``text`` has ``min_count`` times.
 
@@ -36,18 +38,20 @@ def count_keys(
 
     Most keys are rare, so adding up within a task leaves many. They travel as one row of arrays
     per hash bucket instead of a row each. A frequent key weighs no more than once per flush, and
-    the caller chooses enough buckets for one of them to fit in memory.
+    the caller chooses enough buckets for one of them to fit in memory. With ``max_passes``, the
+    texts are read up to so many times, each time for a share of the buckets. The result is saved.
     """
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(current: Pass, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[Sequence[np.ndarray]] = []
         for batch in batches:
-            for part in slices(batch["text"]):
-                found.append(parts_of(part))
+            for parts in map(parts_of, slices(batch["text"])):
+                taken = np.flatnonzero(current.takes(reduce(pair_keys, parts)))
+                found.append([part[taken] for part in parts])
                 if sum(len(each[0]) for each in found) >= _KEYS_PER_FLUSH:
-                    yield _flush(found, names, n_buckets)
+                    yield _flush(found, names, current)
         if found:
-            yield _flush(found, names, n_buckets)
+            yield _flush(found, names, current)
 
     def add_up(bucket: pa.Table) -> pa.Table:
         counts, *parts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("counts", *names))
@@ -62,12 +66,17 @@ def count_keys(
 
     lists = ", ".join(f"{name} array<bigint>" for name in names)
     values = ", ".join(f"{name} bigint" for name in names)
-    partial = texts.mapInArrow(tally, f"bucket bigint, counts array<int>, {lists}")
-    return partial.groupBy("bucket").applyInArrow(add_up, f"key bigint, count bigint, {values}")
+
+    def count(current: Pass) -> DataFrame:
+        schema = f"bucket bigint, counts array<int>, {lists}"
+        by_bucket = texts.mapInArrow(partial(tally, current), schema).groupBy("bucket")
+        return by_bucket.applyInArrow(add_up, f"key bigint, count bigint, {values}")
+
+    return in_passes(count, n_buckets, max_passes)
 
 
 def _flush(
-    found: list[Sequence[np.ndarray]], names: Sequence[str], n_buckets: int
+    found: list[Sequence[np.ndarray]], names: Sequence[str], current: Pass
 ) -> pa.RecordBatch:
     """Empty ``found`` into one row per bucket."""
     parts = [np.concatenate(each) for each in zip(*found)]
@@ -76,16 +85,9 @@ def _flush(
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
     distinct, counts = order[bounds[:-1]], np.diff(bounds).astype(np.int32)
-    buckets = (mix(keys[distinct]) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
 
     # With equal first parts side by side, the shuffle compresses better.
     order = np.argsort(parts[0][distinct])
-    order = order[np.argsort(buckets[order], kind="stable")]
-    bounds = run_bounds(buckets[order])
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-            "counts": as_lists(counts[order], bounds),
-            **{name: as_lists(part[distinct[order]], bounds) for name, part in zip(names, parts)},
-        }
-    )
+    distinct = distinct[order]
+    named = {name: part[distinct] for name, part in zip(names, parts)}
+    return current.pack(keys[distinct], {"counts": counts[order], **named})

@@ -1,8 +1,8 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
-The tree grows by one level per pass over the corpus, from exact counts. Its levels and states grow
+The tree grows level by level, from exact counts of the whole corpus. Its levels and states grow
 with the corpus, so they stay tables. Tasks hold only the weights of the most frequent runs of
-tokens and a filter of a bounded size; all other runs are looked up by a join.
+tokens and a filter of a bounded size; all other runs meet their weights in a shuffle.
 """
 
 from __future__ import annotations
@@ -17,17 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.frames import union_all
 from starforge.llm.arrays import as_lists, bounds_of, sum_lists
 from starforge.llm.batches import Columns, add_text_columns
 from starforge.llm.counting import count_keys
 from starforge.llm.key_filter import KeyFilter, key_filter
 from starforge.llm.suffix_tree import Tokens, deeper, prune, run_weights
-from starforge.sinks.scratch import materialize
+from starforge.llm.weight_sums import sum_weights
+from starforge.sinks.formats import PARQUET
+from starforge.sinks.scratch import materialize, releasing_shuffles, scratch_path, scratch_scope
 
 # A word and its separator take two bytes at least, so a bucket gets at most four million keys.
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
-# Tasks hold the weights of so many runs at most. This shortens the join and changes no score.
+# Counting a level in two passes halves its shuffle files, for the price of reading the texts twice.
+_PASSES_PER_LEVEL = 2
+
+# Tasks hold the weights of so many runs at most. This shortens the shuffle and changes no score.
 _RUNS_IN_TASKS = 1_000_000
 
 
@@ -62,29 +68,37 @@ def fit_language_model(
     half the logarithm of the corpus size, as in the Bayesian information criterion. Repeated rows
     count as often as they occur.
     """
-    texts = documents.select(F.col("text").cast("string"))
+    spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = partial(count_keys, texts, n_buckets=n_bytes // _TEXT_BYTES_PER_BUCKET + 1)
-
-    words = count(lambda part: [Tokens(part).keys], ["word"])
-    vocabulary = materialize(words.drop("word"), "vocabulary")
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-
-    at_root = (F.col("count") + 1) / (n_tokens + n_distinct + 1)
-    levels = [vocabulary.withColumns({"suffix": F.expr("bigint(NULL)"), "probability": at_root})]
-    for depth in range(1, max_context + 1):
-        frequent = levels[-1].where(F.col("count") >= min_count)
-        n_frequent = frequent.count()
-        if not n_frequent:
-            break
-        candidates = partial(_candidates, depth, key_filter(frequent, n_frequent))
-        runs = count(candidates, ["context", "suffix"], min_count=min_count)
-        levels.append(materialize(deeper(frequent, runs), "level"))
-
-    if min_divergence is None:
-        min_divergence = math.log(max(n_tokens, 1)) / 2
-    states = prune(levels, min_divergence)
-    weights = materialize(run_weights(levels, states), "weights")
+    folder = scratch_path(spark, "language_model")
+
+    def keep(tables: list[DataFrame], label: str) -> list[DataFrame]:
+        return [PARQUET.save(rows, f"{folder}/{label}-{at}") for at, rows in enumerate(tables)]
+
+    # Only what is kept in the model's own folder outlasts this block.
+    with releasing_shuffles(spark), scratch_scope(spark):
+        vocabulary = count(lambda part: [Tokens(part).keys], ["word"]).drop("word")
+        n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+        at_root = (F.col("count") + 1) / (n_tokens + n_distinct + 1)
+        no_suffix = F.expr("bigint(NULL)")
+        levels = [vocabulary.withColumns({"suffix": no_suffix, "probability": at_root})]
+        for depth in range(1, max_context + 1):
+            frequent = levels[-1].where(F.col("count") >= min_count)
+            n_frequent = frequent.count()
+            if not n_frequent:
+                break
+            candidates = partial(_candidates, depth, key_filter(frequent, n_frequent))
+            path, parts = scratch_path(spark, "level"), ["context", "suffix"]
+            with scratch_scope(spark):
+                runs = count(candidates, parts, min_count=min_count, max_passes=_PASSES_PER_LEVEL)
+                levels.append(PARQUET.save(deeper(frequent, runs), path))
+
+        if min_divergence is None:
+            min_divergence = math.log(max(n_tokens, 1)) / 2
+        states = keep(prune(levels, min_divergence), "states")
+        weights = union_all(keep(run_weights(levels, states), "weights"))
     return LanguageModel(states, weights, n_tokens, n_distinct)
 
 
@@ -106,18 +120,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scored")
 
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model.weights, "key")
-    seen = rare.groupBy("row").agg(
-        F.expr("count_if(base > 0) AS rare_known"),
-        F.expr("sum(base) AS rare_base"),
-        F.expr("sum(gain) AS rare_gain"),
+    weights = model.weights.selectExpr(
+        "key", "double(base > 0) AS rare_known", "base AS rare_base", "gain AS rare_gain"
     )
+    with releasing_shuffles(weights.sparkSession):
+        seen = sum_weights(scored.selectExpr("row", "rare AS keys"), weights)
     denominator = math.log10(model.n_tokens + model.n_distinct + 1)
     at_root = F.expr("base + coalesce(rare_base, 0)") - F.col("n_tokens") * denominator
     return scored.join(seen, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
+        F.expr("n_known + coalesce(bigint(rare_known), 0) AS n_known"),
         at_root.alias("base_score"),
         (at_root + F.expr("gain + coalesce(rare_gain, 0)")).alias("score"),
     )
@@ -138,11 +151,11 @@ def _most_frequent(weights: DataFrame) -> pd.DataFrame:
     sizes = sizes.sort_by([("count", "descending")])
     left_out = sizes["count"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) > _RUNS_IN_TASKS]
     held = weights.where(F.col("count") > int(left_out.max(initial=0)))
-    return held.drop("count").toArrow().to_pandas().set_index("key")
+    return held.drop("count").toArrow().to_pandas().groupby("key", sort=False).sum()
 
 
 def _score(n_levels: int, weighted: KeyFilter, held: pd.DataFrame, texts: pa.Array) -> Columns:
-    """The sums over each text's runs that are ``held``, and the keys of those left to the join."""
+    """The sums over each text's runs that are ``held``, and the keys of all the others."""
     tokens = Tokens(texts)
     levels = list(tokens.runs(n_levels))
     passed = np.column_stack([fits & weighted.passes(keys) for keys, fits in levels])

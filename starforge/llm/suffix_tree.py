@@ -9,7 +9,6 @@ is the hash of those of its ``context`` and its ``suffix``: all its tokens but t
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +72,8 @@ def prune(levels: Sequence[DataFrame], min_divergence: float) -> list[DataFrame]
     return states
 
 
-def run_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> DataFrame:
-    """The ``key`` and ``count`` of each run that bears on a score, and what an occurrence adds.
+def run_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> list[DataFrame]:
+    """Per level, the ``key`` and ``count`` of each run that bears on a score, and what it adds.
 
     ``base`` is the log10 numerator of a token at the root, and 0 for longer runs. ``gain`` is what
     the states add to it. Every suffix of a state is a state, so a token's probability is that at
@@ -82,15 +81,16 @@ def run_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> Dat
     ratio to the parent. A state is always followed by a token, so it bears its backoff itself, and
     the runs that it lists take that back.
     """
-    terms = [levels[0].selectExpr("key", "count", "log10(count + 1) AS base", "0D AS gain")]
+    weights = [levels[0].selectExpr("key", "count", "log10(count + 1) AS base", "0D AS gain")]
+    sums = [F.max("count").alias("count"), *(F.sum(name).alias(name) for name in ("base", "gain"))]
     for level, retained in zip(levels[1:], states):
-        listed = level.join(retained.select("context", "backoff"), "context")
-        terms += [
-            retained.selectExpr("context", "total", "0D", "log10(backoff)"),
-            listed.selectExpr("key", "count", "0D", "log10(probability / inherited / backoff)"),
-        ]
-    sums = (F.sum(name).alias(name) for name in ("base", "gain"))
-    return reduce(DataFrame.union, terms).groupBy("key").agg(F.max("count").alias("count"), *sums)
+        backoffs = retained.selectExpr("context", "total", "0D", "log10(backoff)")
+        weights[-1] = weights[-1].union(backoffs).groupBy("key").agg(*sums)
+        ratios = level.selectExpr("key", "count", "context", "probability / inherited AS ratio")
+        listed = ratios.join(retained.select("context", "backoff"), "context")
+        gain = "log10(ratio / backoff) AS gain"
+        weights.append(listed.selectExpr("key", "count", "0D AS base", gain))
+    return weights
 
 
 def _contexts(level: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from starforge.sinks.folders import Folder, unique_name
 from starforge.sinks.formats import PARQUET
 from starforge.sinks.versioned import VersionedTable
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _folder_by_application: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -40,6 +42,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free a query's shuffle files as soon as the query ends.
+
+    They otherwise stay on the executors until the driver happens to collect its garbage.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as a scratch table and read them back.
 

@@ -2,11 +2,16 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starforge.llm.language_model import fit_language_model, score_texts
+from starforge.llm.weight_sums import sum_weights
+from starforge.sinks.scratch import scratch_path
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -135,6 +140,42 @@ def test_scores_do_not_depend_on_what_tasks_can_hold(spark, training, monkeypatc
     assert [row[1:] for row in rows] == [pytest.approx(plain.score(text)) for text in texts]
 
 
+def test_scores_do_not_depend_on_the_number_of_passes(spark, training, monkeypatch):
+    monkeypatch.setattr("starforge.llm.language_model._RUNS_IN_TASKS", 10)
+    monkeypatch.setattr("starforge.llm.language_model._TEXT_BYTES_PER_BUCKET", 5000)
+    monkeypatch.setattr("starforge.llm.weight_sums._KEYS_PER_BUCKET", 50)
+    monkeypatch.setattr("starforge.llm.weight_sums._KEYS_PER_BLOCK", 300)
+    plain, split = PlainTree(training), fit_language_model(documents(spark, training))
+    texts = [*training[:20], *ODD_TEXTS, "never seen"]
+    rows = by_id(score_texts(documents(spark, texts), split))
+    assert [row[1:] for row in rows] == [pytest.approx(plain.score(text)) for text in texts]
+
+
+def test_weights_are_summed_over_repeated_and_unknown_keys(spark):
+    lists = [(0, [7] * 50_000 + [-8, 9]), (1, []), (2, [9]), (3, [-8, 7, -8])]
+    lists = table(spark, lists, "row bigint, keys array<bigint>")
+    weights = table(spark, [(7, 0.5), (-8, 2.0), (10, 4.0)], "key bigint, weight double")
+    assert dict(sum_weights(lists, weights).collect()) == {0: 25_002.0, 3: 4.5}
+
+
+def test_fitting_leaves_only_the_model_on_disk(spark, training):
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    local = [Path(folder) for folder in blocks.localDirsString()]
+
+    def on_disk():
+        shuffles = [file for folder in local for file in folder.glob("*/shuffle_*.data")]
+        return {*shuffles, *scratch.rglob("*.parquet")}
+
+    before = on_disk()
+    fitted = fit_language_model(documents(spark, training))
+    files = [file for rows in (fitted.weights, *fitted.states) for file in rows.inputFiles()]
+    needed, deadline = {Path(urlparse(file).path) for file in files}, time.monotonic() + 5
+    while on_disk() - before != needed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert on_disk() - before == needed
+
+
 def test_empty_tables_and_odd_ids(spark, model):
     assert score_texts(documents(spark, []), model).count() == 0
     rows = table(spark, [(None, "a b"), (1, None), (1, None)], "doc_id bigint, text string")
