@@ -55,6 +55,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     finally:
         if earlier != "true":
             spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    # That clean-up can miss a shuffle, which then goes with the driver's garbage.
+    spark._jvm.System.gc()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
